@@ -8,7 +8,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.reshape import stack_columns
+from holdfast.operators.reshape import stack_columns, with_row_for_each
 from holdfast.schema import CHURNER, STAYER
 from holdfast.sources.tables import small_table
 
@@ -82,7 +82,7 @@ def label_correlation(df: DataFrame, columns: Sequence[str], label: str) -> Data
     varies = (F.min(value) < F.max(value)) & (F.min(label) < F.max(label))
     spread = F.stddev_pop(value) * F.stddev_pop(label)
     correlation = F.nanvl(F.try_divide(F.covar_pop(value, label), spread), F.lit(None))
-    return (
+    related = (
         stack_columns(df, [label], values, "feature", "value")
         .groupBy("feature")
         .agg(
@@ -91,3 +91,4 @@ def label_correlation(df: DataFrame, columns: Sequence[str], label: str) -> Data
             F.avg(F.when(F.col(label) == CHURNER, value)).alias("churner_mean"),
         )
     )
+    return with_row_for_each(related, "feature", columns)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import uniform, uniform_index
@@ -204,14 +204,13 @@ class _CellLayout:
             edges = [guests["id"].take(query), hosts["id"].take(point), np.sqrt(squared)]
             return pa.table(edges, ["anchor_id", "neighbor_id", "distance"])
 
-        # The task count is explicit: these rows are small but costly, so Spark would merge tasks.
-        hosts, guests = (
-            side.repartition(tasks, *key, "shift").groupBy(*key, "shift")
-            for side in (
-                residents.select(*key, every_shift, "id", "point"),
-                visitors.select(*key, one_shift, "id", "point", "limit"),
-            )
-        )
+        def by_shift(side: DataFrame) -> GroupedData:
+            # Naming the columns anew tells them apart when both sides come from one table. The task
+            # count is explicit because these rows are small but costly, so Spark would merge tasks.
+            return side.toDF(*side.columns).repartition(tasks, *key, "shift").groupBy(*key, "shift")
+
+        hosts = by_shift(residents.select(*key, every_shift, "id", "point"))
+        guests = by_shift(visitors.select(*key, one_shift, "id", "point", "limit"))
         return hosts.cogroup(guests).applyInArrow(search_tile, _no_edges(residents).schema)
 
 

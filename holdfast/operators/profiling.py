@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.reshape import stack_columns, summarize_columns
+from holdfast.operators.reshape import stack_columns, summarize_columns, with_row_for_each
 from holdfast.schema import BLANKS
 from holdfast.sources.tables import small_table
 
@@ -62,11 +62,15 @@ def column_cardinality(df: DataFrame, standard_error: float = 0.01) -> DataFrame
     """
     hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in df.columns}
     types = F.create_map(*(F.lit(text) for column in df.dtypes for text in column))
-    return (
+    estimates = (
         stack_columns(df, [], hashes, "column_name", "value")
         .groupBy("column_name")
         .agg(F.approx_count_distinct("value", standard_error).alias("distinct_values"))
-        .select("column_name", types[F.col("column_name")].alias("data_type"), "distinct_values")
+    )
+    return with_row_for_each(estimates, "column_name", df.columns).select(
+        "column_name",
+        types[F.col("column_name")].alias("data_type"),
+        F.zeroifnull("distinct_values").alias("distinct_values"),
     )
 
 

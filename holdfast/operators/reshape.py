@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.sources.tables import small_table
+
 
 def feature_names(df: DataFrame, label: str, exclude: Sequence[str] = ()) -> list[str]:
     """Every column other than the label and the excluded ones, in schema order."""
@@ -34,6 +36,12 @@ def summarize_columns(
     return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
+def with_row_for_each(df: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """Complete a summary that has a row per name, adding one of nulls for each name it lacks."""
+    every = small_table(df.sparkSession, [(name,) for name in names], f"{key} string")
+    return every.join(df, key, "left")
+
+
 def union_all(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, duplicates included, with columns matched by name."""
     return reduce(DataFrame.unionByName, tables)

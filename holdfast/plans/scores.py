@@ -8,7 +8,7 @@ from holdfast.operators.cleaning import cast_columns
 from holdfast.operators.evaluation import evaluate, ranking_auc, roc_curve
 from holdfast.operators.joins import join_on_groups
 from holdfast.operators.rates import churn_measures
-from holdfast.operators.reshape import stack_columns
+from holdfast.operators.reshape import stack_columns, with_row_for_each
 from holdfast.operators.sections import SCORE_EDGES
 from holdfast.plans.inputs import labelled_customers
 from holdfast.schema import CHURNER, LABEL
@@ -43,7 +43,8 @@ def ranking_auc_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = cast_columns(customers, dict.fromkeys(RANKED_COLUMNS, "double"))
     values = {name: finite_or_null(F.col(name)) for name in RANKED_COLUMNS}
     stacked = stack_columns(parsed, [LABEL], values, "score_name", "score")
-    return ranking_auc(stacked, "score", ["score_name"])
+    ranked = ranking_auc(stacked, "score", ["score_name"])
+    return with_row_for_each(ranked, "score_name", RANKED_COLUMNS).fillna(0, ["churners", "stayers"])
 
 
 def churn_rate_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
