@@ -41,12 +41,6 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column
     return F.when(numerator < 0, -units).otherwise(units) / scale
 
 
-def bin_code(value: Column, splits: Sequence[float]) -> Column:
-    """How many of the distinct ``splits`` lie at or below a finite ``value``; else null."""
-    passed = sum(((value >= split).cast("double") for split in sorted(set(splits))), F.lit(0.0))
-    return F.when(is_finite(value), passed)
-
-
 def value_band(value: Column, edges: Sequence[int]) -> Column:
     """Name the band of an integer: edges 0, 10, 20 give "0-10" and "11-20", and null outside."""
     starts = [edges[0], *(edge + 1 for edge in edges[1:-1])]

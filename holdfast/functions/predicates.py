@@ -7,26 +7,12 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import is_finite
-
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of the conditions; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
-def has_value(value: Column, data_type: str) -> Column:
-    """Whether a value of that type is neither null, NaN nor infinite. Never null itself."""
-    if data_type in ("float", "double"):
-        return F.coalesce(is_finite(value), F.lit(False))
-    return value.isNotNull()
-
-
 def yes_no(condition: Column) -> Column:
     """A condition as "Yes" or "No"; null where it is unknown."""
     return F.when(condition, "Yes").when(~condition, "No")

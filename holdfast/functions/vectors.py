@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from holdfast.functions import sql_text
+
 
 def vector_add(a: Column, b: Column) -> Column:
     """``a + b``, element by element."""
@@ -27,13 +29,8 @@ def project(vector: str, direction: Sequence[float]) -> Column:
 
     It is spelled out term by term, since Spark compiles that but interprets array lambdas.
     """
-    terms = [f"`{vector}`[{axis}] * {float(weight)!r}D" for axis, weight in enumerate(direction)]
-    return F.expr(_balanced_sum(terms))
-
-
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """Nest the additions evenly, so that long vectors don't make a deep expression."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({_balanced_sum(terms[:middle])} + {_balanced_sum(terms[middle:])})"
+    terms = (
+        f"{sql_text.quoted(vector)}[{axis}] * {sql_text.number(weight)}"
+        for axis, weight in enumerate(direction)
+    )
+    return F.expr(sql_text.total(terms))

@@ -3,16 +3,22 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.sql_text import category_code
 from holdfast.operators.joins import join_lookup
-from holdfast.operators.ranking import running_totals, top_k_per_group
+from holdfast.operators.ranking import running_totals
 from holdfast.operators.reshape import replace_columns
 from holdfast.sources.scratch import materialize
+from holdfast.sources.tables import small_table
 
 # A column with at most this many categories is coded by an expression, a wider one by a join.
 INLINE_CATEGORIES = 64
+# A dictionary with at most this many entries is numbered in Python, a larger one by Spark.
+COLLECTED_CATEGORIES = 20_000
+
+_INDEX_SCHEMA = "column_name string, category string, customers bigint, code double"
 
 
 def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -22,7 +28,8 @@ def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     categories: they are numbered in slices and never collected.
     """
     counts = _category_counts(df, columns).withColumn("categories", F.lit(1))
-    numbered = running_totals(counts, ["column_name"], _code_order(), ["categories"])
+    order = [F.desc("customers"), "category"]
+    numbered = running_totals(counts, ["column_name"], order, ["categories"])
     code = F.col("categories_before").cast("double").alias("code")
     return numbered.select("column_name", "category", "customers", code)
 
@@ -41,21 +48,44 @@ class CategoryCodes:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "CategoryCodes":
-        """Fit all narrow columns in one scan, and all wide ones in a second."""
-        leading = _leading_categories(df, columns, INLINE_CATEGORIES + 1)
-        sizes = {name: len(categories) for name, categories in leading.items()}
-        narrow = {name: leading[name] for name in columns if sizes[name] <= INLINE_CATEGORIES}
-        if len(narrow) == len(columns):
-            return cls(sizes, narrow, None)
-        wide = materialize(category_index(df, [name for name in columns if name not in narrow]))
-        return cls(sizes | dict(wide.groupBy("column_name").count().collect()), narrow, wide)
+        """Fit all columns in one scan, or in two if the first finds the dictionary to be large."""
+        limit = COLLECTED_CATEGORIES
+        counts = _category_counts(df, columns).limit(limit + 1).collect() if columns else []
+        if len(counts) <= limit:
+            return cls._from_counts(df.sparkSession, counts, columns)
+        return cls._from_index(materialize(category_index(df, columns)), columns)
+
+    @classmethod
+    def _from_counts(
+        cls, spark: SparkSession, counts: Sequence[Row], columns: Sequence[str]
+    ) -> "CategoryCodes":
+        ranked = {name: [] for name in columns}
+        for row in sorted(counts, key=lambda row: (-row.customers, row.category)):
+            ranked[row.column_name].append(row)
+        narrow, wide = {}, []
+        for name, rows in ranked.items():
+            if len(rows) <= INLINE_CATEGORIES:
+                narrow[name] = [row.category for row in rows]
+            else:
+                wide += [(*row, float(code)) for code, row in enumerate(rows)]
+        sizes = {name: len(rows) for name, rows in ranked.items()}
+        return cls(sizes, narrow, small_table(spark, wide, _INDEX_SCHEMA) if wide else None)
+
+    @classmethod
+    def _from_index(cls, index: DataFrame, columns: Sequence[str]) -> "CategoryCodes":
+        sizes = dict.fromkeys(columns, 0) | dict(index.groupBy("column_name").count().collect())
+        narrow = {name: [] for name in columns if sizes[name] <= INLINE_CATEGORIES}
+        is_narrow = F.col("column_name").isin(*narrow)
+        for row in sorted(index.where(is_narrow).collect(), key=lambda row: row.code):
+            narrow[row.column_name].append(row.category)
+        return cls(sizes, narrow, index.where(~is_narrow) if len(narrow) < len(sizes) else None)
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Replace each column by its code, after the other columns. Unknown values become null."""
         codes = {}
         for name in self.sizes:
             if name in self.narrow:
-                codes[name] = _inline_code(name, self.narrow[name])
+                codes[name] = F.expr(category_code(name, self.narrow[name]))
             else:
                 df = self._join_codes(df, name)
                 codes[name] = F.col(name)
@@ -68,10 +98,6 @@ class CategoryCodes:
         return coded.withColumn(name, F.col("_code")).drop("_frequency", "_code")
 
 
-def _code_order() -> list[Column]:
-    return [F.desc("customers"), F.asc("category")]
-
-
 def _category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         df.unpivot([], list(columns), "column_name", "category")
@@ -79,17 +105,3 @@ def _category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "category")
         .agg(F.count("*").alias("customers"))
     )
-
-
-def _leading_categories(df: DataFrame, columns: Sequence[str], k: int) -> dict[str, list[str]]:
-    leading = {name: [] for name in columns}
-    if columns:
-        top = top_k_per_group(_category_counts(df, columns), ["column_name"], _code_order(), k)
-        for _, name, category in sorted(top.select("rank", "column_name", "category").collect()):
-            leading[name].append(category)
-    return leading
-
-
-def _inline_code(name: str, categories: Sequence[str]) -> Column:
-    position = F.array_position(F.lit(list(categories)).cast("array<string>"), F.col(name))
-    return F.nullifzero(position) - 1.0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast import schema
 from holdfast.functions.numbers import parse_number
-from holdfast.functions.predicates import all_of, has_value
+from holdfast.functions.sql_text import has_value, quoted, text
 from holdfast.operators.joins import join_lookup
 from holdfast.sources.scratch import materialize
 
@@ -52,7 +52,7 @@ def drop_duplicate_rows(df: DataFrame, id_col: str) -> DataFrame:
 
 def drop_incomplete_rows(df: DataFrame, label: str | None = None) -> DataFrame:
     """Remove the rows that hold a null, NaN or infinity, or a label other than 0 and 1."""
-    return df.where(all_of(_completeness(df, label).values()))
+    return df.where(_is_complete(df, label))
 
 
 def complete_rows(df: DataFrame, rules: CleaningRules = EXTRACT_RULES) -> DataFrame:
@@ -75,7 +75,7 @@ def cleaning_audit(df: DataFrame, rules: CleaningRules = EXTRACT_RULES) -> DataF
     groups = copies.groupBy(*_attributes(usable, rules.id_col)).agg(
         F.sum("_rows").alias("_rows"),
         F.count("*").alias("_customers"),
-        F.bool_or(all_of(_completeness(usable, rules.label).values())).alias("_complete"),
+        F.bool_or(_is_complete(usable, rules.label)).alias("_complete"),
     )
     audit = groups.agg(
         F.sum("_rows").alias("rows_before"),
@@ -91,14 +91,14 @@ def dropped_rows(df: DataFrame, rules: CleaningRules = EXTRACT_RULES) -> DataFra
     """Each id that cleaning removes, with the id it merged into or the columns it lacks."""
     usable = _usable_columns(df, rules)
     attributes = _attributes(usable, rules.id_col)
-    complete = _completeness(usable.select(*attributes), rules.label)
-    lacking = F.concat_ws(",", *(F.when(~complete[name], name) for name in sorted(complete)))
+    checks = _column_checks(usable, rules.label)
+    lacking = [F.expr(f"if({checks[name]}, NULL, {text(name)})") for name in sorted(attributes)]
 
     groups = _group_twins(usable, rules.id_col).agg(
         F.min(rules.id_col).alias("_lowest"), F.max(rules.id_col).alias("_highest")
     )
     affected = (
-        groups.withColumn("bad_columns", F.nullif(lacking, F.lit("")))
+        groups.withColumn("bad_columns", F.nullif(F.concat_ws(",", *lacking), F.lit("")))
         .where((F.col("_lowest") != F.col("_highest")) | F.col("bad_columns").isNotNull())
         .select(*attributes, "_lowest", "bad_columns")
     )
@@ -131,11 +131,15 @@ def _group_twins(df: DataFrame, id_col: str) -> GroupedData:
     number per row instead of many strings; the columns behind it keep the grouping exact.
     """
     attributes = _attributes(df, id_col)
-    return df.groupBy(F.xxhash64(*attributes).alias("_row_hash"), *attributes)
+    return df.groupBy(F.expr(f"xxhash64({quoted(*attributes)})"), *attributes)
 
 
-def _completeness(df: DataFrame, label: str | None) -> dict[str, Column]:
-    checks = {name: has_value(F.col(name), data_type) for name, data_type in df.dtypes}
+def _is_complete(df: DataFrame, label: str | None) -> Column:
+    return F.expr(" AND ".join(_column_checks(df, label).values()))
+
+
+def _column_checks(df: DataFrame, label: str | None) -> dict[str, str]:
+    checks = {name: has_value(name, data_type) for name, data_type in df.dtypes}
     if label:
-        checks[label] &= F.col(label).isin(schema.STAYER, schema.CHURNER)
+        checks[label] += f" AND {quoted(label)} IN ({schema.STAYER}, {schema.CHURNER})"
     return checks

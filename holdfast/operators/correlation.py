@@ -8,6 +8,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.sql_text import number, quoted
 from holdfast.operators.reshape import stack_columns, with_row_for_each
 from holdfast.schema import CHURNER, STAYER
 from holdfast.sources.tables import small_table
@@ -30,9 +31,13 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> Correlations:
     Columns are first scaled to [0, 1]. That changes no correlation, but MLlib would take a column
     of tiny values for a constant and overflow on huge ones.
     """
-    extremes = [F.array(F.min(name), F.max(name)).cast("array<double>") for name in columns]
-    ranges = zip(columns, df.agg(*extremes).first())
-    scaled = {name: (F.col(name) - low) / (high - low) for name, (low, high) in ranges if low != high}
+    values = {name: f"double({quoted(name)})" for name in columns}
+    ranges = df.selectExpr(*(f"array(min({value}), max({value}))" for value in values.values()))
+    scaled = {
+        name: F.expr(f"({values[name]} - {number(low)}) / {number(high - low)}")
+        for name, (low, high) in zip(columns, ranges.first())
+        if low != high
+    }
 
     result = {(a, b): None for a in columns for b in columns}
     if scaled:
@@ -77,7 +82,7 @@ def prune_correlated(
 
 def label_correlation(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Per feature, its correlation with a 0/1 label and its mean in each class. One scan."""
-    values = {name: F.col(name).cast("double") for name in columns}
+    values = {name: F.expr(f"double({quoted(name)})") for name in columns}
     value = F.col("value")
     varies = (F.min(value) < F.max(value)) & (F.min(label) < F.max(label))
     spread = F.stddev_pop(value) * F.stddev_pop(label)

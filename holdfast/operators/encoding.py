@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import bin_code
-from holdfast.functions.predicates import all_of, any_of, has_value
+from holdfast.functions.sql_text import bin_code, has_value, quoted
 from holdfast.operators.categories import CategoryCodes
 from holdfast.operators.cleaning import cast_columns
 from holdfast.operators.quantiles import approximate_splits, exact_splits
@@ -25,12 +24,12 @@ _SAVED_FEATURES = (
 
 def assemble_features(df: DataFrame, columns: Sequence[str], output: str = FEATURES) -> DataFrame:
     """Pack numeric columns, in the given order, into one ``array<double>`` column."""
-    return df.withColumn(output, F.array(*(F.col(name).cast("double") for name in columns)))
+    return df.withColumn(output, F.expr(f"CAST(array({quoted(*columns)}) AS array<double>)"))
 
 
 def quantile_bins(df: DataFrame, splits: dict[str, list[float]]) -> DataFrame:
     """Replace each column by its bin code, after the other columns. A split opens its bin."""
-    return replace_columns(df, {name: bin_code(F.col(name), splits[name]) for name in splits})
+    return replace_columns(df, {name: F.expr(bin_code(name, splits[name])) for name in splits})
 
 
 @dataclass(frozen=True)
@@ -78,7 +77,7 @@ class FeatureEncoder:
         """
         bin_counts = {name: len(set(splits)) + 1 for name, splits in self.splits.items()}
         filled = {
-            name: F.coalesce(name, F.lit(float(free_code)))
+            name: F.expr(f"coalesce({quoted(name)}, {free_code}D)")
             for name, free_code in (self.codes.sizes | bin_counts).items()
         }
         return assemble_features(self._known_codes(df).withColumns(filled), self.feature_names)
@@ -87,16 +86,15 @@ class FeatureEncoder:
         """Replace the uncleaned feature columns by an ``outcome`` and, if that is ok, a vector."""
         parsed = cast_columns(df, dict.fromkeys(self.splits, "double"))
         types = dict(parsed.dtypes)
-        complete = all_of(has_value(F.col(name), types[name]) for name in self.feature_names)
+        complete = " AND ".join(has_value(name, types[name]) for name in self.feature_names)
+        known = " AND ".join(has_value(name) for name in self.feature_names)
         outcome = (
-            F.when(~F.col("_complete"), INCOMPLETE)
-            .when(any_of(F.col(name).isNull() for name in self.codes.sizes), UNSEEN_CATEGORY)
-            .otherwise(OK)
+            F.when(~F.col("_complete"), INCOMPLETE).when(F.expr(known), OK).otherwise(UNSEEN_CATEGORY)
         )
+        coded = self._known_codes(parsed.withColumn("_complete", F.expr(complete)))
         return (
-            self._known_codes(parsed.withColumn("_complete", complete))
-            .withColumn("outcome", outcome)
-            .withColumn(FEATURES, F.when(F.col("outcome") == OK, F.array(*self.feature_names)))
+            assemble_features(coded.withColumn("outcome", outcome), self.feature_names)
+            .withColumn(FEATURES, F.when(F.col("outcome") == OK, F.col(FEATURES)))
             .drop("_complete", *self.feature_names)
         )
 

@@ -15,6 +15,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions import sql_text
+
 # From this radius on, a pair can be three steps apart.
 RADIUS_LIMIT = math.sqrt(3)
 
@@ -65,14 +67,15 @@ class Grid:
 
     def _offers(self, df: DataFrame, id_col: str, vector: str, may_step: bool) -> DataFrame:
         """The id, the axis stepped along (from 1, or 0 for staying) and the address reached."""
-        address = sum(
-            (F.col(vector)[axis].cast("bigint") - low) * stride
+        address = sql_text.total(
+            f"(bigint({sql_text.quoted(vector)}[{axis}]) - {low}) * {stride}"
             for axis, (low, stride) in enumerate(zip(self.origin, self.strides))
         )
-        steps = list(self.strides) if may_step else []
-        moves = [*(-step for step in reversed(steps)), 0, *steps]
+        moves = ["struct(0 AS axis, 0L AS move)"]
+        for axis, stride in enumerate(self.strides if may_step else [], start=1):
+            moves += [f"struct({axis} AS axis, {move}L AS move)" for move in (-stride, stride)]
         return (
-            df.select(id_col, address.alias("address"))
-            .select("*", F.posexplode(F.lit(moves)).alias("position", "move"))
-            .select(id_col, F.abs(F.col("position") - len(steps)), F.col("address") + F.col("move"))
+            df.select(F.col(id_col).alias("id"), F.expr(address).alias("address"))
+            .selectExpr("*", f"inline(array({', '.join(moves)}))")
+            .selectExpr("id", "axis", "address + move")
         )

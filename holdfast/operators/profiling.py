@@ -2,13 +2,17 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.reshape import stack_columns, summarize_columns, with_row_for_each
+from holdfast.functions.sql_text import number, quoted, text
+from holdfast.operators.reshape import summarize_columns
 from holdfast.schema import BLANKS
 from holdfast.sources.tables import small_table
 
+# A sketch has 2 to the power of this many registers, for a standard error of 0.8%.
+SKETCH_BITS = 14
+
 
 def text_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """The names of the string columns, which models treat as categories."""
@@ -27,17 +31,12 @@ def schema_profile(df: DataFrame) -> DataFrame:
 
 def missing_profile(df: DataFrame, blanks: Sequence[str] = BLANKS) -> DataFrame:
     """Count each column's nulls and, for text, its values that are exactly one of ``blanks``."""
-    text = text_columns(df)
 
-    def measures(name: str) -> list[Column]:
-        blank = F.col(name).isin(*blanks) if name in text else F.lit(False)
-        return [
-            F.count("*").alias("total_rows"),
-            (F.count("*") - F.count(name)).alias("null_rows"),
-            F.count_if(blank).alias("blank_rows"),
-        ]
+    def measures(column: str, data_type: str) -> list[str]:
+        blank = _is_among(column, blanks) if data_type == "string" else "false"
+        return [*_row_counts(column), f"count_if({blank}) AS blank_rows"]
 
-    counts = summarize_columns(df, {name: measures(name) for name in df.columns})
+    counts = summarize_columns(df, {name: measures(quoted(name), kind) for name, kind in df.dtypes})
     return counts.withColumn("missing_rows", F.col("null_rows") + F.col("blank_rows"))
 
 
@@ -47,46 +46,40 @@ def constant_columns(df: DataFrame) -> DataFrame:
     Comparing the least with the greatest value answers that without shuffling distinct values.
     """
 
-    def measures(name: str) -> list[Column]:
-        constant = F.coalesce(F.min(name) == F.max(name), F.lit(False))
-        return [F.count(name).alias("filled_rows"), constant.alias("is_constant")]
+    def measures(column: str) -> list[str]:
+        constant = f"(min({column}) = max({column})) IS TRUE"
+        return [f"count({column}) AS filled_rows", f"{constant} AS is_constant"]
 
-    return summarize_columns(df, {name: measures(name) for name in df.columns})
+    return summarize_columns(df, {name: measures(quoted(name)) for name in df.columns})
 
 
-def column_cardinality(df: DataFrame, standard_error: float = 0.01) -> DataFrame:
-    """Estimate each column's number of distinct non-null values with HyperLogLog++.
+def column_cardinality(df: DataFrame) -> DataFrame:
+    """Estimate each column's number of distinct non-null values with a HyperLogLog sketch."""
 
-    Values are hashed to one type and stacked, because a sketch per column in one aggregate makes a
-    buffer of tens of thousands of fields.
-    """
-    hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in df.columns}
-    types = F.create_map(*(F.lit(text) for column in df.dtypes for text in column))
-    estimates = (
-        stack_columns(df, [], hashes, "column_name", "value")
-        .groupBy("column_name")
-        .agg(F.approx_count_distinct("value", standard_error).alias("distinct_values"))
-    )
-    return with_row_for_each(estimates, "column_name", df.columns).select(
-        "column_name",
-        types[F.col("column_name")].alias("data_type"),
-        F.zeroifnull("distinct_values").alias("distinct_values"),
-    )
+    def measures(column: str, data_type: str) -> list[str]:
+        sketch = f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_BITS})"
+        # A united sketch is estimated from its registers alone, whatever order the rows came in.
+        estimate = f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
+        return [f"{text(data_type)} AS data_type", f"{estimate} AS distinct_values"]
+
+    return summarize_columns(df, {name: measures(quoted(name), kind) for name, kind in df.dtypes})
 
 
 def value_audit(df: DataFrame, allowed: Mapping[str, Collection]) -> DataFrame:
     """Count each listed column's nulls, and its values outside the allowed list or ``range``."""
 
-    def measures(name: str, values: Collection) -> list[Column]:
-        value = F.col(name)
-        if isinstance(values, range) and values.step == 1:
-            valid = value.between(values[0], values[-1])
-        else:
-            valid = value.isin(*values)
-        return [
-            F.count("*").alias("total_rows"),
-            F.count_if(value.isNull()).alias("null_rows"),
-            F.count_if(~valid).alias("invalid_rows"),
-        ]
-
-    return summarize_columns(df, {name: measures(name, allowed[name]) for name in allowed})
+    def measures(column: str, values: Collection) -> list[str]:
+        return [*_row_counts(column), f"count_if(NOT {_is_among(column, values)}) AS invalid_rows"]
+
+    return summarize_columns(df, {name: measures(quoted(name), allowed[name]) for name in allowed})
+
+
+def _row_counts(column: str) -> list[str]:
+    return ["count(*) AS total_rows", f"count(*) - count({column}) AS null_rows"]
+
+
+def _is_among(column: str, values: Collection) -> str:
+    if isinstance(values, range) and values.step == 1:
+        return f"({column} >= {values.start} AND {column} < {values.stop})"
+    listed = ", ".join(text(value) if isinstance(value, str) else number(value) for value in values)
+    return f"array_contains(array({listed}), {column})"

@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import finite_or_null, is_finite
+from holdfast.functions.numbers import is_finite
+from holdfast.functions.sql_text import finite_or_null, number, quoted, text
 from holdfast.operators.ranking import running_totals
 from holdfast.sources.tables import small_table
 
@@ -36,7 +37,7 @@ def exact_splits(df: DataFrame, columns: Sequence[str], bins: int = 4) -> dict[s
     bucket that holds the wanted rank, until that bucket holds one value. Only histograms are
     shuffled and collected. Amounts of money take two scans, however many rows there are.
     """
-    values = df.select(*(finite_or_null(F.col(name).cast("double")).alias(name) for name in columns))
+    values = _finite_values(df, columns)
     coarse = _histograms(values, [(name, _log_bucket(name)) for name in columns])
     wanted = []
     for name, histogram in zip(columns, coarse):
@@ -51,27 +52,32 @@ def exact_splits(df: DataFrame, columns: Sequence[str], bins: int = 4) -> dict[s
     return {name: [item.low for item in wanted if item.column == name] for name in columns}
 
 
-def _log_bucket(column: str) -> Column:
-    return F.floor(F.signum(column) * F.log1p(F.abs(column)) * _BUCKETS_PER_LOG_UNIT)
+def _finite_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.selectExpr(*(f"{finite_or_null(name)} AS {quoted(name)}" for name in columns))
 
 
-def _range_bucket(wanted: _Wanted) -> Column:
-    value = F.col(wanted.column)
-    position = (value - wanted.low) / (wanted.high - wanted.low)
-    return F.when(value.between(wanted.low, wanted.high), F.floor(position * _BUCKETS_PER_RANGE))
+def _log_bucket(column: str) -> str:
+    value = quoted(column)
+    return f"floor(signum({value}) * log1p(abs({value})) * {_BUCKETS_PER_LOG_UNIT})"
 
 
-def _histograms(values: DataFrame, bucketings: Sequence[tuple[str, Column]]) -> list[list[Row]]:
+def _range_bucket(wanted: _Wanted) -> str:
+    value, low, high = quoted(wanted.column), number(wanted.low), number(wanted.high)
+    bucket = f"floor(({value} - {low}) / ({high} - {low}) * {_BUCKETS_PER_RANGE})"
+    return f"if({value} >= {low} AND {value} <= {high}, {bucket}, NULL)"
+
+
+def _histograms(values: DataFrame, bucketings: Sequence[tuple[str, str]]) -> list[list[Row]]:
     """For each column and its bucket expression, the buckets in ascending order. One scan."""
     if not bucketings:
         return []
-    entries = [
-        F.struct(F.lit(index).alias("histogram"), bucket.alias("bucket"), F.col(name).alias("value"))
+    entries = ", ".join(
+        f"struct({index} AS histogram, {bucket} AS bucket, {quoted(name)} AS value)"
         for index, (name, bucket) in enumerate(bucketings)
-    ]
+    )
     buckets = (
-        values.select(F.inline(F.array(*entries)))
-        .where(F.col("bucket").isNotNull())
+        values.selectExpr(f"inline(array({entries}))")
+        .where("bucket IS NOT NULL")
         .groupBy("histogram", "bucket")
         .agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
     )
@@ -93,7 +99,7 @@ def approximate_splits(
     df: DataFrame, columns: Sequence[str], bins: int = 4, rank_error: float = RANK_ERROR
 ) -> dict[str, list[float]]:
     """Like :func:`exact_splits` in one scan, each rank being off by at most ``rank_error * n``."""
-    values = df.select(*(finite_or_null(F.col(name).cast("double")).alias(name) for name in columns))
+    values = _finite_values(df, columns)
     fractions = [step / bins for step in range(1, bins)]
     splits = values.approxQuantile(list(columns), fractions, _sketch_error(rank_error))
     return dict(zip(columns, splits))
@@ -103,11 +109,11 @@ def describe_splits(df: DataFrame, splits: dict[str, list[float]]) -> DataFrame:
     """One row per column and split, with the exact number of values, and of those below it."""
     entries = []
     for name, column_splits in splits.items():
-        value = finite_or_null(F.col(name))
-        for number, split in enumerate(column_splits, start=1):
-            n, below = F.count(value), F.count_if(value < split)
-            entries.append(F.struct(F.lit(name), F.lit(number), n, F.lit(split), below))
-    rows = df.agg(*entries).first() if entries else []
+        value = finite_or_null(name)
+        for split_no, split in enumerate(map(number, column_splits), start=1):
+            counts = f"count({value}), {split}, count_if({value} < {split})"
+            entries.append(f"struct({text(name)}, {split_no}, {counts})")
+    rows = df.selectExpr(*entries).first() if entries else []
     schema = "feature string, split_no int, n bigint, split_value double, rows_below bigint"
     return small_table(df.sparkSession, rows, schema)
 

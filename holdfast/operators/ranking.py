@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import uniform
+from holdfast.functions.sql_text import quoted
 from holdfast.operators.joins import join_on_groups
 from holdfast.schema import SEED
 from holdfast.sources.scratch import materialize
@@ -33,9 +34,10 @@ def top_k_per_group(
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Per key, the whole row whose ``version`` columns are greatest."""
-    others = F.struct(*(name for name in df.columns if name not in keys))
-    latest = df.groupBy(*keys).agg(F.max_by(others, F.struct(*version)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*df.columns)
+    others = [name for name in df.columns if name not in keys]
+    latest = F.expr(f"max_by(struct({quoted(*others)}), struct({quoted(*version)})) AS _latest")
+    restored = (quoted(name) if name in keys else f"_latest.{quoted(name)}" for name in df.columns)
+    return df.groupBy(*keys).agg(latest).selectExpr(*restored)
 
 
 def random_pick_per_group(

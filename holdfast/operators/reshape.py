@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions import sql_text
 from holdfast.sources.tables import small_table
 
 
@@ -17,23 +18,23 @@ def feature_names(df: DataFrame, label: str, exclude: Sequence[str] = ()) -> lis
 def replace_columns(df: DataFrame, replacements: Mapping[str, Column]) -> DataFrame:
     """Put derived columns under the names of their originals, after the untouched columns."""
     untouched = [name for name in df.columns if name not in replacements]
-    return df.select(*untouched, *(value.alias(name) for name, value in replacements.items()))
+    return df.withColumns(dict(replacements)).select(*untouched, *replacements)
 
 
 def stack_columns(
     df: DataFrame, keep: Sequence[str], values: Mapping[str, Column], name: str, value: str
 ) -> DataFrame:
     """One row per input row and entry of ``values``: its key as ``name``, itself as ``value``."""
-    wide = df.select(*keep, *(column.alias(key) for key, column in values.items()))
-    return wide.unpivot(list(keep), list(values), name, value)
+    return df.withColumns(dict(values)).unpivot(list(keep), list(values), name, value)
 
 
-def summarize_columns(
-    df: DataFrame, measures: Mapping[str, Sequence[Column]], name: str = "column_name"
-) -> DataFrame:
-    """One row per entry of ``measures``, holding its aggregates. All share one scan of ``df``."""
-    rows = [F.struct(F.lit(key).alias(name), *aggregates) for key, aggregates in measures.items()]
-    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+def summarize_columns(df: DataFrame, measures: Mapping[str, Sequence[str]]) -> DataFrame:
+    """A row per entry: its key as ``column_name``, then its named SQL aggregates. One scan."""
+    rows = (
+        f"struct({sql_text.text(name)} AS column_name, {', '.join(aggregates)})"
+        for name, aggregates in measures.items()
+    )
+    return df.selectExpr(f"array({', '.join(rows)}) AS summary").select(F.inline("summary"))
 
 
 def with_row_for_each(df: DataFrame, key: str, names: Sequence[str]) -> DataFrame:

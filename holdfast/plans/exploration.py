@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import bin_code
+from holdfast.functions.sql_text import bin_code
 from holdfast.operators import charts
 from holdfast.operators.boxes import box_outliers
 from holdfast.operators.quantiles import approximate_quartiles, exact_splits
@@ -74,10 +74,7 @@ def churn_rate_by_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the value range, size and churn rate of each quartile bin that the models see."""
     customers = stored_customers(spark, data_dir, CONTINUOUS_FEATURES)
     binned = {
-        name: F.struct(
-            bin_code(F.col(name), splits).cast("int").alias("code"),
-            F.col(name).cast("double").alias("value"),
-        )
+        name: F.expr(f"struct(int({bin_code(name, splits)}) AS code, double({name}) AS value)")
         for name, splits in exact_splits(customers, CONTINUOUS_FEATURES).items()
     }
     return (

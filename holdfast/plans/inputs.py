@@ -57,7 +57,7 @@ def labelled_customers(spark: SparkSession, data_dir: str, *columns: str) -> Dat
 
 def cleaned_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned extract, not yet computed."""
-    return clean_table(read_spread(spark, data_dir, EXTRACT))
+    return clean_table(read_table(spark, data_dir, EXTRACT))
 
 
 def stored_customers(

@@ -11,7 +11,7 @@ from holdfast.operators import cleaning, profiling
 from holdfast.operators.reshape import stack_columns
 from holdfast.plans.inputs import EXTRACT, cleaned_extract, output_folder
 from holdfast.schema import CUSTOMER_ID, LABEL
-from holdfast.sources.tables import read_spread, read_table, small_table, write_table
+from holdfast.sources.tables import read_table, small_table, write_table
 
 # Coordinates are written to six decimals, so two spellings of one may differ by half the last.
 COORDINATE_TOLERANCE = 5e-7
@@ -73,9 +73,9 @@ def clean_customers(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows before and after cleaning, and how many each step removes."""
-    return cleaning.cleaning_audit(read_spread(spark, data_dir, EXTRACT))
+    return cleaning.cleaning_audit(read_table(spark, data_dir, EXTRACT))
 
 
 def dropped_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every customer that cleaning removes, with whom it merged into or what it lacks."""
-    return cleaning.dropped_rows(read_spread(spark, data_dir, EXTRACT))
+    return cleaning.dropped_rows(read_table(spark, data_dir, EXTRACT))

@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 
 from holdfast.functions.csv_fields import split_fields
 from holdfast.functions.numbers import parse_number
-from holdfast.functions.predicates import any_of, has_value
+from holdfast.functions.sql_text import has_value
 from holdfast.schema import EXTRACT_COLUMNS, HEADER_MARK
+from holdfast.sources.tables import write_table
 
 EMPTY, HEADER = "empty", "header"
 WRONG_FIELD_COUNT, BAD_NUMBER = "wrong_field_count", "bad_number"
@@ -71,8 +72,11 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
-    in_parts = "file_name" in text.columns
-    name = F.col("file_name").cast("string") if in_parts else F.col("_metadata.file_name")
+    if "file_name" in text.columns:
+        name = F.col("file_name").cast("string")
+    else:
+        # Spark reports the name as it is written in a URI, where a plus sign is not a space.
+        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return text.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 
@@ -88,17 +92,18 @@ def judge_lines(lines: DataFrame, layout: CsvLayout = EXTRACT_LAYOUT) -> DataFra
     numeric field that is filled but is not an unpadded, finite number of its type), accepted.
     The raw text of an accepted line is not kept.
     """
-    text = {name: F.get("_fields", position) for position, name in enumerate(layout.columns)}
-    numeric = {name: kind for name, kind in layout.columns.items() if kind != "string"}
-    typed = text | {name: parse_number(text[name], kind) for name, kind in numeric.items()}
-    bad_number = any_of(
-        text[name].isNotNull() & ~has_value(F.col(name), kind) for name, kind in numeric.items()
-    )
+    typed, unreadable = {}, ["false"]
+    for position, (name, kind) in enumerate(layout.columns.items()):
+        field = f"get(_fields, {position})"
+        typed[name] = F.expr(field)
+        if kind != "string":
+            typed[name] = parse_number(typed[name], kind)
+            unreadable.append(f"({field} IS NOT NULL AND NOT {has_value(name, kind)})")
     verdict = (
         F.when(F.col("line_text") == "", EMPTY)
         .when(_is_header(layout), HEADER)
         .when(F.size("_fields") != len(layout.columns), WRONG_FIELD_COUNT)
-        .when(bad_number, BAD_NUMBER)
+        .when(F.expr(" OR ".join(unreadable)), BAD_NUMBER)
         .otherwise(ACCEPTED)
     )
     return (
@@ -115,8 +120,7 @@ def load_files(
 ) -> CsvLoad:
     """Load CSV files into a new table. One write commits the typed rows and the quarantine."""
     judged = judge_lines(read_lines(spark, location), layout)
-    judged.write.partitionBy("verdict").parquet(table)
-    return CsvLoad(spark.read.schema(judged.schema).parquet(table))
+    return CsvLoad(write_table(judged, table, partition_by=["verdict"]))
 
 
 def audit_lines(lines: DataFrame, layout: CsvLayout = EXTRACT_LAYOUT) -> DataFrame:

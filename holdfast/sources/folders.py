@@ -1,5 +1,6 @@
 """The few file-system calls that the library needs, on any store that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -13,6 +14,11 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern that matches just this path. Spark reads every path it is given as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether the location is one existing file, as opposed to a folder or a pattern."""
     store, path = _resolve(spark, location)
@@ -48,7 +54,7 @@ def commit_folder(spark: SparkSession, parent: str, name: str, write: Callable[[
 
 def committed_folders(spark: SparkSession, parent: str) -> dict[str, str]:
     """The path of each folder that :func:`commit_folder` completed in ``parent``, by name."""
-    store, pattern = _resolve(spark, f"{parent}/*/{_COMMIT_MARK}")
+    store, pattern = _resolve(spark, f"{literal_pattern(parent)}/*/{_COMMIT_MARK}")
     marks = (status.getPath().toString() for status in store.globStatus(pattern) or [])
     folders = (mark.rpartition("/")[0] for mark in marks)
     return {folder.rpartition("/")[2].rpartition(".")[0]: folder for folder in folders}

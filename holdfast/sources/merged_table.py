@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from holdfast.sources.folders import commit_folder, committed_folders, size_in_bytes
+from holdfast.sources import folders
 
 # Parts are rewritten as one when this many of similar size have gathered.
 COMPACT_PARTS = 4
@@ -65,22 +65,24 @@ class MergedTable:
         live = _live(self._parts())
         if len(live) < COMPACT_PARTS:
             return
-        sizes = [size_in_bytes(self.spark, part.path) for part in live]
+        sizes = [folders.size_in_bytes(self.spark, part.path) for part in live]
         for start in range(len(live) - COMPACT_PARTS + 1):
             if sizes[start] <= sum(sizes[start + 1 :]):
                 self._commit(self._combine(live[start:]), live[start].first, live[-1].last, "")
                 return
 
     def _combine(self, parts: Sequence[_Part]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
+        paths = (folders.literal_pattern(part.path) for part in parts)
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
         return self.resolve(rows) if len(parts) > 1 else rows
 
     def _commit(self, rows: DataFrame, first: int, last: int, load: str) -> None:
-        commit_folder(self.spark, self.path, f"{first:08}-{last:08}-{load}", rows.write.parquet)
+        name = f"{first:08}-{last:08}-{load}"
+        folders.commit_folder(self.spark, self.path, name, rows.write.parquet)
 
     def _parts(self) -> list[_Part]:
         parts = []
-        for name, path in committed_folders(self.spark, self.path).items():
+        for name, path in folders.committed_folders(self.spark, self.path).items():
             first, last, load = name.split("-", 2)
             parts.append(_Part(int(first), int(last), load, path))
         return parts

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.sources.folders import is_file, size_in_bytes
+from holdfast.sources.folders import is_file, literal_pattern, size_in_bytes
 
 FILES_PER_BATCH = 1000
 SPREAD_BELOW_BYTES_PER_CORE = 4 * 2**20
@@ -46,10 +46,10 @@ def stream_table(
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table and return it as stored. An existing path is an error, never replaced."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    return df.sparkSession.read.schema(df.schema).parquet(literal_pattern(path))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

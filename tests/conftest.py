@@ -74,6 +74,7 @@ def as_if_huge(configure, monkeypatch):
         }
     )
     limits = {
+        "operators.categories.COLLECTED_CATEGORIES": 10,
         "operators.joins.BROADCAST_ROWS": -1,
         "operators.joins.SPREAD": 20,
         "operators.neighbors.cells.SMALLEST_CELL": 16,
