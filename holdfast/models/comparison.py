@@ -18,12 +18,11 @@ from holdfast.models.tuning import (
     tune,
 )
 from holdfast.operators.evaluation import CONFUSION, METRICS, evaluate
-from holdfast.operators.rebalancing import NONE, RESAMPLERS, SMOTE, resample
+from holdfast.operators.rebalancing import NONE, RESAMPLERS, resample
 from holdfast.operators.sampling import Split, class_sizes
 from holdfast.operators.smote import AWAY
 from holdfast.schema import CUSTOMER_ID, FEATURES, LABEL
 from holdfast.session import map_concurrently
-from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import small_table, write_table
 
 GRIDS = {learners.DECISION_TREE: DECISION_TREE_GRID, learners.RANDOM_FOREST: RANDOM_FOREST_GRID}
@@ -69,7 +68,6 @@ def compare_models(
 
     def fit_families(resampler: str) -> tuple[DataFrame, int, dict[str, ChurnModel]]:
         rows = resample(split.train, resampler, sizes.imbalance_ratio, direction)
-        rows = materialize(rows) if resampler == SMOTE else rows
         examples = Examples.of(rows)
         names = families if sizes.has_both else []
         return rows, examples.rows, map_concurrently(spark, lambda n: families[n](examples), names)

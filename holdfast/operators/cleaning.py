@@ -92,24 +92,28 @@ def dropped_rows(df: DataFrame, rules: CleaningRules = EXTRACT_RULES) -> DataFra
     usable = _usable_columns(df, rules)
     attributes = _attributes(usable, rules.id_col)
     checks = _column_checks(usable, rules.label)
-    lacking = [F.expr(f"if({checks[name]}, NULL, {text(name)})") for name in sorted(attributes)]
-
-    groups = _group_twins(usable, rules.id_col).agg(
-        F.min(rules.id_col).alias("_lowest"), F.max(rules.id_col).alias("_highest")
+    lacking = ", ".join(f"if({checks[name]}, NULL, {text(name)})" for name in sorted(attributes))
+    rows = usable.selectExpr(
+        f"{quoted(rules.id_col)} AS id",
+        f"xxhash64({quoted(*attributes)}) AS row_hash",
+        f"struct({quoted(*attributes)}) AS attributes",
+        f"nullif(concat_ws(',', {lacking}), '') AS bad_columns",
     )
-    affected = (
-        groups.withColumn("bad_columns", F.nullif(F.concat_ws(",", *lacking), F.lit("")))
-        .where((F.col("_lowest") != F.col("_highest")) | F.col("bad_columns").isNotNull())
-        .select(*attributes, "_lowest", "bad_columns")
+
+    # A window over the twins would put the largest group of them in one task.
+    key = ["row_hash", "attributes"]
+    groups = rows.groupBy(*key).agg(
+        F.min("id").alias("lowest"), F.max("id").alias("highest"), F.count("*").alias("rows")
     )
-    merged = F.col(rules.id_col) != F.col("_lowest")
+    twins = materialize(groups.where(F.col("lowest") != F.col("highest")).drop("highest"))
+    merged = F.col("id") != F.col("lowest")
     return (
-        join_lookup(usable, materialize(affected), attributes, "inner")
+        join_lookup(rows, twins, key, frequency="rows")
         .where(merged | F.col("bad_columns").isNotNull())
         .select(
-            rules.id_col,
+            F.col("id").alias(rules.id_col),
             F.when(merged, "merged").otherwise("incomplete").alias("reason"),
-            F.when(merged, F.col("_lowest")).alias("merged_into"),
+            F.when(merged, F.col("lowest")).alias("merged_into"),
             "bad_columns",
         )
         .distinct()

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 from holdfast.functions.predicates import all_of
+from holdfast.functions.sql_text import quoted, total
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 32 * 2**20
@@ -60,7 +62,18 @@ def join_lookup(
 
 
 def fits_in_broadcast(df: DataFrame) -> bool:
-    """Measure the rows of a table, and their size as text, against the broadcast limits."""
-    widths = df.select(F.octet_length(F.to_json(F.struct("*"))).alias("width"))
-    size = widths.agg(F.count("*").alias("rows"), F.sum("width").alias("bytes")).first()
-    return size.rows <= BROADCAST_ROWS and (size.bytes or 0) <= BROADCAST_BYTES
+    """Measure the rows of a table, and their uncompressed size, against the broadcast limits."""
+    width = total(_bytes_of(quoted(field.name), field.dataType) for field in df.schema)
+    rows, size = df.selectExpr("count(*)", f"zeroifnull(sum({width}))").first()
+    return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
+
+
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """SQL for about the number of bytes that a value takes in memory."""
+    if isinstance(data_type, StructType):
+        return total(_bytes_of(f"{value}.{quoted(f.name)}", f.dataType) for f in data_type)
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return f"(16L + 8L * zeroifnull(array_size({value})))"
+    if isinstance(data_type, NumericType):
+        return "8L"
+    return f"(8L + zeroifnull(octet_length(string({value}))))"

@@ -20,17 +20,20 @@ from holdfast.functions.draws import uniform, uniform_index
 from holdfast.operators.neighbors import kernels
 from holdfast.schema import SEED
 from holdfast.sources.scratch import materialize
+from holdfast.sources.tables import small_table
 
 # A table is cut into at least this many cells, as long as they stay within the two sizes.
-LEAST_CELLS = 8
-SMALLEST_CELL, LARGEST_CELL = 512, 65_536
+LEAST_CELLS = 6
+SMALLEST_CELL, LARGEST_CELL = 4096, 65_536
 SAMPLES_PER_CELL = 64
 
 # The most coordinates that are sampled, and that a task holds of residents or of visitors. The
-# first also bounds the number of cells, and with it everything that is broadcast here.
+# first also bounds the number of cells, and with it the tree and the rota that every task gets.
 SAMPLE_NUMBERS = 2**24
 TASK_NUMBERS = 2**22
 
+Search = Callable[[np.ndarray, np.ndarray, np.ndarray], kernels.Pairs]
+
 
 def as_points(df: DataFrame, id_col: str, vector: str, group: str | None = None) -> DataFrame:
     """An ``id`` and a ``point`` per row: the vector, after the number of the row's group."""
@@ -40,58 +43,52 @@ def as_points(df: DataFrame, id_col: str, vector: str, group: str | None = None)
 
 
 def nearest_candidates(points: DataFrame, k: int, slack: float) -> DataFrame:
-    """Edges that include each point's ``k`` nearest others; at most ``k`` per point and cell.
+    """Edges that include each point's ``k`` nearest others; at most ``k`` per point and tile.
 
-    The first pass searches every cell on its own. That bounds how far each point's neighbours can
-    be, and the second pass takes the point to just those other cells that lie within the bound.
+    The first pass searches every tile on its own. That bounds how far each point's neighbours can
+    be, and the second pass takes the point to just those other tiles that lie within the bound.
     """
     layout = _CellLayout.plan(points)
-    if layout is None:
-        return _no_edges(points)
     shrink = 1 / (1 + slack) ** 2
 
-    def search_home(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("id")
-        matrix, size = kernels.to_matrix(cell["point"]), len(cell)
+    def search_home(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("id")
+        matrix, size = kernels.to_matrix(tile["point"]), len(tile)
         limits = np.full(size, np.inf)
         query, point, squared = kernels.nearest_pairs(matrix, matrix, limits, k + 1, shrink)
-        last = np.searchsorted(query, np.arange(size), side="right") - 1
-        limits = np.where(np.bincount(query) > k, squared[last], np.inf)
-        other = query != point
-        ids = cell["id"].take(point[other]).combine_chunks()
+        found = np.bincount(query)
+        limits = np.where(found > k, squared[found.cumsum() - 1], np.inf)
+        query, point, squared = (values[query != point] for values in (query, point, squared))
+        ids = tile["id"].take(point).combine_chunks()
         return (
-            cell.append_column("limit", pa.array(limits))
-            .append_column("neighbor_id", kernels.to_lists(query[other], ids, size))
-            .append_column("distance", kernels.to_lists(query[other], squared[other] ** 0.5, size))
+            tile.append_column("limit", pa.array(limits))
+            .append_column("neighbor_id", kernels.to_lists(query, ids, size))
+            .append_column("distance", kernels.to_lists(query, np.sqrt(squared), size))
         )
 
-    id_type = points.schema["id"].dataType.simpleString()
     home_schema = (
-        f"id {id_type}, point array<double>, cell int, tile int, limit double, "
-        f"neighbor_id array<{id_type}>, distance array<double>"
-    )
-    cells = layout.settle(points).groupBy("cell", "tile")
-    homes = materialize(cells.applyInArrow(search_home, home_schema))
-    near_home = homes.select(
-        F.col("id").alias("anchor_id"), F.inline(F.arrays_zip("neighbor_id", "distance"))
+        f"id {_id_type(points)}, point array<double>, tile int, limit double, "
+        f"neighbor_id array<{_id_type(points)}>, distance array<double>"
     )
-    if layout.parts == 1:
-        return near_home
-
-    queries = homes.select("id", "point", "limit", F.struct("cell", "tile").alias("home"))
-    visitors = layout.route(queries, homes, shrink).where(F.struct("cell", "tile") != F.col("home"))
+    tiles = _task_per_value(layout.settle(points), "tile", layout.tiles)
+    homes = tiles.applyInArrow(search_home, home_schema)
+    edges = [F.col("id").alias("anchor_id"), F.inline(F.arrays_zip("neighbor_id", "distance"))]
+    if layout.tiles == 1:
+        return homes.select(*edges)
+
+    homes = materialize(homes)
+    queries = homes.select("id", "point", "limit", F.col("tile").alias("home"))
+    visitors = layout.route(queries, homes, shrink).where(F.col("tile") != F.col("home"))
     elsewhere = layout.meet(
         homes, visitors, layout.size, lambda *sides: kernels.nearest_pairs(*sides, k, shrink)
     )
-    return near_home.unionByName(elsewhere)
+    return homes.select(*edges).unionByName(elsewhere)
 
 
 def pairs_within(left: DataFrame, right: DataFrame, radius: float) -> DataFrame:
     """An edge from each left point to every right point of its group at most ``radius`` away."""
     layout = _CellLayout.plan(right)
-    if layout is None:
-        return _no_edges(right)
-    residents = materialize(layout.settle(right))
+    residents = layout.settle(right)
     visitors = layout.route(left.withColumn("limit", F.lit(float(radius) ** 2)), residents, 1.0)
     edges = layout.meet(residents, visitors, left.count(), kernels.pairs_within)
     return edges.where(F.col("distance") <= radius)
@@ -99,23 +96,21 @@ def pairs_within(left: DataFrame, right: DataFrame, radius: float) -> DataFrame:
 
 @dataclass(frozen=True)
 class _CellLayout:
-    """How a table of points is divided.
+    """How a table of ``size`` points is divided into tiles, each of which fits in a task.
 
-    The leaves of ``tree`` are the cells. If the table is so large that even the most cells allowed
-    would not each fit in a task, every cell is divided further into ``tiles`` at random.
+    The leaves of ``tree`` are the cells, and a cell is normally one tile. Only if the table is too
+    large even for the most cells allowed is every cell divided at random into several.
     """
 
     tree: kernels.BoxTree
-    tiles: int
+    tiles_per_cell: int
     size: int
     task_points: int
 
     @classmethod
-    def plan(cls, points: DataFrame) -> "_CellLayout | None":
+    def plan(cls, points: DataFrame) -> "_CellLayout":
         """Choose cells from a keyed sample, so that they depend on nothing but the points."""
-        size, width = points.agg(F.count("*"), F.max(F.size("point"))).first()
-        if not size:
-            return None
+        size, width = points.agg(F.count("*"), F.max(F.size("point"))).fillna(1).first()
         task_points = TASK_NUMBERS // width
         cell_size = min(max(size / LEAST_CELLS, SMALLEST_CELL), LARGEST_CELL, task_points)
         cell_size = max(cell_size, size * width * SAMPLES_PER_CELL / SAMPLE_NUMBERS)
@@ -128,26 +123,24 @@ class _CellLayout:
         return cls(tree, math.ceil(cell_size / task_points), size, task_points)
 
     @property
-    def parts(self) -> int:
-        """The number of tiles of all cells."""
-        return (len(self.tree.splits) + 1) * self.tiles
+    def tiles(self) -> int:
+        """The number of tiles. They are numbered from 0, cell by cell."""
+        return len(self.tree.leaves) * self.tiles_per_cell
 
     def settle(self, points: DataFrame) -> DataFrame:
-        """Add the ``cell`` and ``tile`` that each point resides in, and partition by them."""
+        """Add the ``tile`` that each point resides in."""
         tree = self.tree
 
         @F.arrow_udf("int")
         def cell(point: pa.Array) -> pa.Array:
             return pa.array(tree.locate(kernels.to_matrix(point)))
 
-        tile = uniform_index(self.tiles, SEED, "tile", "id")
-        settled = points.withColumns({"cell": cell("point"), "tile": tile})
-        return settled.repartition(self.parts, "cell", "tile")
+        in_cell = uniform_index(self.tiles_per_cell, SEED, "tile", "id")
+        return points.withColumn("tile", cell("point") * self.tiles_per_cell + in_cell)
 
     def route(self, queries: DataFrame, residents: DataFrame, shrink: float) -> DataFrame:
-        """Repeat each query for every tile of the cells within ``shrink`` times its ``limit``."""
-        self._measure_boxes(residents)
-        tree = self.tree
+        """Repeat each query for every ``tile`` within ``shrink`` times its squared ``limit``."""
+        tree = self._tree_around(residents)
 
         @F.arrow_udf("array<int>")
         def cells_in_reach(point: pa.Array, limit: pa.Array) -> pa.Array:
@@ -159,41 +152,38 @@ class _CellLayout:
             return kernels.to_lists(query[order], cell[order].astype(np.int32), len(point))
 
         visits = queries.withColumn("cell", F.explode(cells_in_reach("point", "limit")))
-        return visits.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(self.tiles - 1))))
+        tiles = _each_of(F.col("cell") * self.tiles_per_cell, self.tiles_per_cell)
+        return visits.withColumn("tile", tiles)
 
-    def _measure_boxes(self, residents: DataFrame) -> None:
+    def _tree_around(self, residents: DataFrame) -> kernels.BoxTree:
         """Boxes around the actual residents rule out far more than the cuts between cells do."""
+        cell = F.expr(f"tile div {self.tiles_per_cell} AS cell")
         extents = (
-            residents.select("cell", F.posexplode("point").alias("axis", "value"))
+            residents.select(cell, F.posexplode("point").alias("axis", "value"))
             .groupBy("cell", "axis")
             .agg(F.min("value"), F.max("value"))
         )
-        cell, axis, low, high = (column.to_numpy() for column in extents.toArrow().columns)
-        self.tree.low[cell, axis], self.tree.high[cell, axis] = low, high
-        self.tree.enclose_leaves()
+        cells, axes, least, greatest = (column.to_numpy() for column in extents.toArrow().columns)
+        shape = (len(self.tree.leaves), self.tree.width)
+        low, high = np.full(shape, np.inf), np.full(shape, -np.inf)
+        low[cells, axes], high[cells, axes] = least, greatest
+        return self.tree.with_boxes(low, high)
 
     def meet(
-        self,
-        residents: DataFrame,
-        visitors: DataFrame,
-        query_count: int,
-        search: Callable[[np.ndarray, np.ndarray, np.ndarray], kernels.Pairs],
+        self, residents: DataFrame, visitors: DataFrame, query_count: int, search: Search
     ) -> DataFrame:
         """The edges that ``search(residents, visitors, limits)`` finds in each tile.
 
         The visitors of a much-visited tile are served in several shifts, each by a task of its own.
         """
-        key = ["cell", "tile"]
+        visits = [(tile, 1) for tile in range(self.tiles)]
         if query_count > self.task_points:
-            shifts = F.ceil(F.count("*") / self.task_points).cast("int").alias("shifts")
-            rota = F.broadcast(materialize(visitors.groupBy(*key).agg(shifts)))
-            tasks = rota.agg(F.sum("shifts")).first()[0] or 1
-            residents, visitors = residents.join(rota, key), visitors.join(rota, key)
-        else:
-            tasks = self.parts
-            residents, visitors = (df.withColumn("shifts", F.lit(1)) for df in (residents, visitors))
-        every_shift = F.explode(F.sequence(F.lit(0), F.col("shifts") - 1)).alias("shift")
-        one_shift = uniform_index(F.col("shifts"), SEED, "shift", "id").alias("shift")
+            visits = sorted(visitors.groupBy("tile").count().collect())
+        rota, tasks = [], 0
+        for tile, count in visits:
+            rota.append((tile, tasks, math.ceil(count / self.task_points)))
+            tasks += rota[-1][-1]
+        rota = F.broadcast(small_table(visitors.sparkSession, rota, "tile int, first int, shifts int"))
 
         def search_tile(hosts: pa.Table, guests: pa.Table) -> pa.Table:
             hosts = hosts.sort_by("id")
@@ -204,20 +194,28 @@ class _CellLayout:
             edges = [guests["id"].take(query), hosts["id"].take(point), np.sqrt(squared)]
             return pa.table(edges, ["anchor_id", "neighbor_id", "distance"])
 
-        def by_shift(side: DataFrame) -> GroupedData:
-            # Naming the columns anew tells them apart when both sides come from one table. The task
-            # count is explicit because these rows are small but costly, so Spark would merge tasks.
-            return side.toDF(*side.columns).repartition(tasks, *key, "shift").groupBy(*key, "shift")
+        first, shifts = F.col("first"), F.col("shifts")
+        every_shift = _each_of(first, shifts).alias("task")
+        one_shift = (first + uniform_index(shifts, SEED, "shift", "id")).alias("task")
+        hosts = residents.join(rota, "tile").select(every_shift, "id", "point")
+        guests = visitors.join(rota, "tile").select(one_shift, "id", "point", "limit")
+        meetings = _task_per_value(hosts, "task", tasks).cogroup(_task_per_value(guests, "task", tasks))
+        schema = f"anchor_id {_id_type(guests)}, neighbor_id {_id_type(hosts)}, distance double"
+        return meetings.applyInArrow(search_tile, schema)
+
+
+def _task_per_value(df: DataFrame, column: str, values: int) -> GroupedData:
+    """Group by a number below ``values``, each group in a task of its own.
+
+    These rows are small but costly, so Spark, which sizes tasks by bytes, would make too few.
+    Naming the columns anew tells two sides of a cogroup apart when they come from one table.
+    """
+    return df.toDF(*df.columns).repartitionById(max(values, 1), F.col(column)).groupBy(column)
 
-        hosts = by_shift(residents.select(*key, every_shift, "id", "point"))
-        guests = by_shift(visitors.select(*key, one_shift, "id", "point", "limit"))
-        return hosts.cogroup(guests).applyInArrow(search_tile, _no_edges(residents).schema)
 
+def _each_of(first: Column, count: Column | int) -> Column:
+    return F.explode(F.sequence(first, first + count - 1))
 
-def _no_edges(points: DataFrame) -> DataFrame:
-    def missing(data_type) -> Column:
-        return F.lit(None).cast(data_type)
 
-    no_id = missing(points.schema["id"].dataType)
-    edges = points.select(no_id, no_id, missing("double")).limit(0)
-    return edges.toDF("anchor_id", "neighbor_id", "distance")
+def _id_type(points: DataFrame) -> str:
+    return points.schema["id"].dataType.simpleString()

@@ -57,8 +57,9 @@ class Grid:
             raise ValueError(f"A grid join needs a radius from 0 to below {RADIUS_LIMIT}.")
         offers_left = self._offers(left, id_col, vector, may_step=radius >= math.sqrt(2))
         offers_right = self._offers(right, id_col, vector, may_step=radius >= 1)
+        # Spark sizes a side before its rows are multiplied, and would broadcast it unchecked.
         met = offers_left.toDF("anchor_id", "left_axis", "address").join(
-            offers_right.toDF("neighbor_id", "right_axis", "address"), "address"
+            offers_right.toDF("neighbor_id", "right_axis", "address").hint("merge"), "address"
         )
         # A pair can meet in several places. Count the one where the right row takes the last step.
         once = (F.col("left_axis") == 0) | (F.col("left_axis") < F.col("right_axis"))

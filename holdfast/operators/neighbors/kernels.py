@@ -4,8 +4,10 @@ A point is a row of a matrix. Its first number is its group, and points of diffe
 never near each other. Distances are squared throughout.
 """
 
+import copy
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,8 @@ from pyspark import cloudpickle
 # Tasks receive this module with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_POINTS = 128
+# Distances are worked out for blocks of this many points by this many queries, which fit a cache.
+BLOCK_POINTS, BLOCK_QUERIES = 384, 256
 
 # Bounds are widened by this share, so that floating-point error never rules out a true neighbour.
 _SAFETY = 1e-11
@@ -34,48 +37,56 @@ def to_lists(owners: np.ndarray, values: pa.Array | np.ndarray, rows: int) -> pa
 
 
 class BoxTree:
-    """A k-d tree (Bentley, 1975): space is halved until each leaf holds few of the given points."""
+    """A k-d tree (Bentley, 1975): space is halved until each leaf holds few of the given points.
+
+    ``splits`` gives the axis, the cut and the two children of each inner node, and ``leaves`` gives
+    the other nodes their numbers from 0.
+    """
 
     def __init__(self, points: np.ndarray, leaf_size: int):
+        self.width = points.shape[1]
         self.splits: dict[int, tuple[int, float, int, int]] = {}
+        self.leaves: dict[int, int] = {}
+        self.boxes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         pending = [(0, np.arange(len(points)))]
         while pending:
             node, rows = pending.pop()
             if len(rows) > leaf_size and (split := _even_split(points[rows])):
-                left, right = 2 * len(self.splits) + 1, 2 * len(self.splits) + 2
-                self.splits[node] = (*split, left, right)
+                self.splits[node] = (*split, 2 * len(self.splits) + 1, 2 * len(self.splits) + 2)
                 pending += self._divide(node, points, rows)
-        shape = (2 * len(self.splits) + 1, points.shape[1])
-        self.low, self.high = np.full(shape, np.inf), np.full(shape, -np.inf)
+            else:
+                self.leaves[node] = len(self.leaves)
 
     def _divide(self, node: int, points: np.ndarray, rows: np.ndarray) -> list:
         axis, cut, left, right = self.splits[node]
         below = points[rows, axis] < cut
         return [(left, rows[below]), (right, rows[~below])]
 
-    def members(self, points: np.ndarray) -> dict[int, np.ndarray]:
-        """The row numbers of the points that lie in each leaf."""
-        found, pending = {}, [(0, np.arange(len(points)))]
+    def members(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf that holds some of the points, with their row numbers."""
+        pending = [(0, np.arange(len(points)))]
         while pending:
             node, rows = pending.pop()
             if len(rows) and node in self.splits:
                 pending += self._divide(node, points, rows)
             elif len(rows):
-                found[node] = rows
-        return found
+                yield self.leaves[node], rows
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point lies in."""
         leaves = np.empty(len(points), np.int32)
-        for leaf, rows in self.members(points).items():
+        for leaf, rows in self.members(points):
             leaves[rows] = leaf
         return leaves
 
-    def enclose_leaves(self) -> None:
-        """Once ``low`` and ``high`` are set for the leaves, derive the boxes of the other nodes."""
+    def with_boxes(self, low: Sequence[np.ndarray], high: Sequence[np.ndarray]) -> "BoxTree":
+        """This tree with a box around every node, given the two corners of each leaf's box."""
+        tree = copy.copy(self)
+        tree.boxes = {node: (low[leaf], high[leaf]) for node, leaf in self.leaves.items()}
         for node, (_, _, left, right) in sorted(self.splits.items(), reverse=True):
-            self.low[node] = np.minimum(self.low[left], self.low[right])
-            self.high[node] = np.maximum(self.high[left], self.high[right])
+            lows, highs = zip(tree.boxes[left], tree.boxes[right])
+            tree.boxes[node] = np.minimum(*lows), np.maximum(*highs)
+        return tree
 
     def near(self, queries: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the queries that reach its box. The caller may lower ``reach`` midway."""
@@ -83,12 +94,12 @@ class BoxTree:
         while pending:
             node, rows = pending.pop()
             gaps = queries[rows]
-            gaps -= np.clip(gaps, self.low[node], self.high[node])
+            gaps -= np.clip(gaps, *self.boxes[node])
             rows = rows[(gaps[:, 0] == 0) & (_norms(gaps) <= reach[rows] * (1 + _SAFETY))]
             if len(rows) and node in self.splits:
                 pending += [(child, rows) for child in self.splits[node][2:]]
             elif len(rows):
-                yield node, rows
+                yield self.leaves[node], rows
 
 
 def nearest_pairs(
@@ -104,19 +115,16 @@ def nearest_pairs(
     reach = limits * shrink
     found = []
 
-    def visit(leaf: int, rows: np.ndarray) -> None:
+    # A query's own block goes first, since that rules out most of the others.
+    own = tree.locate(queries)
+    others = ((leaf, rows[own[rows] != leaf]) for leaf, rows in tree.near(queries, reach))
+    for leaf, rows in _in_batches(chain(tree.members(queries), others)):
         estimates, error = _estimate_distances(queries[rows], points[blocks[leaf]])
+        gains = (estimates <= best[rows, -1:] + error).any(axis=1)
+        rows, estimates, error = rows[gains], estimates[gains], error[gains]
         best[rows] = np.partition(np.hstack([best[rows], estimates + error]), k - 1)[:, :k]
         reach[rows] = best[rows, -1] * shrink
-        query, point = np.nonzero(estimates <= best[rows, -1:] + error)
-        found.append((rows[query], blocks[leaf][point]))
-
-    # A query's own block goes first, since that rules out most of the others.
-    own = tree.locate(queries)
-    for leaf, rows in tree.members(queries).items():
-        visit(leaf, rows)
-    for leaf, rows in tree.near(queries, reach):
-        visit(leaf, rows[own[rows] != leaf])
+        found.append(_pairs_where(estimates <= best[rows, -1:] + error, rows, blocks[leaf]))
 
     query, point, distance = _measure(found, queries, points)
     order = np.lexsort((point, np.sqrt(distance), query))
@@ -129,10 +137,9 @@ def pairs_within(points: np.ndarray, queries: np.ndarray, limits: np.ndarray) ->
     """Query row, point row and distance of all pairs within the query's limit, or a hair beyond."""
     tree, blocks = _blocks(points)
     found = []
-    for leaf, rows in tree.near(queries, limits):
+    for leaf, rows in _in_batches(tree.near(queries, limits)):
         estimates, error = _estimate_distances(queries[rows], points[blocks[leaf]])
-        query, point = np.nonzero(estimates <= limits[rows, None] + error)
-        found.append((rows[query], blocks[leaf][point]))
+        found.append(_pairs_where(estimates <= limits[rows, None] + error, rows, blocks[leaf]))
     return _measure(found, queries, points)
 
 
@@ -152,13 +159,25 @@ def _even_split(points: np.ndarray) -> tuple[int, float] | None:
     return axis, float(values[imbalance.argmin() + 1])
 
 
-def _blocks(points: np.ndarray) -> tuple[BoxTree, dict[int, np.ndarray]]:
+def _blocks(points: np.ndarray) -> tuple[BoxTree, list[np.ndarray]]:
+    """A tree over the points, and the row numbers in each of its leaves."""
     tree = BoxTree(points, BLOCK_POINTS)
-    blocks = tree.members(points)
-    for leaf, rows in blocks.items():
-        tree.low[leaf], tree.high[leaf] = points[rows].min(axis=0), points[rows].max(axis=0)
-    tree.enclose_leaves()
-    return tree, blocks
+    members = dict(tree.members(points))
+    blocks = [members[leaf] for leaf in range(len(members))]
+    low = [points[rows].min(axis=0) for rows in blocks]
+    high = [points[rows].max(axis=0) for rows in blocks]
+    return tree.with_boxes(low, high), blocks
+
+
+def _in_batches(visits: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
+    for leaf, rows in visits:
+        for start in range(0, len(rows), BLOCK_QUERIES):
+            yield leaf, rows[start : start + BLOCK_QUERIES]
+
+
+def _pairs_where(wanted: np.ndarray, rows: np.ndarray, block: np.ndarray) -> tuple:
+    query, point = np.divmod(np.flatnonzero(wanted), len(block))
+    return rows[query], block[point]
 
 
 def _norms(vectors: np.ndarray) -> np.ndarray:
@@ -168,11 +187,12 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
 def _estimate_distances(queries: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distances by one matrix product, NaN across groups, and a bound on each query's error."""
     a, b = queries[:, 1:] - block[0, 1:], block[:, 1:] - block[0, 1:]
-    a_norms, b_norms = _norms(a)[:, None], _norms(b)
-    estimates = a @ (-2 * b.T)
-    estimates += a_norms
-    estimates += b_norms
-    estimates[queries[:, :1] != block[:, 0]] = np.nan
+    a_norms, b_norms = _norms(a)[:, None], _norms(b)[:, None]
+    left = np.hstack([a, a_norms, np.ones_like(a_norms)])
+    right = np.hstack([-2 * b, np.ones_like(b_norms), b_norms])
+    estimates = left @ right.T
+    if np.ptp(np.concatenate([queries[:, 0], block[:, 0]])):
+        estimates[queries[:, :1] != block[:, 0]] = np.nan
     return estimates, _SAFETY * (a_norms + b_norms.max())
 
 

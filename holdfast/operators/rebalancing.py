@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.reshape import union_all
-from holdfast.operators.sampling import oversample, undersample
+from holdfast.operators.sampling import filter_class, oversample, undersample
 from holdfast.operators.smote import AWAY, Smote
 from holdfast.schema import CHURNER, CUSTOMER_ID, FEATURES, LABEL
+from holdfast.sources.scratch import materialize
 
 NONE, OVERSAMPLE, UNDERSAMPLE, SMOTE = "none", "oversample", "undersample", "smote"
 RESAMPLERS = (NONE, OVERSAMPLE, UNDERSAMPLE, SMOTE)
@@ -26,8 +27,8 @@ def resample(train: DataFrame, resampler: str, ratio: int, direction: str = AWAY
     if resampler == SMOTE:
         # Raw exports can list one id with two sets of values, but anchors need names of their own.
         named = rows.withColumn("profile", F.concat_ws(" ", CUSTOMER_ID, F.xxhash64(FEATURES)))
-        enlarged = Smote("profile", direction=direction).enlarge(named, minority=CHURNER)
-        return enlarged.select(*rows.columns)
+        synthetic = Smote("profile", direction=direction).synthesize(filter_class(named, CHURNER))
+        return union_all(rows, materialize(synthetic.select(*rows.columns)))
     raise ValueError(f"The resampler must be one of {RESAMPLERS}: {resampler!r}")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import categories, correlation
 from holdfast.operators.encoding import FeatureEncoder
-from holdfast.operators.quantiles import approximate_splits, describe_splits
+from holdfast.operators.quantiles import approximate_splits, describe_splits, exact_splits
 from holdfast.operators.reshape import feature_names
 from holdfast.plans.inputs import (
     cleaned_extract,
@@ -62,6 +62,13 @@ def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.label_correlation(coded, _candidates(coded), LABEL)
 
 
+def quartile_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the exact quartile boundaries that the models use, with the rows below each."""
+    customers = stored_customers(spark, data_dir, CONTINUOUS_FEATURES)
+    splits = exact_splits(customers, CONTINUOUS_FEATURES)
+    return describe_splits(customers, splits).withColumnRenamed("split_no", "quartile")
+
+
 def quartile_splits_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the quartile boundaries from sketches, and count the rows below each to show the error."""
     customers = stored_customers(spark, data_dir, CONTINUOUS_FEATURES)

@@ -60,6 +60,20 @@ splits AS MATERIALIZED (
 
 CATEGORY_INDEX = f"{WITH_FITTED} SELECT * FROM codes"
 
+QUARTILE_SPLITS = f"""
+{WITH_FITTED}
+SELECT feature, quartile, n, amount AS split_value, rows_below
+FROM (
+    SELECT *,
+           row_number() OVER rising AS place,
+           rank() OVER rising - 1 AS rows_below,
+           count(*) OVER (PARTITION BY feature) AS n
+    FROM amounts
+    WINDOW rising AS (PARTITION BY feature ORDER BY amount)
+)
+JOIN (VALUES (1), (2), (3)) AS quartiles(quartile) ON place = ceil(quartile * n / 4)
+"""
+
 CODED_CUSTOMERS = f"""
 {WITH_FITTED}
 SELECT * EXCLUDE ({", ".join(TEXT_COLUMNS)}),

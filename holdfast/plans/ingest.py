@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.plans.inputs import CSV_LINES, csv_location, output_folder
-from holdfast.sources.csv_exports import audit_lines, infer_schema, load_files
+from holdfast.sources.csv_exports import CsvLoad, audit_lines, infer_schema, judge_lines, load_files
 from holdfast.sources.tables import read_spread
 
 
@@ -21,3 +21,8 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every export: accepted, skipped, or rejected and why."""
     return audit_lines(read_spread(spark, data_dir, CSV_LINES))
+
+
+def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines that a load rejects, by file and line number, so the sender can mend them."""
+    return CsvLoad(judge_lines(read_spread(spark, data_dir, CSV_LINES))).quarantine

@@ -46,6 +46,12 @@ ACCEPTED_LINES = f"""
 SELECT * EXCLUDE (line_text, fields, verdict) FROM ({JUDGED_LINES}) WHERE verdict = 'accepted'
 """
 
+REJECTED_LINES = f"""
+SELECT file_name, line_no, line_text, verdict
+FROM ({JUDGED_LINES})
+WHERE verdict IN ('wrong_field_count', 'bad_number')
+"""
+
 LOADED_CUSTOMERS = f"SELECT * EXCLUDE (file_name, line_no) FROM ({ACCEPTED_LINES})"
 
 LOAD_AUDIT = f"""

@@ -9,6 +9,7 @@ from holdfast.functions.numbers import is_finite
 from holdfast.operators.categories import CategoryCodes
 from holdfast.operators.cleaning import clean_table
 from holdfast.operators.encoding import FeatureEncoder
+from holdfast.operators.sampling import Split, train_test_split
 from holdfast.operators.sections import LOADED_AT, QUARTER_KEY, Sections, current_rows
 from holdfast.schema import (
     CHURNER,
@@ -84,6 +85,17 @@ def labelled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_customers(spark, data_dir).select(CUSTOMER_ID, FEATURES, LABEL)
 
 
+def study_split(encoder: FeatureEncoder, cleaned: DataFrame) -> Split:
+    """The ids, labels and vectors of the training and test customers, stored for many fits."""
+    return train_test_split(encoder.encode_stored(cleaned, [CUSTOMER_ID, LABEL]))
+
+
+def prepared_split(spark: SparkSession, data_dir: str) -> Split:
+    """The :func:`study_split` of the extract, with codes fitted on all cleaned customers."""
+    cleaned = stored_customers(spark, data_dir)
+    return study_split(FeatureEncoder.fit(cleaned), cleaned)
+
+
 def unique_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and the uncleaned feature columns of each scoring request, once."""
     requests = read_table(spark, data_dir, REQUESTS)

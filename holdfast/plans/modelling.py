@@ -18,7 +18,7 @@ from holdfast.models.learners import (
 from holdfast.models.scorer import ChurnScorer
 from holdfast.operators import sampling
 from holdfast.operators.encoding import FeatureEncoder
-from holdfast.operators.evaluation import CONFUSION, METRICS
+from holdfast.operators.evaluation import CONFUSION, METRICS, roc_curve
 from holdfast.operators.profiling import text_columns
 from holdfast.operators.quantiles import RANK_ERROR
 from holdfast.operators.sections import BOOKKEEPING, QUARTER, QUARTER_KEY, assemble_customers
@@ -26,8 +26,10 @@ from holdfast.operators.smote import TOWARD
 from holdfast.plans.inputs import (
     labelled_vectors,
     output_folder,
+    prepared_split,
     source_sections,
     stored_customers,
+    study_split,
     unique_requests,
 )
 from holdfast.schema import (
@@ -60,6 +62,12 @@ def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_predict(spark, data_dir, fit_random_forest)
 
 
+def forest_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the forest's ROC curve on the test customers, to see if a cut-off beats resampling."""
+    predictions = random_forest_predictions(spark, data_dir)
+    return roc_curve(predictions.where(F.col("split") == sampling.TEST), "probability")
+
+
 def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the two clusters that k-means finds among all customers."""
     customers = labelled_vectors(spark, data_dir)
@@ -80,7 +88,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare three models under four ways of balancing the classes, and store their predictions."""
-    split = _stored_split(labelled_vectors(spark, data_dir))
+    split = prepared_split(spark, data_dir)
     return comparison.compare_models(split, output_folder(spark, output)).scores
 
 
@@ -95,7 +103,7 @@ def compare_models_leak_free(
     continuous = [name for name in CONTINUOUS_FEATURES if name != "churn_score"]
     customers = stored_customers(spark, data_dir, [*CATEGORICAL_FEATURES, *continuous])
     encoder = FeatureEncoder.fit(sampling.train_test_split(customers).train, continuous=continuous)
-    split = _stored_split(encoder.encode(customers))
+    split = study_split(encoder, customers)
     output = output_folder(spark, output)
     return comparison.compare_models(split, output, TOWARD, align_clusters=True).scores
 
@@ -112,7 +120,7 @@ def tune_random_forest(spark: SparkSession, data_dir: str, output: str | None =
 
 def best_model_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run both searches, store the winners, and report their parameters and held-out scores."""
-    split = _stored_split(labelled_vectors(spark, data_dir))
+    split = prepared_split(spark, data_dir)
     scores = comparison.tune_models(split, output_folder(spark, output)).scores
     search = ["max_depth", "max_bins", "num_trees", "mean_f1", "train_rows"]
     return scores.select("model", *search, *CONFUSION, *METRICS)
@@ -151,10 +159,6 @@ def latest_quarter_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.predict(encoder.encode(test).select(*QUARTER_KEY, LABEL, FEATURES)).drop(FEATURES)
 
 
-def _stored_split(customers: DataFrame) -> sampling.Split:
-    return sampling.train_test_split(materialize(customers.select(CUSTOMER_ID, FEATURES, LABEL)))
-
-
 def _fit_and_predict(
     spark: SparkSession, data_dir: str, fit: Callable[[Examples], ChurnModel]
 ) -> DataFrame:

@@ -14,11 +14,11 @@ from holdfast.plans.inputs import (
     labelled_embeddings,
     labelled_vectors,
     output_folder,
+    prepared_split,
 )
 from holdfast.schema import CATEGORICAL_FEATURES, CHURNER, CUSTOMER_ID, FEATURES, LABEL
 from holdfast.session import map_concurrently
-from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import read_table, write_table
+from holdfast.sources.tables import read_table, small_table, write_table
 
 # The features for which a value between those of two customers makes sense.
 AMOUNTS = ("monthly_charges", "total_charges", "churn_score", "cltv")
@@ -36,6 +36,13 @@ def cross_validation_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_test_split(spark, data_dir).withColumn("fold", fold)
 
 
+def imbalance_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stayers and churners among the training customers, with the resampling ratio."""
+    sizes = sampling.class_sizes(sampling.train_test_split(cleaned_extract(spark, data_dir)).train)
+    row = (*sizes, sizes.imbalance_ratio)
+    return small_table(spark, [row], "stayers bigint, churners bigint, ratio bigint")
+
+
 def oversample_churners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance the classes by repeating every churner as often as the imbalance ratio says."""
     customers = labelled_vectors(spark, data_dir)
@@ -81,7 +88,7 @@ def rebalance_training_sets(
     The report is empty if a class is absent from the training rows, as nothing can be balanced.
     """
     output = output_folder(spark, output)
-    train, test = sampling.train_test_split(materialize(labelled_vectors(spark, data_dir)))
+    train, test = prepared_split(spark, data_dir)
     sizes = sampling.class_sizes(train)
 
     def store(name: str) -> DataFrame:

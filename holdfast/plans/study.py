@@ -15,9 +15,9 @@ from holdfast.operators.evaluation import CONFUSION, METRICS
 from holdfast.operators.profiling import missing_profile, schema_profile
 from holdfast.operators.rebalancing import class_balance
 from holdfast.operators.reshape import feature_names, union_all
-from holdfast.operators.sampling import Split, train_test_split
-from holdfast.plans.inputs import csv_location, output_folder
-from holdfast.schema import CUSTOMER_ID, FEATURES, LABEL, MODEL_FEATURES, TEXT_COLUMNS
+from holdfast.operators.sampling import Split
+from holdfast.plans.inputs import csv_location, output_folder, study_split
+from holdfast.schema import CUSTOMER_ID, LABEL, MODEL_FEATURES, TEXT_COLUMNS
 from holdfast.session import run_concurrently
 from holdfast.sources.csv_exports import load_files
 from holdfast.sources.scratch import materialize
@@ -66,8 +66,7 @@ def _correlate(cleaned: DataFrame) -> DataFrame:
 
 
 def _fit_models(cleaned: DataFrame, output: str) -> DataFrame:
-    vectors = FeatureEncoder.fit(cleaned).encode(cleaned).select(CUSTOMER_ID, FEATURES, LABEL)
-    split = train_test_split(materialize(vectors))
+    split = study_split(FeatureEncoder.fit(cleaned), cleaned)
     compared, tuned = run_concurrently(
         cleaned.sparkSession,
         lambda: _compare(split, f"{output}/comparison"),

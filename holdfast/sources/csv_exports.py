@@ -39,20 +39,20 @@ EXTRACT_LAYOUT = CsvLayout(EXTRACT_COLUMNS, HEADER_MARK)
 
 @dataclass(frozen=True)
 class CsvLoad:
-    """A stored load. It is partitioned by verdict, so each view reads only its own files."""
+    """Judged lines. Stored, they are partitioned by verdict, so each view reads only its files."""
 
-    stored: DataFrame
+    lines: DataFrame
 
     @property
     def accepted(self) -> DataFrame:
         """The typed rows, after the columns that say where each came from."""
-        return self.stored.where(F.col("verdict") == ACCEPTED).drop("verdict", "line_text")
+        return self.lines.where(F.col("verdict") == ACCEPTED).drop("verdict", "line_text")
 
     @property
     def quarantine(self) -> DataFrame:
         """The rejected lines: where each came from, its raw text and what is wrong with it."""
-        origin = [name for name in ("file_name", "line_no") if name in self.stored.columns]
-        rejected = self.stored.where(F.col("verdict").isin(WRONG_FIELD_COUNT, BAD_NUMBER))
+        origin = [name for name in ("file_name", "line_no") if name in self.lines.columns]
+        rejected = self.lines.where(F.col("verdict").isin(WRONG_FIELD_COUNT, BAD_NUMBER))
         return rejected.select(*origin, "line_text", "verdict")
 
 

@@ -97,6 +97,13 @@ def test_a_tree_probability_is_the_churn_share_of_its_leaf(result, medium_dir, c
     assert len(shares) <= 32 and np.allclose(shares, shares.index)
 
 
+def test_the_forest_curve_counts_test_rows_from_each_threshold_up(result, medium_dir, customers):
+    _, _, test = joined(result(modelling.random_forest_predictions, medium_dir), customers)
+    expected = pd.crosstab(test.probability, test.churn_value).sort_index(ascending=False).cumsum()
+    curve = result(modelling.forest_roc_curve, medium_dir).sort_values("threshold", ascending=False)
+    assert np.array_equal(curve[["threshold", "fp", "tp"]], expected.reset_index())
+
+
 def test_the_published_tree_routes_rows_as_it_says_and_splits_well(result, medium_dir, customers):
     reaching = {1: customers}
     for node in result(modelling.decision_tree_nodes, medium_dir).sort_values("node_id").itertuples():

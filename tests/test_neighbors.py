@@ -78,7 +78,8 @@ def test_too_few_anchors_give_as_many_edges_as_there_are(spark, size):
     assert rows(edges) == brute_force_neighbors(vectors, 4)
 
 
-def test_slack_bounds_the_error_and_the_layout_does_not_matter(spark):
+def test_slack_bounds_the_error_and_the_layout_does_not_matter(spark, monkeypatch):
+    monkeypatch.setattr("holdfast.operators.neighbors.cells.SMALLEST_CELL", 512)
     vectors = cloud("crowded", 1500)
     table = as_table(spark, vectors)
     edges = rows(search.nearest_neighbors(table, "id", slack=2.0))

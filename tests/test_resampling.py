@@ -176,6 +176,7 @@ def test_the_four_training_sets_are_balanced_and_hold_no_test_row(spark, small_d
     stayers, churners = (train.churn_value == 0).sum(), (train.churn_value == 1).sum()
     (ratio,) = set(report.ratio)
     assert ratio == round(stayers / churners)
+    assert rows(resampling.imbalance_ratio(spark, small_dir)) == [(stayers, churners, ratio)]
     assert_plausible_share(np.arange(stayers) < sizes.pop(("undersample", 0)), 1 / ratio)
     assert sizes == {
         ("none", 0): stayers,

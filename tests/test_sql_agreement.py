@@ -28,6 +28,7 @@ STATED_IN_SQL = {
     ingest.load_customer_csv: ingest_sql.LOADED_CUSTOMERS,
     ingest.infer_csv_schema: ingest_sql.INFERRED_SCHEMA,
     ingest.csv_load_audit: ingest_sql.LOAD_AUDIT,
+    ingest.csv_rejected_lines: ingest_sql.REJECTED_LINES,
     exploration.exploration_report: exploration_sql.EXPLORATION_REPORT,
     exploration.class_distribution: exploration_sql.CLASS_DISTRIBUTION,
     exploration.top_cities: exploration_sql.TOP_CITIES,
@@ -48,6 +49,7 @@ STATED_IN_SQL = {
     features.prepare_features: features_sql.PREPARED_FEATURES,
     features.correlation_matrix: features_sql.CORRELATION_MATRIX,
     features.label_correlation: features_sql.LABEL_CORRELATION,
+    features.quartile_splits: features_sql.QUARTILE_SPLITS,
     features.encode_scoring_requests: features_sql.ENCODED_REQUESTS,
     resampling.oversample_churners: resampling_sql.OVERSAMPLED_CUSTOMERS,
     similarity.churner_similarity_join: similarity_sql.CLOSE_PROFILE_PAIRS,

@@ -88,12 +88,8 @@ def test_each_csv_line_is_stored_or_quarantined_once(spark, odd_dir, tmp_path):
     landing = Landing(odd_dir, inputs.CSV_LINES, tmp_path)
     accepted = run_with_a_replayed_batch(spark, streams.stream_csv_ingest, landing)
     assert_same_table(accepted, query_duckdb(ingest_sql.ACCEPTED_LINES, odd_dir))
-    rejected = f"""
-        SELECT file_name, line_no, line_text, verdict FROM ({ingest_sql.JUDGED_LINES})
-        WHERE verdict IN ('wrong_field_count', 'bad_number')
-    """
     quarantine = CsvLoad(spark.read.parquet(f"{landing.output}/table")).quarantine
-    assert_same_table(quarantine, query_duckdb(rejected, odd_dir))
+    assert_same_table(quarantine, query_duckdb(ingest_sql.REJECTED_LINES, odd_dir))
 
 
 def test_each_request_is_answered_once_by_the_one_saved_model(spark, odd_dir, tmp_path):
