@@ -66,7 +66,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "study":
         result = study.run_study(build_session(options.master), options.csv, options.output)
     else:
-        job = jobs().get(options.job) or parser.error(f"no job is called {options.job!r}; try 'list'")
+        job = jobs().get(options.job)
+        if job is None:
+            parser.error(f"no job is called {options.job!r}; try 'list'")
         stores = {"output": options.output} if options.output else {}
         if stores and "output" not in inspect.signature(job).parameters:
             parser.error(f"{options.job} stores nothing of its own; use --result to keep its rows")

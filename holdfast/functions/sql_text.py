@@ -46,7 +46,7 @@ def finite_or_null(name: str) -> str:
 
 
 def bin_code(name: str, splits: Sequence[float]) -> str:
-    """How many of the distinct ``splits`` lie at or below a finite value, as a double; else null."""
+    """How many distinct ``splits`` lie at or below a finite value, as a double; else null."""
     value = f"double({quoted(name)})"
     ends = [*map(number, sorted(set(splits))), "double('Infinity')"]
     bins = " ".join(f"WHEN {value} < {end} THEN {code}D" for code, end in enumerate(ends))
@@ -56,7 +56,7 @@ def bin_code(name: str, splits: Sequence[float]) -> str:
 def category_code(name: str, categories: Sequence[str]) -> str:
     """The position of a value among ``categories``, from 0, as a double; null if it is not there.
 
-    A map takes the same generated code at any size, where a CASE would outgrow what the JVM compiles.
+    A map generates the same code at any size, where a CASE would outgrow what the JVM compiles.
     """
     entries = ", ".join(f"{text(category)}, {code}D" for code, category in enumerate(categories))
     return f"CAST(map({entries}) AS map<string, double>)[{quoted(name)}]"

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,14 @@ class Winners:
     scores: DataFrame
 
 
+class _Trial(NamedTuple):
+    """One training set, its number of rows, and the model of each family fitted on it."""
+
+    rows: DataFrame
+    size: int
+    models: dict[str, ChurnModel]
+
+
 def compare_models(
     split: Split, output: str, direction: str = AWAY, align_clusters: bool = False
 ) -> Comparison:
@@ -66,17 +75,21 @@ def compare_models(
         learners.RANDOM_FOREST: learners.fit_random_forest,
     }
 
-    def fit_families(resampler: str) -> tuple[DataFrame, int, dict[str, ChurnModel]]:
+    def run_trial(resampler: str) -> _Trial:
         rows = resample(split.train, resampler, sizes.imbalance_ratio, direction)
         examples = Examples.of(rows)
-        names = families if sizes.has_both else []
-        return rows, examples.rows, map_concurrently(spark, lambda n: families[n](examples), names)
-
-    training_sets, models, entries = {}, {}, []
-    for resampler, (rows, size, fitted) in map_concurrently(spark, fit_families, RESAMPLERS).items():
-        training_sets[resampler] = rows
-        models |= {(family, resampler): model for family, model in fitted.items()}
-        entries += [(family, resampler, size) for family in fitted]
+        fittable = families if sizes.has_both else []
+        fitted = map_concurrently(spark, lambda family: families[family](examples), fittable)
+        return _Trial(rows, examples.rows, fitted)
+
+    trials = map_concurrently(spark, run_trial, RESAMPLERS)
+    models = {
+        (family, resampler): model
+        for resampler, trial in trials.items()
+        for family, model in trial.models.items()
+    }
+    entries = [(family, resampler, trials[resampler].size) for family, resampler in models]
+    training_sets = {resampler: trial.rows for resampler, trial in trials.items()}
 
     predictions = write_table(predict_with_all(models, split.test), f"{output}/predictions")
     described = small_table(spark, entries, "model string, resampler string, train_rows bigint")

@@ -47,7 +47,7 @@ class Examples:
         vector becomes many light examples instead of one heavy one.
 
         Seeded fits still depend on partitioning and row order, so both are made to depend on the
-        rows alone. The checkpoint lets a fit survive lost executors without reading ``train`` again.
+        rows alone. The checkpoint lets a fit outlive lost executors without rereading ``train``.
         """
         columns = [vector, label, *keep]
         rows = train.count()

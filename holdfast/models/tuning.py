@@ -86,7 +86,8 @@ def folded_examples(
     vector: str = FEATURES,
 ) -> Examples:
     """Training examples that know their ``fold``, to be shared by any number of searches."""
-    return Examples.of(train.withColumn("fold", fold_number(id_col, folds)), label, vector, ["fold"])
+    folded = train.withColumn("fold", fold_number(id_col, folds))
+    return Examples.of(folded, label, vector, keep=["fold"])
 
 
 def tune(examples: Examples, grid: Sequence[Candidate]) -> Tuning:

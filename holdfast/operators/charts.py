@@ -45,7 +45,10 @@ def location_chart(extract: DataFrame) -> DataFrame:
 
 def charge_amounts(extract: DataFrame) -> DataFrame:
     """One row per extract row and ``charge``, with its ``amount``. Totals are whole numbers."""
-    amounts = {"total_charges": F.round("total_charges"), "monthly_charges": F.col("monthly_charges")}
+    amounts = {
+        "total_charges": F.round("total_charges"),
+        "monthly_charges": F.col("monthly_charges"),
+    }
     parsed = cast_columns(extract, dict.fromkeys(amounts, "double"))
     return stack_columns(parsed, [CUSTOMER_ID, LABEL], amounts, "charge", "amount")
 

@@ -93,28 +93,25 @@ def dropped_rows(df: DataFrame, rules: CleaningRules = EXTRACT_RULES) -> DataFra
     attributes = _attributes(usable, rules.id_col)
     checks = _column_checks(usable, rules.label)
     lacking = ", ".join(f"if({checks[name]}, NULL, {text(name)})" for name in sorted(attributes))
-    rows = usable.selectExpr(
-        f"{quoted(rules.id_col)} AS id",
-        f"xxhash64({quoted(*attributes)}) AS row_hash",
-        f"struct({quoted(*attributes)}) AS attributes",
-        f"nullif(concat_ws(',', {lacking}), '') AS bad_columns",
-    )
+    key = {"_hash": f"xxhash64({quoted(*attributes)})", "_values": f"struct({quoted(*attributes)})"}
+    keyed = [f"{value} AS {name}" for name, value in key.items()]
 
     # A window over the twins would put the largest group of them in one task.
-    key = ["row_hash", "attributes"]
-    groups = rows.groupBy(*key).agg(
-        F.min("id").alias("lowest"), F.max("id").alias("highest"), F.count("*").alias("rows")
+    groups = _group_twins(usable, rules.id_col).agg(
+        F.min(rules.id_col).alias("_lowest"),
+        F.max(rules.id_col).alias("_highest"),
+        F.count("*").alias("_rows"),
     )
-    twins = materialize(groups.where(F.col("lowest") != F.col("highest")).drop("highest"))
-    merged = F.col("id") != F.col("lowest")
+    twins = materialize(groups.where("_lowest != _highest").selectExpr(*keyed, "_lowest", "_rows"))
+    merged = F.col(rules.id_col) != F.col("_lowest")
     return (
-        join_lookup(rows, twins, key, frequency="rows")
-        .where(merged | F.col("bad_columns").isNotNull())
+        join_lookup(usable.selectExpr("*", *keyed), twins, list(key), frequency="_rows")
+        .where(merged | ~_is_complete(usable, rules.label))
         .select(
-            F.col("id").alias(rules.id_col),
+            rules.id_col,
             F.when(merged, "merged").otherwise("incomplete").alias("reason"),
-            F.when(merged, F.col("lowest")).alias("merged_into"),
-            "bad_columns",
+            F.when(merged, F.col("_lowest")).alias("merged_into"),
+            F.expr(f"nullif(concat_ws(',', {lacking}), '') AS bad_columns"),
         )
         .distinct()
     )

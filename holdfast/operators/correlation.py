@@ -50,9 +50,8 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> Correlations:
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str], kept: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns. ``after_pruning`` marks the pairs among ``kept``."""
-    rows = [
-        (a, b, value, a in kept and b in kept) for (a, b), value in correlations(df, columns).items()
-    ]
+    matrix = correlations(df, columns)
+    rows = [(a, b, value, a in kept and b in kept) for (a, b), value in matrix.items()]
     schema = "feature_a string, feature_b string, correlation double, after_pruning boolean"
     return small_table(df.sparkSession, rows, schema)
 

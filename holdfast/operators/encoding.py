@@ -98,7 +98,9 @@ class FeatureEncoder:
         complete = " AND ".join(has_value(name, types[name]) for name in self.feature_names)
         known = " AND ".join(has_value(name) for name in self.feature_names)
         outcome = (
-            F.when(~F.col("_complete"), INCOMPLETE).when(F.expr(known), OK).otherwise(UNSEEN_CATEGORY)
+            F.when(~F.col("_complete"), INCOMPLETE)
+            .when(F.expr(known), OK)
+            .otherwise(UNSEEN_CATEGORY)
         )
         coded = self._known_codes(parsed.withColumn("_complete", F.expr(complete)))
         return (

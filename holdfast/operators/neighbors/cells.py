@@ -172,18 +172,8 @@ class _CellLayout:
     def meet(
         self, residents: DataFrame, visitors: DataFrame, query_count: int, search: Search
     ) -> DataFrame:
-        """The edges that ``search(residents, visitors, limits)`` finds in each tile.
-
-        The visitors of a much-visited tile are served in several shifts, each by a task of its own.
-        """
-        visits = [(tile, 1) for tile in range(self.tiles)]
-        if query_count > self.task_points:
-            visits = sorted(visitors.groupBy("tile").count().collect())
-        rota, tasks = [], 0
-        for tile, count in visits:
-            rota.append((tile, tasks, math.ceil(count / self.task_points)))
-            tasks += rota[-1][-1]
-        rota = F.broadcast(small_table(visitors.sparkSession, rota, "tile int, first int, shifts int"))
+        """The edges that ``search(residents, visitors, limits)`` finds in each tile."""
+        rota, tasks = self._plan_shifts(visitors, query_count)
 
         def search_tile(hosts: pa.Table, guests: pa.Table) -> pa.Table:
             hosts = hosts.sort_by("id")
@@ -199,9 +189,28 @@ class _CellLayout:
         one_shift = (first + uniform_index(shifts, SEED, "shift", "id")).alias("task")
         hosts = residents.join(rota, "tile").select(every_shift, "id", "point")
         guests = visitors.join(rota, "tile").select(one_shift, "id", "point", "limit")
-        meetings = _task_per_value(hosts, "task", tasks).cogroup(_task_per_value(guests, "task", tasks))
         schema = f"anchor_id {_id_type(guests)}, neighbor_id {_id_type(hosts)}, distance double"
-        return meetings.applyInArrow(search_tile, schema)
+        return (
+            _task_per_value(hosts, "task", tasks)
+            .cogroup(_task_per_value(guests, "task", tasks))
+            .applyInArrow(search_tile, schema)
+        )
+
+    def _plan_shifts(self, visitors: DataFrame, query_count: int) -> tuple[DataFrame, int]:
+        """Serve a much-visited tile in several shifts, each a task of its own.
+
+        Returns each tile's ``first`` task and number of ``shifts``, and the number of all tasks.
+        """
+        visits = [(tile, 1) for tile in range(self.tiles)]
+        if query_count > self.task_points:
+            visits = sorted(visitors.groupBy("tile").count().collect())
+        rows, tasks = [], 0
+        for tile, count in visits:
+            shifts = math.ceil(count / self.task_points)
+            rows.append((tile, tasks, shifts))
+            tasks += shifts
+        rota = small_table(visitors.sparkSession, rows, "tile int, first int, shifts int")
+        return F.broadcast(rota), tasks
 
 
 def _task_per_value(df: DataFrame, column: str, values: int) -> GroupedData:

@@ -1,4 +1,4 @@
-"""An exact similarity join for vectors of small whole numbers, as a plain equi-join.
+"""A similarity join for vectors of small whole numbers, as a plain equi-join.
 
 Coded features lie on an integer grid, where every position has a 64-bit address. Two positions at
 most one unit step apart on each of two axes meet if both take a step toward the other. So each row
@@ -12,10 +12,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import sql_text
+from holdfast.functions.draws import uniform
+from holdfast.schema import SEED
 
 # From this radius on, a pair can be three steps apart.
 RADIUS_LIMIT = math.sqrt(3)
@@ -50,33 +52,55 @@ class Grid:
         return cls([int(axis.low) for axis in axes], strides) if addresses < _ADDRESSES else None
 
     def pairs_within(
-        self, left: DataFrame, right: DataFrame, id_col: str, vector: str, radius: float
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        id_col: str,
+        vector: str,
+        radius: float,
+        recall: float = 1.0,
+        seed: int = SEED,
     ) -> DataFrame:
-        """An edge from each left row to every right row at most ``radius`` away."""
+        """An edge from each left row to every right row at most ``radius`` away.
+
+        Two different vectors can meet at two addresses. With a ``recall`` below 1, addresses are
+        closed at random, so that a pair still has an open one with that chance. A recall of 0.9
+        saves a third of the shuffle and of the matching.
+        """
         if not 0 <= radius < RADIUS_LIMIT:
             raise ValueError(f"A grid join needs a radius from 0 to below {RADIUS_LIMIT}.")
-        offers_left = self._offers(left, id_col, vector, may_step=radius >= math.sqrt(2))
-        offers_right = self._offers(right, id_col, vector, may_step=radius >= 1)
-        # Spark sizes a side before its rows are multiplied, and would broadcast it unchecked.
-        met = offers_left.toDF("anchor_id", "left_axis", "address").join(
-            offers_right.toDF("neighbor_id", "right_axis", "address").hint("merge"), "address"
+
+        def is_open(address: Column) -> Column:
+            drawn = uniform(seed, "address", address) >= math.sqrt(1 - recall)
+            return drawn if recall < 1 else F.lit(True)
+
+        def offers(df: DataFrame, may_step: bool, *names: str) -> DataFrame:
+            offered = self._offers(df, id_col, vector, may_step).toDF(*names, "address")
+            # Spark sizes a side before its rows are multiplied, and would broadcast it unchecked.
+            return offered.where(is_open(F.col("address"))).hint("merge")
+
+        left_steps = radius >= (1 if recall < 1 else math.sqrt(2))
+        met = offers(left, left_steps, "anchor_id", "left_move").join(
+            offers(right, radius >= 1, "neighbor_id", "right_move"), "address"
         )
-        # A pair can meet in several places. Count the one where the right row takes the last step.
-        once = (F.col("left_axis") == 0) | (F.col("left_axis") < F.col("right_axis"))
-        distance = F.sqrt(F.signum("left_axis") + F.signum("right_axis"))
-        return met.where(once).select("anchor_id", "neighbor_id", distance.alias("distance"))
+        # A pair counts where the right row makes the longer move, or else at its other address.
+        left_length, right_length = F.abs("left_move"), F.abs("right_move")
+        other_address = F.col("address") - F.col("left_move") - F.col("right_move")
+        first_choice = (left_length == 0) | (left_length < right_length)
+        second_choice = (left_length > right_length) & ~is_open(other_address)
+        distance = F.sqrt(F.signum(left_length) + F.signum(right_length)).alias("distance")
+        edges = met.where(first_choice | second_choice).select("anchor_id", "neighbor_id", distance)
+        return edges.where(F.col("distance") <= radius)
 
     def _offers(self, df: DataFrame, id_col: str, vector: str, may_step: bool) -> DataFrame:
-        """The id, the axis stepped along (from 1, or 0 for staying) and the address reached."""
+        """The id, the move made (0 for staying) and the address reached."""
         address = sql_text.total(
             f"(bigint({sql_text.quoted(vector)}[{axis}]) - {low}) * {stride}"
             for axis, (low, stride) in enumerate(zip(self.origin, self.strides))
         )
-        moves = ["struct(0 AS axis, 0L AS move)"]
-        for axis, stride in enumerate(self.strides if may_step else [], start=1):
-            moves += [f"struct({axis} AS axis, {move}L AS move)" for move in (-stride, stride)]
+        steps = [f"{sign * stride}L" for stride in self.strides for sign in (-1, 1) if may_step]
         return (
             df.select(F.col(id_col).alias("id"), F.expr(address).alias("address"))
-            .selectExpr("*", f"inline(array({', '.join(moves)}))")
-            .selectExpr("id", "axis", "address + move")
+            .selectExpr("*", f"explode(array({', '.join(['0L', *steps])})) AS move")
+            .selectExpr("id", "move", "address + move")
         )

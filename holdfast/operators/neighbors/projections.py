@@ -17,6 +17,7 @@ BUCKET_LENGTH = 100.0
 PROJECTIONS_PER_TABLE = 4
 BUCKET_RADII = 4.0
 
+# A bucket number is short enough for a double to hold it exactly.
 _BUCKET_BITS = 52
 
 
@@ -71,7 +72,7 @@ def bucket_memberships(
         slots = np.floor(np.tensordot(matrix, directions, 1) / length + random.random(shape))
         factors, offsets = random.integers(2**64, size=(2, *shape), dtype=np.uint64)
         hashes = (slots.astype(np.int64).view(np.uint64) * factors + offsets).sum(axis=2)
-        owners = np.repeat(np.arange(len(matrix)), shape[0])
-        return kernels.to_lists(owners, (hashes >> dropped_bits).view(np.int64).ravel(), len(matrix))
+        numbers = (hashes >> dropped_bits).view(np.int64).ravel()
+        return kernels.to_lists(np.repeat(np.arange(len(matrix)), shape[0]), numbers, len(matrix))
 
     return df.withColumn("bucket", F.explode(buckets(vector)))

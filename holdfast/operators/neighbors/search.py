@@ -105,12 +105,16 @@ def close_pairs(
 ) -> DataFrame:
     """The pairs of anchors closer than ``threshold``, each once, with the lower id first.
 
-    With a ``recall`` below 1, only anchors that share a hash bucket are searched, and each pair is
-    found with at least that chance. It pays off for long vectors, where cells rule out little.
+    With a ``recall`` below 1, each pair is found with at least that chance, for less work. Vectors
+    on a grid then meet at fewer addresses. Others are searched only within their hash buckets,
+    which pays off for long vectors, where cells rule out little.
     """
     wanted = (F.col("anchor_id") < F.col("neighbor_id")) & (F.col("distance") < threshold)
     if recall >= 1:
         return similarity_join(anchors, anchors, threshold, id_col, vector).where(wanted)
+    if threshold < RADIUS_LIMIT and (grid := Grid.around(anchors, vector)):
+        edges = grid.pairs_within(anchors, anchors, id_col, vector, threshold, recall, seed)
+        return edges.where(wanted)
     hashed = bucket_memberships(anchors.select(id_col, vector), vector, threshold, recall, seed)
     points = materialize(cells.as_points(hashed, id_col, vector, "bucket"))
     return cells.pairs_within(points, points, threshold).where(wanted).distinct()
@@ -139,6 +143,7 @@ def search_recall(
     )
     first = F.coalesce("neighbor_rank", F.lit(1)) == 1
     exact_pairs = F.coalesce(F.sum(F.when(first, F.col("pairs"))), F.lit(0))
+    exact_length = F.sum(F.when(first, F.col("length")))
     hits = F.count_if(F.col("distance") <= F.col("farthest"))
     return compared.agg(
         F.count_if(first).alias("anchors"),
@@ -147,7 +152,7 @@ def search_recall(
         hits.alias("hits"),
         F.count_if(F.col("distance").isNull()).alias("anchors_without_neighbor"),
         F.try_divide(hits, exact_pairs).alias("recall"),
-        F.try_divide(F.sum(F.when(first, F.col("length"))), exact_pairs).alias("exact_mean_distance"),
+        F.try_divide(exact_length, exact_pairs).alias("exact_mean_distance"),
         F.avg("distance").alias("approx_mean_distance"),
     )
 

@@ -76,8 +76,8 @@ def split_into_loads(history: DataFrame, loads: int) -> dict[str, DataFrame]:
     a fingerprint of the history: once that gains a row, however late, its loads count as new.
     """
     loaded = F.unix_micros(F.col(LOADED_AT).cast("timestamp"))
-    checksum = F.sum(F.xxhash64(*QUARTER_KEY, LOADED_AT).cast("decimal(20)"))
-    fingerprint = F.hex(F.xxhash64(checksum, F.min(loaded)))
+    checksum = F.sum(F.xxhash64(*QUARTER_KEY, LOADED_AT).cast("decimal(28)"))
+    fingerprint = F.hex(F.xxhash64(checksum))
     first, last, name = history.agg(F.min(loaded), F.max(loaded), fingerprint).first()
     if first is None:
         return {}
@@ -158,7 +158,7 @@ def key_audit(sections: Sections) -> DataFrame:
 
 
 def movement_counts(status: DataFrame, weight: str | None = None) -> DataFrame:
-    """Per quarter, the status rows and how many joined, stayed and churned, each times ``weight``."""
+    """Per quarter, the rows and those who joined, stayed and churned, each ``weight`` times."""
     rows = F.col(weight) if weight else F.lit(1)
     counts = [
         F.sum(F.when(F.col("customer_status") == name, rows).otherwise(0)).alias(name.lower())

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.draws import uniform
+from holdfast.functions.draws import uniform, uniform_index
 from holdfast.functions.vectors import scaled_difference, vector_add
 from holdfast.operators.joins import join_lookup
 from holdfast.operators.neighbors.search import (
@@ -16,7 +16,6 @@ from holdfast.operators.neighbors.search import (
     distinct_vectors,
     nearest_neighbors,
 )
-from holdfast.operators.ranking import random_pick_per_group
 from holdfast.operators.sampling import filter_class, rarest_class
 from holdfast.schema import CUSTOMER_ID, FEATURES, LABEL, SEED
 from holdfast.sources.scratch import materialize
@@ -78,9 +77,13 @@ class Smote:
     def _pair_up(self, anchors: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Each anchor once per batch, with the ``columns`` of a picked neighbour in a struct."""
         edges = nearest_neighbors(anchors, self.id_col, self.vector, self.k, self.slack)
-        offers = edges.withColumn("batch", F.explode(F.sequence(F.lit(1), F.lit(self.batches))))
-        picks = random_pick_per_group(offers, ["anchor_id", "batch"], "neighbor_id", self.seed)
-        picks = materialize(picks.withColumnRenamed("anchor_id", self.id_col).drop("choices"))
+        choices = min(self.k, anchors.count() - 1)
+        picked_rank = uniform_index(choices, self.seed, "neighbor", "anchor_id", "batch") + 1
+        picks = materialize(
+            edges.withColumn("batch", F.explode(F.sequence(F.lit(1), F.lit(self.batches))))
+            .where(F.col("neighbor_rank") == picked_rank)
+            .select(F.col("anchor_id").alias(self.id_col), "batch", "neighbor_id")
+        )
         neighbors = anchors.select(
             F.col(self.id_col).alias("neighbor_id"), F.struct(*columns).alias("_neighbor")
         )

@@ -112,12 +112,13 @@ def _long_form(report: str, chart: str, groups: str, measures: str) -> str:
     """
 
 
+_RATE_MEASURES = "customers, churn_rate"
 _BOX_MEASURES = "q1, median, q3, whisker_low, whisker_high, outliers"
 _CHARTS = [
     _long_form("'class'", CLASS_DISTRIBUTION, "churn_value", "customers, percentage"),
     _long_form("'city_size'", TOP_CITIES, "city", "customer_rows"),
-    _long_form("'city_rate'", CHURN_RATE_OF_TOP_CITIES, "city", "customers, churn_rate"),
-    _long_form("'location'", CHURN_RATE_BY_LOCATION, "latitude, longitude", "customers, churn_rate"),
+    _long_form("'city_rate'", CHURN_RATE_OF_TOP_CITIES, "city", _RATE_MEASURES),
+    _long_form("'location'", CHURN_RATE_BY_LOCATION, "latitude, longitude", _RATE_MEASURES),
     _long_form("charge", CHARGE_BOXES, "churn_value", _BOX_MEASURES),
 ]
 

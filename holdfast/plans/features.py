@@ -70,7 +70,7 @@ def quartile_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quartile_splits_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the quartile boundaries from sketches, and count the rows below each to show the error."""
+    """Fit the quartile boundaries from sketches, with the rows below each to show the error."""
     customers = stored_customers(spark, data_dir, CONTINUOUS_FEATURES)
     splits = approximate_splits(customers, CONTINUOUS_FEATURES)
     return describe_splits(customers, splits).withColumnRenamed("split_no", "quartile")

@@ -12,11 +12,11 @@ def _typed_field(position: int, data_type: str) -> str:
         return field
     number = f"TRY_CAST({field} AS {data_type})"
     pattern = DECIMAL if data_type == "double" else INTEGER
-    return f"CASE WHEN regexp_full_match({field}, '{pattern}') AND isfinite({number}) THEN {number} END"
+    return f"if(regexp_full_match({field}, '{pattern}') AND isfinite({number}), {number}, NULL)"
 
 
 _FIELDS = list(enumerate(EXTRACT_COLUMNS.items(), start=1))
-_TYPED = ", ".join(f"{_typed_field(position, kind)} AS {name}" for position, (name, kind) in _FIELDS)
+_TYPED = ", ".join(f"{_typed_field(place, kind)} AS {name}" for place, (name, kind) in _FIELDS)
 _UNREADABLE = " OR ".join(
     f"(fields[{position}] IS NOT NULL AND {name} IS NULL)" for position, (name, _) in _FIELDS
 )

@@ -118,4 +118,5 @@ def labelled_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """``vec_id``, vector and ``label`` of the embeddings that are labelled, whole and finite."""
     whole = (F.size("embedding") == EMBEDDING_WIDTH) & F.forall("embedding", is_finite)
     usable = read_table(spark, data_dir, EMBEDDINGS).where(F.col("label").isNotNull() & whole)
-    return usable.select("vec_id", F.col("embedding").cast("array<double>").alias(FEATURES), "label")
+    vector = F.col("embedding").cast("array<double>")
+    return usable.select("vec_id", vector.alias(FEATURES), "label")

@@ -87,7 +87,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Compare three models under four ways of balancing the classes, and store their predictions."""
+    """Compare three models under four ways of balancing the classes, and store the predictions."""
     split = prepared_split(spark, data_dir)
     return comparison.compare_models(split, output_folder(spark, output)).scores
 

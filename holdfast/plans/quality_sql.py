@@ -6,7 +6,8 @@ from holdfast.schema import EXTRACT_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
 
 def parsed(text: str) -> str:
     """SQL for the decimal number that a text spells, with spaces around it allowed."""
-    return f"CASE WHEN regexp_full_match({text}, ' *{DECIMAL} *') THEN TRY_CAST({text} AS double) END"
+    is_number = f"regexp_full_match({text}, ' *{DECIMAL} *')"
+    return f"CASE WHEN {is_number} THEN TRY_CAST({text} AS double) END"
 
 
 _IS_GOOD = (

@@ -44,7 +44,8 @@ def ranking_auc_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     values = {name: finite_or_null(F.col(name)) for name in RANKED_COLUMNS}
     stacked = stack_columns(parsed, [LABEL], values, "score_name", "score")
     ranked = ranking_auc(stacked, "score", ["score_name"])
-    return with_row_for_each(ranked, "score_name", RANKED_COLUMNS).fillna(0, ["churners", "stayers"])
+    listed = with_row_for_each(ranked, "score_name", RANKED_COLUMNS)
+    return listed.fillna(0, ["churners", "stayers"])
 
 
 def churn_rate_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def churner_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churner_similarity_join_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find about nine in ten of the close pairs of churner profiles by hashing, and no others."""
+    """Find nine in ten of the close pairs of churner profiles, and no others, for less work."""
     profiles = _churner_profiles(spark, data_dir)
     return search.close_pairs(profiles, SIMILAR_DISTANCE, recall=PAIR_RECALL)
 

@@ -45,7 +45,7 @@ def run_study(spark: SparkSession, csv_files: str, output: str) -> DataFrame:
     extract = load_files(spark, csv_files, f"{output}/load").accepted.drop("file_name")
     cleaned = write_table(clean_table(extract), f"{output}/customers")
     counts = {"loaded_rows": extract.count(), "clean_rows": cleaned.count()}
-    logger.info("Loaded %(loaded_rows)d rows, of which %(clean_rows)d remain after cleaning.", counts)
+    logger.info("Loaded %(loaded_rows)d rows, of which cleaning leaves %(clean_rows)d.", counts)
 
     scores, *_ = run_concurrently(
         spark,

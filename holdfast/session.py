@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method, so such a stage is faster operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -61,7 +61,7 @@ class MergedTable:
         return sorted(part.path for part in set(parts) - set(_live(parts)))
 
     def _compact(self) -> None:
-        """Rewrite the newest parts, going back as far as a part that they at least match in size."""
+        """Rewrite the newest parts, back to the oldest one that those after it match in size."""
         live = _live(self._parts())
         if len(live) < COMPACT_PARTS:
             return

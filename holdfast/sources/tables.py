@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for costly work per row, sharing it out if it is too small to split by itself."""
+    """Read a table for costly work per row, sharing it out if it is too small to be split."""
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     if size_in_bytes(spark, table_path(data_dir, name)) < cores * SPREAD_BELOW_BYTES_PER_CORE:

@@ -46,7 +46,7 @@ class StreamJob:
 
 
 def append_rows(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> StreamJob:
-    """Append a stream to ``<folder>/table``, exactly once thanks to the log of Spark's file sink."""
+    """Append a stream to ``<folder>/table``, exactly once thanks to the file sink's log."""
     spark, table = rows.sparkSession, f"{folder}/table"
     writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", table)
     return StreamJob(spark, folder, writer, lambda: spark.read.schema(rows.schema).parquet(table))

@@ -32,11 +32,11 @@ def track_quarterly_movement(status: DataFrame, folder: str) -> StreamJob:
     quarters = published_table(spark, folder, schema, [QUARTER])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming = current_rows(batch).persist()
+        incoming, load = current_rows(batch).persist(), f"batch-{batch_id}"
         try:
             effect = _net_effect(incoming, statuses.read())
-            quarters.merge(_changed_quarters(quarters.read(), effect, batch_id), f"batch-{batch_id}")
-            statuses.merge(incoming, f"batch-{batch_id}")
+            quarters.merge(_changed_quarters(quarters.read(), effect, batch_id), load)
+            statuses.merge(incoming, load)
         finally:
             incoming.unpersist()
 

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. Every customer, place and CSV line is made up for the tests."""
+"""Small tables of awkward rows. Every customer, place and CSV line is made up for the tests."""
 
 import csv
 import io
@@ -13,8 +13,8 @@ import pyarrow.parquet as pq
 from holdfast.plans import inputs
 from holdfast.schema import EXTRACT_COLUMNS, SEGMENT_COLUMNS
 
-# U+FF5E sorts before U+1F4F6 by code point, but after it in UTF-16.
-CITIES = ["Hub", "Hub", "Hub", "hub", "Hub ", "Café", "Café", "O'Dell, Upper", "～", "📶", " "]
+# "～" sorts before "📶" by code point, but after it in UTF-16.
+CITIES = ["Hub"] * 3 + ["hub", "Hub ", "Caf\u00e9", "Cafe\u0301", "O'Dell, Upper", "～", "📶", " "]
 CHARGE_TEXTS = [
     *("", " ", "  ", "n/a", "$80.10", "80,10", "NaN", "Infinity", "1d", "0x10", "\t5", "5\n", "٣"),
     *("1_0", ".", "1e", " 12.5 ", "+7", "-0.5", "2.5", ".5", "5.", "1e3", "-1E-2", "250000", None),
@@ -134,9 +134,9 @@ def section_rows(schema: pa.Schema, seed: int) -> list[dict]:
         "contract": ["Month-to-Month", "One Year"],
     }
     by_type = {"string": ["Yes", "No", " "], "double": [19.95, 80.5, -3.0, math.nan, math.inf]}
+    options = {f.name: values.get(f.name) or by_type.get(str(f.type), [0, 1, 6]) for f in schema}
 
     def version(**key) -> dict:
-        options = {f.name: values.get(f.name) or by_type.get(str(f.type), [0, 1, 6]) for f in schema}
         return {name: draw.choice([*options[name] * 2, None]) for name in options} | key
 
     table = []

@@ -25,9 +25,10 @@ def exports(tmp_path):
     folder = tmp_path / "exports"
     folder.mkdir()
     header = "Name,Months,Charge"
-    windows = ["﻿" + header, '"Ames, A",1,2.5', "", "Bo,12 mo,1", " ,,", "Cy,1,2,3"]
+    windows = ["\ufeff" + header, '"Ames, A",1,2.5', "", "Bo,12 mo,1", " ,,", "Cy,1,2,3"]
     (folder / "north east+1.csv").write_bytes("\r\n".join(windows).encode())
-    (folder / "south.csv.gz").write_bytes(gzip.compress(f'{header}\n"Di,1\nÉv,3,4\nÉv,3,4'.encode()))
+    unix = [header, '"Di,1', "Év,3,4", "Év,3,4"]
+    (folder / "south.csv.gz").write_bytes(gzip.compress("\n".join(unix).encode()))
     return str(folder)
 
 

@@ -1,9 +1,9 @@
 """Column expressions, against plain Python."""
 
 import csv
-import itertools
 import math
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import numpy as np
 import pytest
@@ -49,7 +49,7 @@ def test_bands_include_both_ends(spark):
 
 
 def test_every_short_line_splits_as_the_csv_module_splits_it(spark):
-    lines = ["".join(line) for size in range(1, 7) for line in itertools.product('a ",', repeat=size)]
+    lines = ["".join(line) for size in range(1, 7) for line in product('a ",', repeat=size)]
     expected = [[field or None for field in next(csv.reader([line]))] for line in lines]
     assert evaluate(spark, split_fields(F.col("value")), lines, "string") == expected
 

@@ -105,8 +105,9 @@ def test_the_forest_curve_counts_test_rows_from_each_threshold_up(result, medium
 
 
 def test_the_published_tree_routes_rows_as_it_says_and_splits_well(result, medium_dir, customers):
+    nodes = result(modelling.decision_tree_nodes, medium_dir).sort_values("node_id")
     reaching = {1: customers}
-    for node in result(modelling.decision_tree_nodes, medium_dir).sort_values("node_id").itertuples():
+    for node in nodes.itertuples():
         frame = reaching.pop(node.node_id)
         assert (node.customers, node.churned) == (len(frame), frame.churn_value.sum())
         assert node.prediction == (frame.churn_value.mean() > 0.5)
@@ -146,11 +147,12 @@ def test_models_without_leaks_keep_up_with_the_contract_rule(result, medium_dir,
     cleaned = result(quality.clean_customers, medium_dir)
     balanced = scores[(scores.model != "kmeans") & scores.resampler.str.endswith("sample")]
     assert len(scores) == 12 and len(balanced) == 4
-    assert balanced.auc.min() >= auc(cleaned.churn_value, cleaned.contract == "Month-to-Month") - 0.06
+    contract_rule = auc(cleaned.churn_value, cleaned.contract == "Month-to-Month")
+    assert balanced.auc.min() >= contract_rule - 0.06
     assert scores.auc.max() < auc(customers.churn_value, customers.rule)
 
 
-def test_the_report_names_the_winners_of_both_searches(spark, result, medium_dir, customers, tmp_path):
+def test_the_report_names_both_winners(spark, result, medium_dir, customers, tmp_path):
     report = modelling.best_model_report(spark, medium_dir, str(tmp_path)).toPandas()
     train = customers[customers.split == "train"]
     assert_scored_on_the_test_rows(report, customers)

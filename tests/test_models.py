@@ -57,8 +57,8 @@ def test_merging_equal_rows_into_weights_gives_the_same_tree(spark, monkeypatch)
     merged = Examples.of(table)
     examples, total, heaviest = merged.table.agg(F.count("*"), F.sum(WEIGHT), F.max(WEIGHT)).first()
     assert examples < 200 and (total, heaviest) == (3000, 30)
-    first, second = (tree_nodes(spark, learners.fit_decision_tree(e), NAMES) for e in (plain, merged))
-    assert rows(first) == rows(second)
+    first, second = map(learners.fit_decision_tree, (plain, merged))
+    assert rows(tree_nodes(spark, first, NAMES)) == rows(tree_nodes(spark, second, NAMES))
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -95,7 +95,8 @@ def test_a_truncated_forest_predicts_as_the_smaller_forest_does(spark):
     shallow = learners.tree_estimator(num_trees=6, max_depth=3).fit(table)
 
     def truncated(candidate):
-        return [row.prediction for row in tuning.predict_truncated(large, table, [candidate]).collect()]
+        predicted = tuning.predict_truncated(large, table, [candidate])
+        return [row.prediction for row in predicted.collect()]
 
     def shares(model):
         return np.array([row[0][1] for row in model.transform(table).select("_shares").collect()])

@@ -109,7 +109,15 @@ def test_other_vectors_are_joined_by_cell(spark, as_if_huge, kind, radius):
     assert rows(edges) == brute_force_pairs(left, right, radius) != []
 
 
-def test_hashing_finds_most_close_profiles_and_no_false_ones(result, medium_dir):
+@pytest.mark.parametrize("kind, threshold", [("grid", 1.2), ("grid", 1.5), ("long", 5)])
+def test_an_approximate_join_reaches_its_recall_without_false_pairs(spark, kind, threshold):
+    vectors = cloud(kind, 600)
+    true = {pair for pair in brute_force_pairs(vectors, vectors, threshold) if pair[0] < pair[1]}
+    found = rows(search.close_pairs(as_table(spark, vectors), threshold, "id", recall=0.9))
+    assert set(found) < true and len(set(found)) == len(found) >= 0.85 * len(true) > 100
+
+
+def test_most_close_profiles_are_found_and_no_false_ones(result, medium_dir):
     exact = result(similarity.churner_similarity_join, medium_dir)
     hashed = result(similarity.churner_similarity_join_approx, medium_dir)
     assert len(hashed.merge(exact, validate="one_to_one")) == len(hashed) >= 0.8 * len(exact) > 100
@@ -138,7 +146,8 @@ def test_a_lone_anchor_is_reported(spark):
     lone = as_table(spark, cloud("grid")[:1])
     edges = search.nearest_neighbors(lone, "id")
     assert rows(search.anchors_without_neighbor(lone, edges, "id")) == [(0,)]
-    assert rows(search.search_recall(lone, edges, edges, "id")) == [(1, 0, 0, 0, 1, None, None, None)]
+    report = search.search_recall(lone, edges, edges, "id")
+    assert rows(report) == [(1, 0, 0, 0, 1, None, None, None)]
 
 
 def test_churners_are_bucketed_along_one_unit_direction(result, small_dir):
@@ -154,5 +163,6 @@ def test_churners_are_bucketed_along_one_unit_direction(result, small_dir):
 
 def test_each_hash_table_has_its_own_direction_and_buckets_round_down(spark):
     hashed = lsh_buckets(as_table(spark, np.array([[1.0, 2.0], [-1.0, -2.0]])), 2, tables=3)
-    assert rows(hashed.select("hash_table", "bucket")) == [(t, b) for t in (1, 2, 3) for b in (-1, 0)]
+    expected = [(table, bucket) for table in (1, 2, 3) for bucket in (-1, 0)]
+    assert rows(hashed.select("hash_table", "bucket")) == expected
     assert hashed.select("direction").distinct().count() == 3

@@ -42,7 +42,7 @@ def test_codes_follow_frequency_and_a_split_opens_its_bin(spark, encoder):
     assert encoder.codes.narrow == {"plan": ["c", "a", "b"]}
     assert encoder.splits == {"amount": [2.0, 4.0, 6.0]}
     encoded = encoder.encode(spark.range(1, 9).selectExpr("id", "'a' AS plan", "id AS amount"))
-    assert [features for *_, features in rows(encoded)] == [[1, c] for c in (0, 1, 1, 2, 2, 3, 3, 3)]
+    assert [row[-1] for row in rows(encoded)] == [[1, code] for code in (0, 1, 1, 2, 2, 3, 3, 3)]
     assert "Exchange" not in plan_of(encoded)
 
 

@@ -130,7 +130,8 @@ def test_smote_on_embeddings_steps_toward_a_neighbour(result, request, tables):
     originals, synthetic = enlarged[enlarged.batch == 0], enlarged[enlarged.batch > 0]
     rarest = originals.label.value_counts().sort_index().idxmin()
     assert set(synthetic.label) == {rarest}
-    assert_smote_rows(synthetic, anchors_of(originals[originals.label == rarest], "vec_id"), "vec_id", 1)
+    anchors = anchors_of(originals[originals.label == rarest], "vec_id")
+    assert_smote_rows(synthetic, anchors, "vec_id", sign=1)
 
 
 def test_smote_inherits_categories_whole_by_a_fair_coin(result, small_dir):
@@ -143,7 +144,7 @@ def test_smote_inherits_categories_whole_by_a_fair_coin(result, small_dir):
     assert_smote_rows(synthetic, anchors, "anchor_id", sign=1)
 
     texts = cleaned.set_index("customer_id")[list(CATEGORICAL_FEATURES)]
-    own, other = texts.loc[synthetic.anchor_id].to_numpy(), texts.loc[synthetic.neighbor_id].to_numpy()
+    own, other = (texts.loc[synthetic[side]].to_numpy() for side in ("anchor_id", "neighbor_id"))
     made = synthetic[list(CATEGORICAL_FEATURES)].to_numpy()
     assert ((made == own) | (made == other)).all()
     assert_plausible_share((made == own)[own != other], 0.5)
@@ -156,7 +157,8 @@ def test_smote_inherits_categories_whole_by_a_fair_coin(result, small_dir):
 )
 def test_smote_makes_two_rows_per_distinct_vector_even_under_one_id(spark, vectors, made):
     customers = [("same", vector, 1) for vector in vectors] + [("stayer", [5, 5], 0)]
-    table = small_table(spark, customers, "customer_id string, features array<double>, churn_value int")
+    schema = "customer_id string, features array<double>, churn_value int"
+    table = small_table(spark, customers, schema)
     assert resample(table, "smote", ratio=1).count() == len(customers) + made
 
 

@@ -118,10 +118,10 @@ def test_pruning_the_customers_leaves_no_correlated_pair(spark, result, small_di
     coded = result(features.encode_categories, small_dir)
     matrix = coded.drop(columns=["customer_id", "churn_value"]).corr()
     report = features.prune_correlated(spark, small_dir, str(tmp_path)).orderBy("walk_order")
-    kept = []
-    for row, name in zip(report.collect(), dict.fromkeys([*PREFERRED_COLUMNS, *matrix]), strict=True):
-        covers = [other for other in kept if abs(matrix[name][other]) > 0.7]
-        assert (row.feature, row.kept, row.covered_by) == (name, not covers, next(iter(covers), None))
+    kept, walk = [], dict.fromkeys([*PREFERRED_COLUMNS, *matrix])
+    for row, name in zip(report.collect(), walk, strict=True):
+        cover = next((other for other in kept if abs(matrix[name][other]) > 0.7), None)
+        assert (row.feature, row.kept, row.covered_by) == (name, cover is None, cover)
         kept += [name] * row.kept
     stored = spark.read.parquet(str(tmp_path / "customers"))
     assert set(stored.columns) == {"customer_id", "churn_value", *kept} and len(kept) < len(matrix)

@@ -110,7 +110,8 @@ def test_a_running_stream_publishes_only_the_changed_cities(spark, tmp_path):
         (tmp_path / name).rename(folder / name)
 
     arrive("first", (1, "Ash", 1), (2, "Elm", 0))
-    job = customers.track_churn_rate(stream_table(spark, str(tmp_path), "extract"), f"{tmp_path}/job")
+    extract = stream_table(spark, str(tmp_path), "extract")
+    job = customers.track_churn_rate(extract, f"{tmp_path}/job")
     query = job.start("100 milliseconds")
     try:
         query.processAllAvailable()

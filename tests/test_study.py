@@ -50,7 +50,8 @@ def test_a_job_can_be_run_and_its_rows_kept(spark, small_dir, tmp_path, capsys):
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert listed.keys() == cli.jobs().keys() and all(text.endswith(".") for text in listed.values())
+    assert listed.keys() == cli.jobs().keys()
+    assert all(text.endswith(".") for text in listed.values())
 
 
 @pytest.mark.parametrize(
