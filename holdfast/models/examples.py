@@ -17,7 +17,7 @@ VECTOR, TARGET, WEIGHT = "_vector", "_target", "_weight"
 RESOLUTION = 1_000_000
 
 # Partitions hold the first number of examples until there are the second many; then they grow.
-PARTITION_EXAMPLES, MANY_PARTITIONS = 32_768, 512
+PARTITION_EXAMPLES, MANY_PARTITIONS = 25_000, 512
 LARGEST_PARTITION = 1_000_000
 
 # Declaring both classes spares MLlib a scan, and holds even if the rows lack one of them.
