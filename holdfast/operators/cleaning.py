@@ -12,6 +12,8 @@ from holdfast.functions.sql_text import has_value, quoted, text
 from holdfast.operators.joins import join_lookup
 from holdfast.sources.scratch import materialize
 
+_MANY_COPIES = 100
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -102,7 +104,9 @@ def dropped_rows(df: DataFrame, rules: CleaningRules = EXTRACT_RULES) -> DataFra
         F.max(rules.id_col).alias("_highest"),
         F.count("*").alias("_rows"),
     )
-    twins = materialize(groups.where("_lowest != _highest").selectExpr(*keyed, "_lowest", "_rows"))
+    # A customer without a twin is looked up only if its copies are enough to need spreading.
+    listed = groups.where(f"_lowest != _highest OR _rows > {_MANY_COPIES}")
+    twins = materialize(listed.selectExpr(*keyed, "_lowest", "_rows"))
     merged = F.col(rules.id_col) != F.col("_lowest")
     return (
         join_lookup(usable.selectExpr("*", *keyed), twins, list(key), frequency="_rows")

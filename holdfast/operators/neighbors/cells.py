@@ -10,6 +10,7 @@ The functions take tables made by :func:`as_points`, whose points must differ fr
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -79,19 +80,31 @@ def nearest_candidates(points: DataFrame, k: int, slack: float) -> DataFrame:
     homes = materialize(homes)
     queries = homes.select("id", "point", "limit", F.col("tile").alias("home"))
     visitors = layout.route(queries, homes, shrink).where(F.col("tile") != F.col("home"))
-    elsewhere = layout.meet(
-        homes, visitors, layout.size, lambda *sides: kernels.nearest_pairs(*sides, k, shrink)
-    )
-    return homes.select(*edges).unionByName(elsewhere)
+    search = partial(kernels.nearest_pairs, k=k, shrink=shrink)
+    return homes.select(*edges).unionByName(layout.meet(homes, visitors, layout.size, search))
+
+
+def nearest_to(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """Edges that include the ``k`` nearest others of a few of the points. Each visits all tiles."""
+    edges = _visit(queries, points, math.inf, partial(kernels.nearest_pairs, k=k + 1, shrink=1.0))
+    return edges.where(F.col("anchor_id") != F.col("neighbor_id"))
 
 
 def pairs_within(left: DataFrame, right: DataFrame, radius: float) -> DataFrame:
     """An edge from each left point to every right point of its group at most ``radius`` away."""
-    layout = _CellLayout.plan(right)
-    residents = layout.settle(right)
-    visitors = layout.route(left.withColumn("limit", F.lit(float(radius) ** 2)), residents, 1.0)
-    edges = layout.meet(residents, visitors, left.count(), kernels.pairs_within)
-    return edges.where(F.col("distance") <= radius)
+    return _visit(left, right, radius, kernels.pairs_within).where(F.col("distance") <= radius)
+
+
+def size_and_width(points: DataFrame) -> tuple[int, int]:
+    """The number of points, and of the numbers in each."""
+    return tuple(points.agg(F.count("*"), F.max(F.size("point"))).fillna(1).first())
+
+
+def _visit(queries: DataFrame, points: DataFrame, radius: float, search: Search) -> DataFrame:
+    layout = _CellLayout.plan(points)
+    residents = layout.settle(points)
+    visitors = layout.route(queries.withColumn("limit", F.lit(float(radius) ** 2)), residents, 1.0)
+    return layout.meet(residents, visitors, queries.count(), search)
 
 
 @dataclass(frozen=True)
@@ -110,7 +123,7 @@ class _CellLayout:
     @classmethod
     def plan(cls, points: DataFrame) -> "_CellLayout":
         """Choose cells from a keyed sample, so that they depend on nothing but the points."""
-        size, width = points.agg(F.count("*"), F.max(F.size("point"))).fillna(1).first()
+        size, width = size_and_width(points)
         task_points = TASK_NUMBERS // width
         cell_size = min(max(size / LEAST_CELLS, SMALLEST_CELL), LARGEST_CELL, task_points)
         cell_size = max(cell_size, size * width * SAMPLES_PER_CELL / SAMPLE_NUMBERS)

@@ -1,6 +1,7 @@
 """Locality-sensitive hashing by random projection (Datar, Immorlica, Indyk and Mirrokni, 2004)."""
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,12 @@ from holdfast.schema import FEATURES, SEED
 
 BUCKET_LENGTH = 100.0
 
-# A hash table combines this many projections, each cut into lengths of this many radii.
-PROJECTIONS_PER_TABLE = 4
+# The projections of a hash table are cut into lengths of this many radii.
 BUCKET_RADII = 4.0
+MOST_PROJECTIONS = 40
+
+# Hashing, storing and shuffling a vector once more costs as much as this many distances.
+REPEAT_COST = 10_000
 
 # A bucket number is short enough for a double to hold it exactly.
 _BUCKET_BITS = 52
@@ -47,32 +51,59 @@ def lsh_buckets(
     return projected.withColumn("bucket", F.floor(F.col("projection") / bucket_length))
 
 
-def tables_for_recall(recall: float) -> int:
-    """How many tables a pair one radius apart needs to share a bucket with chance ``recall``."""
-    w = BUCKET_RADII
-    one = math.erf(w / math.sqrt(2)) - math.sqrt(2 / math.pi) / w * (1 - math.exp(-w * w / 2))
-    return math.ceil(math.log(1 - recall) / math.log(1 - one**PROJECTIONS_PER_TABLE))
-
-
-def bucket_memberships(
-    df: DataFrame, vector: str, radius: float, recall: float, seed: int = SEED
-) -> DataFrame:
-    """Repeat each row with its ``bucket`` in each of several hash tables.
-
-    Whatever the data, two vectors within ``radius`` share a bucket with chance ``recall`` or more.
-    """
-    shape = (tables_for_recall(recall), PROJECTIONS_PER_TABLE)
-    length, dropped_bits = BUCKET_RADII * radius, np.uint64(64 - _BUCKET_BITS)
-
-    @F.arrow_udf("array<bigint>")
-    def buckets(vectors: pa.Array) -> pa.Array:
-        matrix = kernels.to_matrix(vectors)
-        random = np.random.default_rng(seed)
-        directions = random.standard_normal((matrix.shape[1], *shape))
-        slots = np.floor(np.tensordot(matrix, directions, 1) / length + random.random(shape))
-        factors, offsets = random.integers(2**64, size=(2, *shape), dtype=np.uint64)
-        hashes = (slots.astype(np.int64).view(np.uint64) * factors + offsets).sum(axis=2)
-        numbers = (hashes >> dropped_bits).view(np.int64).ravel()
-        return kernels.to_lists(np.repeat(np.arange(len(matrix)), shape[0]), numbers, len(matrix))
-
-    return df.withColumn("bucket", F.explode(buckets(vector)))
+@dataclass(frozen=True)
+class HashTables:
+    """Several hash tables. In each, a bucket holds the vectors that agree on all projections."""
+
+    tables: int
+    projections: int
+    bucket_length: float
+
+    @classmethod
+    def cheapest(
+        cls, sample: np.ndarray, size: int, radius: float, recall: float
+    ) -> "HashTables | None":
+        """Tables in which any two vectors within ``radius`` share a bucket with chance ``recall``.
+
+        More projections make buckets smaller but call for more tables. The distances within a
+        ``sample`` of the ``size`` distinct vectors tell which number costs least, and that cost
+        grows more slowly than the number of pairs. None means that hashing would not pay.
+        """
+        length = BUCKET_RADII * radius
+        first, second = np.triu_indices(len(sample), 1)
+        apart = np.linalg.norm(sample[first] - sample[second], axis=1)
+        typical = np.array([_agreement(length / distance) for distance in apart])
+        best, least_cost = None, size
+        for projections in range(1, MOST_PROJECTIONS + 1):
+            close = _agreement(BUCKET_RADII) ** projections
+            tables = math.ceil(math.log1p(-recall) / math.log1p(-close))
+            cost = tables * (REPEAT_COST + size * np.mean(typical**projections))
+            if cost < least_cost:
+                best, least_cost = cls(tables, projections, length), cost
+        return best
+
+    def memberships(self, df: DataFrame, vector: str, seed: int = SEED) -> DataFrame:
+        """Repeat each row once per table, with its ``bucket`` there."""
+        shape, length = (self.tables, self.projections), self.bucket_length
+        dropped_bits = np.uint64(64 - _BUCKET_BITS)
+
+        @F.arrow_udf("array<bigint>")
+        def buckets(vectors: pa.Array) -> pa.Array:
+            matrix, random = kernels.to_matrix(vectors), np.random.default_rng(seed)
+            numbers = np.empty((len(matrix), shape[0]), np.int64)
+            for table in range(shape[0]):
+                directions = random.standard_normal((matrix.shape[1], shape[1]))
+                slots = np.floor(matrix @ directions / length + random.random(shape[1]))
+                factors, offsets = random.integers(2**64, size=(2, shape[1]), dtype=np.uint64)
+                mixed = slots.astype(np.int64).view(np.uint64) * factors + offsets
+                numbers[:, table] = mixed.sum(axis=1) >> dropped_bits
+            owners = np.repeat(np.arange(len(matrix)), shape[0])
+            return kernels.to_lists(owners, numbers.ravel(), len(matrix))
+
+        return df.withColumn("bucket", F.explode(buckets(vector)))
+
+
+def _agreement(length: float) -> float:
+    """The chance that two vectors share a projection's bucket, ``length`` times their distance."""
+    inside = math.erf(length / math.sqrt(2))
+    return inside + math.sqrt(2 / math.pi) / length * math.expm1(-length * length / 2)

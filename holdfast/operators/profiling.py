@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import number, quoted, text
@@ -12,6 +12,8 @@ from holdfast.sources.tables import small_table
 
 # A sketch has 2 to the power of this many registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
+# The sketches of all partitions are merged in this many groups first, not all by one task.
+MERGE_GROUPS = 256
 
 
 def text_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -56,13 +58,21 @@ def constant_columns(df: DataFrame) -> DataFrame:
 def column_cardinality(df: DataFrame) -> DataFrame:
     """Estimate each column's number of distinct non-null values with a HyperLogLog sketch."""
 
+    def sketch(column: str) -> Column:
+        hashed = f"nvl2({column}, xxhash64({column}), NULL)"
+        return F.expr(f"hll_sketch_agg({hashed}, {SKETCH_BITS}) AS {column}")
+
     def measures(column: str, data_type: str) -> list[str]:
-        sketch = f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_BITS})"
-        # A united sketch is estimated from its registers alone, whatever order the rows came in.
-        estimate = f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
+        merged = f"hll_union_agg({column})"
+        # After a true union the estimate depends on the registers alone, not on the order of rows.
+        estimate = f"hll_sketch_estimate(hll_union({merged}, {merged}))"
         return [f"{text(data_type)} AS data_type", f"{estimate} AS distinct_values"]
 
-    return summarize_columns(df, {name: measures(quoted(name), kind) for name, kind in df.dtypes})
+    sketches = df.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        *(sketch(quoted(name)) for name in df.columns)
+    )
+    estimates = {name: measures(quoted(name), kind) for name, kind in df.dtypes}
+    return summarize_columns(sketches, estimates)
 
 
 def value_audit(df: DataFrame, allowed: Mapping[str, Collection]) -> DataFrame:

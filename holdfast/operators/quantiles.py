@@ -20,6 +20,9 @@ RANK_ERROR = 0.001
 _BUCKETS_PER_LOG_UNIT = 256
 _BUCKETS_PER_RANGE = 8192
 
+# One task merges the sketches of a group, one from each partition, so their number is bounded.
+_SKETCHES_PER_GROUP = 8192
+
 
 class _Wanted(NamedTuple):
     """The value of ``column`` that has ``rank``, from 1, among those from ``low`` to ``high``."""
@@ -125,7 +128,8 @@ def approximate_quartiles(
     accuracy = math.ceil(1 / _sketch_error(rank_error))
     estimates = F.percentile_approx(column, list(QUARTILES.values()), accuracy)
     quartiles = [estimates[index].alias(name) for index, name in enumerate(QUARTILES)]
-    return df.where(is_finite(F.col(column))).groupBy(*by).agg(F.count("*").alias("n"), *quartiles)
+    values = df.where(is_finite(F.col(column))).coalesce(_SKETCHES_PER_GROUP)
+    return values.groupBy(*by).agg(F.count("*").alias("n"), *quartiles)
 
 
 def _sketch_error(rank_error: float) -> float:

@@ -11,8 +11,8 @@ from holdfast.functions.draws import uniform, uniform_index
 from holdfast.functions.vectors import scaled_difference, vector_add
 from holdfast.operators.joins import join_lookup
 from holdfast.operators.neighbors.search import (
-    APPROXIMATE_SLACK,
     NEIGHBORS,
+    approximate_neighbors,
     distinct_vectors,
     nearest_neighbors,
 )
@@ -30,7 +30,7 @@ class Smote:
     One of the anchor's ``k`` nearest other anchors, ``b``, is picked at random, and so is a ``gap``
     in [0, 1). The new vector is ``a + gap * (b - a)`` in the direction "toward", which fills the
     class in, or ``a + gap * (a - b)`` in the direction "away", which widens it. All draws are keyed
-    by anchor and batch, so a rerun makes the same rows. A ``slack`` of 0 makes the search exact.
+    by anchor and batch, so a rerun makes the same rows.
     """
 
     id_col: str = CUSTOMER_ID
@@ -38,7 +38,7 @@ class Smote:
     direction: str = TOWARD
     k: int = NEIGHBORS
     batches: int = 2
-    slack: float = APPROXIMATE_SLACK
+    exact_search: bool = False
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -76,7 +76,8 @@ class Smote:
 
     def _pair_up(self, anchors: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Each anchor once per batch, with the ``columns`` of a picked neighbour in a struct."""
-        edges = nearest_neighbors(anchors, self.id_col, self.vector, self.k, self.slack)
+        search = nearest_neighbors if self.exact_search else approximate_neighbors
+        edges = search(anchors, self.id_col, self.vector, self.k)
         choices = min(self.k, anchors.count() - 1)
         picked_rank = uniform_index(choices, self.seed, "neighbor", "anchor_id", "batch") + 1
         picks = materialize(

@@ -65,8 +65,7 @@ def churner_neighbors_approx(
 ) -> DataFrame:
     """Find four near profiles of every churner profile as SMOTE does, and report any left alone."""
     output, profiles = output_folder(spark, output), _churner_profiles(spark, data_dir)
-    edges = search.nearest_neighbors(profiles, slack=search.APPROXIMATE_SLACK)
-    edges = write_table(edges, f"{output}/neighbors")
+    edges = write_table(search.approximate_neighbors(profiles), f"{output}/neighbors")
     alone = write_table(search.anchors_without_neighbor(profiles, edges), f"{output}/no_neighbor")
     if count := alone.count():
         logger.warning("%d churner profiles have no neighbour.", count)
@@ -79,7 +78,7 @@ def neighbor_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     exact, approximate = run_concurrently(
         spark,
         lambda: search.nearest_neighbors(profiles),
-        lambda: search.nearest_neighbors(profiles, slack=search.APPROXIMATE_SLACK),
+        lambda: search.approximate_neighbors(profiles),
     )
     return search.search_recall(profiles, exact, approximate)
 
@@ -111,8 +110,8 @@ def stayers_near_churners(spark: SparkSession, data_dir: str) -> DataFrame:
             closest["distance"].alias("distance"),
         )
     )
-    answers = materialize(matches.join(stayer_profiles, CUSTOMER_ID).drop(CUSTOMER_ID))
-    near = join_lookup(stayers, answers, [FEATURES], "inner", frequency="copies")
+    answers = materialize(matches.join(stayer_profiles, CUSTOMER_ID).drop(CUSTOMER_ID, "copies"))
+    near = join_lookup(stayers, answers, [FEATURES], "inner")
     return near.select(CUSTOMER_ID, "near_churners", "nearest_id", "distance")
 
 

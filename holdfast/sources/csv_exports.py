@@ -16,7 +16,7 @@ from holdfast.functions.csv_fields import split_fields
 from holdfast.functions.numbers import parse_number
 from holdfast.functions.sql_text import has_value
 from holdfast.schema import EXTRACT_COLUMNS, HEADER_MARK
-from holdfast.sources.tables import write_table
+from holdfast.sources.tables import file_stream, write_table
 
 EMPTY, HEADER = "empty", "header"
 WRONG_FIELD_COUNT, BAD_NUMBER = "wrong_field_count", "bad_number"
@@ -63,21 +63,23 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of the CSV files at a location: a file, a folder or a pattern."""
-    return _named_lines(spark.read.text(location))
+    return _named_lines(spark.read.text(location, lineSep="\n"))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the CSV files that are in a folder or arrive there, as a stream."""
-    return _named_lines(spark.readStream.text(folder))
+    return _named_lines(file_stream(spark).text(folder, lineSep="\n"))
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
+    """Name each line's file, and drop the carriage return of a Windows line end."""
     if "file_name" in text.columns:
-        name = F.col("file_name").cast("string")
+        name, line = F.col("file_name").cast("string"), F.col("value")
     else:
         # Spark reports the name as it is written in a URI, where a plus sign is not a space.
         name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return text.select(name.alias("file_name"), F.col("value").alias("line_text"))
+        line = F.rtrim(F.col("value"), F.lit("\r"))
+    return text.select(name.alias("file_name"), line.alias("line_text"))
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:

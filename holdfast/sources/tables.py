@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from holdfast.sources.folders import is_file, literal_pattern, size_in_bytes
@@ -32,18 +33,22 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes arriving files in batches of bounded size, however old they are dated.
+
+    By default Spark would ignore a file dated a week before the newest one.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream: first the files that are there, then those that arrive."""
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
     if is_file(spark, path):
         # A file stream takes a folder or a pattern, so name the file by a one-choice pattern.
         path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file dated a week before the newest one, but no file is too late.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return file_stream(spark).schema(schema).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

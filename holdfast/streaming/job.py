@@ -1,5 +1,6 @@
 """What all streaming jobs share: one folder, a restartable query and a readable result."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,11 @@ class StreamJob:
         """Run a batch every ``interval``, or without one, work off what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _defaults(self.spark, _STATE_SETTINGS):
+        settings, context = dict(_STATE_SETTINGS), self.spark.sparkContext
+        if context.master.startswith("local"):
+            # State partitions are never merged, and Spark's default of 200 swamps one machine.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with _defaults(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     def drain(self) -> DataFrame:
@@ -79,11 +85,12 @@ def publish_changes(aggregate: DataFrame, keys: Sequence[str], folder: str) -> S
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

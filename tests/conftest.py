@@ -12,12 +12,13 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[4]", settings)
+    return build_session("local[*]", settings)
 
 
 @pytest.fixture(scope="session")

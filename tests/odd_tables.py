@@ -91,7 +91,7 @@ def csv_rows() -> list[dict]:
     lines += [csv_line(customer(2107, churn_reason='long, "quoted" ' * 3000))]
     start = csv_line(customer(2108, churn_reason=None))
     endings = ['"open, to the end', '""', '"', '""""', 'in"side', '"a"b', ' "a"', "\\", "a,b", ","]
-    lines += [start + ending for ending in endings]
+    lines += [start + ending for ending in (*endings, "stray\rreturn")]
     lines += ["", " ", "," * 32, start[:40], '"' + start, "#" + start, "CustomerID,short"]
     files = {
         "a.csv": [header, *lines[:100]],

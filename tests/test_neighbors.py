@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from holdfast.operators.neighbors import kernels, search
 from holdfast.operators.neighbors.grid import Grid
-from holdfast.operators.neighbors.projections import lsh_buckets
+from holdfast.operators.neighbors.projections import HashTables, lsh_buckets
 from holdfast.plans import features, similarity
 from holdfast.sources.tables import small_table
 from tests.support import distance_matrix, plan_of, rows
@@ -22,6 +22,11 @@ def cloud(kind, size=300, seed=0):
         vectors = random.integers(-1, 3, (size, 5)).astype(float)
     elif kind == "long":
         vectors = random.normal(size=(size, 24))
+    elif kind == "clustered":
+        # The last few points lie far from every cluster.
+        centres = random.normal(size=(20, 24))[random.integers(20, size=size)] * 3
+        vectors = centres + random.normal(size=(size, 24))
+        vectors[-3:] *= 100
     else:
         # A third of the points crowd far from the origin, closer than a matrix product resolves.
         vectors = random.normal(size=(size, 3)) * [1, 10, 100]
@@ -33,6 +38,14 @@ def as_table(spark, vectors):
     return small_table(spark, enumerate(vectors.tolist()), "id bigint, features array<double>")
 
 
+@pytest.fixture
+def hashing_pays(monkeypatch):
+    """Plan as for a huge table, where distances cost far more than repeating the vectors."""
+    monkeypatch.setattr(search, "HASHED_ANCHORS", 100)
+    monkeypatch.setattr(search, "HASHED_WIDTH", 20)
+    monkeypatch.setattr("holdfast.operators.neighbors.projections.REPEAT_COST", 1)
+
+
 def brute_force_neighbors(vectors, k, groups=None):
     distances = distance_matrix(vectors, vectors)
     groups = np.zeros(len(vectors)) if groups is None else groups
@@ -109,14 +122,31 @@ def test_other_vectors_are_joined_by_cell(spark, as_if_huge, kind, radius):
     assert rows(edges) == brute_force_pairs(left, right, radius) != []
 
 
-@pytest.mark.parametrize("kind, threshold", [("grid", 1.2), ("grid", 1.5), ("long", 5)])
-def test_an_approximate_join_reaches_its_recall_without_false_pairs(spark, kind, threshold):
+@pytest.mark.parametrize("kind, threshold", [("grid", 1.2), ("grid", 1.5), ("clustered", 6)])
+def test_an_approximate_join_has_most_pairs_and_no_false_ones(spark, hashing_pays, kind, threshold):
     vectors = cloud(kind, 600)
     true = {pair for pair in brute_force_pairs(vectors, vectors, threshold) if pair[0] < pair[1]}
     found = rows(search.close_pairs(as_table(spark, vectors), threshold, "id", recall=0.9))
     assert set(found) < true and len(set(found)) == len(found) >= 0.85 * len(true) > 100
 
 
+def test_hashing_finds_most_neighbours_and_leaves_no_anchor_short(spark, hashing_pays):
+    vectors = cloud("clustered", 600)
+    edges = rows(search.approximate_neighbors(as_table(spark, vectors), "id"))
+    distances = distance_matrix(vectors, vectors)
+    assert len({edge[:2] for edge in edges}) == len(edges) == 4 * len(vectors)
+    assert all(0 < distance == distances[anchor, other] for anchor, other, distance, _ in edges)
+    fourth = np.sort(distances, axis=1)[:, 4]
+    assert 0.85 <= np.mean([distance <= fourth[anchor] for anchor, _, distance, _ in edges]) < 1
+
+
+def test_hash_tables_sharpen_as_a_table_grows_and_are_skipped_for_a_small_one():
+    sample = cloud("long", 100)
+    small, large, huge = (HashTables.cheapest(sample, 10**power, 3.0, 0.9) for power in (4, 7, 9))
+    assert small is None and large.projections < huge.projections
+    assert large.tables < huge.tables < 20 * large.tables
+
+
 def test_most_close_profiles_are_found_and_no_false_ones(result, medium_dir):
     exact = result(similarity.churner_similarity_join, medium_dir)
     hashed = result(similarity.churner_similarity_join_approx, medium_dir)

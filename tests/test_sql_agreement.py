@@ -22,6 +22,7 @@ from holdfast.plans import (
     subscribers,
     subscribers_sql,
 )
+from holdfast.session import map_concurrently
 from tests.support import assert_same_table, query_duckdb
 
 STATED_IN_SQL = {
@@ -99,11 +100,12 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("job", STATED_IN_SQL)
-def test_job_agrees_with_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_table(job(spark, data_dir), query_duckdb(STATED_IN_SQL[job], data_dir))
+def test_job_agrees_with_its_sql(spark, small_dir, odd_dir, empty_dir, job):
+    folders = [small_dir, odd_dir, empty_dir]
+    results = map_concurrently(spark, lambda data_dir: job(spark, data_dir).toArrow(), folders)
+    for data_dir, result in results.items():
+        assert_same_table(result, query_duckdb(STATED_IN_SQL[job], data_dir))
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT)
