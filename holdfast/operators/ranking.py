@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import uniform
@@ -58,7 +58,7 @@ def running_totals(
 
     ``order`` must tell the rows of a group apart. A plain window would sort each group in one
     task. Here the ordered rows are cut into slices of even size, each slice is summed on its own,
-    and only the sums of the slices are accumulated across a group.
+    and only the sums of the slices are accumulated across a group, if there are several.
     """
     # Range boundaries are sampled anew for each evaluation, so the slices are written down once.
     sliced = materialize(
@@ -70,16 +70,19 @@ def running_totals(
         Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     )
 
-    sums = sliced.groupBy(*by, "_slice").agg(*(F.sum(name).alias(name) for name in amounts))
-    offsets = sums.select(
-        *by,
-        "_slice",
-        *(F.sum(name).over(earlier_slices).alias(f"{name}_before") for name in amounts),
-        *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
+    def sums_over(window: WindowSpec, suffix: str) -> dict[str, Column]:
+        sums = {name: F.sum(name).over(window) for name in amounts}
+        return {f"{name}_{suffix}": F.coalesce(total, F.lit(0)) for name, total in sums.items()}
+
+    in_slice, totals = sums_over(earlier_rows, "before"), sums_over(group, "total")
+    if len(sliced.inputFiles()) == 1:
+        return sliced.withColumns(in_slice | totals).drop("_slice")
+
+    offsets = (
+        sliced.groupBy(*by, "_slice")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .withColumns(sums_over(earlier_slices, "before") | totals)
+        .drop(*amounts)
     )
-    before = {
-        f"{name}_before": F.coalesce(f"{name}_before", F.lit(0))
-        + F.coalesce(F.sum(name).over(earlier_rows), F.lit(0))
-        for name in amounts
-    }
+    before = {name: F.col(name) + value for name, value in in_slice.items()}
     return join_on_groups(sliced, offsets, [*by, "_slice"]).withColumns(before).drop("_slice")

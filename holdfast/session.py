@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a longer method, so such a stage is faster operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The study generates more classes than the default hundred, and reuses many of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
