@@ -8,17 +8,20 @@ import logging
 from dataclasses import dataclass
 from typing import Protocol
 
+import numpy as np
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.vectors import project
 from holdfast.models.examples import TARGET, VECTOR, WEIGHT, Examples
 from holdfast.schema import CHURNER, FEATURES, SEED
 
@@ -66,24 +69,20 @@ class TreeClassifier:
 
 @dataclass(frozen=True)
 class ClusterClassifier:
-    """Two fitted clusters read as the two classes, ``swapped`` or as numbered."""
+    """Up to two cluster centres, read as the two classes, ``swapped`` or as numbered."""
 
-    fitted: KMeansModel | None
+    centers: list[list[float]]
     swapped: bool = False
 
-    @property
-    def centers(self) -> list[list[float]]:
-        """The coordinates of each cluster's centre."""
-        return [center.tolist() for center in self.fitted.clusterCenters()] if self.fitted else []
-
     def predict(self, df: DataFrame, vector: str = FEATURES) -> DataFrame:
-        """Add the ``cluster`` with the nearest centre, and the ``prediction`` it stands for."""
-        if self.fitted is None:
-            clustered = df.withColumn("cluster", F.lit(None).cast("int"))
-        else:
-            clustered = self.fitted.transform(df.withColumn(VECTOR, array_to_vector(vector)))
+        """Add the nearest ``cluster``, the first on a tie, and the ``prediction`` it stands for."""
+        cluster = F.lit(0 if self.centers else None)
+        if len(self.centers) == 2:
+            first, second = np.array(self.centers)
+            halfway = float((second - first) @ (second + first) / 2)
+            cluster = project(vector, second - first) > halfway
         prediction = 1 - F.col("cluster") if self.swapped else F.col("cluster")
-        return clustered.select(*df.columns, "cluster", prediction.alias("prediction"))
+        return df.withColumn("cluster", cluster.cast("int")).withColumn("prediction", prediction)
 
 
 def tree_estimator(
@@ -140,20 +139,23 @@ def fit_kmeans(examples: Examples, align: bool = True, seed: int = SEED) -> Clus
     that is right for more training rows; without it the number itself is the prediction.
     """
     if _is_empty(examples):
-        return ClusterClassifier(None)
-    fitted = KMeans(
-        k=2,
-        maxIter=KMEANS_ITERATIONS,
-        seed=seed,
-        featuresCol=VECTOR,
-        weightCol=WEIGHT,
-        predictionCol="cluster",
-    ).fit(examples.table)
+        return ClusterClassifier([])
+    table, vector = examples.table, F.col(VECTOR)
+    least, greatest = table.agg(Summarizer.min(vector), Summarizer.max(vector)).first()
+    # MLlib fails on rows that are all equal, where the answer is that one point.
+    centers = [least.toArray()]
+    if least != greatest:
+        columns = {"featuresCol": VECTOR, "weightCol": WEIGHT}
+        kmeans = KMeans(k=2, maxIter=KMEANS_ITERATIONS, seed=seed, **columns)
+        centers = kmeans.fit(table).clusterCenters()
+    model = ClusterClassifier([center.tolist() for center in centers])
     if not align:
-        return ClusterClassifier(fitted)
-    agreement = F.when(F.col("cluster") == F.col(TARGET), F.col(WEIGHT)).otherwise(0)
-    right = fitted.transform(examples.table).agg(F.sum(agreement)).first()[0]
-    return ClusterClassifier(fitted, swapped=2 * right < examples.rows)
+        return model
+
+    predicted = model.predict(table.withColumn(FEATURES, vector_to_array(VECTOR)))
+    agreement = F.when(F.col("prediction") == F.col(TARGET), F.col(WEIGHT)).otherwise(0)
+    right = predicted.agg(F.sum(agreement)).first()[0]
+    return ClusterClassifier(model.centers, swapped=2 * right < examples.rows)
 
 
 def _is_empty(examples: Examples) -> bool:

@@ -65,6 +65,11 @@ def extract_rows() -> list[dict]:
     changes += [{"city": "Unlabelled", "churn_value": None}]
     table = [customer(number) for number in range(240)]
     table += [customer(1000 + number, **change) for number, change in enumerate(changes)]
+    for number in range(36):
+        # Lookalikes of both classes, whose features are equal or a step or two apart.
+        differences = {"married": ["No", "Yes"][number % 2], "churn_score": number % 5 * 20}
+        identity = {"customer_id": f"L{number}", "tenure_months": number}
+        table.append(customer(800, **identity, **differences, churn_value=int(number % 7 < 2)))
 
     twins = [row | {"customer_id": f"T{row['customer_id']}"} for row in table[230:290]]
     twins += [customer(1, customer_id="A first"), customer(2, customer_id="📶", churn_reason="x")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.models import learners, tuning
 from holdfast.models.examples import TARGET, WEIGHT, Examples
-from holdfast.models.explain import feature_importance, tree_nodes
+from holdfast.models.explain import cluster_profile, feature_importance, tree_nodes
 from holdfast.models.tuning import Candidate
 from tests.support import rows
 
@@ -43,6 +43,13 @@ def test_clusters_are_matched_to_the_classes(spark, far_class):
     assert np.allclose(sorted(model.centers), [[0, 2], [100, 2]])
 
 
+def test_equal_vectors_form_one_cluster_that_predicts_the_larger_class(spark):
+    table = spark.range(9).selectExpr("array(1D, 2D) AS features", "int(id > 2) AS churn_value")
+    model = learners.fit_kmeans(Examples.of(table))
+    assert rows(cluster_profile(table, model)) == [(0, [1, 2], 9, 6, 6 / 9, 0)]
+    assert rows(model.predict(table).select("prediction").distinct()) == [(1,)]
+
+
 def test_a_forest_does_not_depend_on_the_layout_of_its_rows(spark):
     table = planted(spark, flipped_one_in=5)
     layouts = [table, table.orderBy(F.desc("customer_id")).repartition(7)]

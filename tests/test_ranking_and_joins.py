@@ -17,7 +17,8 @@ def skewed(spark):
     return spark.range(4000, numPartitions=16).selectExpr("id", key, "id % 7 AS amount")
 
 
-def test_running_totals_equal_those_of_a_window(skewed, as_if_huge):
+def test_running_totals_equal_those_of_a_window(skewed, as_if_huge, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
     group = Window.partitionBy("key")
     through = F.sum("amount").over(group.orderBy(F.desc("id")))
     expected = skewed.withColumns(
@@ -26,7 +27,7 @@ def test_running_totals_equal_those_of_a_window(skewed, as_if_huge):
     totals = running_totals(skewed, ["key"], [F.desc("id")], ["amount"])
     assert_same_table(totals, expected)
     tasks = totals.withColumn("task", F.spark_partition_id()).collect()
-    assert len({row.task for row in tasks if row.key is None}) > 1
+    assert len({row.task for row in tasks if row.key is None}) > 3
 
 
 def test_top_rows_are_limited_before_the_shuffle(skewed):
