@@ -96,7 +96,7 @@ class FeatureEncoder:
         parsed = cast_columns(df, dict.fromkeys(self.splits, "double"))
         types = dict(parsed.dtypes)
         complete = " AND ".join(has_value(name, types[name]) for name in self.feature_names)
-        known = " AND ".join(has_value(name) for name in self.feature_names)
+        known = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in self.codes.sizes) or "true"
         outcome = (
             F.when(~F.col("_complete"), INCOMPLETE)
             .when(F.expr(known), OK)

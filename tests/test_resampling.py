@@ -162,6 +162,15 @@ def test_smote_makes_two_rows_per_distinct_vector_even_under_one_id(spark, vecto
     assert resample(table, "smote", ratio=1).count() == len(customers) + made
 
 
+def test_smote_picks_each_of_the_four_nearest_with_equal_chance(spark):
+    on_a_line = spark.range(1000).selectExpr("id", "array(double(id)) AS features")
+    synthetic = Smote("id", exact_search=True).synthesize(on_a_line).toPandas()
+    offsets = (synthetic.neighbor_id - synthetic.id)[synthetic.id.between(2, 997)]
+    assert set(offsets) == {-2, -1, 1, 2}
+    for offset in set(offsets):
+        assert_plausible_share(offsets == offset, 1 / 4)
+
+
 def test_unknown_settings_are_refused():
     with pytest.raises(ValueError, match="direction"):
         Smote(direction="sideways")

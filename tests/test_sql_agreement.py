@@ -1,5 +1,7 @@
 """Every job whose result SQL can state must return what that SQL returns in DuckDB."""
 
+import re
+
 import pytest
 
 from holdfast.plans import (
@@ -23,7 +25,7 @@ from holdfast.plans import (
     subscribers_sql,
 )
 from holdfast.session import map_concurrently
-from tests.support import assert_same_table, query_duckdb
+from tests.support import assert_same_table, plan_of, query_duckdb
 
 STATED_IN_SQL = {
     ingest.load_customer_csv: ingest_sql.LOADED_CUSTOMERS,
@@ -100,14 +102,36 @@ SIZE_DEPENDENT = [
 ]
 
 
+def computed(result):
+    """A job's rows, once its plan is seen to pair no whole tables and to run no Python by row."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    return result.toArrow()
+
+
 @pytest.mark.parametrize("job", STATED_IN_SQL)
 def test_job_agrees_with_its_sql(spark, small_dir, odd_dir, empty_dir, job):
     folders = [small_dir, odd_dir, empty_dir]
-    results = map_concurrently(spark, lambda data_dir: job(spark, data_dir).toArrow(), folders)
+    results = map_concurrently(spark, lambda data_dir: computed(job(spark, data_dir)), folders)
     for data_dir, result in results.items():
         assert_same_table(result, query_duckdb(STATED_IN_SQL[job], data_dir))
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT)
 def test_method_for_huge_tables_agrees_too(spark, odd_dir, as_if_huge, job):
-    assert_same_table(job(spark, odd_dir), query_duckdb(STATED_IN_SQL[job], odd_dir))
+    assert_same_table(computed(job(spark, odd_dir)), query_duckdb(STATED_IN_SQL[job], odd_dir))
+
+
+@pytest.mark.parametrize(
+    "job, columns",
+    [
+        (exploration.churn_rate_top_cities, {"customer_id", "city", "churn_value"}),
+        (scores.churn_score_metrics, {"customer_id", "churn_value", "churn_score"}),
+        (
+            subscribers.quarterly_movement,
+            {"customer_id", "fiscal_quarter", "loaded_at", "customer_status"},
+        ),
+    ],
+)
+def test_a_report_scans_only_the_columns_it_needs(spark, small_dir, job, columns):
+    (scanned,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(job(spark, small_dir)))
+    assert set(re.findall(r"(\w+):", scanned)) == columns
