@@ -34,14 +34,26 @@ def join_lookup(
 ) -> DataFrame:
     """Add the columns of ``lookup`` to ``facts`` by a left or inner join; null matches null.
 
-    A lookup that is measured to be small is broadcast. A larger one is shuffled, and each hot key
-    is salted in proportion to its share of the rows. Shares are counted in ``facts``, unless the
-    lookup already has them in the column ``frequency``, as it must if ``facts`` is a stream.
-    The lookup is read more than once, so it should be stored or cheap.
+    A lookup that is measured to be small is broadcast, and a larger one goes through
+    :func:`salted_join`. The lookup is read more than once, so it should be stored or cheap.
     """
     if fits_in_broadcast(lookup):
         return join_on_groups(facts, F.broadcast(lookup), keys, how)
+    return salted_join(facts, lookup, keys, how, frequency)
 
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    frequency: str | None = None,
+) -> DataFrame:
+    """A shuffled left or inner join that salts each hot key in proportion to its share of rows.
+
+    Shares are counted in ``facts``, unless the lookup already has them in the column
+    ``frequency``, as it must if ``facts`` is a stream. Null matches null.
+    """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     counted, weight = (lookup, F.col(frequency)) if frequency else (facts, F.lit(1))
     usage = counted.groupBy(key_hash).agg(F.sum(weight).alias("rows"))
@@ -61,6 +73,12 @@ def join_lookup(
     return join_on_groups(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose key, the columns of ``unwanted``, is not listed there. Null keys stay."""
+    listed = F.broadcast(unwanted) if fits_in_broadcast(unwanted) else unwanted
+    return rows.join(listed, unwanted.columns, "left_anti").select(*map(quoted, rows.columns))
+
+
 def fits_in_broadcast(df: DataFrame) -> bool:
     """Measure the rows of a table, and their uncompressed size, against the broadcast limits."""
     width = total(_bytes_of(quoted(field.name), field.dataType) for field in df.schema)
