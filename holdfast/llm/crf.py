@@ -6,6 +6,8 @@ import numpy as np
 
 from holdfast.llm.arrays import expand, offsets_of
 
+_RULED_OUT = -100.0
+
 
 class Sequences:
     """Consecutive sequences of tokens, rearranged so that one step of all of them is one slice.
@@ -46,16 +48,21 @@ class ChainModel:
         """Maximize the penalized likelihood of ``states`` by Adam on the exact gradient.
 
         ``features`` has a row of feature numbers for each token, and ``shape`` says how many
-        features and states there are.
+        features and states there are. Any state may lead to state 0, but a move to another state
+        that no example makes is ruled out.
         """
         sequences = Sequences(lengths)
         features, truth = features[sequences.tokens], np.eye(shape[1])[states[sequences.tokens]]
-        seen_moves = sum(truth[before].T @ truth[now] for before, now in sequences.steps)
+        seen_moves = np.zeros((shape[1], shape[1]))
+        for before, now in sequences.steps:
+            seen_moves += truth[before].T @ truth[now]
         # Most tokens look like many others, so scores are worked out once for each distinct row.
         rows, row_of = np.unique(features, axis=0, return_inverse=True)
 
         parameters = np.zeros((shape[0] + shape[1], shape[1]))
         model = cls(parameters[: shape[0]], parameters[shape[0] :])
+        model.transitions[:, 1:][seen_moves[:, 1:] == 0] = _RULED_OUT
+        learned = parameters == 0
         mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
         for step in range(1, rounds + 1):
             scores = model.weights[rows].sum(axis=1)[row_of]
@@ -65,11 +72,11 @@ class ChainModel:
                 np.bincount(rows.ravel(), error.repeat(rows.shape[1]), shape[0]) for error in errors
             ]
             gradient = np.vstack([np.column_stack(by_feature), moves - seen_moves])
-            gradient += l2 * parameters
+            gradient = (gradient + l2 * parameters) * learned
             mean += 0.2 * (gradient - mean)
-            square += 0.05 * (gradient**2 - square)
-            spread = np.sqrt(square / (1 - 0.95**step)) + 1e-8
-            parameters -= 0.5 * (1 - step / (rounds + 1)) * mean / (1 - 0.8**step) / spread
+            square += 0.2 * (gradient**2 - square)
+            spread = np.sqrt(square / (1 - 0.8**step)) + 1e-8
+            parameters -= 0.7 * (1 - step / (rounds + 1)) * mean / (1 - 0.8**step) / spread
         return model
 
     def expectations(

@@ -17,13 +17,13 @@ from holdfast.sources.tables import small_table
 _FORMS = {
     "name": ["W W", "W W", "W W-W", "W W W"],
     "address": ["99 W <Street>", "999 W <Avenue>", "9 W W <Road>", "9999 W <Lane>", "99 W <Drive>"],
-    "email": ["w@w.w", "w.w@w.w", "w99@w.w.w", "w.99@w9.w.w", "W_W@w-w.w"],
-    "ip": ["99.9.99.99", "199.99.199.9", "199.199.199.199"],
     "phone": ["+9 (999) 999-9999", "(999) 999-9999", "999-999-9999", "+99 99 9999 9999"],
     "account": ["9" * 16, "9" * 15, "9999-9999-9999-9999", "999-99-9999", "<DE>" + "9" * 20],
-    "secret": ["h" * 32, "h" * 40, "<AKIA>" + "U" * 16, "<ghp_>" + "b" * 36, "<sk->" + "b" * 32],
+    "secret": ["h" * 32, "h" * 40, "b" * 24, "<ghp_>" + "b" * 36, "<sk->" + "b" * 32],
+    "key": ["<AKIA>" + "U" * 16, "U" * 20, "U" * 26],
     "password": ["h" * 12, "h" * 18, "b" * 10, "b" * 16, "W9999", "w99"],
 }
+_LABELS = {"key": "secret", "password": "secret"}
 _ALPHABETS = {
     "9": string.digits,
     "h": "0123456789abcdef",
@@ -32,24 +32,26 @@ _ALPHABETS = {
 }
 _PHRASES = """
     Dear {name},|Mr. {name}|Mrs. {name}|Ms. {name}|Dr. {name}|my name is {name}|Name: {name}|
-    signed by {name}|Sincerely, {name}|lives at {address}|Address: {address}|{address}|{email}|
-    write to {email}|{ip}|from host {ip}|{phone}|{phone}|call {phone}|Tel: {phone}|{phone} {ip}|
-    {account}|{account}|account {account}|SSN: {account}|{account} {email}|{secret}|{secret}|
-    token = "{secret}"|api_key: {secret}|Bearer {secret}|password={password}|Password: {password}|
+    signed by {name}|Sincerely, {name}|lives at {address}|Address: {address}|{address}|{address}|
+    {phone}|{phone}|call {phone}|Tel: {phone}|{phone} {account}|{account}|{account}|{account}|
+    account {account}|SSN: {account}|{secret}|{secret}|{key}|{key}|token = "{secret}"|
+    api_key: {secret}|Bearer {secret}|password={password}|Password: {password}|
     passwd = "{password}"|secret={password}
 """
 # Things that look a little like personal data, or stand beside its cue words, but are none.
+# Mail and IP addresses are here too, since the fixed patterns see to them.
 _HARMLESS = """
-    W W|W W W|W W W W|w W W W,|<by> W W|<is> W W|W. W W|W, W W|W: W W|W-W|<Version> 9.9.|
-    <version> 9.|9.9.9|9999|<in> 9999,|99|999 w|99 W w|9999-99-99|99:99|$999.99|99%|9,999,999|
-    (9999)|(w)|9999-9999|w=99|w = w|w: W|<password> w|<token> w|<secret> w|<name> w|<dear> w|
-    <Dear> w|<dr>. W w|<Dr>. W w|<ms>. W w|<mr>. W w|<call> w|<account> w|<street> w|w_w|w/w|w9|
-    <https://>w.w/w|<CC BY-SA> 9.9.
+    W W|W W W|W W W W|w W W W,|<by> W W|<is> W W|<is>. W W|<at> W W|W. W W|W, W W|W: W W|W-W|
+    <Ha Ha Ha Ha Ha Ha>|<Version> 9.9.|<version> 9.|9.9.9|9999|<in> 9999,|99|999 w|99 W w|
+    9999-99-99|99:99|$999.99|99%|9,999,999|(9999)|(w)|9999-9999|w=99|w = w|w: W|<password> w|
+    <token> w|<secret> w|<name> w|<dear> w|<Dear> w|<dr>. W w|<Dr>. W w|<ms>. W w|<mr>. W w|
+    <call> w|<account> w|<street> w|w_w|w/w|w.w|W.w|w9|<https://>w.w/w|<CC BY-SA> 9.9.|w@w.w|
+    w.w@w.w|w.99@w9.w.w|W_W@w-w.w|99.9.99.99|199.99.199.9|199.199.199.199
 """
 
 
 def starter_examples(spark: SparkSession, rows: int = 2_500, seed: int = 42) -> DataFrame:
-    """``text`` and its labelled ``spans``, for names, addresses, contacts, accounts and secrets."""
+    """``text`` and its labelled ``spans``, for names, addresses, phones, accounts and secrets."""
     schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
     return small_table(spark, make_examples(rows, seed), schema)
 
@@ -69,7 +71,7 @@ def make_examples(rows: int, seed: int) -> list[tuple[str, list[tuple[str, int,
                 text += literal
                 if kind:
                     start, text = len(text), text + _fill(draw, draw.choice(_FORMS[kind]))
-                    spans.append(("secret" if kind == "password" else kind, start, len(text)))
+                    spans.append((_LABELS.get(kind, kind), start, len(text)))
         examples.append((" ".join([text + _marks(draw, style), *_prose(draw, style)]), spans))
     return examples
 

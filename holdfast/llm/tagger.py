@@ -15,7 +15,8 @@ from holdfast.llm.crf import ChainModel
 _REACH = 2
 _VIEWS = 2 * _REACH + 1
 # Shapes and words that the examples hold less often are all "unknown".
-_LEAST_SEEN = 4
+_LEAST_SEEN = 8
+_LONG_WORD = 16
 _LENGTH_CLASSES = np.searchsorted([1, 2, 3, 4, 5, 7, 9, 11, 12, 14, 16, 19, 20, 31], np.arange(33))
 
 
@@ -45,10 +46,11 @@ class Span(NamedTuple):
 
 
 class _Tokens:
-    """The words and marks of some texts, with three hashed attributes each.
+    """The words and marks of some texts, with four hashed attributes each.
 
     The attributes are the shape with runs collapsed (``Xx``, ``9-9``), the kinds of character
-    together with the length, and the word itself. Line ends are tokens that end a sequence.
+    together with the length, how a long word mixes cases and digits, and the word itself, with one
+    value for any that repeats the one before it. A line end is a token that starts a new sequence.
     """
 
     def __init__(self, texts: Sequence[str]):
@@ -62,26 +64,29 @@ class _Tokens:
         marks = np.flatnonzero(~in_word & (shapes != ord(" ")))
         self.starts, self.ends = runs(shapes != ord(" "), np.concatenate([marks, marks + 1]))
         self.is_line_end = shapes[self.starts] == ord("\n")
-        self.line_lengths = np.diff(np.flatnonzero(self.is_line_end), prepend=-1)
+        self.line_lengths = np.diff(np.flatnonzero(self.is_line_end), append=len(self.starts))
 
         new = changes(shapes)
         new[self.starts] = True
         collapsed = np.cumsum(new, dtype=np.int32)
         firsts, lasts = (collapsed[at].astype(np.int64) for at in (self.starts, self.ends - 1))
         lengths = _LENGTH_CLASSES.take(self.ends - self.starts, mode="clip")
+        mixture = np.bitwise_or.reduceat(kinds, self.starts)
         folded = codes.astype(np.uint8) | (in_word.view(np.uint8) << 5)
+        words = hash_spans(folded, self.starts, self.ends)
         self.attributes = [
             hash_spans(shapes[new], firsts - 1, lasts),
-            (lengths << 8) | np.bitwise_or.reduceat(kinds, self.starts),
-            hash_spans(folded, self.starts, self.ends),
+            (lengths << 8) | mixture,
+            np.where(self.ends - self.starts < _LONG_WORD, 0, mixture & 7),
+            words * changes(words),
         ]
 
 
 @dataclass(frozen=True)
 class ShapeTagger:
-    """State 0 is ordinary text, and state ``i + 1`` is ``kinds[i]``."""
+    """State 0 is ordinary text. State ``i + 1`` is ``tags[i]``: a kind, and if it opens a span."""
 
-    kinds: tuple[str, ...]
+    tags: tuple[tuple[str, bool], ...]
     vocabularies: tuple[pd.Index, ...]
     model: ChainModel
 
@@ -89,21 +94,21 @@ class ShapeTagger:
     def fit(cls, texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> "ShapeTagger":
         """Learn from texts and the spans in each. Without any span, nothing is ever tagged."""
         tokens = _Tokens(texts)
-        kinds = tuple(sorted({span.kind for found in spans for span in found}))
-        states = np.zeros(len(tokens.starts), int)
+        states, tags = np.zeros(len(tokens.starts), int), {}
         for origin, found in zip(tokens.origins, spans):
             for kind, start, end in found:
                 first, last = np.searchsorted(tokens.starts, [origin + start, origin + end])
-                states[first:last] = kinds.index(kind) + 1
+                for place in range(last - first):
+                    states[first + place] = tags.setdefault((kind, place == 0), len(tags) + 1)
 
         counted = (np.unique(values, return_counts=True) for values in tokens.attributes)
         vocabularies = tuple(pd.Index(values[counts >= _LEAST_SEEN]) for values, counts in counted)
         entries, size = _entries(tokens, vocabularies)
         padded = np.pad(np.column_stack(entries), [(_REACH, _REACH), (0, 0)], "edge")
         views = [padded[view : view + len(states)] + view * size for view in range(_VIEWS)]
-        shape = _VIEWS * size, len(kinds) + 1
+        shape = _VIEWS * size, len(tags) + 1
         model = ChainModel.fit(np.hstack(views), states, tokens.line_lengths, shape)
-        return cls(kinds, vocabularies, model)
+        return cls(tuple(tags), vocabularies, model)
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text, in order. All lines of all texts are decoded as one batch."""
@@ -112,13 +117,14 @@ class ShapeTagger:
         scores[tokens.is_line_end, 1:] = -np.inf
         states = self.model.viterbi(scores, tokens.line_lengths)
 
-        firsts, lasts = runs(states > 0, np.flatnonzero(changes(states)))
+        opens = np.array([False, *(first for _, first in self.tags)])
+        firsts, lasts = runs(states > 0, np.flatnonzero(opens[states]))
         rows = np.searchsorted(tokens.origins, tokens.starts[firsts], "right") - 1
         starts = tokens.starts[firsts] - tokens.origins[rows]
         ends = tokens.ends[lasts - 1] - tokens.origins[rows]
         spans = [[] for _ in texts]
         for row, state, start, end in np.column_stack([rows, states[firsts], starts, ends]).tolist():
-            spans[row].append(Span(self.kinds[state - 1], start, end))
+            spans[row].append(Span(self.tags[state - 1][0], start, end))
         return spans
 
     def _scores(self, tokens: _Tokens) -> np.ndarray:
@@ -127,7 +133,7 @@ class ShapeTagger:
         sizes = [size] * len(entries)
         types, distinct = pd.factorize(np.ravel_multi_index(entries, sizes))
         types, entries = np.pad(types, _REACH, "edge"), np.array(np.unravel_index(distinct, sizes))
-        scores = np.zeros((len(tokens.starts), len(self.kinds) + 1), np.float32)
+        scores = np.zeros((len(tokens.starts), len(self.tags) + 1), np.float32)
         for view, weights in enumerate(np.split(self.model.weights.astype(np.float32), _VIEWS)):
             scores += weights[entries].sum(axis=0).take(types[view : view + len(scores)], axis=0)
         return scores
