@@ -18,7 +18,7 @@ The texts are shuffled once, and all other rows are packed by destination.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -50,8 +50,8 @@ _STEP = 2**16
 _REPORTS = "target long, anchor array<long>, load array<int>, shared array<boolean>, block long"
 _SHARED = "target long, anchor array<long>, hot array<boolean>"
 _SNIPPETS = (
-    "target long, snippet array<binary>, part array<short>, doc_id array<long>, "
-    "start array<int>, size array<int>, block long"
+    "target long, copied array<boolean>, part array<short>, doc_id array<long>, "
+    "start array<int>, size array<int>, snippets binary, block long"
 )
 _SPANS = "target long, start array<int>, size array<int>"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -169,13 +169,16 @@ class _Steps:
         shards = pc.if_else(found["snippet"].is_null(), block.number, self._shard_of(anchors))
         columns = {name: found[name].combine_chunks() for name in ("doc_id", "start", "size")}
         snippets, parts = found["snippet"].combine_chunks(), anchors.astype(np.int16)
-        return block.signed(_pack(shards.to_numpy(), snippet=snippets, part=parts, **columns))
+        packed = _pack(
+            shards.to_numpy(), copied=snippets.is_null(), part=parts, **columns, snippets=snippets
+        )
+        compressed = _compress(packed["snippets"].combine_chunks())
+        return block.signed(packed.drop("snippets").append_column("snippets", compressed))
 
     def sort_shard(self, packed: pa.Table) -> pa.Table:
-        names = "block", "part", "doc_id", "start", "size"
-        blocks, parts, doc_ids, starts, sizes = _unpack(packed, *names)
-        snippets = packed["snippet"].combine_chunks().flatten()
-        copied = snippets.is_null().to_numpy(zero_copy_only=False)
+        names = "block", "copied", "part", "doc_id", "start", "size"
+        blocks, copied, parts, doc_ids, starts, sizes = _unpack(packed, *names)
+        snippets = _decompress(packed["snippets"].combine_chunks(), np.where(copied, 0, sizes))
         spans = [(blocks[copied], starts[copied], sizes[copied])]
 
         # More bits of the anchor cut a shard into parts, which are as independent as shards are.
@@ -207,7 +210,7 @@ class _Steps:
                 "doc_id": block.ids,
                 "n_bytes": np.diff(block.offsets),
                 "spans": list_array(first_spans, spans),
-                "kept": pa.array([kept[a:b] for a, b in zip(bounds, bounds[1:])], pa.binary()),
+                "kept": pa.array([kept[a:b] for a, b in pairwise(bounds)], pa.binary()),
             }
         )
 
@@ -285,6 +288,21 @@ def _least_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     return least
 
 
+def _compress(lists: pa.ListArray) -> pa.Array:
+    """Each list's strings as one Zstandard frame, half the size that a shuffle would make them."""
+    data, offsets = raw_bytes(lists.values)
+    codec, bounds = pa.Codec("zstd"), offsets[lists.offsets.to_numpy()]
+    frames = (codec.compress(data[start:end], asbytes=True) for start, end in pairwise(bounds))
+    return pa.array(frames, pa.binary())
+
+
+def _decompress(frames: pa.Array, sizes: np.ndarray) -> pa.Array:
+    """The strings of these sizes that the frames hold."""
+    data = pa.input_stream(pa.py_buffer(raw_bytes(frames)[0]), compression="zstd").read()
+    buffers = [None, pa.py_buffer(offsets_of(sizes)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
+
+
 def _pack(targets: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
     """One row for each target, with the lists of the values that go to it."""
     order = np.argsort(targets, kind="stable")
