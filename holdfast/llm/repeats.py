@@ -44,16 +44,17 @@ from holdfast.llm.suffix_array import equal_prefixes
 
 _LAST_ID = 2**63 - 1
 _SNIPPET_WINDOWS = 64
+_MANY_TASKS = 2**15
 # Work inside a task goes in steps of this many windows or bytes, which suit the processor's cache.
 _STEP = 2**16
 
-_REPORTS = "target long, anchor array<long>, load array<int>, shared array<boolean>, block long"
-_SHARED = "target long, anchor array<long>, hot array<boolean>"
+_REPORTS = "target int, anchor array<long>, load array<int>, shared array<boolean>, block int"
+_SHARED = "target int, anchor array<long>, hot array<boolean>"
 _SNIPPETS = (
-    "target long, copied array<boolean>, part array<short>, doc_id array<long>, "
-    "start array<int>, size array<int>, snippets binary, block long"
+    "target int, copied array<boolean>, part array<short>, doc_id array<long>, "
+    "start array<int>, size array<int>, snippets binary, block int"
 )
-_SPANS = "target long, start array<int>, size array<int>"
+_SPANS = "target int, start array<int>, size array<int>"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -79,15 +80,20 @@ def remove_repeats(
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     steps = _Steps(min_length, max(partitions, math.ceil(size / block_bytes)), hot_snippets)
 
+    def by_number(rows: DataFrame, number: str) -> GroupedData:
+        """Give each block or shard its own task, where hashing would give some tasks a dozen."""
+        tasks = min(steps.shards, max(partitions, _MANY_TASKS))
+        return rows.repartitionById(tasks, F.col(number)).groupBy(number)
+
     def blocks() -> GroupedData:
-        block = F.pmod(F.xxhash64("doc_id", F.octet_length("data")), F.lit(steps.shards))
-        return texts.select(block, "*").toDF("block", "doc_id", "data").groupBy("block")
+        block = F.pmod(F.hash("doc_id", F.octet_length("data")), F.lit(steps.shards))
+        return by_number(texts.select(block, "*").toDF("block", "doc_id", "data"), "block")
 
     def on_shards(step: Callable[..., pa.Table], packed: DataFrame, schema: str) -> DataFrame:
-        return packed.groupBy("target").applyInArrow(lambda mail: step(mail), schema)
+        return by_number(packed, "target").applyInArrow(lambda mail: step(mail), schema)
 
     def on_blocks(step: Callable[..., pa.Table], packed: DataFrame, schema: str) -> DataFrame:
-        groups = blocks().cogroup(packed.groupBy("target"))
+        groups = blocks().cogroup(by_number(packed, "target"))
         return groups.applyInArrow(lambda rows, mail: step(rows, mail), schema)
 
     reports = blocks().applyInArrow(lambda rows: steps.report_anchors(rows), _REPORTS)
@@ -309,7 +315,7 @@ def _pack(targets: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
     firsts = np.flatnonzero(changes(targets[order]))
     offsets = np.append(firsts, len(order))
     lists = {name: list_array(offsets, values.take(order)) for name, values in columns.items()}
-    return pa.table({"target": targets[order[firsts]], **lists})
+    return pa.table({"target": targets[order[firsts]].astype(np.int32), **lists})
 
 
 def _unpack(packed: pa.Table, *names: str) -> list[np.ndarray]:
