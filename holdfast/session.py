@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
@@ -36,10 +37,11 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Call independent actions from several threads and return their results in order.
 
     A model fit is a long chain of short jobs, so one fit at a time leaves most of a cluster idle.
-    The threads inherit the caller's job group, tags and scheduler pool.
+    The threads inherit the caller's job group, tags, scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]
 
 

@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,41 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder at the location."""
+    store, path = _resolve(spark, location)
+    return store.exists(path)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, in order."""
+    store, path = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in store.globStatus(path) or [])
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all. An existing one is an error."""
+    store, path = _resolve(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = store.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if store.exists(path) or not store.rename(draft, path):
+        raise FileExistsError(location)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    store, path = _resolve(spark, location)
+    stream = store.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether the location is one existing file, as opposed to a folder or a pattern."""
     store, path = _resolve(spark, location)
@@ -39,6 +75,18 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     return path.toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new folder in ``parent``, and remove that folder alone when the block ends."""
+    folder = create_temporary_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        store, path = _resolve(spark, folder)
+        store.delete(path, True)
+        store.cancelDeleteOnExit(path)
+
+
 def commit_folder(spark: SparkSession, parent: str, name: str, write: Callable[[str], None]) -> str:
     """Let ``write`` fill a new folder in ``parent``, then mark it as complete and return its path.
 
@@ -54,8 +102,7 @@ def commit_folder(spark: SparkSession, parent: str, name: str, write: Callable[[
 
 def committed_folders(spark: SparkSession, parent: str) -> dict[str, str]:
     """The path of each folder that :func:`commit_folder` completed in ``parent``, by name."""
-    store, pattern = _resolve(spark, f"{literal_pattern(parent)}/*/{_COMMIT_MARK}")
-    marks = (status.getPath().toString() for status in store.globStatus(pattern) or [])
+    marks = matching(spark, f"{literal_pattern(parent)}/*/{_COMMIT_MARK}")
     folders = (mark.rpartition("/")[0] for mark in marks)
     return {folder.rpartition("/")[2].rpartition(".")[0]: folder for folder in folders}
 

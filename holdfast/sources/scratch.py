@@ -4,29 +4,63 @@ Whatever a job reads more than once is written there. Unlike a cache, a written
 executors, holds no memory, and lets each reader scan only the columns it needs.
 """
 
-import tempfile
+import threading
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.sources.folders import create_temporary_folder
+from holdfast.sources.folders import create_temporary_folder, temporary_folder
 from holdfast.sources.tables import write_table
 
+_PREFIX = "holdfast"
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+_SETUP_LOCK = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may do without a configured one."""
+    """The session's checkpoint folder.
+
+    A cluster must configure one. A single-process session without one uses the folder that Spark
+    keeps for the application's files, which follows ``spark.local.dir`` and goes when Spark stops.
+    """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
-    return context.getCheckpointDir()
+    with _SETUP_LOCK:
+        configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if configured:
+            return configured
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        context.setCheckpointDir(SparkFiles.getRootDirectory())
+        return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made in this block, or in a decorated function, when it ends.
+
+    What is used afterwards must have been collected, or stored in a :func:`lasting_folder`.
+    """
+    with ExitStack() as folders:
+        token = _SCOPE.set(folders)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(token)
+
+
+def lasting_folder(spark: SparkSession) -> str:
     """A new, empty, shared folder that lasts until the application ends."""
-    return create_temporary_folder(spark, shared_folder(spark), "holdfast")
+    return create_temporary_folder(spark, shared_folder(spark), _PREFIX)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty, shared folder that lasts as long as the innermost :func:`scratch_scope`."""
+    if (scope := _SCOPE.get()) is None:
+        return lasting_folder(spark)
+    return scope.enter_context(temporary_folder(spark, shared_folder(spark), _PREFIX))
 
 
 def materialize(df: DataFrame) -> DataFrame:
