@@ -66,7 +66,7 @@ def current_rows(section: DataFrame) -> DataFrame:
 
 def current_rows_table(spark: SparkSession, path: str, schema: StructType) -> MergedTable:
     """A stored table of :func:`current_rows`, for status or services loads to be merged into."""
-    return MergedTable(spark, path, schema, current_rows)
+    return MergedTable(spark, path, schema, QUARTER_KEY, current_rows)
 
 
 def split_into_loads(history: DataFrame, loads: int) -> dict[str, DataFrame]:

@@ -1,97 +1,129 @@
-"""A Parquet table that loads are merged into, at a cost that follows the load and not the table."""
+"""A Parquet table with one row per key, into which loads are merged bucket by bucket."""
 
+import json
 import re
-from collections.abc import Callable, Sequence
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.sources import folders
+from holdfast.sources.scratch import scratch_folder, scratch_scope
+from holdfast.sources.tables import write_table
 
-# Parts are rewritten as one when this many of similar size have gathered.
-COMPACT_PARTS = 4
 
+class _Manifest(NamedTuple):
+    """One version of a table: the load that made it, and each bucket's folder and size."""
 
-class _Part(NamedTuple):
-    """A committed folder with the merged rows of the loads numbered ``first`` to ``last``."""
-
-    first: int
-    last: int
+    version: int
     load: str
-    path: str
+    paths: list[str | None]
+    sizes: list[int]
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A stored table in which ``resolve`` decides between the rows that share a key.
+    """A stored table in which ``resolve`` decides between the rows that share their ``keys``.
 
     ``resolve`` must give the same result however its input is divided, ordered or repeated, as
-    "latest version" and "lowest id" do. Then late rows and replays are harmless, and a merge need
-    not rewrite the table: it commits the resolved load as one more part, and a read resolves across
-    parts. Parts of similar size are compacted, so their number, and the times that a row is
-    rewritten, grow with the logarithm of the table's size. One writer may merge at a time.
+    "latest version" and "lowest id" do. Then late rows and replays are harmless.
+
+    Rows lie in buckets by the hash of their key. A merge writes new files for just the buckets that
+    its load touches, and commits by adding a manifest of the live files, so a read is a plain scan.
+    The buckets double whenever they outgrow ``bucket_bytes``. One writer may merge at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    keys: Sequence[str]
     resolve: Callable[[DataFrame], DataFrame]
+    bucket_bytes: int = 64 * 2**20
 
     def read(self) -> DataFrame:
         """The current rows, as of this call."""
-        return self._combine(_live(self._parts()))
+        return self._scan(self._latest().paths)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just those buckets that could hold the keys of ``rows``."""
+        paths = self._latest().paths
+        return self._scan(paths[bucket] for bucket in self._touched(rows, len(paths)))
+
+    @scratch_scope()
     def merge(self, rows: DataFrame, load: str) -> bool:
         """Merge the named load, all or nothing. False if it was merged before, and so skipped."""
-        if not re.fullmatch(r"[\w.-]+", load):
+        if not re.fullmatch(r"\w[\w.-]*", load):
             raise ValueError(f"A load is named with letters, digits, '_', '.' and '-': {load!r}")
-        parts = self._parts()
-        if any(part.load == load for part in parts):
+        spark, old = self.spark, self._latest()
+        if load == old.load or folders.exists(spark, f"{self.path}/loads/{load}"):
             return False
-        number = max((part.last for part in parts), default=0) + 1
-        self._commit(self.resolve(rows.to(self.schema.toNullable())), number, number, load)
-        self._compact()
+
+        staging = f"{scratch_folder(spark)}/load"
+        rows = write_table(rows.to(self.schema.toNullable()), staging)
+        count, size = len(old.paths), sum(old.sizes) + folders.size_in_bytes(spark, staging)
+        while size > count * self.bucket_bytes:
+            count *= 2
+        if count == len(old.paths):
+            paths, sizes, touched = list(old.paths), list(old.sizes), self._touched(rows, count)
+            replaced = [paths[bucket] for bucket in touched]
+        else:
+            paths, sizes, touched, replaced = [None] * count, [0] * count, range(count), old.paths
+
+        folder = f"data/{old.version + 1:08}-{uuid.uuid4().hex}"
+        merged = self.resolve(self._scan(replaced).unionByName(rows))
+        merged = merged.withColumn("_bucket", self._bucket(count))
+        merged.repartition("_bucket").write.parquet(f"{self.path}/{folder}", partitionBy="_bucket")
+        for bucket in touched:
+            if folders.exists(spark, f"{self.path}/{folder}/_bucket={bucket}"):
+                paths[bucket] = f"{folder}/_bucket={bucket}"
+                sizes[bucket] = folders.size_in_bytes(spark, f"{self.path}/{paths[bucket]}")
+        self._commit(old, _Manifest(old.version + 1, load, paths, sizes))
         return True
 
     def superseded_folders(self) -> list[str]:
-        """Folders that compaction replaced. They stay for running readers; anyone may drop them."""
-        parts = self._parts()
-        return sorted(part.path for part in set(parts) - set(_live(parts)))
-
-    def _compact(self) -> None:
-        """Rewrite the newest parts, back to the oldest one that those after it match in size."""
-        live = _live(self._parts())
-        if len(live) < COMPACT_PARTS:
-            return
-        sizes = [folders.size_in_bytes(self.spark, part.path) for part in live]
-        for start in range(len(live) - COMPACT_PARTS + 1):
-            if sizes[start] <= sum(sizes[start + 1 :]):
-                self._commit(self._combine(live[start:]), live[start].first, live[-1].last, "")
-                return
-
-    def _combine(self, parts: Sequence[_Part]) -> DataFrame:
-        paths = (folders.literal_pattern(part.path) for part in parts)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return self.resolve(rows) if len(parts) > 1 else rows
-
-    def _commit(self, rows: DataFrame, first: int, last: int, load: str) -> None:
-        name = f"{first:08}-{last:08}-{load}"
-        folders.commit_folder(self.spark, self.path, name, rows.write.parquet)
-
-    def _parts(self) -> list[_Part]:
-        parts = []
-        for name, path in folders.committed_folders(self.spark, self.path).items():
-            first, last, load = name.split("-", 2)
-            parts.append(_Part(int(first), int(last), load, path))
-        return parts
-
-
-def _live(parts: Sequence[_Part]) -> list[_Part]:
-    """The parts that no other part covers, oldest first."""
-    live = []
-    for part in sorted(parts, key=lambda part: (part.first, -part.last)):
-        if not live or part.first > live[-1].last:
-            live.append(part)
-    return live
+        """Bucket folders that are not live. They stay for running readers, until dropped."""
+        live = set(self._latest().paths)
+        found = folders.matching(self.spark, f"{folders.literal_pattern(self.path)}/data/*/*=*")
+        return [path for path in found if "/".join(path.split("/")[-3:]) not in live]
+
+    def _bucket(self, count: int) -> Column:
+        keys = (F.col(name).cast(self.schema[name].dataType) for name in self.keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(count))
+
+    def _touched(self, rows: DataFrame, count: int) -> list[int]:
+        if count == 1:
+            return [0]
+        return [row[0] for row in rows.select(self._bucket(count)).distinct().collect()]
+
+    def _scan(self, paths: Iterable[str | None]) -> DataFrame:
+        patterns = (folders.literal_pattern(f"{self.path}/{path}") for path in paths if path)
+        return self.spark.read.schema(self.schema).parquet(*patterns)
+
+    def _commit(self, old: _Manifest, new: _Manifest) -> None:
+        """A manifest names its own load only, so the one before leaves a mark first."""
+        mark = f"{self.path}/loads/{old.load}"
+        if old.version and not folders.exists(self.spark, mark):
+            folders.write_text(self.spark, mark, "")
+        folders.write_text(self.spark, self._manifest(new.version), json.dumps(new._asdict()))
+
+    def _latest(self) -> _Manifest:
+        """Versions have no gaps, so the last is found by bisection, without listing them."""
+
+        def is_absent(version: int) -> bool:
+            return not folders.exists(self.spark, self._manifest(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        version = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_absent)
+        if not version:
+            return _Manifest(0, "", [None], [0])
+        return _Manifest(**json.loads(folders.read_text(self.spark, self._manifest(version))))
+
+    def _manifest(self, version: int) -> str:
+        return f"{self.path}/versions/{version:08}.json"

@@ -36,7 +36,8 @@ def maintain_clean_table(
     """
     spark, complete = rows.sparkSession, complete_rows(rows, rules)
     lowest_id = partial(drop_duplicate_rows, id_col=rules.id_col)
-    table = MergedTable(spark, f"{folder}/table", complete.schema, lowest_id)
+    attributes = complete.drop(rules.id_col).columns
+    table = MergedTable(spark, f"{folder}/table", complete.schema, attributes, lowest_id)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, f"batch-{batch_id}")

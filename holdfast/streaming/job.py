@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,9 +64,8 @@ def published_table(
 ) -> MergedTable:
     """The table ``<folder>/table``, in which each key has the row with the latest ``batch_id``."""
     versioned = StructType([*schema, StructField(BATCH_ID, LongType())])
-    return MergedTable(
-        spark, f"{folder}/table", versioned, lambda rows: latest_per_key(rows, keys, [BATCH_ID])
-    )
+    latest = partial(latest_per_key, keys=keys, version=[BATCH_ID])
+    return MergedTable(spark, f"{folder}/table", versioned, keys, latest)
 
 
 def publish_changes(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:

@@ -12,6 +12,7 @@ from holdfast.operators.sections import (
     movement_counts,
     with_movement_rates,
 )
+from holdfast.sources.scratch import materialize, scratch_scope
 from holdfast.streaming.job import BATCH_ID, StreamJob, published_table
 
 _STATUS = "customer_status"
@@ -31,14 +32,12 @@ def track_quarterly_movement(status: DataFrame, folder: str) -> StreamJob:
     schema = with_movement_rates(movement_counts(versions)).schema
     quarters = published_table(spark, folder, schema, [QUARTER])
 
+    @scratch_scope()
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming, load = current_rows(batch).persist(), f"batch-{batch_id}"
-        try:
-            effect = _net_effect(incoming, statuses.read())
-            quarters.merge(_changed_quarters(quarters.read(), effect, batch_id), load)
-            statuses.merge(incoming, load)
-        finally:
-            incoming.unpersist()
+        incoming, load = materialize(current_rows(batch)), f"batch-{batch_id}"
+        effect = _net_effect(incoming, statuses.read_around(incoming))
+        quarters.merge(_changed_quarters(quarters.read(), effect, batch_id), load)
+        statuses.merge(incoming, load)
 
     writer = versions.writeStream.foreachBatch(apply)
     return StreamJob(spark, folder, writer, lambda: quarters.read().drop(BATCH_ID))
@@ -46,12 +45,7 @@ def track_quarterly_movement(status: DataFrame, folder: str) -> StreamJob:
 
 def _net_effect(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Per quarter, what the newer incoming rows add, less what the rows they replace had added."""
-    first, last = incoming.agg(F.min(QUARTER), F.max(QUARTER)).first()
-    replaced = (
-        stored.where(F.col(QUARTER).between(F.lit(first), F.lit(last)))
-        .join(incoming, QUARTER_KEY, "left_semi")
-        .withColumnsRenamed({LOADED_AT: "old_loaded_at", _STATUS: "old_status"})
-    )
+    replaced = stored.withColumnsRenamed({LOADED_AT: "old_loaded_at", _STATUS: "old_status"})
     is_new = F.col("old_loaded_at").isNull()
     entries = F.array(
         F.struct(F.col(_STATUS), F.lit(1).alias("sign")),

@@ -1,6 +1,7 @@
 """Merged tables, committed folders and scratch space."""
 
 import random
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,11 +12,12 @@ from holdfast.operators.ranking import latest_per_key
 from holdfast.operators.sections import split_into_loads
 from holdfast.plans.subscribers import upsert_status
 from holdfast.plans.subscribers_sql import CURRENT_STATUS
+from holdfast.session import run_concurrently
 from holdfast.sources.folders import commit_once
 from holdfast.sources.merged_table import MergedTable
-from holdfast.sources.scratch import materialize, shared_folder
+from holdfast.sources.scratch import lasting_folder, materialize, scratch_scope, shared_folder
 from holdfast.sources.tables import read_table, small_table
-from tests.support import assert_same_table, query_duckdb, rows
+from tests.support import assert_same_table, plan_of, query_duckdb, rows
 
 SCHEMA = "key int, version int, value string"
 
@@ -24,7 +26,8 @@ SCHEMA = "key int, version int, value string"
 def table(spark, tmp_path):
     schema = small_table(spark, [], SCHEMA).schema
     path = str(tmp_path / "a [table], {odd}")
-    return MergedTable(spark, path, schema, lambda df: latest_per_key(df, ["key"], ["version"]))
+    latest = partial(latest_per_key, keys=["key"], version=["version"])
+    return MergedTable(spark, path, schema, ["key"], latest, bucket_bytes=4000)
 
 
 def files_under(folder):
@@ -62,16 +65,24 @@ def test_a_load_that_fails_midway_is_invisible_and_can_be_retried(spark, table):
     assert rows(table.read()) == [(1, 2, "new")]
 
 
-def test_compaction_keeps_the_rows_and_few_parts(spark, table):
-    versions = [(key, version, f"{key}.{version}") for key in range(12) for version in range(4)]
+def test_the_live_files_hold_one_row_per_key_as_the_table_grows(spark, table):
+    versions = [(key, version, f"{key}.{version}") for key in range(600) for version in range(4)]
     random.Random(0).shuffle(versions)
-    for number in range(12):
-        table.merge(small_table(spark, versions[number::12], SCHEMA), f"load-{number}")
-    assert rows(table.read()) == [(key, 3, f"{key}.3") for key in range(12)]
-    read = {name.split("/")[-2] for name in table.read().inputFiles()}
-    assert len(read) < 5
-    assert read.isdisjoint(Path(folder).name for folder in table.superseded_folders())
-    assert len(read) + len(table.superseded_folders()) == len(list(Path(table.path).iterdir()))
+    for number in range(6):
+        table.merge(small_table(spark, versions[number::6], SCHEMA), f"load-{number}")
+        assert table.read().groupBy("key").count().where("count > 1").isEmpty()
+    assert rows(table.read()) == [(key, 3, f"{key}.3") for key in range(600)]
+    assert "Exchange" not in plan_of(table.read()) and len(table.read().inputFiles()) >= 4
+    assert not table.merge(small_table(spark, [(0, 9, "replayed")], SCHEMA), "load-1")
+
+
+def test_a_small_load_reads_and_rewrites_only_its_own_bucket(spark, table):
+    table.merge(small_table(spark, [(key, 1, "old") for key in range(3000)], SCHEMA), "large")
+    before, load = set(table.read().inputFiles()), small_table(spark, [(7, 2, "new")], SCHEMA)
+    assert len(before) >= 4 and len(table.read_around(load).inputFiles()) == 1
+    table.merge(load, "small")
+    assert len(before - set(table.read().inputFiles())) == len(table.superseded_folders()) == 1
+    assert rows(table.read().where("version = 2 OR key = 7")) == [(7, 2, "new")]
 
 
 def test_a_load_name_cannot_leave_the_table_folder(spark, table):
@@ -112,8 +123,20 @@ def test_scratch_tables_go_to_the_configured_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark):
+    outside, shared = materialize(spark.range(3)), Path(shared_folder(spark))
+    before = set(shared.glob("holdfast-*"))
+    with scratch_scope():
+        materialize(outside)
+        run_concurrently(spark, lambda: materialize(outside))
+        kept = lasting_folder(spark)
+        assert len(set(shared.glob("holdfast-*")) - before) == 3
+    assert set(shared.glob("holdfast-*")) == before | {Path(kept)} and outside.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
