@@ -1,5 +1,6 @@
-"""Euclidean neighbour search and similarity joins, none of which pairs every row with every other.
+"""Euclidean neighbour search and similarity joins.
 
-``search`` holds the operators. They meet near rows in one of three ways: by address on an integer
-``grid``, by the ``cells`` of a partition of space, or by the buckets of random ``projections``.
+``search`` holds the operators. Exact methods meet near rows by address on an integer ``grid``, in
+the ``cells`` of a partition of space, or in pairs of ``blocks``. Approximate ones use the buckets
+of ``pivots`` or of random ``projections``. The caller names the method; size never chooses it.
 """

@@ -3,6 +3,7 @@
 Every point *resides* in one cell. A query *visits* only the cells whose bounding box lies within
 its reach, and one task compares the visitors of a cell with its residents. Cells are cut at the
 medians of a sample, so a dense region or a dominant group gets more cells, not larger ones.
+The search is exact, so the layout decides only how much work it takes.
 
 The functions take tables made by :func:`as_points`, whose points must differ from each other.
 """
@@ -18,10 +19,10 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import uniform, uniform_index
+from holdfast.operators.joins import join_lookup
 from holdfast.operators.neighbors import kernels
 from holdfast.schema import SEED
 from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import small_table
 
 # A table is cut into at least this many cells, as long as they stay within the two sizes.
 LEAST_CELLS = 6
@@ -29,7 +30,7 @@ SMALLEST_CELL, LARGEST_CELL = 4096, 65_536
 SAMPLES_PER_CELL = 64
 
 # The most coordinates that are sampled, and that a task holds of residents or of visitors. The
-# first also bounds the number of cells, and with it the tree and the rota that every task gets.
+# first also bounds the number of cells, and with it the tree that every task gets.
 SAMPLE_NUMBERS = 2**24
 TASK_NUMBERS = 2**22
 
@@ -43,20 +44,19 @@ def as_points(df: DataFrame, id_col: str, vector: str, group: str | None = None)
     return df.select(F.col(id_col).alias("id"), point.alias("point"))
 
 
-def nearest_candidates(points: DataFrame, k: int, slack: float) -> DataFrame:
+def nearest_candidates(points: DataFrame, k: int) -> DataFrame:
     """Edges that include each point's ``k`` nearest others; at most ``k`` per point and tile.
 
     The first pass searches every tile on its own. That bounds how far each point's neighbours can
     be, and the second pass takes the point to just those other tiles that lie within the bound.
     """
     layout = _CellLayout.plan(points)
-    shrink = 1 / (1 + slack) ** 2
 
     def search_home(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id")
+        tile = tile.select(["id", "point", "tile"]).sort_by("id")
         matrix, size = kernels.to_matrix(tile["point"]), len(tile)
         limits = np.full(size, np.inf)
-        query, point, squared = kernels.nearest_pairs(matrix, matrix, limits, k + 1, shrink)
+        query, point, squared = kernels.nearest_pairs(matrix, matrix, limits, k + 1)
         found = np.bincount(query)
         limits = np.where(found > k, squared[found.cumsum() - 1], np.inf)
         query, point, squared = (values[query != point] for values in (query, point, squared))
@@ -79,20 +79,18 @@ def nearest_candidates(points: DataFrame, k: int, slack: float) -> DataFrame:
 
     homes = materialize(homes)
     queries = homes.select("id", "point", "limit", F.col("tile").alias("home"))
-    visitors = layout.route(queries, homes, shrink).where(F.col("tile") != F.col("home"))
-    search = partial(kernels.nearest_pairs, k=k, shrink=shrink)
+    visitors = layout.route(queries, homes).where(F.col("tile") != F.col("home"))
+    search = partial(kernels.nearest_pairs, k=k)
     return homes.select(*edges).unionByName(layout.meet(homes, visitors, layout.size, search))
 
 
-def nearest_to(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
-    """Edges that include the ``k`` nearest others of a few of the points. Each visits all tiles."""
-    edges = _visit(queries, points, math.inf, partial(kernels.nearest_pairs, k=k + 1, shrink=1.0))
-    return edges.where(F.col("anchor_id") != F.col("neighbor_id"))
-
-
 def pairs_within(left: DataFrame, right: DataFrame, radius: float) -> DataFrame:
     """An edge from each left point to every right point of its group at most ``radius`` away."""
-    return _visit(left, right, radius, kernels.pairs_within).where(F.col("distance") <= radius)
+    layout = _CellLayout.plan(right)
+    residents = layout.settle(right)
+    visitors = layout.route(left.withColumn("limit", F.lit(float(radius) ** 2)), residents)
+    edges = layout.meet(residents, visitors, left.count(), kernels.pairs_within)
+    return edges.where(F.col("distance") <= radius)
 
 
 def size_and_width(points: DataFrame) -> tuple[int, int]:
@@ -100,11 +98,10 @@ def size_and_width(points: DataFrame) -> tuple[int, int]:
     return tuple(points.agg(F.count("*"), F.max(F.size("point"))).fillna(1).first())
 
 
-def _visit(queries: DataFrame, points: DataFrame, radius: float, search: Search) -> DataFrame:
-    layout = _CellLayout.plan(points)
-    residents = layout.settle(points)
-    visitors = layout.route(queries.withColumn("limit", F.lit(float(radius) ** 2)), residents, 1.0)
-    return layout.meet(residents, visitors, queries.count(), search)
+def edge_schema(points: DataFrame, neighbors: DataFrame | None = None) -> str:
+    """The columns of edges from the points to each other, or to other points."""
+    other = _id_type(points if neighbors is None else neighbors)
+    return f"anchor_id {_id_type(points)}, neighbor_id {other}, distance double"
 
 
 @dataclass(frozen=True)
@@ -151,13 +148,13 @@ class _CellLayout:
         in_cell = uniform_index(self.tiles_per_cell, SEED, "tile", "id")
         return points.withColumn("tile", cell("point") * self.tiles_per_cell + in_cell)
 
-    def route(self, queries: DataFrame, residents: DataFrame, shrink: float) -> DataFrame:
-        """Repeat each query for every ``tile`` within ``shrink`` times its squared ``limit``."""
+    def route(self, queries: DataFrame, residents: DataFrame) -> DataFrame:
+        """Repeat each query for every ``tile`` within its squared ``limit``."""
         tree = self._tree_around(residents)
 
         @F.arrow_udf("array<int>")
         def cells_in_reach(point: pa.Array, limit: pa.Array) -> pa.Array:
-            reached = tree.near(kernels.to_matrix(point), limit.to_numpy() * shrink)
+            reached = tree.near(kernels.to_matrix(point), limit.to_numpy())
             query, cell = kernels.concatenate_pairs(
                 [(rows, np.full(len(rows), leaf)) for leaf, rows in reached]
             )
@@ -185,8 +182,10 @@ class _CellLayout:
     def meet(
         self, residents: DataFrame, visitors: DataFrame, query_count: int, search: Search
     ) -> DataFrame:
-        """The edges that ``search(residents, visitors, limits)`` finds in each tile."""
-        rota, tasks = self._plan_shifts(visitors, query_count)
+        """The edges that ``search(residents, visitors, limits)`` finds in each tile.
+
+        A tile with more visitors than a task can hold serves them in several shifts.
+        """
 
         def search_tile(hosts: pa.Table, guests: pa.Table) -> pa.Table:
             hosts = hosts.sort_by("id")
@@ -197,42 +196,36 @@ class _CellLayout:
             edges = [guests["id"].take(query), hosts["id"].take(point), np.sqrt(squared)]
             return pa.table(edges, ["anchor_id", "neighbor_id", "distance"])
 
-        first, shifts = F.col("first"), F.col("shifts")
-        every_shift = _each_of(first, shifts).alias("task")
-        one_shift = (first + uniform_index(shifts, SEED, "shift", "id")).alias("task")
-        hosts = residents.join(rota, "tile").select(every_shift, "id", "point")
-        guests = visitors.join(rota, "tile").select(one_shift, "id", "point", "limit")
-        schema = f"anchor_id {_id_type(guests)}, neighbor_id {_id_type(hosts)}, distance double"
-        return (
-            _task_per_value(hosts, "task", tasks)
-            .cogroup(_task_per_value(guests, "task", tasks))
-            .applyInArrow(search_tile, schema)
-        )
+        shifts = F.ceil(F.count("*") / self.task_points).cast("int").alias("shifts")
+        if query_count > self.task_points:
+            rota = materialize(visitors.groupBy("tile").agg(shifts))
+            sides = (join_lookup(side, rota, ["tile"], "inner") for side in (residents, visitors))
+        else:
+            sides = (side.withColumn("shifts", F.lit(1)) for side in (residents, visitors))
+        residents, visitors = sides
+        every_shift = _each_of(F.lit(0), F.col("shifts")).alias("shift")
+        one_shift = uniform_index(F.col("shifts"), SEED, "shift", "id").alias("shift")
+        hosts = residents.select("tile", every_shift, "id", "point")
+        guests = visitors.select("tile", one_shift, "id", "point", "limit")
 
-    def _plan_shifts(self, visitors: DataFrame, query_count: int) -> tuple[DataFrame, int]:
-        """Serve a much-visited tile in several shifts, each a task of its own.
+        def by_shift(side: DataFrame) -> GroupedData:
+            tasks = self.tiles + query_count // self.task_points
+            number = F.col("tile") + F.col("shift").cast("long") * (tasks + 1)
+            return _task_per_value(side.withColumn("shift", number), "shift", tasks)
 
-        Returns each tile's ``first`` task and number of ``shifts``, and the number of all tasks.
-        """
-        visits = [(tile, 1) for tile in range(self.tiles)]
-        if query_count > self.task_points:
-            visits = sorted(visitors.groupBy("tile").count().collect())
-        rows, tasks = [], 0
-        for tile, count in visits:
-            shifts = math.ceil(count / self.task_points)
-            rows.append((tile, tasks, shifts))
-            tasks += shifts
-        rota = small_table(visitors.sparkSession, rows, "tile int, first int, shifts int")
-        return F.broadcast(rota), tasks
+        meetings = by_shift(hosts).cogroup(by_shift(guests))
+        return meetings.applyInArrow(search_tile, edge_schema(guests, hosts))
 
 
-def _task_per_value(df: DataFrame, column: str, values: int) -> GroupedData:
-    """Group by a number below ``values``, each group in a task of its own.
+def _task_per_value(df: DataFrame, column: str, tasks: int) -> GroupedData:
+    """Group by a number, whose remainder by ``tasks`` says which task gets the group.
 
     These rows are small but costly, so Spark, which sizes tasks by bytes, would make too few.
     Naming the columns anew tells two sides of a cogroup apart when they come from one table.
     """
-    return df.toDF(*df.columns).repartitionById(max(values, 1), F.col(column)).groupBy(column)
+    placed = df.withColumn("_task", (F.col(column) % tasks).cast("int"))
+    placed = placed.toDF(*placed.columns).repartitionById(tasks, F.col("_task"))
+    return placed.groupBy("_task", column)
 
 
 def _each_of(first: Column, count: Column | int) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions import sql_text
@@ -28,9 +28,10 @@ _EXACT_INTEGERS = 2**52
 
 @dataclass(frozen=True)
 class Grid:
-    """The lowest coordinate of each axis, and how far a step along it moves the address."""
+    """The range of each axis, and how far a step along it moves the address."""
 
-    origin: Sequence[int]
+    lowest: Sequence[int]
+    highest: Sequence[int]
     strides: Sequence[int]
 
     @classmethod
@@ -46,61 +47,73 @@ class Grid:
         )
         if not axes or not all(axis.whole for axis in axes):
             return None
-        # A spare position on each axis keeps a step off the edge from landing on another row.
-        lengths = [int(axis.high - axis.low) + 2 for axis in axes]
+        lowest, highest = [int(axis.low) for axis in axes], [int(axis.high) for axis in axes]
+        lengths = [high - low + 1 for low, high in zip(lowest, highest)]
         *strides, addresses = accumulate(lengths, operator.mul, initial=1)
-        return cls([int(axis.low) for axis in axes], strides) if addresses < _ADDRESSES else None
+        return cls(lowest, highest, strides) if addresses < _ADDRESSES else None
 
     def pairs_within(
-        self,
-        left: DataFrame,
-        right: DataFrame,
-        id_col: str,
-        vector: str,
-        radius: float,
-        recall: float = 1.0,
-        seed: int = SEED,
+        self, left: DataFrame, right: DataFrame, id_col: str, vector: str, radius: float
     ) -> DataFrame:
-        """An edge from each left row to every right row at most ``radius`` away.
-
-        Two different vectors can meet at two addresses. With a ``recall`` below 1, addresses are
-        closed at random, so that a pair still has an open one with that chance. A recall of 0.9
-        saves a third of the shuffle and of the matching.
-        """
+        """An edge from each left row to every right row at most ``radius`` away."""
         if not 0 <= radius < RADIUS_LIMIT:
             raise ValueError(f"A grid join needs a radius from 0 to below {RADIUS_LIMIT}.")
 
-        def is_open(address: Column) -> Column:
-            drawn = uniform(seed, "address", address) >= math.sqrt(1 - recall)
-            return drawn if recall < 1 else F.lit(True)
-
         def offers(df: DataFrame, may_step: bool, *names: str) -> DataFrame:
-            offered = self._offers(df, id_col, vector, may_step).toDF(*names, "address")
             # Spark sizes a side before its rows are multiplied, and would broadcast it unchecked.
-            return offered.where(is_open(F.col("address"))).hint("merge")
+            return self._offers(df, id_col, vector, may_step).toDF(*names, "address").hint("merge")
 
-        left_steps = radius >= (1 if recall < 1 else math.sqrt(2))
-        met = offers(left, left_steps, "anchor_id", "left_move").join(
+        met = offers(left, radius >= math.sqrt(2), "anchor_id", "left_move").join(
             offers(right, radius >= 1, "neighbor_id", "right_move"), "address"
         )
-        # A pair counts where the right row makes the longer move, or else at its other address.
-        left_length, right_length = F.abs("left_move"), F.abs("right_move")
-        other_address = F.col("address") - F.col("left_move") - F.col("right_move")
-        first_choice = (left_length == 0) | (left_length < right_length)
-        second_choice = (left_length > right_length) & ~is_open(other_address)
-        distance = F.sqrt(F.signum(left_length) + F.signum(right_length)).alias("distance")
-        edges = met.where(first_choice | second_choice).select("anchor_id", "neighbor_id", distance)
+        # Of a pair's two addresses, the one counts where the right row makes the longer move.
+        moves = F.col("left_move"), F.col("right_move")
+        once = met.where((moves[0] == 0) | (F.abs(moves[0]) < F.abs(moves[1])))
+        edges = once.select("anchor_id", "neighbor_id", _distance(*moves))
         return edges.where(F.col("distance") <= radius)
 
-    def _offers(self, df: DataFrame, id_col: str, vector: str, may_step: bool) -> DataFrame:
-        """The id, the move made (0 for staying) and the address reached."""
-        address = sql_text.total(
-            f"(bigint({sql_text.quoted(vector)}[{axis}]) - {low}) * {stride}"
-            for axis, (low, stride) in enumerate(zip(self.origin, self.strides))
+    def most_pairs(
+        self, df: DataFrame, id_col: str, vector: str, recall: float, seed: int = SEED
+    ) -> DataFrame:
+        """Each pair of distinct rows up to two steps apart, lower id first, with chance ``recall``.
+
+        A pair can meet at two addresses, so a third of all addresses can be closed at random at the
+        loss of a tenth of the pairs. The remaining offers are shuffled once and paired up within
+        their address, whose size the number of axes bounds; there is no join.
+        """
+
+        def is_open(address: Column) -> Column:
+            return uniform(seed, "address", address) >= math.sqrt(1 - recall)
+
+        address, a, b = F.col("address"), F.col("a"), F.col("b")
+        offers = self._offers(df, id_col, vector, may_step=True).where(is_open(address))
+        earlier = Window.partitionBy(address).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+        offer = F.struct("id", "move")
+        met = offers.select(address, offer.alias("b"), F.collect_list(offer).over(earlier).alias("a"))
+        other_address = address - a["move"] - b["move"]
+        once = met.withColumn("a", F.explode(a)).where(
+            (address < other_address) | ~is_open(other_address)
         )
-        steps = [f"{sign * stride}L" for stride in self.strides for sign in (-1, 1) if may_step]
+        ids = a["id"].alias("anchor_id"), b["id"].alias("neighbor_id")
+        return once.select(*ids, _distance(a["move"], b["move"]))
+
+    def _offers(self, df: DataFrame, id_col: str, vector: str, may_step: bool) -> DataFrame:
+        """The id, the move made (0 for staying) and the address reached, within the grid."""
+        terms, moves = [], ["0L"]
+        for axis, (low, high, stride) in enumerate(zip(self.lowest, self.highest, self.strides)):
+            value = f"bigint({sql_text.quoted(vector)}[{axis}])"
+            terms.append(f"({value} - {low}) * {stride}")
+            if may_step:
+                moves += [f"if({value} > {low}, -{stride}L, NULL)"]
+                moves += [f"if({value} < {high}, {stride}L, NULL)"]
+        start = f"{sql_text.quoted(id_col)} AS id", f"{sql_text.total(terms)} AS start"
         return (
-            df.select(F.col(id_col).alias("id"), F.expr(address).alias("address"))
-            .selectExpr("*", f"explode(array({', '.join(['0L', *steps])})) AS move")
-            .selectExpr("id", "move", "address + move")
+            df.selectExpr(*start, f"array({', '.join(moves)}) AS moves")
+            .selectExpr("id", "start", "explode(moves) AS move")
+            .where("move IS NOT NULL")
+            .selectExpr("id", "move", "start + move AS address")
         )
+
+
+def _distance(move: Column, other_move: Column) -> Column:
+    return F.sqrt(F.signum(F.abs(move)) + F.signum(F.abs(other_move))).alias("distance")

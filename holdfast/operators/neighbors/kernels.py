@@ -7,7 +7,7 @@ never near each other. Distances are squared throughout.
 import copy
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -102,17 +102,14 @@ class BoxTree:
                 yield self.leaves[node], rows
 
 
-def nearest_pairs(
-    points: np.ndarray, queries: np.ndarray, limits: np.ndarray, k: int, shrink: float
-) -> Pairs:
+def nearest_pairs(points: np.ndarray, queries: np.ndarray, limits: np.ndarray, k: int) -> Pairs:
     """Query row, point row and distance of each query's ``k`` nearest points within its limit.
 
-    Ties go to the earlier point. A block is skipped if it lies beyond ``shrink`` times the
-    distance to beat, so a ``shrink`` of 1 is exact.
+    Ties go to the earlier point. A block is skipped if it lies beyond the distance to beat.
     """
     tree, blocks = _blocks(points)
     best = np.repeat(limits[:, None], k, axis=1)
-    reach = limits * shrink
+    reach = limits.copy()
     found = []
 
     # A query's own block goes first, since that rules out most of the others.
@@ -123,10 +120,45 @@ def nearest_pairs(
         gains = (estimates <= best[rows, -1:] + error).any(axis=1)
         rows, estimates, error = rows[gains], estimates[gains], error[gains]
         best[rows] = np.partition(np.hstack([best[rows], estimates + error]), k - 1)[:, :k]
-        reach[rows] = best[rows, -1] * shrink
+        reach[rows] = best[rows, -1]
         found.append(_pairs_where(estimates <= best[rows, -1:] + error, rows, blocks[leaf]))
 
-    query, point, distance = _measure(found, queries, points)
+    return _first_of_each(*_measure(found, queries, points), k)
+
+
+def nearest_both_ways(tiles: Sequence[np.ndarray], k: int) -> Pairs:
+    """Each point's ``k`` nearest in the other tile, or its nearest others if there is only one.
+
+    Rows are numbered through the tiles. Each distance is estimated once and serves both its ends.
+    """
+    points, found = np.vstack(tiles), []
+    best = np.full((len(points), k), np.inf)
+    spans = np.split(np.arange(len(points)), [len(tiles[0])] * (len(tiles) - 1))
+    blocks = [np.array_split(rows, len(rows) // BLOCK_POINTS + 1) for rows in spans]
+    meetings = product(*blocks) if len(tiles) > 1 else combinations_with_replacement(*blocks, 2)
+    for left, right in meetings:
+        estimates, errors = _estimate_distances(points[left], points[right])
+        sides, error = [(left, right, estimates), (right, left, estimates.T)], errors.max()
+        if left is right:
+            np.fill_diagonal(estimates, np.nan)
+            sides.pop()
+        for rows, others, values in sides:
+            gains = (values <= best[rows, -1:] + error).any(axis=1)
+            rows, values = rows[gains], values[gains]
+            best[rows] = np.partition(np.hstack([best[rows], values + error]), k - 1)[:, :k]
+            found.append(_pairs_where(values <= best[rows, -1:] + error, rows, others))
+    return _first_of_each(*_measure(found, points, points), k)
+
+
+def ranks_by_distance(points: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """For each query and point, how many of the points are nearer to that query."""
+    ranks = np.empty((len(queries), len(points)), np.int32)
+    for row, query in zip(ranks, queries):
+        row[np.argsort(_norms(points - query), kind="stable")] = np.arange(len(points))
+    return ranks
+
+
+def _first_of_each(query: np.ndarray, point: np.ndarray, distance: np.ndarray, k: int) -> Pairs:
     order = np.lexsort((point, np.sqrt(distance), query))
     rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
     kept = order[rank < k]

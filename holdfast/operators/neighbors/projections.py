@@ -16,10 +16,6 @@ BUCKET_LENGTH = 100.0
 
 # The projections of a hash table are cut into lengths of this many radii.
 BUCKET_RADII = 4.0
-MOST_PROJECTIONS = 40
-
-# Hashing, storing and shuffling a vector once more costs as much as this many distances.
-REPEAT_COST = 10_000
 
 # A bucket number is short enough for a double to hold it exactly.
 _BUCKET_BITS = 52
@@ -60,27 +56,14 @@ class HashTables:
     bucket_length: float
 
     @classmethod
-    def cheapest(
-        cls, sample: np.ndarray, size: int, radius: float, recall: float
-    ) -> "HashTables | None":
+    def for_recall(cls, radius: float, recall: float, projections: int = 10) -> "HashTables":
         """Tables in which any two vectors within ``radius`` share a bucket with chance ``recall``.
 
-        More projections make buckets smaller but call for more tables. The distances within a
-        ``sample`` of the ``size`` distinct vectors tell which number costs least, and that cost
-        grows more slowly than the number of pairs. None means that hashing would not pay.
+        More ``projections`` make the buckets smaller, but call for more tables.
         """
-        length = BUCKET_RADII * radius
-        first, second = np.triu_indices(len(sample), 1)
-        apart = np.linalg.norm(sample[first] - sample[second], axis=1)
-        typical = np.array([_agreement(length / distance) for distance in apart])
-        best, least_cost = None, size
-        for projections in range(1, MOST_PROJECTIONS + 1):
-            close = _agreement(BUCKET_RADII) ** projections
-            tables = math.ceil(math.log1p(-recall) / math.log1p(-close))
-            cost = tables * (REPEAT_COST + size * np.mean(typical**projections))
-            if cost < least_cost:
-                best, least_cost = cls(tables, projections, length), cost
-        return best
+        close = _agreement(BUCKET_RADII) ** projections
+        tables = math.ceil(math.log1p(-recall) / math.log1p(-close))
+        return cls(tables, projections, BUCKET_RADII * radius)
 
     def memberships(self, df: DataFrame, vector: str, seed: int = SEED) -> DataFrame:
         """Repeat each row once per table, with its ``bucket`` there."""

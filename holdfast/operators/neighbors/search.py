@@ -9,27 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.draws import uniform
 from holdfast.operators.joins import join_lookup
-from holdfast.operators.neighbors import cells, kernels
+from holdfast.operators.neighbors import blocks, cells
 from holdfast.operators.neighbors.grid import RADIUS_LIMIT, Grid
+from holdfast.operators.neighbors.pivots import Pivots
 from holdfast.operators.neighbors.projections import HashTables
 from holdfast.operators.ranking import top_k_per_group
-from holdfast.operators.reshape import union_all
 from holdfast.schema import CUSTOMER_ID, FEATURES, SEED
 from holdfast.sources.scratch import materialize
 
 NEIGHBORS = 4
+RECALL = 0.9
 
-# An approximate neighbour is at most this share farther away than the true one of its rank.
-APPROXIMATE_SLACK = 0.3
-
-# Hashing is considered from this many anchors with this many numbers, and planned on a sample.
-HASHED_ANCHORS, HASHED_WIDTH = 50_000, 32
-PLANNING_SAMPLE = 256
-
-# Hash tables reach the farthest neighbour of this share of the anchors, with this chance.
-HASHED_COVERAGE, HASHED_RECALL = 0.95, 0.9
+CELLS, BLOCKS, PIVOTS = "cells", "blocks", "pivots"
+_EXACT_SEARCHES = {CELLS: cells.nearest_candidates, BLOCKS: blocks.nearest_candidates}
 
 
 def distinct_vectors(
@@ -50,53 +43,37 @@ def nearest_neighbors(
     id_col: str = CUSTOMER_ID,
     vector: str = FEATURES,
     k: int = NEIGHBORS,
-    slack: float = 0.0,
+    method: str = CELLS,
     group: str | None = None,
+    recall: float = RECALL,
+    seed: int = SEED,
 ) -> DataFrame:
     """Each anchor's ``k`` nearest others, numbered in ``neighbor_rank``, ties to the lower id.
 
-    With no ``slack`` the search is exact. Otherwise it skips the regions that cannot improve a
-    distance by that share (Arya et al., 1998), and still gives every anchor ``k`` neighbours.
-    ``group`` names an integer column without nulls; neighbours then come from the same group.
-    """
-    candidates = cells.nearest_candidates(cells.as_points(anchors, id_col, vector, group), k, slack)
-    return _closest(candidates, k)
-
-
-def approximate_neighbors(
-    anchors: DataFrame,
-    id_col: str = CUSTOMER_ID,
-    vector: str = FEATURES,
-    k: int = NEIGHBORS,
-    seed: int = SEED,
-) -> DataFrame:
-    """Like :func:`nearest_neighbors`, by whichever approximate method costs least.
+    - ``"cells"`` is exact, and fast for short or clustered vectors.
+    - ``"blocks"`` is exact, and the better choice for long vectors without structure.
+    - ``"pivots"`` finds about ``recall`` of the true neighbours, and makes up ``k`` with near ones.
 
-    Short vectors are searched by cell, with some slack. Among long ones cells rule out little, so
-    a large table of them is searched within hash buckets, and the anchors that find too few
-    neighbours there are searched exactly.
+    For the exact methods, ``group`` may name an integer column without nulls; neighbours then come
+    from the same group.
     """
-    points, tables = cells.as_points(anchors, id_col, vector), None
-    size, sample = _planning_sample(points, seed)
-    if sample is not None:
-        farthest = _closest(cells.nearest_to(sample, points, k), k).where(f"neighbor_rank = {k}")
-        radius = farthest.agg(F.percentile("distance", HASHED_COVERAGE)).first()[0]
-        tables = _plan_tables(sample, size, radius, HASHED_RECALL)
-    if tables is None:
-        return nearest_neighbors(anchors, id_col, vector, k, APPROXIMATE_SLACK)
-
-    bucketed = _points_by_bucket(anchors, id_col, vector, tables, seed)
-    candidates = cells.nearest_candidates(bucketed, k, APPROXIMATE_SLACK).distinct()
-    found = materialize(_closest(candidates, k))
-    served = found.where(f"neighbor_rank = {k}").select(F.col("anchor_id").alias("id"))
-    rest = cells.nearest_to(materialize(points.join(served, "id", "left_anti")), points, k)
-    return _closest(union_all(found.drop("neighbor_rank"), rest).distinct(), k)
+    points = cells.as_points(anchors, id_col, vector, group)
+    if method in _EXACT_SEARCHES:
+        return _closest(_EXACT_SEARCHES[method](points, k), k)
+    if method != PIVOTS or group:
+        raise ValueError(f"No method {method!r} searches {'by group' if group else 'neighbours'}.")
+    return _closest(Pivots.plan(points, k, recall, seed).nearest_candidates(points, k), k)
 
 
 def nearest_rows(
-    df: DataFrame, id_col: str, vector: str, k: int = NEIGHBORS, group: str | None = None
+    df: DataFrame,
+    id_col: str,
+    vector: str,
+    k: int = NEIGHBORS,
+    method: str = CELLS,
+    group: str | None = None,
 ) -> DataFrame:
-    """Each row's exactly ``k`` nearest rows with another vector, in a table that may hold copies.
+    """Each row's ``k`` nearest rows with another vector, in a table that may hold copies.
 
     The search is made once per anchor. Of each neighbouring anchor, only the ``k`` lowest ids can
     be among the nearest rows, so even a vector with a third of all rows adds no more than those.
@@ -104,7 +81,7 @@ def nearest_rows(
     by = [group] if group else []
     rows = df.select(id_col, *by, vector)
     anchors = distinct_vectors(rows, id_col, vector, by)
-    edges = materialize(nearest_neighbors(anchors, id_col, vector, k, group=group))
+    edges = materialize(nearest_neighbors(anchors, id_col, vector, k, method, group))
 
     names = anchors.withColumnRenamed(id_col, "anchor_id")
     members = materialize(join_lookup(rows, names, [*by, vector], "inner", "copies").drop(vector))
@@ -145,19 +122,17 @@ def close_pairs(
     """The pairs of anchors closer than ``threshold``, each once, with the lower id first.
 
     With a ``recall`` below 1, each pair is found with at least that chance, for less work. Vectors
-    on a grid then meet at fewer addresses. Many long vectors are searched only within their hash
-    buckets. For any others the exact join is the cheapest way.
+    on a grid then meet at fewer addresses, and any others only within their hash buckets.
     """
     wanted = (F.col("anchor_id") < F.col("neighbor_id")) & (F.col("distance") < threshold)
-    if recall < 1:
-        if threshold < RADIUS_LIMIT and (grid := Grid.around(anchors, vector)):
-            edges = grid.pairs_within(anchors, anchors, id_col, vector, threshold, recall, seed)
-            return edges.where(wanted)
-        size, sample = _planning_sample(cells.as_points(anchors, id_col, vector), seed)
-        if sample is not None and (tables := _plan_tables(sample, size, threshold, recall)):
-            points = _points_by_bucket(anchors, id_col, vector, tables, seed)
-            return cells.pairs_within(points, points, threshold).where(wanted).distinct()
-    return similarity_join(anchors, anchors, threshold, id_col, vector).where(wanted)
+    if recall >= 1:
+        return similarity_join(anchors, anchors, threshold, id_col, vector).where(wanted)
+    if threshold < RADIUS_LIMIT and (grid := Grid.around(anchors, vector)):
+        return grid.most_pairs(anchors, id_col, vector, recall, seed).where(wanted)
+    tables = HashTables.for_recall(threshold, recall)
+    members = tables.memberships(anchors.select(id_col, vector), vector, seed)
+    points = materialize(cells.as_points(members, id_col, vector, "bucket"))
+    return cells.pairs_within(points, points, threshold).where(wanted).distinct()
 
 
 def anchors_without_neighbor(
@@ -197,25 +172,5 @@ def search_recall(
     )
 
 
-def _planning_sample(points: DataFrame, seed: int) -> tuple[int, DataFrame | None]:
-    """The number of points, and a sample of them if they are many and long enough to hash."""
-    size, width = cells.size_and_width(points)
-    if size < HASHED_ANCHORS or width <= HASHED_WIDTH:
-        return size, None
-    return size, materialize(points.orderBy(uniform(seed, "plan", "id")).limit(PLANNING_SAMPLE))
-
-
-def _plan_tables(sample: DataFrame, size: int, radius: float, recall: float) -> HashTables | None:
-    return HashTables.cheapest(kernels.to_matrix(sample.toArrow()["point"]), size, radius, recall)
-
-
-def _points_by_bucket(
-    anchors: DataFrame, id_col: str, vector: str, tables: HashTables, seed: int
-) -> DataFrame:
-    """Buckets become groups of the cell search, which splits an overfull one like any other."""
-    members = tables.memberships(anchors.select(id_col, vector), vector, seed)
-    return materialize(cells.as_points(members, id_col, vector, "bucket"))
-
-
 def _closest(edges: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(edges, ["anchor_id"], ["distance", "neighbor_id"], k, "neighbor_rank")

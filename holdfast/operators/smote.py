@@ -4,18 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import uniform, uniform_index
 from holdfast.functions.vectors import scaled_difference, vector_add
 from holdfast.operators.joins import join_lookup
-from holdfast.operators.neighbors.search import (
-    NEIGHBORS,
-    approximate_neighbors,
-    distinct_vectors,
-    nearest_neighbors,
-)
+from holdfast.operators.neighbors.search import CELLS, NEIGHBORS, distinct_vectors, nearest_neighbors
 from holdfast.operators.sampling import filter_class, rarest_class
 from holdfast.schema import CUSTOMER_ID, FEATURES, LABEL, SEED
 from holdfast.sources.scratch import materialize
@@ -30,7 +25,7 @@ class Smote:
     One of the anchor's ``k`` nearest other anchors, ``b``, is picked at random, and so is a ``gap``
     in [0, 1). The new vector is ``a + gap * (b - a)`` in the direction "toward", which fills the
     class in, or ``a + gap * (a - b)`` in the direction "away", which widens it. All draws are keyed
-    by anchor and batch, so a rerun makes the same rows.
+    by anchor and batch, so a rerun makes the same rows. ``method`` names the neighbour search.
     """
 
     id_col: str = CUSTOMER_ID
@@ -38,7 +33,7 @@ class Smote:
     direction: str = TOWARD
     k: int = NEIGHBORS
     batches: int = 2
-    exact_search: bool = False
+    method: str = CELLS
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -76,13 +71,12 @@ class Smote:
 
     def _pair_up(self, anchors: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Each anchor once per batch, with the ``columns`` of a picked neighbour in a struct."""
-        search = nearest_neighbors if self.exact_search else approximate_neighbors
-        edges = search(anchors, self.id_col, self.vector, self.k)
-        choices = min(self.k, anchors.count() - 1)
-        picked_rank = uniform_index(choices, self.seed, "neighbor", "anchor_id", "batch") + 1
+        edges = nearest_neighbors(anchors, self.id_col, self.vector, self.k, self.method)
+        edges = edges.withColumn("choices", F.count("*").over(Window.partitionBy("anchor_id")))
+        picked = uniform_index(F.col("choices"), self.seed, "neighbor", "anchor_id", "batch")
         picks = materialize(
             edges.withColumn("batch", F.explode(F.sequence(F.lit(1), F.lit(self.batches))))
-            .where(F.col("neighbor_rank") == picked_rank)
+            .where(F.col("neighbor_rank") == picked + 1)
             .select(F.col("anchor_id").alias(self.id_col), "batch", "neighbor_id")
         )
         neighbors = anchors.select(

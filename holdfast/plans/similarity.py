@@ -30,7 +30,6 @@ from holdfast.sources.tables import write_table
 SIMILAR_DISTANCE = 1.5
 # Profiles up to this distance differ by one step in at most one code.
 LOOKALIKE_DISTANCE = 1.0
-PAIR_RECALL = 0.9
 
 logger = logging.getLogger(__name__)
 
@@ -51,7 +50,7 @@ def churner_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def churner_similarity_join_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nine in ten of the close pairs of churner profiles, and no others, for less work."""
     profiles = _churner_profiles(spark, data_dir)
-    return search.close_pairs(profiles, SIMILAR_DISTANCE, recall=PAIR_RECALL)
+    return search.close_pairs(profiles, SIMILAR_DISTANCE, recall=search.RECALL)
 
 
 def churner_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +62,10 @@ def churner_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def churner_neighbors_approx(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Find four near profiles of every churner profile as SMOTE does, and report any left alone."""
+    """Find four near profiles of every churner profile approximately, and report any left alone."""
     output, profiles = output_folder(spark, output), _churner_profiles(spark, data_dir)
-    edges = write_table(search.approximate_neighbors(profiles), f"{output}/neighbors")
+    edges = search.nearest_neighbors(profiles, method=search.PIVOTS)
+    edges = write_table(edges, f"{output}/neighbors")
     alone = write_table(search.anchors_without_neighbor(profiles, edges), f"{output}/no_neighbor")
     if count := alone.count():
         logger.warning("%d churner profiles have no neighbour.", count)
@@ -78,7 +78,7 @@ def neighbor_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     exact, approximate = run_concurrently(
         spark,
         lambda: search.nearest_neighbors(profiles),
-        lambda: search.approximate_neighbors(profiles),
+        lambda: search.nearest_neighbors(profiles, method=search.PIVOTS),
     )
     return search.search_recall(profiles, exact, approximate)
 
@@ -86,7 +86,7 @@ def neighbor_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the four exactly nearest neighbours of every embedding within its own class."""
     embeddings = labelled_embeddings(spark, data_dir)
-    return search.nearest_rows(embeddings, "vec_id", FEATURES, group="label")
+    return search.nearest_rows(embeddings, "vec_id", FEATURES, method=search.BLOCKS, group="label")
 
 
 def stayers_near_churners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.operators.neighbors import kernels, search
+from holdfast.operators.neighbors import blocks, cells, kernels, search
 from holdfast.operators.neighbors.grid import Grid
-from holdfast.operators.neighbors.projections import HashTables, lsh_buckets
+from holdfast.operators.neighbors.pivots import Pivots
+from holdfast.operators.neighbors.projections import lsh_buckets
 from holdfast.plans import features, similarity
 from holdfast.sources.tables import small_table
 from tests.support import distance_matrix, plan_of, rows
@@ -38,14 +39,6 @@ def as_table(spark, vectors):
     return small_table(spark, enumerate(vectors.tolist()), "id bigint, features array<double>")
 
 
-@pytest.fixture
-def hashing_pays(monkeypatch):
-    """Plan as for a huge table, where distances cost far more than repeating the vectors."""
-    monkeypatch.setattr(search, "HASHED_ANCHORS", 100)
-    monkeypatch.setattr(search, "HASHED_WIDTH", 20)
-    monkeypatch.setattr("holdfast.operators.neighbors.projections.REPEAT_COST", 1)
-
-
 def brute_force_neighbors(vectors, k, groups=None):
     distances = distance_matrix(vectors, vectors)
     groups = np.zeros(len(vectors)) if groups is None else groups
@@ -72,34 +65,31 @@ def test_the_search_within_a_task_is_exact(kind, size, group_count, k):
     vectors = cloud(kind, size, seed=size)
     groups = np.arange(len(vectors)) % group_count
     points, limits = np.column_stack([groups, vectors]), np.full(len(vectors), np.inf)
-    query, point, _ = kernels.nearest_pairs(points, points, limits, k + 1, 1.0)
+    query, point, _ = kernels.nearest_pairs(points, points, limits, k + 1)
     found = sorted((a, b) for a, b in zip(query, point) if a != b)
     assert found == [edge[:2] for edge in brute_force_neighbors(vectors, k, groups)]
 
 
 @pytest.mark.parametrize("kind", ["grid", "long", "crowded"])
-def test_the_search_across_cells_is_exact(spark, as_if_huge, kind):
+@pytest.mark.parametrize("method", [search.CELLS, search.BLOCKS])
+def test_the_search_across_tiles_is_exact(spark, as_if_huge, kind, method):
     vectors = cloud(kind)
-    edges = search.nearest_neighbors(as_table(spark, vectors), "id")
+    edges = search.nearest_neighbors(as_table(spark, vectors), "id", method=method)
     assert rows(edges) == brute_force_neighbors(vectors, 4)
 
 
 @pytest.mark.parametrize("size", [0, 1, 2])
-def test_too_few_anchors_give_as_many_edges_as_there_are(spark, size):
+@pytest.mark.parametrize("method", [search.CELLS, search.BLOCKS, search.PIVOTS])
+def test_too_few_anchors_give_as_many_edges_as_there_are(spark, size, method):
     vectors = cloud("long")[:size]
-    edges = search.nearest_neighbors(as_table(spark, vectors), "id")
+    edges = search.nearest_neighbors(as_table(spark, vectors), "id", method=method)
     assert rows(edges) == brute_force_neighbors(vectors, 4)
 
 
-def test_slack_bounds_the_error_and_the_layout_does_not_matter(spark, monkeypatch):
-    monkeypatch.setattr("holdfast.operators.neighbors.cells.SMALLEST_CELL", 512)
-    vectors = cloud("crowded", 1500)
-    table = as_table(spark, vectors)
-    edges = rows(search.nearest_neighbors(table, "id", slack=2.0))
-    assert edges == rows(search.nearest_neighbors(table.repartition(5), "id", slack=2.0))
-    true = np.sort(distance_matrix(vectors, vectors), axis=1)
-    ratios = [distance / true[anchor, rank] for anchor, _, distance, rank in edges]
-    assert len(edges) == 4 * len(vectors) and 1 < max(ratios) <= 3
+def test_each_pair_of_tiles_meets_once(spark, as_if_huge):
+    points = cells.as_points(as_table(spark, cloud("long", 200)), "id", "features")
+    meetings = rows(blocks.tile_pairs(points).groupBy("low", "high").count())
+    assert meetings == [(low, high, 1 + (low < high)) for low in range(5) for high in range(low, 5)]
 
 
 @pytest.mark.parametrize("radius", [0, 1, math.sqrt(2), 1.7])
@@ -123,28 +113,38 @@ def test_other_vectors_are_joined_by_cell(spark, as_if_huge, kind, radius):
 
 
 @pytest.mark.parametrize("kind, threshold", [("grid", 1.2), ("grid", 1.5), ("clustered", 6)])
-def test_an_approximate_join_has_most_pairs_and_no_false_ones(spark, hashing_pays, kind, threshold):
+def test_an_approximate_join_has_most_pairs_and_no_false_ones(spark, kind, threshold):
     vectors = cloud(kind, 600)
     true = {pair for pair in brute_force_pairs(vectors, vectors, threshold) if pair[0] < pair[1]}
     found = rows(search.close_pairs(as_table(spark, vectors), threshold, "id", recall=0.9))
     assert set(found) < true and len(set(found)) == len(found) >= 0.85 * len(true) > 100
 
 
-def test_hashing_finds_most_neighbours_and_leaves_no_anchor_short(spark, hashing_pays):
-    vectors = cloud("clustered", 600)
-    edges = rows(search.approximate_neighbors(as_table(spark, vectors), "id"))
+@pytest.mark.parametrize("kind", ["long", "clustered"])
+def test_pivots_find_most_neighbours_whatever_the_cells(spark, monkeypatch, kind):
+    vectors = cloud(kind, 1200)
+    table = as_table(spark, vectors)
+    edges = rows(search.nearest_neighbors(table, "id", method=search.PIVOTS))
     distances = distance_matrix(vectors, vectors)
     assert len({edge[:2] for edge in edges}) == len(edges) == 4 * len(vectors)
     assert all(0 < distance == distances[anchor, other] for anchor, other, distance, _ in edges)
     fourth = np.sort(distances, axis=1)[:, 4]
     assert 0.85 <= np.mean([distance <= fourth[anchor] for anchor, _, distance, _ in edges]) < 1
 
+    monkeypatch.setattr(cells, "LARGEST_CELL", 300)
+    assert edges == rows(search.nearest_neighbors(table.repartition(5), "id", method=search.PIVOTS))
+
+
+def test_pivot_comparisons_grow_more_slowly_than_the_pairs(spark):
+    def comparisons(size):
+        vectors = np.random.default_rng(size).normal(size=(size, 64))
+        uniform = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        points = cells.as_points(as_table(spark, uniform), "id", "features")
+        pivots = Pivots.plan(points, k=4, recall=0.9, seed=42)
+        buckets = pivots.memberships(points, k=4).toArrow()["buckets"].combine_chunks().flatten()
+        return (np.bincount(buckets.to_numpy()) ** 2).sum() + size * len(pivots.table)
 
-def test_hash_tables_sharpen_as_a_table_grows_and_are_skipped_for_a_small_one():
-    sample = cloud("long", 100)
-    small, large, huge = (HashTables.cheapest(sample, 10**power, 3.0, 0.9) for power in (4, 7, 9))
-    assert small is None and large.projections < huge.projections
-    assert large.tables < huge.tables < 20 * large.tables
+    assert comparisons(16_000) < 8**1.8 * comparisons(2_000)
 
 
 def test_most_close_profiles_are_found_and_no_false_ones(result, medium_dir):

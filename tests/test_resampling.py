@@ -134,6 +134,16 @@ def test_smote_on_embeddings_steps_toward_a_neighbour(result, request, tables):
     assert_smote_rows(synthetic, anchors, "vec_id", sign=1)
 
 
+@pytest.mark.parametrize("method, width", [("cells", 4), ("pivots", 64)])
+def test_smote_keeps_its_laws_across_many_tiles(spark, monkeypatch, method, width):
+    monkeypatch.setattr("holdfast.operators.neighbors.cells.LARGEST_CELL", 150)
+    monkeypatch.setattr("holdfast.operators.joins.BROADCAST_ROWS", -1)
+    vectors = np.random.default_rng(0).normal(size=(600, width)).tolist()
+    table = small_table(spark, enumerate(vectors), "id long, features array<double>")
+    synthetic = Smote("id", method=method).synthesize(table).toPandas()
+    assert_smote_rows(synthetic, anchors_of(table.toPandas(), "id"), "id", sign=1)
+
+
 def test_smote_inherits_categories_whole_by_a_fair_coin(result, small_dir):
     def with_vectors(frame):
         return frame.assign(features=list(frame[list(resampling.AMOUNTS)].to_numpy(float)))
@@ -164,7 +174,7 @@ def test_smote_makes_two_rows_per_distinct_vector_even_under_one_id(spark, vecto
 
 def test_smote_picks_each_of_the_four_nearest_with_equal_chance(spark):
     on_a_line = spark.range(1000).selectExpr("id", "array(double(id)) AS features")
-    synthetic = Smote("id", exact_search=True).synthesize(on_a_line).toPandas()
+    synthetic = Smote("id").synthesize(on_a_line).toPandas()
     offsets = (synthetic.neighbor_id - synthetic.id)[synthetic.id.between(2, 997)]
     assert set(offsets) == {-2, -1, 1, 2}
     for offset in set(offsets):
