@@ -44,8 +44,14 @@ EXTRACT_COLUMNS = {
     "churn_reason": "string",
 }
 
-# First field of the header line of a CSV export.
-HEADER_MARK = "CustomerID"
+# What the header line of a CSV export calls those fields.
+EXTRACT_HEADER = tuple(
+    "CustomerID,Count,Country,State,City,Zip Code,Lat Long,Latitude,Longitude,Gender,"
+    "Senior Citizen,Married,Dependents,Tenure Months,Phone Service,Multiple Lines,"
+    "Internet Service,Online Security,Online Backup,Device Protection,Tech Support,Streaming TV,"
+    "Streaming Movies,Contract,Paperless Billing,Payment Method,Monthly Charges,Total Charges,"
+    "Churn Label,Churn Value,Churn Score,CLTV,Churn Reason".split(",")
+)
 
 # How the source systems write a missing text value.
 BLANKS = (" ",)

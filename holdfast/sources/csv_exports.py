@@ -5,7 +5,7 @@ files, from an archive table or from a stream. Each line is judged on its own, s
 splits across tasks and a broken line never affects another.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from holdfast.functions.csv_fields import split_fields
 from holdfast.functions.numbers import parse_number
 from holdfast.functions.sql_text import has_value
-from holdfast.schema import EXTRACT_COLUMNS, HEADER_MARK
+from holdfast.schema import EXTRACT_COLUMNS, EXTRACT_HEADER
 from holdfast.sources.tables import file_stream, write_table
 
 EMPTY, HEADER = "empty", "header"
@@ -23,18 +23,21 @@ WRONG_FIELD_COUNT, BAD_NUMBER = "wrong_field_count", "bad_number"
 ACCEPTED = "accepted"
 
 # Inferred types from narrowest to widest; a column gets the widest that any field needs.
-_INFERRED_TYPES = ("int", "bigint", "double", "string")
+INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The names and types of the fields by position, and the first field of a header line."""
+    """The names and types of the fields by position, and what the header line calls them.
+
+    Any line that starts with the header's first field counts as a header.
+    """
 
     columns: Mapping[str, str]
-    header_mark: str
+    header: Sequence[str]
 
 
-EXTRACT_LAYOUT = CsvLayout(EXTRACT_COLUMNS, HEADER_MARK)
+EXTRACT_LAYOUT = CsvLayout(EXTRACT_COLUMNS, EXTRACT_HEADER)
 
 
 @dataclass(frozen=True)
@@ -61,30 +64,63 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     return spark.read.csv(path, schema, header=True, inferSchema=schema is None, escape='"')
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of the CSV files at a location: a file, a folder or a pattern."""
-    return _named_lines(spark.read.text(location, lineSep="\n"))
+def read_lines(spark: SparkSession, location: str, by_path: bool = False) -> DataFrame:
+    """The lines of the CSV files at a location: a file, a folder or a pattern.
+
+    With ``by_path`` a file is named by its whole path, which tells apart those of two folders.
+    """
+    text = _read_text(spark, location)
+    return text.select(*_name_and_line(text, by_path))
+
+
+def first_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The first line of each file at a location, under the name that ``by_path`` gives it."""
+    text = _read_text(spark, location)
+    place = F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias("place")
+    starts = text.where("_metadata.file_block_start = 0").select(*_name_and_line(text, True), place)
+    return starts.groupBy("file_name").agg(F.min_by("line_text", "place").alias("line_text"))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the CSV files that are in a folder or arrive there, as a stream."""
-    return _named_lines(file_stream(spark).text(folder, lineSep="\n"))
+    text = file_stream(spark).text(folder, lineSep="\n")
+    return text.select(*_name_and_line(text))
+
+
+def _read_text(spark: SparkSession, location: str) -> DataFrame:
+    text = spark.read.text(location, lineSep="\n")
+    if "file_name" not in text.columns:
+        return text
+    # Left to itself, Spark would read the name 007 of a restored export as the number 7.
+    return spark.read.schema("value string, file_name string").text(location, lineSep="\n")
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
+def _name_and_line(text: DataFrame, by_path: bool = False) -> tuple[Column, Column]:
     """Name each line's file, and drop the carriage return of a Windows line end."""
     if "file_name" in text.columns:
         name, line = F.col("file_name").cast("string"), F.col("value")
     else:
         # Spark reports the name as it is written in a URI, where a plus sign is not a space.
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        encoded = F.col("_metadata.file_path" if by_path else "_metadata.file_name")
+        name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         line = F.rtrim(F.col("value"), F.lit("\r"))
-    return text.select(name.alias("file_name"), line.alias("line_text"))
+    return name.alias("file_name"), line.alias("line_text")
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
-    """Write archived lines back as text, each export in parts under ``file_name=<its name>``."""
-    lines.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
+    """Write archived lines back as text, each export under ``file_name=<its name>``.
+
+    A long export is cut into parts. Taken in the order of their names, they are the original.
+    """
+    order = "file_name", "line_no"
+    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
+
+
+def unexpected_headers(spark: SparkSession, location: str, layout: CsvLayout) -> DataFrame:
+    """The files whose first line is not the layout's header; their fields may be misread."""
+    expected = split_fields(F.col("line_text")).eqNullSafe(F.lit(list(layout.header)))
+    return first_lines(spark, location).where(~expected)
 
 
 def judge_lines(lines: DataFrame, layout: CsvLayout = EXTRACT_LAYOUT) -> DataFrame:
@@ -109,7 +145,7 @@ def judge_lines(lines: DataFrame, layout: CsvLayout = EXTRACT_LAYOUT) -> DataFra
         .otherwise(ACCEPTED)
     )
     return (
-        _with_fields(lines)
+        with_fields(lines)
         .withColumns(typed)
         .withColumn("verdict", verdict)
         .withColumn("line_text", F.when(F.col("verdict") != ACCEPTED, F.col("line_text")))
@@ -142,29 +178,23 @@ def audit_lines(lines: DataFrame, layout: CsvLayout = EXTRACT_LAYOUT) -> DataFra
 def infer_schema(lines: DataFrame, layout: CsvLayout = EXTRACT_LAYOUT) -> DataFrame:
     """Per field position, the header's name and the narrowest type that fits every filled field.
 
-    Only the layout's width and header mark are used. Lines of another width are ignored.
+    Only the layout's width and first header field are used. Lines of another width are ignored.
     """
     width = len(layout.columns)
     fields = (
-        _with_fields(lines)
+        with_fields(lines)
         .where(F.size("_fields") == width)
         .select(_is_header(layout).alias("in_header"), F.posexplode("_fields").alias("id", "text"))
     )
     text, in_header = F.col("text"), F.col("in_header")
-    needed_type = F.coalesce(
-        *(
-            F.when((text if kind == "string" else parse_number(text, kind)).isNotNull(), level)
-            for level, kind in enumerate(_INFERRED_TYPES)
-        )
-    )
     # Header names are a key of the first aggregate, which keeps it a hash aggregate of integers.
     found = (
         fields.groupBy("id", F.when(in_header, text).alias("name"))
-        .agg(F.max(F.when(~in_header, needed_type)).alias("level"))
+        .agg(F.max(F.when(~in_header, needed_type(text))).alias("level"))
         .groupBy("id")
         .agg(F.min("name").alias("column_name"), F.max("level").alias("level"))
     )
-    inferred = F.coalesce(F.get(F.lit(list(_INFERRED_TYPES)), "level"), F.lit("string"))
+    inferred = F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), "level"), F.lit("string"))
     return (
         lines.sparkSession.range(width, numPartitions=1)
         .join(found, "id", "left")
@@ -177,10 +207,16 @@ def infer_schema(lines: DataFrame, layout: CsvLayout = EXTRACT_LAYOUT) -> DataFr
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Split each line once. The generator keeps later filters from inlining the split again."""
+def needed_type(text: Column) -> Column:
+    """The position in ``INFERRED_TYPES`` of the first that can hold a field; null for a null."""
+    values = (text if kind == "string" else parse_number(text, kind) for kind in INFERRED_TYPES)
+    return F.coalesce(*(F.when(value.isNotNull(), level) for level, value in enumerate(values)))
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's ``_fields``. The generator keeps later filters from splitting it again."""
     return lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("line_text")))))
 
 
 def _is_header(layout: CsvLayout) -> Column:
-    return F.get("_fields", 0).eqNullSafe(layout.header_mark)
+    return F.get("_fields", 0).eqNullSafe(layout.header[0])

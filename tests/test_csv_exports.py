@@ -13,18 +13,21 @@ from holdfast.sources.csv_exports import (
     load_files,
     read_lines,
     restore_files,
+    unexpected_headers,
 )
+from holdfast.sources.csv_headers import load_by_header, with_inferred_types
 from holdfast.sources.tables import read_table
 from tests.support import assert_same_table, plan_of, rows
 
-LAYOUT = CsvLayout({"name": "string", "months": "int", "charge": "double"}, header_mark="Name")
+HEADER = ["Name", "Months", "Charge"]
+LAYOUT = CsvLayout({"name": "string", "months": "int", "charge": "double"}, HEADER)
 
 
 @pytest.fixture
 def exports(tmp_path):
     folder = tmp_path / "exports"
     folder.mkdir()
-    header = "Name,Months,Charge"
+    header = ",".join(HEADER)
     windows = ["\ufeff" + header, '"Ames, A",1,2.5', "", "Bo,12 mo,1", " ,,", "Cy,1,2,3"]
     (folder / "north east+1.csv").write_bytes("\r\n".join(windows).encode())
     unix = [header, '"Di,1', "Év,3,4", "Év,3,4"]
@@ -68,6 +71,55 @@ def test_archived_lines_come_back_unchanged_from_restored_files(spark, odd_dir,
     assert_same_table(read_lines(spark, str(tmp_path / "files")), archive.drop("line_no"))
 
 
+def test_restored_exports_keep_their_names_and_their_line_order(spark, tmp_path, as_if_huge):
+    archive = spark.range(400).repartition(5).selectExpr(
+        "if(id % 2 = 0, '007', '010') AS file_name", "id AS line_no", "string(id) AS line_text"
+    )
+    restore_files(archive, str(tmp_path / "files"))
+    parts = sorted((tmp_path / "files" / "file_name=007").glob("part-*"))
+    assert len(parts) > 1
+    assert [int(line) for part in parts for line in part.read_text().split()] == [*range(0, 400, 2)]
+    load = load_files(spark, str(tmp_path / "files"), str(tmp_path / "load"), LAYOUT)
+    assert rows(load.quarantine.select("file_name").distinct()) == [("007",), ("010",)]
+    found = unexpected_headers(spark, str(tmp_path / "files"), LAYOUT)
+    assert rows(found) == [("007", "0"), ("010", "1")]
+
+
+def test_swapped_headers_are_reported(spark, exports, tmp_path):
+    (tmp_path / "exports" / "swapped.csv").write_text("Name,Charge,Months\nAl,1,2")
+    (found,) = unexpected_headers(spark, exports, LAYOUT).collect()
+    assert found.file_name.endswith("/swapped.csv") and found.line_text == "Name,Charge,Months"
+
+
+def test_files_are_read_by_their_own_headers(spark, tmp_path):
+    files = {
+        "a": "Id,Size,Note\n1,10,x\nId,Size,Note\n\n2,20\n3,,007",
+        "b": "Id,Size,Note\n4,40,y",
+        "c": 'Note,Extra,"Size",Id\nz,!,3000000000,5',
+        "d": "Size,Note\n60,w",
+        "e": "Id,Size,Size\n7,70,70",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    load = load_by_header(spark, f"{tmp_path}/*.csv", str(tmp_path / "load"), required=["Id"])
+    assert load.names == ["Id", "Note", "Size"]
+    assert [row[2:] for row in rows(load.files)] == [
+        ("accepted", [], False),
+        ("accepted", [], False),
+        ("accepted", ["Extra"], True),
+        ("missing_column", [], True),
+        ("repeated_name", [], True),
+    ]
+    table = load.table({"Id": "id", "Size": "size", "Note": "note"})
+    assert rows(with_inferred_types(table, ["size", "note"])) == [
+        ("1", 10, "x"),
+        ("3", None, "007"),
+        ("4", 40, "y"),
+        ("5", 3_000_000_000, "z"),
+    ]
+    assert rows(load.lines.where("verdict = 'wrong_field_count'").select("line_text")) == [("2,20",)]
+
+
 def test_any_well_formed_file_is_read_with_inferred_types(spark, tmp_path):
     path = tmp_path / "customers.csv"
     path.write_text('Zip Code,Total Charges,Reason\n1, ,"a ""b"", c"\n2,3.5,\n')

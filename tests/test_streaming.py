@@ -4,7 +4,6 @@ import random
 import shutil
 from pathlib import Path
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +16,7 @@ from holdfast.sources.folders import committed_folders
 from holdfast.sources.merged_table import MergedTable
 from holdfast.sources.tables import stream_table
 from holdfast.streaming import customers
+from holdfast.streaming.job import published_table
 from tests.odd_tables import customer
 from tests.support import assert_same_table, query_duckdb, rows
 
@@ -120,15 +120,15 @@ def test_a_running_stream_publishes_only_the_changed_cities(spark, tmp_path):
     finally:
         query.stop()
     assert rows(job.result()) == [("Ash", 1, 1, 1.0), ("Elm", 2, 1, 0.5)]
-    (second_batch,) = (tmp_path / "job" / "table").glob("*batch-1.*")
-    assert list(pd.read_parquet(second_batch).city) == ["Elm"]
+    published = published_table(spark, job.folder, job.result().schema, ["city"]).read()
+    assert rows(published.select("city", "batch_id")) == [("Ash", 0), ("Elm", 1)]
     assert any("rocksdb" in key for key in query.lastProgress.stateOperators[0].customMetrics)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_csv_files_can_be_streamed_directly(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    layout = CsvLayout({"name": "string", "months": "int"}, header_mark="Name")
+    layout = CsvLayout({"name": "string", "months": "int"}, ["Name", "Months"])
     job = customers.ingest_lines(stream_lines(spark, f"{tmp_path}/in"), f"{tmp_path}/job", layout)
     assert rows(job.drain()) == []
     (tmp_path / "in" / "a.csv").write_text("Name,Months\nAl,3\nBo,three\n")
