@@ -1,15 +1,15 @@
 """Pearson correlation among features and with the label, for tables without missing values."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import number, quoted
-from holdfast.operators.reshape import stack_columns, with_row_for_each
 from holdfast.schema import CHURNER, STAYER
 from holdfast.sources.tables import small_table
 
@@ -19,41 +19,67 @@ Correlations = dict[tuple[str, str], float | None]
 
 
 class Pruning(NamedTuple):
-    """A table without its redundant features, and a report with one row per feature."""
+    """A table without its redundant features, the ``kept`` ones, and the reasons for the choice.
+
+    ``report`` has a row per feature, and ``matrix`` is the :func:`correlation_matrix`.
+    """
 
     table: DataFrame
+    kept: list[str]
     report: DataFrame
+    matrix: DataFrame
+
+
+class _Scale(NamedTuple):
+    """A power of two that brings a column within [-1, 1], and the scaled column's rough centre."""
+
+    factor: float
+    centre: float
+    varies: bool
+
+    def applied_to(self, name: str) -> str:
+        return f"double({quoted(name)}) * {number(self.factor)}"
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> Correlations:
     """The correlation of every ordered pair of columns; None where either is constant.
 
-    Columns are first scaled to [0, 1]. That changes no correlation, but MLlib would take a column
-    of tiny values for a constant and overflow on huge ones.
+    One scan scales and centres the columns, so that neither huge nor tiny values can overflow or
+    cancel. A second sums their products, by one matrix product for each batch of rows.
     """
-    values = {name: f"double({quoted(name)})" for name in columns}
-    ranges = df.selectExpr(*(f"array(min({value}), max({value}))" for value in values.values()))
-    scaled = {
-        name: F.expr(f"({values[name]} - {number(low)}) / {number(high - low)}")
-        for name, (low, high) in zip(columns, ranges.first())
-        if low != high
-    }
-
+    scales = {name: scale for name, scale in _scales(df, columns).items() if scale.varies}
     result = {(a, b): None for a in columns for b in columns}
-    if scaled:
-        vectors = df.select(array_to_vector(F.array(*scaled.values())).alias("vector"))
-        matrix = Correlation.corr(vectors, "vector").first()[0].toArray().clip(-1.0, 1.0)
-        for a, row in zip(scaled, matrix.tolist()):
-            result |= {(a, b): value for b, value in zip(scaled, row)}
+    if not scales:
+        return result
+    width = len(scales) + 1
+
+    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
+        for batch in batches:
+            matrix = np.array([column.to_numpy() for column in batch.columns])
+            total += matrix @ matrix.T
+        yield pa.record_batch([np.arange(total.size), total.ravel()], ["cell", "total"])
+
+    centred = (f"{scale.applied_to(name)} - {number(scale.centre)}" for name, scale in scales.items())
+    rows = df.selectExpr("1D", *centred).toDF(*map(str, range(width)))
+    cells = rows.mapInArrow(sum_products, "cell long, total double").groupBy("cell").sum("total")
+    sums = np.array([total for _, total in sorted(cells.collect())]).reshape(width, width)
+    moments = sums[1:, 1:] - np.outer(sums[0, 1:], sums[0, 1:]) / sums[0, 0]
+    matrix = (moments / np.sqrt(np.outer(moments.diagonal(), moments.diagonal()))).clip(-1, 1)
+    for a, row in zip(scales, matrix.tolist()):
+        result |= {(a, b): value for b, value in zip(scales, row)}
     return result
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str], kept: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns. ``after_pruning`` marks the pairs among ``kept``."""
-    matrix = correlations(df, columns)
+    return _matrix_table(df.sparkSession, correlations(df, columns), kept)
+
+
+def _matrix_table(spark: SparkSession, matrix: Correlations, kept: Sequence[str]) -> DataFrame:
     rows = [(a, b, value, a in kept and b in kept) for (a, b), value in matrix.items()]
     schema = "feature_a string, feature_b string, correlation double, after_pruning boolean"
-    return small_table(df.sparkSession, rows, schema)
+    return small_table(spark, rows, schema)
 
 
 def prune_correlated(
@@ -76,23 +102,32 @@ def prune_correlated(
         rows.append((name, order, cover is None, cover, matrix.get((name, cover))))
     schema = "feature string, walk_order int, kept boolean, covered_by string, correlation double"
     table = df.drop(*(name for name in columns if name not in kept))
-    return Pruning(table, small_table(df.sparkSession, rows, schema))
+    report = small_table(df.sparkSession, rows, schema)
+    return Pruning(table, kept, report, _matrix_table(df.sparkSession, matrix, kept))
 
 
 def label_correlation(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Per feature, its correlation with a 0/1 label and its mean in each class. One scan."""
-    values = {name: F.expr(f"double({quoted(name)})") for name in columns}
-    value = F.col("value")
-    varies = (F.min(value) < F.max(value)) & (F.min(label) < F.max(label))
-    spread = F.stddev_pop(value) * F.stddev_pop(label)
-    correlation = F.nanvl(F.try_divide(F.covar_pop(value, label), spread), F.lit(None))
-    related = (
-        stack_columns(df, [label], values, "feature", "value")
-        .groupBy("feature")
-        .agg(
-            F.when(varies, correlation).alias("correlation"),
-            F.avg(F.when(F.col(label) == STAYER, value)).alias("stayer_mean"),
-            F.avg(F.when(F.col(label) == CHURNER, value)).alias("churner_mean"),
-        )
-    )
-    return with_row_for_each(related, "feature", columns)
+    """Per feature, its correlation with a 0/1 label and its mean in each class. Two scans."""
+    scales, outcome = _scales(df, [*columns, label]), quoted(label)
+
+    def measures(name: str) -> str:
+        value, factor = scales[name].applied_to(name), number(scales[name].factor)
+        related = scales[name].varies and scales[label].varies
+        means = (f"avg(if({outcome} = {c}, {value}, NULL)) / {factor}" for c in (STAYER, CHURNER))
+        return f"array({f'corr({value}, {outcome})' if related else 'NULL'}, {', '.join(means)})"
+
+    found = df.selectExpr(*map(measures, columns)).first()
+    schema = "feature string, correlation double, stayer_mean double, churner_mean double"
+    return small_table(df.sparkSession, [(n, *row) for n, row in zip(columns, found)], schema)
+
+
+def _scales(df: DataFrame, columns: Sequence[str]) -> dict[str, _Scale]:
+    values = (F.col(quoted(name)).cast("double") for name in columns)
+    summary = F.array(*(F.array(F.min(value), F.max(value), F.avg(value)) for value in values))
+    scales = {}
+    for name, (low, high, mean) in zip(columns, df.agg(summary).first()[0]):
+        exponent = math.frexp(max(abs(low or 0), abs(high or 0)))[1]
+        factor = math.ldexp(1, -max(exponent, -1000))
+        centre = mean * factor if mean and math.isfinite(mean) else 0.0
+        scales[name] = _Scale(factor, centre, low != high)
+    return scales

@@ -11,7 +11,7 @@ import pytest
 
 from holdfast.operators import profiling
 from holdfast.operators.boxes import box_stats
-from holdfast.operators.correlation import correlations, prune_correlated
+from holdfast.operators.correlation import correlations, label_correlation, prune_correlated
 from holdfast.operators.quantiles import exact_splits
 from holdfast.operators.rates import raw_churn_rate_of_top_groups
 from holdfast.plans import exploration, features, quality
@@ -106,6 +106,16 @@ def test_correlation_is_null_for_constants_and_unaffected_by_scale(spark):
     assert matrix["flat", "flat"] is None and matrix["tiny", "flat"] is None
 
 
+def test_extreme_values_neither_overflow_nor_hide_a_correlation(spark):
+    values = [(1e308, 1e200, 1e9 + 1, 1), (-1e308, 2.0, 1e9, 0), (0.0, 4.0, 1e9, 0)]
+    table = small_table(spark, values, "wide double, spike double, offset double, label int")
+    matrix = correlations(table, table.columns)
+    assert matrix["wide", "label"] == pytest.approx(math.sqrt(0.75))
+    assert matrix["spike", "offset"] == pytest.approx(1)
+    (spike,) = label_correlation(table, ["spike"], "label").collect()
+    assert spike[1:] == pytest.approx((1, 3, 1e200))
+
+
 def test_a_dropped_feature_drops_no_other(spark):
     table = spark.range(4).selectExpr("id % 2 AS a", "-(id % 2 + id div 2) AS b", "id div 2 AS c")
     pruning = prune_correlated(table, table.columns)
