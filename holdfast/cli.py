@@ -65,6 +65,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("holdfast").setLevel(logging.INFO)
     if options.command == "study":
         result = study.run_study(build_session(options.master), options.csv, options.output)
+    elif options.command == "study-by-header":
+        lists = options.drop, options.numeric, options.prefer
+        roles = study.ColumnRoles(options.id, options.label, *lists)
+        spark = build_session(options.master)
+        result = study.run_study_by_header(spark, options.csv, options.output, roles)
     else:
         job = jobs().get(options.job)
         if job is None:
@@ -91,6 +96,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--result", help="new folder to write the job's rows to, as Parquet")
 
     whole = commands.add_parser("study", help="run the whole study on CSV exports")
-    whole.add_argument("--csv", required=True, help="CSV file, folder or pattern")
-    whole.add_argument("--output", required=True, help="new folder for all tables and models")
+    headed = commands.add_parser("study-by-header", help="run it on CSV files of any layout")
+    for command in (whole, headed):
+        command.add_argument("--csv", required=True, help="CSV file, folder or pattern")
+        command.add_argument("--output", required=True, help="new folder for all tables and models")
+    headed.add_argument("--id", required=True, help="header of the column that names a customer")
+    headed.add_argument("--label", required=True, help="header of the column with 1 for churners")
+    for option, purpose in {
+        "--drop": "columns that must not be features",
+        "--numeric": "amounts in which some fields are not numbers",
+        "--prefer": "features to keep first among correlated ones",
+    }.items():
+        headed.add_argument(option, nargs="*", default=[], metavar="HEADER", help=purpose)
     return parser

@@ -1,6 +1,6 @@
 """Comparing model families and ways of balancing the classes on one held-out set."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.models import learners
 from holdfast.models.examples import Examples
 from holdfast.models.learners import ChurnModel
+from holdfast.models.scorer import ChurnScorer
 from holdfast.models.tuning import (
     DECISION_TREE_GRID,
     RANDOM_FOREST_GRID,
@@ -19,7 +20,7 @@ from holdfast.models.tuning import (
     tune,
 )
 from holdfast.operators.evaluation import CONFUSION, METRICS, evaluate
-from holdfast.operators.rebalancing import NONE, RESAMPLERS, resample
+from holdfast.operators.rebalancing import NONE, RESAMPLERS, SMOTE, resample
 from holdfast.operators.sampling import Split, class_sizes
 from holdfast.operators.smote import AWAY
 from holdfast.schema import CUSTOMER_ID, FEATURES, LABEL
@@ -27,9 +28,11 @@ from holdfast.session import map_concurrently
 from holdfast.sources.tables import small_table, write_table
 
 GRIDS = {learners.DECISION_TREE: DECISION_TREE_GRID, learners.RANDOM_FOREST: RANDOM_FOREST_GRID}
+FAMILIES = (learners.KMEANS, *GRIDS)
 
 # A model is named by its family and by the resampler of its training set.
 MODEL_KEY = ["model", "resampler"]
+_ANSWER = "struct<model: string, resampler: string, probability: double, prediction: int>"
 
 
 @dataclass(frozen=True)
@@ -60,16 +63,20 @@ class _Trial(NamedTuple):
 
 
 def compare_models(
-    split: Split, output: str, direction: str = AWAY, align_clusters: bool = False
+    split: Split,
+    output: str,
+    direction: str = AWAY,
+    align_clusters: bool = False,
+    families: Sequence[str] = FAMILIES,
 ) -> Comparison:
-    """Fit three families on four training sets, and store their test ``predictions`` in ``output``.
+    """Fit the families on four training sets, and store their test ``predictions`` in ``output``.
 
-    Each set is laid out once for its three fits, and all fits run side by side. Classes cannot be
+    Each set is laid out once for all its fits, and all fits run side by side. Classes cannot be
     balanced if one is absent from the training rows; then no model is fitted.
     """
     spark = split.train.sparkSession
     sizes = class_sizes(split.train)
-    families = {
+    fits = {
         learners.KMEANS: partial(learners.fit_kmeans, align=align_clusters),
         learners.DECISION_TREE: learners.fit_decision_tree,
         learners.RANDOM_FOREST: learners.fit_random_forest,
@@ -77,9 +84,10 @@ def compare_models(
 
     def run_trial(resampler: str) -> _Trial:
         rows = resample(split.train, resampler, sizes.imbalance_ratio, direction)
-        examples = Examples.of(rows)
+        # SMOTE makes fractional codes, which can only be read as ordered numbers.
+        examples = Examples.of(rows, nominal=resampler != SMOTE)
         fittable = families if sizes.has_both else []
-        fitted = map_concurrently(spark, lambda family: families[family](examples), fittable)
+        fitted = map_concurrently(spark, lambda family: fits[family](examples), fittable)
         return _Trial(rows, examples.rows, fitted)
 
     trials = map_concurrently(spark, run_trial, RESAMPLERS)
@@ -97,14 +105,17 @@ def compare_models(
     return Comparison(sizes.imbalance_ratio, training_sets, predictions, scores)
 
 
-def tune_models(split: Split, output: str) -> Winners:
-    """Tune the tree and the forest on shared folds, and store the winners and their predictions."""
+def tune_models(split: Split, scorer: ChurnScorer, output: str) -> Winners:
+    """Tune the tree and the forest on shared folds, and store the winners and their predictions.
+
+    Each winner is stored inside a copy of ``scorer``, which holds the encoder of the vectors.
+    """
     spark = split.train.sparkSession
-    examples = folded_examples(split.train)
+    examples = folded_examples(split.train, nominal=True)
 
     def search(family: str) -> Tuning:
         tuning = tune(examples, GRIDS[family])
-        tuning.save(spark, f"{output}/{family}")
+        tuning.save(spark, f"{output}/{family}", scorer)
         return tuning
 
     searches = map_concurrently(spark, search, GRIDS)
@@ -127,10 +138,10 @@ def predict_with_all(models: Mapping[tuple[str, str], ChurnModel], test: DataFra
     rows, answers = test.select(CUSTOMER_ID, LABEL, FEATURES), []
     for (family, resampler), model in models.items():
         answers.append(f"{family}_{resampler}")
-        answer = F.struct(F.lit(family), F.lit(resampler), "prediction").alias(answers[-1])
-        rows = model.predict(rows).select(*rows.columns, answer)
-    answer_type = "array<struct<model: string, resampler: string, prediction: int>>"
-    return rows.select(CUSTOMER_ID, LABEL, F.inline(F.array(*answers).cast(answer_type)))
+        probability = F.lit(None).cast("double") if family == learners.KMEANS else "probability"
+        answer = F.struct(F.lit(family), F.lit(resampler), probability, "prediction").cast(_ANSWER)
+        rows = model.predict(rows).select(*rows.columns, answer.alias(answers[-1]))
+    return rows.select(CUSTOMER_ID, LABEL, F.inline(F.array(*answers).cast(f"array<{_ANSWER}>")))
 
 
 def _with_scores(described: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -1,20 +1,18 @@
-"""Laying out labelled vectors for MLlib, so that fits are repeatable and their cost is bounded."""
+"""Laying out labelled vectors for MLlib, so that fits are repeatable."""
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.schema import FEATURES, LABEL
 from holdfast.sources.scratch import checkpoint
 
-VECTOR, TARGET, WEIGHT = "_vector", "_target", "_weight"
-
-# No example stands for more than one in this many of the training rows.
-RESOLUTION = 1_000_000
+VECTOR, TARGET, FOLD = "_vector", "_target", "_fold"
 
 # Partitions hold the first number of examples until there are the second many; then they grow.
 PARTITION_EXAMPLES, MANY_PARTITIONS = 25_000, 512
@@ -26,10 +24,15 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class Examples:
-    """A checkpointed ``table`` of weighted examples that stands for ``rows`` training rows."""
+    """A checkpointed ``table`` with one example for each training row.
+
+    ``fold_rows`` counts the rows of each fold. ``code_counts`` says how many codes each feature
+    has if the features are nominal, and is empty if they are ordered numbers.
+    """
 
     table: DataFrame
-    rows: int
+    fold_rows: dict[int, int]
+    code_counts: tuple[int, ...]
 
     @classmethod
     def of(
@@ -37,41 +40,64 @@ class Examples:
         train: DataFrame,
         label: str = LABEL,
         vector: str = FEATURES,
-        keep: Sequence[str] = (),
+        nominal: bool = False,
+        fold: Column | int = 1,
     ) -> "Examples":
-        """Prepare a training set once for any number of fits, keeping the columns in ``keep``.
+        """Prepare a training set once for any number of fits.
 
-        Coded features have few possible vectors, so beyond ``RESOLUTION`` rows, equal rows are
-        merged into weighted examples and the fits stop growing with the table. Weights change
-        nothing for a tree or for k-means. A forest draws whole examples, which is why a frequent
-        vector becomes many light examples instead of one heavy one.
+        With ``nominal``, the features are codes from 0 that have no order, and a tree may split
+        off subsets of them.
 
-        Seeded fits still depend on partitioning and row order, so both are made to depend on the
-        rows alone. The checkpoint lets a fit outlive lost executors without rereading ``train``.
+        Seeded fits still depend on partitioning and row order, so both are made to depend on a hash
+        of the whole row. Pass the rows with their keys, which spread equal vectors evenly. The
+        checkpoint lets a fit outlive lost executors without rereading ``train``.
         """
-        columns = [vector, label, *keep]
-        rows = train.count()
-        heaviest = max(1, math.ceil(rows / RESOLUTION))
-        counted = train.groupBy(*columns).agg(F.count("*").alias("_rows"))
-        size = rows
-        if heaviest > 1:
-            counted = checkpoint(counted)
-            size = counted.agg(F.sum(F.ceil(F.col("_rows") / heaviest))).first()[0]
-
-        starts = F.explode(F.sequence(F.lit(0), F.col("_rows") - 1, F.lit(heaviest)))
-        table = (
-            counted.withColumn("_start", starts)
-            .withColumn("_place", F.xxhash64(*columns, "_start"))
-            .repartition(_partition_count(size), "_place")
-            .sortWithinPartitions("_place")
-            .select(
-                array_to_vector(vector).alias(VECTOR),
-                F.col(label).cast("double").alias(TARGET, metadata=_TWO_CLASSES),
-                F.least(F.col("_rows") - F.col("_start"), F.lit(heaviest)).alias(WEIGHT),
-                *keep,
-            )
+        rows = train.select(
+            array_to_vector(vector).alias(VECTOR),
+            F.col(label).cast("double").alias(TARGET, metadata=_TWO_CLASSES),
+            F.lit(fold).alias(FOLD),
+            F.xxhash64("*").alias("_place"),
         )
-        return cls(checkpoint(table), rows)
+        highest = [Summarizer.max(F.col(VECTOR))] if nominal else []
+        folds = rows.groupBy(FOLD).agg(F.count("*"), *highest).collect()
+        fold_rows = {row[0]: row[1] for row in folds}
+        codes = np.max([row[2].toArray() for row in folds], axis=0) if nominal and folds else []
+
+        placed = rows.repartition(_partition_count(sum(fold_rows.values())), "_place")
+        table = checkpoint(placed.sortWithinPartitions("_place").drop("_place"))
+        return cls(table, fold_rows, tuple(int(code) + 1 for code in codes))
+
+    @property
+    def rows(self) -> int:
+        """The number of examples."""
+        return sum(self.fold_rows.values())
+
+    def without_fold(self, fold: int) -> "Examples":
+        """The examples of all other folds."""
+        others = {number: rows for number, rows in self.fold_rows.items() if number != fold}
+        return Examples(self.table.where(F.col(FOLD) != fold), others, self.code_counts)
+
+    def for_trees(self, max_bins: int, num_trees: int) -> DataFrame:
+        """The table with its nominal features declared.
+
+        MLlib needs a bin and an example for every code, so a feature with more stays ordered. It
+        also tries only the subsets of codes with the most churners, and so can miss a plain
+        threshold. A single tree therefore gets the vector twice: ordered, then nominal.
+        """
+        width = len(self.code_counts)
+        offset = width if num_trees == 1 else 0
+        nominal = [
+            {"idx": offset + slot, "num_vals": codes}
+            for slot, codes in enumerate(self.code_counts)
+            if 2 <= codes <= min(max_bins, self.rows)
+        ]
+        table, values = self.table, vector_to_array(F.col(VECTOR))
+        if offset:
+            table = table.withColumn(VECTOR, array_to_vector(F.concat(values, values)))
+        if not nominal:
+            return table
+        attributes = {"attrs": {"nominal": nominal}, "num_attrs": offset + width}
+        return table.withMetadata(VECTOR, {"ml_attr": attributes})
 
 
 def _partition_count(examples: int) -> int:

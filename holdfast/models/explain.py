@@ -1,14 +1,16 @@
 """Fitted models as tables that an analyst can read."""
 
-import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.vectors import squared_distance
 from holdfast.models.learners import ClusterClassifier, TreeClassifier
 from holdfast.models.trees import Node, read_trees
+from holdfast.operators.encoding import FeatureEncoder
 from holdfast.operators.rates import churn_measures
 from holdfast.schema import CHURNER, FEATURES, LABEL
 from holdfast.sources.tables import small_table
@@ -20,13 +22,12 @@ def tree_nodes(spark: SparkSession, tree: TreeClassifier, features: Sequence[str
     def describe(number: int, node: Node) -> tuple:
         feature = left_codes = None
         if node.children:
-            feature = features[node.feature]
-            left_codes = [float(code) for code in range(math.floor(node.threshold) + 1)]
+            feature, left_codes = features[node.feature], node.left_codes
         customers, churned = round(node.stayers + node.churners), round(node.churners)
         depth = number.bit_length() - 1
         return number, depth, feature, left_codes, customers, churned, int(node.churn_share > 0.5)
 
-    nodes = read_trees(spark, tree.fitted)[0].walk() if tree.fitted else []
+    nodes = read_trees(spark, tree.fitted, len(features))[0].walk() if tree.fitted else []
     schema = (
         "node_id int, depth int, feature string, left_codes array<double>, "
         "customers bigint, churned bigint, prediction int"
@@ -34,11 +35,53 @@ def tree_nodes(spark: SparkSession, tree: TreeClassifier, features: Sequence[str
     return small_table(spark, sorted(describe(*numbered) for numbered in nodes), schema)
 
 
+def segment_rules(customers: DataFrame, tree: TreeClassifier, encoder: FeatureEncoder) -> DataFrame:
+    """One row per leaf of a tree fitted on ``customers`` and step of the path to that leaf.
+
+    A step lists the codes, and the names of the categories, of the customers who take it.
+    """
+    spark, features = customers.sparkSession, encoder.feature_names
+    root = read_trees(spark, tree.fitted, len(features))[0] if tree.fitted else Node(0, 0)
+    nodes = dict(root.walk())
+    slots = {node.feature for node in nodes.values() if node.children}
+    names = {slot: encoder.codes.categories(features[slot]) for slot in slots}
+
+    # At most one row comes back per leaf and code, and the tree has a bin for each of those codes.
+    coded = customers.select(_leaf_of(root, 1).alias("leaf"), F.posexplode(FEATURES))
+    seen = defaultdict(set)
+    for leaf, slot, code in coded.where(F.col("pos").isin(slots)).distinct().collect():
+        for levels_up in range(leaf.bit_length()):
+            seen[leaf >> levels_up, slot].add(code)
+
+    rows = []
+    for leaf, node in sorted(item for item in nodes.items() if not item[1].children):
+        outcome = round(node.stayers + node.churners), round(node.churners), node.churn_share
+        for step in range(1, leaf.bit_length()):
+            reached = leaf >> (leaf.bit_length() - 1 - step)
+            slot = nodes[reached // 2].feature
+            codes = sorted(seen[reached, slot])
+            categories = names[slot] and [names[slot][int(code)] for code in codes]
+            rows.append((leaf, step, features[slot], codes, categories, *outcome))
+    schema = (
+        "segment_id int, step int, feature string, codes array<double>, categories array<string>, "
+        "customers bigint, churned bigint, churn_rate double"
+    )
+    return small_table(spark, rows, schema)
+
+
+def _leaf_of(node: Node, number: int) -> Column:
+    if not node.children:
+        return F.lit(number)
+    left, right = (_leaf_of(child, 2 * number + side) for side, child in enumerate(node.children))
+    return F.when(F.col(FEATURES)[node.feature].isin(node.left_codes), left).otherwise(right)
+
+
 def feature_importance(
     spark: SparkSession, model: TreeClassifier, features: Sequence[str]
 ) -> DataFrame:
     """Rank the features by their mean share of each tree's fall in Gini impurity."""
     shares = model.fitted.featureImportances.toArray() if model.fitted else [0.0] * len(features)
+    shares = np.reshape(shares, (-1, len(features))).sum(axis=0)
     ranked = sorted(zip(features, map(float, shares)), key=lambda pair: (-pair[1], pair[0]))
     rows = [(*pair, rank) for rank, pair in enumerate(ranked, start=1)]
     return small_table(spark, rows, "feature string, importance double, importance_rank int")

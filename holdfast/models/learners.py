@@ -1,7 +1,6 @@
 """The three model families of the study: k-means, a decision tree and a random forest.
 
-Trees read every code as an ordered number. That is the only reading that also holds for the
-fractional codes that SMOTE makes, and it lets a feature have more codes than the tree has bins.
+Trees may split nominal features by subsets of their codes; see ``Examples.for_trees``.
 """
 
 import logging
@@ -18,12 +17,13 @@ from pyspark.ml.classification import (
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.vectors import project
-from holdfast.models.examples import TARGET, VECTOR, WEIGHT, Examples
+from holdfast.models.examples import TARGET, VECTOR, Examples
 from holdfast.schema import CHURNER, FEATURES, SEED
+from holdfast.sources.folders import exists
 
 KMEANS, DECISION_TREE, RANDOM_FOREST = "kmeans", "decision_tree", "random_forest"
 
@@ -33,6 +33,7 @@ NUM_TREES = 20
 KMEANS_ITERATIONS = 20
 
 TreeModel = DecisionTreeClassificationModel | RandomForestClassificationModel
+_SAVED_AS = {"tree": DecisionTreeClassificationModel, "forest": RandomForestClassificationModel}
 
 logger = logging.getLogger(__name__)
 
@@ -54,7 +55,10 @@ class TreeClassifier:
         """Add the churn ``probability`` and the ``prediction``; both null for a null vector."""
         scored, probability = df, F.lit(None).cast("double")
         if self.fitted is not None:
-            filled = F.coalesce(vector, F.array_repeat(F.lit(0.0), self.fitted.numFeatures))
+            # A single tree over nominal features was fitted on each vector twice over.
+            width = self.fitted.numFeatures
+            as_fitted = F.slice(F.concat(vector, vector), 1, width)
+            filled = F.coalesce(as_fitted, F.array_repeat(F.lit(0.0), width))
             scored = self.fitted.transform(df.withColumn(VECTOR, array_to_vector(filled)))
             share = vector_to_array(self.fitted.getProbabilityCol())[CHURNER]
             probability = F.when(F.col(vector).isNotNull(), share)
@@ -62,9 +66,18 @@ class TreeClassifier:
         return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
     def save(self, path: str) -> None:
-        """Store the MLlib model, if there is one, in a new folder."""
-        if self.fitted is not None:
-            self.fitted.save(path)
+        """Store the MLlib model, if there is one, under ``path`` as ``tree`` or ``forest``."""
+        for name, kind in _SAVED_AS.items():
+            if isinstance(self.fitted, kind):
+                self.fitted.save(f"{path}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TreeClassifier":
+        """Read what :meth:`save` stored."""
+        for name, kind in _SAVED_AS.items():
+            if exists(spark, f"{path}/{name}"):
+                return cls(kind.load(f"{path}/{name}"))
+        return cls(None)
 
 
 @dataclass(frozen=True)
@@ -92,7 +105,6 @@ def tree_estimator(
     settings = {
         "featuresCol": VECTOR,
         "labelCol": TARGET,
-        "weightCol": WEIGHT,
         "rawPredictionCol": "_votes",
         "probabilityCol": "_shares",
         "predictionCol": "_class",
@@ -105,11 +117,14 @@ def tree_estimator(
     return RandomForestClassifier(numTrees=num_trees, featureSubsetStrategy="sqrt", **settings)
 
 
-def fit_trees(examples: Examples, **settings: int) -> TreeClassifier:
+def fit_trees(
+    examples: Examples, num_trees: int = 1, max_bins: int = MAX_BINS, **settings: int
+) -> TreeClassifier:
     """Fit the :func:`tree_estimator` with the given settings."""
     if _is_empty(examples):
         return TreeClassifier(None)
-    return TreeClassifier(tree_estimator(**settings).fit(examples.table))
+    estimator = tree_estimator(num_trees=num_trees, max_bins=max_bins, **settings)
+    return TreeClassifier(estimator.fit(examples.for_trees(max_bins, num_trees)))
 
 
 def fit_decision_tree(
@@ -145,16 +160,14 @@ def fit_kmeans(examples: Examples, align: bool = True, seed: int = SEED) -> Clus
     # MLlib fails on rows that are all equal, where the answer is that one point.
     centers = [least.toArray()]
     if least != greatest:
-        columns = {"featuresCol": VECTOR, "weightCol": WEIGHT}
-        kmeans = KMeans(k=2, maxIter=KMEANS_ITERATIONS, seed=seed, **columns)
+        kmeans = KMeans(featuresCol=VECTOR, k=2, maxIter=KMEANS_ITERATIONS, seed=seed)
         centers = kmeans.fit(table).clusterCenters()
     model = ClusterClassifier([center.tolist() for center in centers])
     if not align:
         return model
 
     predicted = model.predict(table.withColumn(FEATURES, vector_to_array(VECTOR)))
-    agreement = F.when(F.col("prediction") == F.col(TARGET), F.col(WEIGHT)).otherwise(0)
-    right = predicted.agg(F.sum(agreement)).first()[0]
+    right = predicted.where(F.col("prediction") == F.col(TARGET)).count()
     return ClusterClassifier(model.centers, swapped=2 * right < examples.rows)
 
 

@@ -1,8 +1,9 @@
-"""The deployable churn model: category codes, quartile splits and a forest, saved together."""
+"""The deployable churn model: category codes, quartile splits and trees, saved together."""
 
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.examples import Examples
@@ -10,42 +11,49 @@ from holdfast.models.learners import TreeClassifier, fit_random_forest
 from holdfast.operators.encoding import FeatureEncoder
 from holdfast.schema import FEATURES, LABEL
 from holdfast.session import run_concurrently
+from holdfast.sources.folders import read_text, write_text
 
 
 @dataclass(frozen=True)
 class ChurnScorer:
-    """Scores uncleaned customers, in a table or a stream, exactly as its training rows were."""
+    """Scores uncleaned customers, in a table or a stream, exactly as its training rows were.
+
+    ``renames`` maps the column names of raw rows to those of the features, where they differ.
+    """
 
     encoder: FeatureEncoder
-    forest: TreeClassifier
+    model: TreeClassifier = TreeClassifier(None)
+    renames: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def fit(
         cls, cleaned: DataFrame, encoder: FeatureEncoder | None = None, label: str = LABEL
     ) -> "ChurnScorer":
-        """Fit on a stored table of cleaned customers, by default with the study's features."""
+        """Fit a forest on stored, cleaned customers, by default with the study's features."""
         encoder = encoder or FeatureEncoder.fit(cleaned)
-        return cls(encoder, fit_random_forest(Examples.of(encoder.encode(cleaned), label)))
+        examples = Examples.of(encoder.encode(cleaned), label, nominal=True)
+        return cls(encoder, fit_random_forest(examples))
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Replace the feature columns by ``outcome``, ``probability`` and ``prediction``.
 
         A customer who cannot be encoded keeps a row, whose outcome says why the others are null.
         """
-        return self.forest.predict(self.encoder.encode_checked(customers)).drop(FEATURES)
+        named = customers.toDF(*(self.renames.get(name, name) for name in customers.columns))
+        return self.model.predict(self.encoder.encode_checked(named)).drop(FEATURES)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the scorer in a new folder."""
         run_concurrently(
             spark,
             lambda: self.encoder.save(spark, f"{path}/encoder"),
-            lambda: self.forest.save(f"{path}/forest"),
+            lambda: self.model.save(path),
+            lambda: write_text(spark, f"{path}/renames.json", json.dumps(dict(self.renames))),
         )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnScorer":
         """Read a scorer that :meth:`save` stored."""
         encoder = FeatureEncoder.load(spark, f"{path}/encoder")
-        if encoder.is_empty:
-            return cls(encoder, TreeClassifier(None))
-        return cls(encoder, TreeClassifier(RandomForestClassificationModel.load(f"{path}/forest")))
+        renames = json.loads(read_text(spark, f"{path}/renames.json"))
+        return cls(encoder, TreeClassifier.load(spark, path), renames)

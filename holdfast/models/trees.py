@@ -1,5 +1,6 @@
 """The nodes of fitted trees, read from the Parquet table in which MLlib saves them."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -12,12 +13,16 @@ from holdfast.sources.scratch import scratch_folder
 
 @dataclass(frozen=True)
 class Node:
-    """The training rows that reach a node. Values of ``feature`` up to ``threshold`` go left."""
+    """The training rows that reach a node, and how it divides them.
+
+    ``split`` lists the codes of a ``nominal`` feature that go left, or else holds one threshold.
+    """
 
     stayers: float
     churners: float
     feature: int | None = None
-    threshold: float | None = None
+    nominal: bool = False
+    split: tuple[float, ...] = ()
     children: tuple["Node", ...] = ()
 
     @property
@@ -26,6 +31,13 @@ class Node:
         rows = self.stayers + self.churners
         return self.churners / rows if rows else 0.0
 
+    @property
+    def left_codes(self) -> list[float]:
+        """The codes that go left, in order, if the feature's values are whole numbers from 0."""
+        if self.nominal:
+            return sorted(self.split)
+        return [float(code) for code in range(math.floor(self.split[0]) + 1)]
+
     def walk(self, number: int = 1) -> Iterator[tuple[int, "Node"]]:
         """This node and all below it. The children of number ``i`` are ``2i`` and ``2i + 1``."""
         yield number, self
@@ -46,8 +58,12 @@ class Node:
         return [self.churn_share] * len(shares)
 
 
-def read_trees(spark: SparkSession, model: TreeModel) -> list[Node]:
-    """The root of each tree of a model. Their size is bounded by the model's parameters."""
+def read_trees(spark: SparkSession, model: TreeModel, width: int | None = None) -> list[Node]:
+    """The root of each tree of a model. Their size is bounded by the model's parameters.
+
+    ``width`` is the number of features, which a model may have been given twice.
+    """
+    width = width or model.numFeatures
     path = f"{scratch_folder(spark)}/model"
     model.save(path)
     saved = spark.read.parquet(f"{path}/data")
@@ -62,7 +78,8 @@ def read_trees(spark: SparkSession, model: TreeModel) -> list[Node]:
         if row["leftChild"] < 0:
             return Node(*row["impurityStats"])
         children = (build(tree, row["leftChild"]), build(tree, row["rightChild"]))
-        (threshold,) = row["split"]["leftCategoriesOrThreshold"]
-        return Node(*row["impurityStats"], row["split"]["featureIndex"], threshold, children)
+        feature, nominal = row["split"]["featureIndex"], row["split"]["numCategories"] > 0
+        split = tuple(row["split"]["leftCategoriesOrThreshold"])
+        return Node(*row["impurityStats"], feature % width, nominal, split, children)
 
     return [build(tree, node) for tree, node in sorted(rows) if node == 0]

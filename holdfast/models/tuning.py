@@ -1,13 +1,14 @@
 """Choosing tree parameters by cross-validation on weighted F1.
 
-A shallow tree is the top of a deep one, and a small forest is the first trees of a large one. So
-each fold fits only the deepest, largest candidate, and reads all the others off that model. A grid
-of nine forests takes three fits instead of twenty-seven.
+Trees grow level by level, so a shallow model is the top of a deep one with the same seed. Each fold
+therefore fits only the deepest of the candidates that differ in nothing else, and reads the others
+off that model. The scores are those that separate fits would get, for a third of the fits.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
@@ -19,13 +20,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models.examples import TARGET, VECTOR, WEIGHT, Examples
-from holdfast.models.learners import MAX_BINS, TreeClassifier, TreeModel, fit_trees, tree_estimator
+from holdfast.models.examples import FOLD, TARGET, Examples
+from holdfast.models.learners import MAX_BINS, TreeClassifier, TreeModel, fit_trees
+from holdfast.models.scorer import ChurnScorer
 from holdfast.models.trees import read_trees
 from holdfast.operators.evaluation import evaluate
 from holdfast.operators.sampling import FOLDS, fold_number
 from holdfast.schema import CUSTOMER_ID, FEATURES, LABEL
 from holdfast.session import map_concurrently, run_concurrently
+from holdfast.sources.scratch import scratch_scope
 from holdfast.sources.tables import small_table, write_table
 
 
@@ -69,11 +72,11 @@ class Tuning:
         )
         return small_table(spark, rows, schema)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the winner as ``model`` and the scores as ``candidates``."""
+    def save(self, spark: SparkSession, folder: str, scorer: ChurnScorer) -> None:
+        """Store the scores as ``candidates``, and as ``scorer`` the given one with the winner."""
         run_concurrently(
             spark,
-            lambda: self.model.save(f"{folder}/model"),
+            lambda: replace(scorer, model=self.model).save(spark, f"{folder}/scorer"),
             lambda: write_table(self.to_table(spark), f"{folder}/candidates"),
         )
 
@@ -84,10 +87,10 @@ def folded_examples(
     id_col: str = CUSTOMER_ID,
     label: str = LABEL,
     vector: str = FEATURES,
+    nominal: bool = False,
 ) -> Examples:
-    """Training examples that know their ``fold``, to be shared by any number of searches."""
-    folded = train.withColumn("fold", fold_number(id_col, folds))
-    return Examples.of(folded, label, vector, keep=["fold"])
+    """Training examples that know their fold, to be shared by any number of searches."""
+    return Examples.of(train, label, vector, nominal, fold_number(id_col, folds))
 
 
 def tune(examples: Examples, grid: Sequence[Candidate]) -> Tuning:
@@ -95,10 +98,9 @@ def tune(examples: Examples, grid: Sequence[Candidate]) -> Tuning:
 
     With rows in fewer than two folds there is nothing to validate on, and all scores are None.
     """
-    table = examples.table
-    folds = sorted(row.fold for row in table.select("fold").distinct().collect())
-    trials = product(_families(table, grid), folds if len(folds) > 1 else [])
-    results = map_concurrently(table.sparkSession, lambda trial: _validate(table, *trial), trials)
+    spark, folds = examples.table.sparkSession, sorted(examples.fold_rows)
+    trials = product(_families(examples, grid), folds if len(folds) > 1 else [])
+    results = map_concurrently(spark, lambda trial: _validate(examples, *trial), trials)
 
     mean_f1 = {}
     for candidate in grid:
@@ -108,57 +110,41 @@ def tune(examples: Examples, grid: Sequence[Candidate]) -> Tuning:
     return Tuning(mean_f1, best, fit_trees(examples, **best._asdict()), examples.rows)
 
 
-def _families(table: DataFrame, grid: Sequence[Candidate]) -> list[tuple[Candidate, ...]]:
-    """Group the candidates that one fitted model can stand for.
-
-    Those are the candidates of one kind with the same bins. Once every value of every feature has
-    a bin of its own, more bins change nothing, so such counts are the same too.
-    """
-    enough_bins = max(candidate.max_bins for candidate in grid)
-    if any(candidate.max_bins < enough_bins for candidate in grid):
-        values = table.select(F.posexplode(vector_to_array(VECTOR))).distinct()
-        widest = values.groupBy("pos").count().agg(F.max("count")).first()[0] or 0
-        # MLlib may set a bin aside for zero even where no value is zero.
-        enough_bins = widest + 1
+def _families(examples: Examples, grid: Sequence[Candidate]) -> list[tuple[Candidate, ...]]:
+    """Group the candidates that differ in depth only. Bins beyond one per code change nothing."""
+    enough_bins = max(examples.code_counts, default=math.inf)
     families = defaultdict(list)
     for candidate in grid:
-        families[candidate.num_trees > 1, min(candidate.max_bins, enough_bins)].append(candidate)
+        families[candidate.num_trees, min(candidate.max_bins, enough_bins)].append(candidate)
     return [tuple(family) for family in families.values()]
 
 
-def _validate(table: DataFrame, family: Sequence[Candidate], fold: int) -> dict[Candidate, float]:
+@scratch_scope()
+def _validate(examples: Examples, family: Sequence[Candidate], fold: int) -> dict[Candidate, float]:
     """The F1 on one fold of each candidate of a family, from one fit on the other folds."""
-    largest = Candidate(*map(max, zip(*family)))
-    model = tree_estimator(**largest._asdict()).fit(table.where(F.col("fold") != fold))
-    predictions = predict_truncated(model, table.where(F.col("fold") == fold), family)
-    scores = evaluate(predictions, ["candidate"], TARGET, weight=WEIGHT)
-    return {family[row.candidate]: row.f1 for row in scores.collect()}
+    deepest = max(family)
+    model = fit_trees(examples.without_fold(fold), **deepest._asdict()).fitted
+    depths = sorted({candidate.max_depth for candidate in family})
+    held_out = examples.for_trees(deepest.max_bins, deepest.num_trees).where(F.col(FOLD) == fold)
+    predictions = predict_truncated(model, held_out, depths)
+    f1 = {depths[row.pos]: row.f1 for row in evaluate(predictions, ["pos"], TARGET).collect()}
+    return {candidate: f1[candidate.max_depth] for candidate in family}
 
 
-def predict_truncated(
-    model: TreeModel, table: DataFrame, candidates: Sequence[Candidate]
-) -> DataFrame:
-    """Each example once per ``candidate`` position, predicted by that much of the model."""
+def predict_truncated(model: TreeModel, table: DataFrame, depths: Sequence[int]) -> DataFrame:
+    """Each example once per position ``pos`` in ``depths``, predicted by the model cut to that."""
     roots = read_trees(table.sparkSession, model)
-    sizes = [(candidate.num_trees, candidate.max_depth) for candidate in candidates]
-    shares = {
-        depth: [np.array(root.leaf_shares(depth)) for root in roots]
-        for depth in {depth for _, depth in sizes}
-    }
+    shares = [np.array([root.leaf_shares(depth) for depth in depths]).T for root in roots]
 
     @F.arrow_udf("array<int>")
     def predictions(leaves: pa.Array) -> pa.Array:
         by_tree = leaves.flatten().to_numpy().reshape(len(leaves), -1).astype(int).T
-        votes = {
-            depth: np.cumsum([share[leaf] for share, leaf in zip(shares[depth], by_tree)], axis=0)
-            for depth in shares
-        }
-        churns = np.column_stack([votes[depth][trees - 1] > trees / 2 for trees, depth in sizes])
-        offsets = np.arange(len(leaves) + 1) * len(sizes)
+        churns = sum(share[leaf] for share, leaf in zip(shares, by_tree)) > len(shares) / 2
+        offsets = np.arange(len(leaves) + 1) * len(depths)
         return pa.ListArray.from_arrays(offsets, churns.astype(np.int32).ravel())
 
     reached = model.transform(table, {model.leafCol: "_leaves"})
     is_forest = isinstance(model, RandomForestClassificationModel)
     leaves = vector_to_array("_leaves") if is_forest else F.array("_leaves")
-    predicted = F.posexplode(predictions(leaves)).alias("candidate", "prediction")
+    predicted = F.posexplode(predictions(leaves)).alias("pos", "prediction")
     return reached.select(*table.columns, predicted)

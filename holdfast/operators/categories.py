@@ -80,6 +80,13 @@ class CategoryCodes:
             narrow[row.column_name].append(row.category)
         return cls(sizes, narrow, index.where(~is_narrow) if len(narrow) < len(sizes) else None)
 
+    def categories(self, name: str) -> list[str] | None:
+        """All of a column's categories in code order, however many; None if it is not coded."""
+        if name in self.narrow or name not in self.sizes:
+            return self.narrow.get(name)
+        index = self.wide.where(F.col("column_name") == name).select("code", "category")
+        return [row.category for row in sorted(index.collect())]
+
     def encode(self, df: DataFrame) -> DataFrame:
         """Replace each column by its code, after the other columns. Unknown values become null."""
         codes = {}

@@ -17,6 +17,7 @@ from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import small_table
 
 OK, INCOMPLETE, UNSEEN_CATEGORY = "ok", "incomplete", "unseen_category"
+UNSEEN_CODE = -1.0
 
 _SAVED_FEATURES = (
     "position int, name string, size bigint, categories array<string>, splits array<double>"
@@ -66,11 +67,6 @@ class FeatureEncoder:
         """The source column of each slot of the vector."""
         return [*self.codes.sizes, *self.splits]
 
-    @property
-    def is_empty(self) -> bool:
-        """Whether the encoder was fitted on no values at all."""
-        return not any([*self.codes.sizes.values(), *self.splits.values()])
-
     def encode(self, df: DataFrame) -> DataFrame:
         """Replace the feature columns by codes and add their vector.
 
@@ -109,6 +105,15 @@ class FeatureEncoder:
             .drop("_complete", *self.feature_names)
         )
 
+    def encode_observed(self, df: DataFrame) -> DataFrame:
+        """Replace each uncleaned feature by its code: null if missing, ``UNSEEN_CODE`` if new."""
+        names = list(self.codes.sizes)
+        fallbacks = F.array(*(F.when(F.col(name).isNotNull(), UNSEEN_CODE) for name in names))
+        parsed = cast_columns(df, dict.fromkeys(self.splits, "double"))
+        coded = self._known_codes(parsed.withColumn("_fallbacks", fallbacks))
+        codes = {name: F.coalesce(name, F.col("_fallbacks")[at]) for at, name in enumerate(names)}
+        return coded.withColumns(codes).drop("_fallbacks")
+
     def _known_codes(self, df: DataFrame) -> DataFrame:
         return quantile_bins(self.codes.encode(df), self.splits)
 

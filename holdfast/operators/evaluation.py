@@ -22,18 +22,12 @@ METRICS = ("auc", "accuracy", "f1")
 
 
 def evaluate(
-    df: DataFrame,
-    by: Sequence[str] = (),
-    label: str = LABEL,
-    prediction: str = "prediction",
-    weight: str | None = None,
+    df: DataFrame, by: Sequence[str] = (), label: str = LABEL, prediction: str = "prediction"
 ) -> DataFrame:
-    """Per group, the confusion counts and :func:`with_metrics`. A row counts ``weight`` times."""
-    rows = F.col(weight) if weight else F.lit(1)
+    """Per group, the confusion counts and :func:`with_metrics`."""
 
     def count(actual: int, predicted: int) -> Column:
-        matches = (F.col(label) == actual) & (F.col(prediction) == predicted)
-        return F.coalesce(F.sum(F.when(matches, rows)), F.lit(0))
+        return F.count_if((F.col(label) == actual) & (F.col(prediction) == predicted))
 
     counts = [count(*case).alias(name) for name, case in CONFUSION.items()]
     return with_metrics(df.groupBy(*by).agg(*counts))

@@ -16,12 +16,12 @@ RESAMPLERS = (NONE, OVERSAMPLE, UNDERSAMPLE, SMOTE)
 
 
 def resample(train: DataFrame, resampler: str, ratio: int, direction: str = AWAY) -> DataFrame:
-    """The id, vector and label of each row of one training set. ``direction`` is for SMOTE."""
+    """The key, vector and label of each row of one training set. ``direction`` is for SMOTE."""
     rows = train.select(CUSTOMER_ID, FEATURES, LABEL)
     if resampler == NONE:
         return rows
     if resampler == OVERSAMPLE:
-        return oversample(rows, ratio).select(*rows.columns)
+        return oversample(rows, ratio)
     if resampler == UNDERSAMPLE:
         return undersample(rows, ratio)
     if resampler == SMOTE:
@@ -34,7 +34,10 @@ def resample(train: DataFrame, resampler: str, ratio: int, direction: str = AWAY
 
 def class_balance(training_sets: Mapping[str, DataFrame], ratio: int) -> DataFrame:
     """Per training set and class, the rows and the distinct vectors, beside the imbalance ratio."""
-    tagged = [rows.withColumn("resampler", F.lit(name)) for name, rows in training_sets.items()]
+    tagged = [
+        rows.select(F.lit(name).alias("resampler"), FEATURES, LABEL)
+        for name, rows in training_sets.items()
+    ]
     return (
         union_all(*tagged)
         .groupBy("resampler", LABEL)

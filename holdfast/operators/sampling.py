@@ -12,6 +12,7 @@ from holdfast.schema import CHURNER, CUSTOMER_ID, LABEL, SEED, STAYER
 TRAIN, TEST = "train", "test"
 TRAIN_SHARE = 0.7
 FOLDS = 3
+COPIES_AT_ONCE = 10_000
 
 
 class Split(NamedTuple):
@@ -81,10 +82,21 @@ def rarest_class(df: DataFrame, label: str) -> Any:
 
 
 def oversample(df: DataFrame, ratio: int | None = None, label: str = LABEL) -> DataFrame:
-    """Every churner ``ratio`` times and every stayer once, numbered in ``copy_no``."""
+    """Every churner ``ratio`` times and every stayer once, numbered in ``copy_no``.
+
+    Where churners are so rare that one needs more than ``COPIES_AT_ONCE`` copies, the further ones
+    are made in runs of that length, which are spread over all tasks.
+    """
     ratio = ratio or class_sizes(df, label).imbalance_ratio
-    copies = F.when(F.col(label) == CHURNER, ratio).otherwise(1).cast("bigint")
-    return df.withColumn("copy_no", F.explode(F.sequence(F.lit(1), copies)))
+    starts = df.withColumn("_first", F.lit(1).cast("bigint"))
+    if ratio > COPIES_AT_ONCE:
+        firsts = F.sequence(F.lit(COPIES_AT_ONCE + 1), F.lit(ratio), F.lit(COPIES_AT_ONCE))
+        further = filter_class(df, CHURNER, label).withColumn("_first", F.explode(firsts))
+        tasks = df.sparkSession.sparkContext.defaultParallelism
+        starts = starts.unionByName(further.repartition(tasks, *further.columns))
+    last = F.least(F.col("_first") + COPIES_AT_ONCE - 1, F.lit(ratio))
+    copies = F.sequence("_first", F.when(F.col(label) == CHURNER, last).otherwise(1))
+    return starts.withColumn("copy_no", F.explode(copies)).drop("_first")
 
 
 def undersample(

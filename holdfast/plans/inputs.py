@@ -22,8 +22,8 @@ from holdfast.schema import (
     TEXT_COLUMNS,
 )
 from holdfast.sources.csv_exports import restore_files
-from holdfast.sources.scratch import materialize, scratch_folder
-from holdfast.sources.tables import read_spread, read_table
+from holdfast.sources.scratch import lasting_folder, materialize, scratch_folder
+from holdfast.sources.tables import read_table
 
 EXTRACT = "churn_extract"
 CSV_LINES = "churn_csv_lines"
@@ -40,13 +40,13 @@ EMBEDDING_WIDTH = 64
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job stores its tables and models: the caller's folder, or else scratch space."""
-    return output or scratch_folder(spark)
+    return output or lasting_folder(spark)
 
 
 def csv_location(spark: SparkSession, data_dir: str) -> str:
     """A folder with the CSV exports that the data folder archives line by line."""
     location = f"{scratch_folder(spark)}/exports"
-    restore_files(read_spread(spark, data_dir, CSV_LINES), location)
+    restore_files(read_table(spark, data_dir, CSV_LINES), location)
     return location
 
 
@@ -90,16 +90,18 @@ def study_split(encoder: FeatureEncoder, cleaned: DataFrame) -> Split:
     return train_test_split(encoder.encode_stored(cleaned, [CUSTOMER_ID, LABEL]))
 
 
-def prepared_split(spark: SparkSession, data_dir: str) -> Split:
-    """The :func:`study_split` of the extract, with codes fitted on all cleaned customers."""
+def prepared_split(spark: SparkSession, data_dir: str) -> tuple[FeatureEncoder, Split]:
+    """An encoder fitted on all cleaned customers of the extract, and their :func:`study_split`."""
     cleaned = stored_customers(spark, data_dir)
-    return study_split(FeatureEncoder.fit(cleaned), cleaned)
+    encoder = FeatureEncoder.fit(cleaned)
+    return encoder, study_split(encoder, cleaned)
 
 
-def unique_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids and the uncleaned feature columns of each scoring request, once."""
+def unique_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The ids, the uncleaned features and the given columns of each scoring request, once."""
     requests = read_table(spark, data_dir, REQUESTS)
-    return requests.select(REQUEST_ID, CUSTOMER_ID, *MODEL_FEATURES).dropDuplicates([REQUEST_ID])
+    needed = requests.select(REQUEST_ID, CUSTOMER_ID, *MODEL_FEATURES, *columns)
+    return needed.dropDuplicates([REQUEST_ID])
 
 
 def source_sections(spark: SparkSession, data_dir: str) -> Sections:

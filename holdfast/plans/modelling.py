@@ -2,15 +2,17 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.predicates import yes_no_value
-from holdfast.models import comparison, explain, tuning
+from holdfast.models import comparison, explain, forecast, tuning
 from holdfast.models.examples import Examples
 from holdfast.models.learners import (
+    DECISION_TREE,
+    MAX_BINS,
+    RANDOM_FOREST,
     ChurnModel,
-    TreeClassifier,
     fit_decision_tree,
     fit_kmeans,
     fit_random_forest,
@@ -18,9 +20,7 @@ from holdfast.models.learners import (
 from holdfast.models.scorer import ChurnScorer
 from holdfast.operators import sampling
 from holdfast.operators.encoding import FeatureEncoder
-from holdfast.operators.evaluation import CONFUSION, METRICS, roc_curve
-from holdfast.operators.profiling import text_columns
-from holdfast.operators.quantiles import RANK_ERROR
+from holdfast.operators.evaluation import CONFUSION, METRICS, ranking_auc, roc_curve
 from holdfast.operators.sections import BOOKKEEPING, QUARTER, QUARTER_KEY, assemble_customers
 from holdfast.operators.smote import TOWARD
 from holdfast.plans.inputs import (
@@ -39,13 +39,11 @@ from holdfast.schema import (
     FEATURES,
     LABEL,
     MODEL_FEATURES,
+    STAYER,
 )
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import materialize, scratch_scope
 from holdfast.sources.tables import write_table
 
-# The backtest cuts its numbers into deciles: churn is rare per quarter and lies in narrow ranges.
-BACKTEST_BINS = 10
-
 
 def kmeans_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the training customers in two, match clusters to classes, and predict everyone."""
@@ -74,24 +72,57 @@ def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.cluster_profile(customers, fit_kmeans(Examples.of(customers), align=False))
 
 
+@scratch_scope()
 def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a decision tree fitted on all customers as a table of its splits and leaves."""
-    tree = fit_decision_tree(Examples.of(labelled_vectors(spark, data_dir)))
+    tree = fit_decision_tree(Examples.of(labelled_vectors(spark, data_dir), nominal=True))
     return explain.tree_nodes(spark, tree, MODEL_FEATURES)
 
 
+@scratch_scope()
+def nominal_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the customers into churn segments, and state each one's rules in category names."""
+    cleaned = stored_customers(spark, data_dir)
+    encoder = FeatureEncoder.fit(cleaned)
+    customers = encoder.encode_stored(cleaned, [CUSTOMER_ID, LABEL])
+    examples = Examples.of(customers, nominal=True)
+    tree = fit_decision_tree(examples, max_bins=max([MAX_BINS, *examples.code_counts]))
+    return explain.segment_rules(customers, tree, encoder)
+
+
+@scratch_scope()
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the sixteen features by how much a forest fitted on all customers relies on them."""
-    forest = fit_random_forest(Examples.of(labelled_vectors(spark, data_dir)))
+    forest = fit_random_forest(Examples.of(labelled_vectors(spark, data_dir), nominal=True))
     return explain.feature_importance(spark, forest, MODEL_FEATURES)
 
 
+@scratch_scope()
 def compare_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare three models under four ways of balancing the classes, and store the predictions."""
-    split = prepared_split(spark, data_dir)
+    _, split = prepared_split(spark, data_dir)
     return comparison.compare_models(split, output_folder(spark, output)).scores
 
 
+def compare_models_by_probability(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Rank the eight tree and forest models by how well their probabilities order the customers.
+
+    Resampling mostly moves the cut-off, which the AUC of hard predictions rewards and this one
+    does not. The test probabilities are stored.
+    """
+    output, key = output_folder(spark, output), comparison.MODEL_KEY
+    with scratch_scope():
+        _, split = prepared_split(spark, data_dir)
+        result = comparison.compare_models(split, output, families=(DECISION_TREE, RANDOM_FOREST))
+    areas = ranking_auc(result.predictions, "probability", key)
+    scores = result.scores.join(areas.select(*key, F.col("auc").alias("ranking_auc")), key, "left")
+    rank = F.row_number().over(Window.orderBy(F.desc("ranking_auc"), *key)).alias("model_rank")
+    return scores.select(*key, rank, "ranking_auc", "auc", "train_rows", *CONFUSION)
+
+
+@scratch_scope()
 def compare_models_leak_free(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -105,6 +136,7 @@ def compare_models_leak_free(
     encoder = FeatureEncoder.fit(sampling.train_test_split(customers).train, continuous=continuous)
     split = study_split(encoder, customers)
     output = output_folder(spark, output)
+    encoder.save(spark, f"{output}/encoder")
     return comparison.compare_models(split, output, TOWARD, align_clusters=True).scores
 
 
@@ -118,14 +150,16 @@ def tune_random_forest(spark: SparkSession, data_dir: str, output: str | None =
     return _search(spark, data_dir, tuning.RANDOM_FOREST_GRID, output).drop("max_bins")
 
 
+@scratch_scope()
 def best_model_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run both searches, store the winners, and report their parameters and held-out scores."""
-    split = prepared_split(spark, data_dir)
-    scores = comparison.tune_models(split, output_folder(spark, output)).scores
+    encoder, split = prepared_split(spark, data_dir)
+    winners = comparison.tune_models(split, ChurnScorer(encoder), output_folder(spark, output))
     search = ["max_depth", "max_bins", "num_trees", "mean_f1", "train_rows"]
-    return scores.select("model", *search, *CONFUSION, *METRICS)
+    return winners.scores.select("model", *search, *CONFUSION, *METRICS)
 
 
+@scratch_scope()
 def score_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save the churn model, then reload it to score the requests into a stored table."""
     output = output_folder(spark, output)
@@ -139,39 +173,54 @@ def latest_quarter_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Status columns describe the outcome, so only demographics, services and population are used.
     """
+    rows, features = _quarterly_rows(spark, data_dir)
+    rows = rows.where(F.col(LABEL).isNotNull())
+    is_latest = F.col(QUARTER) == F.lit(rows.agg(F.max(QUARTER)).first()[0])
+    return forecast.predict_rare_churn(rows.where(~is_latest), rows.where(is_latest), features, LABEL)
+
+
+def next_quarter_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each remaining customer's chance of leaving next quarter, and the value at stake.
+
+    A quarter's own satisfaction and churn scores are known before the next, so they may be used.
+    """
+    known_early = ["satisfaction_score", "churn_score"]
+    rows, features = _quarterly_rows(spark, data_dir, "cltv", *known_early)
+    outcomes = forecast.next_quarter_values(rows, LABEL).withColumnRenamed(LABEL, "left_next")
+    remaining = materialize(sampling.filter_class(rows, STAYER).join(outcomes, QUARTER_KEY, "left"))
+    train = remaining.where(F.col("left_next").isNotNull())
+    scored = forecast.predict_rare_churn(train, remaining, features + known_early, "left_next")
+    scored = materialize(scored.select(*QUARTER_KEY, "cltv", "left_next", "probability"))
+    loss = F.col("probability") * F.col("cltv")
+    return forecast.calibrate(scored, "left_next").withColumn("expected_loss", loss)
+
+
+def _quarterly_rows(
+    spark: SparkSession, data_dir: str, *status_columns: str
+) -> tuple[DataFrame, list[str]]:
+    """The stored, labelled rows of the joined sections, and the columns that describe a customer."""
     sections = source_sections(spark, data_dir)
     described = [*sections.demographics.columns, *sections.services.columns, "population"]
     features = [name for name in described if name not in (*QUARTER_KEY, *BOOKKEEPING)]
     label = yes_no_value(F.col("churn_label")).alias(LABEL)
-    rows = assemble_customers(sections).select(*QUARTER_KEY, label, *features)
-    rows = materialize(rows.where(F.col(LABEL).isNotNull()))
-
-    is_latest = F.col(QUARTER) == F.lit(rows.agg(F.max(QUARTER)).first()[0])
-    train, test = rows.where(~is_latest), rows.where(is_latest)
-    text = text_columns(rows, exclude=QUARTER_KEY)
-    numbers = [name for name in features if name not in text]
-    encoder = FeatureEncoder.fit(train, text, numbers, BACKTEST_BINS, RANK_ERROR)
-
-    forest, sizes = TreeClassifier(None), sampling.class_sizes(train)
-    if sizes.has_both:
-        balanced = sampling.oversample(encoder.encode(train), sizes.imbalance_ratio)
-        forest = fit_random_forest(Examples.of(balanced))
-    return forest.predict(encoder.encode(test).select(*QUARTER_KEY, LABEL, FEATURES)).drop(FEATURES)
+    rows = assemble_customers(sections).select(*QUARTER_KEY, label, *status_columns, *features)
+    return materialize(rows), features
 
 
 def _fit_and_predict(
     spark: SparkSession, data_dir: str, fit: Callable[[Examples], ChurnModel]
 ) -> DataFrame:
     customers = labelled_vectors(spark, data_dir)
-    model = fit(Examples.of(sampling.train_test_split(customers).train))
+    model = fit(Examples.of(sampling.train_test_split(customers).train, nominal=True))
     sided = customers.select(CUSTOMER_ID, sampling.split_side().alias("split"), LABEL, FEATURES)
     return model.predict(sided).drop(FEATURES)
 
 
+@scratch_scope()
 def _search(
     spark: SparkSession, data_dir: str, grid: Sequence[tuning.Candidate], output: str | None
 ) -> DataFrame:
-    train = sampling.train_test_split(labelled_vectors(spark, data_dir)).train
-    result = tuning.tune(tuning.folded_examples(train), grid)
-    result.save(spark, output_folder(spark, output))
+    encoder, split = prepared_split(spark, data_dir)
+    result = tuning.tune(tuning.folded_examples(split.train, nominal=True), grid)
+    result.save(spark, output_folder(spark, output), ChurnScorer(encoder))
     return result.to_table(spark)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import sampling
 from holdfast.operators.encoding import assemble_features
+from holdfast.operators.neighbors.search import PIVOTS
 from holdfast.operators.ranking import random_pick_per_group
 from holdfast.operators.rebalancing import RESAMPLERS, class_balance, resample
 from holdfast.operators.smote import AWAY, TOWARD, Smote
@@ -65,7 +66,8 @@ def smote_extrapolate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enlarge the rarest class of the embeddings by stepping toward near neighbours."""
-    return Smote("vec_id", direction=TOWARD).enlarge(labelled_embeddings(spark, data_dir), "label")
+    smote = Smote("vec_id", direction=TOWARD, method=PIVOTS)
+    return smote.enlarge(labelled_embeddings(spark, data_dir), "label")
 
 
 def smote_mixed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def rebalance_training_sets(
     The report is empty if a class is absent from the training rows, as nothing can be balanced.
     """
     output = output_folder(spark, output)
-    train, test = prepared_split(spark, data_dir)
+    _, (train, test) = prepared_split(spark, data_dir)
     sizes = sampling.class_sizes(train)
 
     def store(name: str) -> DataFrame:

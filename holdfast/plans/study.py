@@ -1,76 +1,184 @@
 """The whole churn study, from CSV files to compared and tuned models."""
 
 import logging
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.models.comparison import MODEL_KEY, compare_models, tune_models
+from holdfast.models.scorer import ChurnScorer
 from holdfast.operators.categories import CategoryCodes
 from holdfast.operators.charts import write_charts
-from holdfast.operators.cleaning import clean_table
-from holdfast.operators.correlation import correlation_matrix
+from holdfast.operators.cleaning import CleaningRules, clean_table
+from holdfast.operators.correlation import correlation_matrix, prune_correlated
 from holdfast.operators.encoding import FeatureEncoder
 from holdfast.operators.evaluation import CONFUSION, METRICS
-from holdfast.operators.profiling import missing_profile, schema_profile
+from holdfast.operators.profiling import missing_profile, schema_profile, text_columns
 from holdfast.operators.rebalancing import class_balance
 from holdfast.operators.reshape import feature_names, union_all
 from holdfast.operators.sampling import Split
 from holdfast.plans.inputs import csv_location, output_folder, study_split
-from holdfast.schema import CUSTOMER_ID, LABEL, MODEL_FEATURES, TEXT_COLUMNS
+from holdfast.schema import CUSTOMER_ID, LABEL, MODEL_FEATURES, NUMERIC_COLUMNS, TEXT_COLUMNS
 from holdfast.session import run_concurrently
-from holdfast.sources.csv_exports import load_files
-from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import write_table
+from holdfast.sources.csv_exports import EXTRACT_LAYOUT, CsvLayout, load_files, unexpected_headers
+from holdfast.sources.csv_headers import load_by_header, with_inferred_types
+from holdfast.sources.scratch import scratch_scope
+from holdfast.sources.tables import small_table, write_table
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class ColumnRoles:
+    """What the columns of an export are for, by their headers. Any other column is a feature.
+
+    ``numeric_text`` are amounts even if some of their fields are not numbers. Of correlated
+    features, the ``preferred`` ones are kept first.
+    """
+
+    id: str
+    label: str
+    dropped: Sequence[str] = ()
+    numeric_text: Sequence[str] = ()
+    preferred: Sequence[str] = ()
+
+
+EXTRACT_ROLES = ColumnRoles(
+    "CustomerID",
+    "Churn Value",
+    ("Count", "Country", "State", "City", "Lat Long", "Churn Label", "Churn Reason"),
+    ("Total Charges",),
+    ("Zip Code", "Monthly Charges", "Total Charges", "Streaming Movies", "Online Security"),
+)
+
+
+@scratch_scope()
 def churn_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole study on the CSV exports: profiles, twelve compared models and two tuned."""
     return run_study(spark, csv_location(spark, data_dir), output_folder(spark, output))
 
 
-def run_study(spark: SparkSession, csv_files: str, output: str) -> DataFrame:
-    """Study the customers in CSV files, and return the held-out scores of fourteen models.
+@scratch_scope()
+def study_by_header(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the study with columns named by the headers, and types and features chosen by the data."""
+    location = csv_location(spark, data_dir)
+    return run_study_by_header(spark, location, output_folder(spark, output), EXTRACT_ROLES)
+
+
+@scratch_scope()
+def run_study(
+    spark: SparkSession, csv_files: str, output: str, layout: CsvLayout = EXTRACT_LAYOUT
+) -> DataFrame:
+    """Study customer extracts in CSV files, and return the held-out scores of fourteen models.
 
-    Everything is stored under ``output``:
+    Fields are read by their position in ``layout``. Everything is stored under ``output``:
 
     - ``load``: the typed rows and the quarantined lines; ``customers``: the cleaned rows
+    - ``unexpected_headers``: the files that do not start with the layout's header
     - ``charts``, ``missing_values``, ``schema`` and ``correlation``: the profiles
     - ``comparison``: the class balance of the four training sets, and twelve models' predictions
-    - ``tuning``: the candidates of both searches, the winners, their models and their predictions
+    - ``tuning``: the candidates of both searches, the winners, their scorers and their predictions
     - ``summary``: the returned table
     """
-    extract = load_files(spark, csv_files, f"{output}/load").accepted.drop("file_name")
+    extract = load_files(spark, csv_files, f"{output}/load", layout).accepted.drop("file_name")
     cleaned = write_table(clean_table(extract), f"{output}/customers")
-    counts = {"loaded_rows": extract.count(), "clean_rows": cleaned.count()}
-    logger.info("Loaded %(loaded_rows)d rows, of which cleaning leaves %(clean_rows)d.", counts)
+
+    def check_headers() -> None:
+        found = unexpected_headers(spark, csv_files, layout)
+        if files := write_table(found, f"{output}/unexpected_headers").count():
+            logger.warning("%d files do not start with the expected header.", files)
 
     scores, *_ = run_concurrently(
         spark,
-        lambda: _fit_models(cleaned, output),
+        lambda: _fit_models(cleaned, ChurnScorer(FeatureEncoder.fit(cleaned)), output),
         lambda: write_charts(extract, f"{output}/charts"),
         lambda: write_table(missing_profile(extract), f"{output}/missing_values"),
         lambda: write_table(schema_profile(cleaned), f"{output}/schema"),
         lambda: write_table(_correlate(cleaned), f"{output}/correlation"),
+        check_headers,
     )
-    sizes = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
-    summary = scores.select(*MODEL_KEY, "tuned", *sizes, "train_rows", *CONFUSION, *METRICS)
+    return _summarize(scores, _row_counts(extract, cleaned), output)
+
+
+@scratch_scope()
+def run_study_by_header(
+    spark: SparkSession, csv_files: str, output: str, roles: ColumnRoles
+) -> DataFrame:
+    """Like :func:`run_study` for CSV files of any layout, without the charts.
+
+    The columns that all files name alike are used. Types are inferred, and of each set of
+    correlated features one is kept. ``load`` reports the rejected files and lines and the headers
+    that differ. ``columns`` gives the plain name under which each header's column is stored, while
+    the profiles speak of the headers, and the saved scorers take rows under their headers.
+    """
+    load = load_by_header(spark, csv_files, f"{output}/load", [roles.id, roles.label])
+    names = {
+        header: f"c{number}_{re.sub('[^a-z0-9]+', '_', header.lower())}"
+        for number, header in enumerate(load.names)
+    } | {roles.id: CUSTOMER_ID, roles.label: LABEL}
+    headers = {name: header for header, name in names.items()}
+
+    def named(wanted: Sequence[str]) -> list[str]:
+        return [names[header] for header in wanted if header in names]
+
+    loaded, parsed = load.table(names), [LABEL, *named(roles.numeric_text)]
+    features = feature_names(loaded, LABEL, [CUSTOMER_ID, *named(roles.dropped)])
+    typed = with_inferred_types(loaded, [name for name in features if name not in parsed])
+    cleaned = clean_table(typed, CleaningRules(CUSTOMER_ID, LABEL, named(roles.dropped), parsed))
+    cleaned = write_table(cleaned.withColumn(LABEL, F.col(LABEL).cast("int")), f"{output}/customers")
+
+    text = text_columns(cleaned, [CUSTOMER_ID])
+    coded = CategoryCodes.fit(cleaned, text).encode(cleaned)
+    pruning = prune_correlated(coded, features, prefer=named(roles.preferred))
+    categorical = [name for name in pruning.kept if name in text]
+    continuous = [name for name in pruning.kept if name not in text]
+    encoder = FeatureEncoder.fit(cleaned, categorical, continuous)
+    scorer = ChurnScorer(encoder, renames={headers[name]: name for name in pruning.kept})
+
+    reports = {
+        "columns": small_table(spark, names.items(), "header string, column_name string"),
+        "missing_values": missing_profile(loaded).replace(headers),
+        "correlation": pruning.matrix.replace(headers),
+    }
+    scores, *_ = run_concurrently(
+        spark,
+        lambda: _fit_models(cleaned, scorer, output),
+        *(partial(write_table, report, f"{output}/{name}") for name, report in reports.items()),
+    )
+    chosen = {"feature_names": pruning.kept, "categorical_names": categorical}
+    lists = [
+        F.lit([headers[name] for name in listed]).cast("array<string>").alias(title)
+        for title, listed in chosen.items()
+    ]
+    return _summarize(scores, [*_row_counts(loaded, cleaned), *lists], output)
+
+
+def _row_counts(loaded: DataFrame, cleaned: DataFrame) -> list[Column]:
+    counts = {"loaded_rows": loaded.count(), "clean_rows": cleaned.count()}
+    logger.info("Loaded %(loaded_rows)d rows, of which cleaning left %(clean_rows)d.", counts)
+    return [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
+
+
+def _summarize(scores: DataFrame, facts: Sequence[Column], output: str) -> DataFrame:
+    summary = scores.select(*MODEL_KEY, "tuned", *facts, "train_rows", *CONFUSION, *METRICS)
     return write_table(summary, f"{output}/summary")
 
 
 def _correlate(cleaned: DataFrame) -> DataFrame:
-    coded = materialize(CategoryCodes.fit(cleaned, TEXT_COLUMNS).encode(cleaned))
-    return correlation_matrix(coded, feature_names(coded, LABEL, [CUSTOMER_ID]), MODEL_FEATURES)
+    coded = CategoryCodes.fit(cleaned, TEXT_COLUMNS).encode(cleaned)
+    return correlation_matrix(coded, [*NUMERIC_COLUMNS, *TEXT_COLUMNS], MODEL_FEATURES)
 
 
-def _fit_models(cleaned: DataFrame, output: str) -> DataFrame:
-    split = study_split(FeatureEncoder.fit(cleaned), cleaned)
+def _fit_models(cleaned: DataFrame, scorer: ChurnScorer, output: str) -> DataFrame:
+    split = study_split(scorer.encoder, cleaned)
     compared, tuned = run_concurrently(
         cleaned.sparkSession,
         lambda: _compare(split, f"{output}/comparison"),
-        lambda: _tune(split, f"{output}/tuning"),
+        lambda: _tune(split, scorer, f"{output}/tuning"),
     )
     return union_all(
         compared.withColumn("tuned", F.lit(False)),
@@ -84,8 +192,8 @@ def _compare(split: Split, folder: str) -> DataFrame:
     return result.scores
 
 
-def _tune(split: Split, folder: str) -> DataFrame:
-    winners = tune_models(split, folder)
+def _tune(split: Split, scorer: ChurnScorer, folder: str) -> DataFrame:
+    winners = tune_models(split, scorer, folder)
     for family, search in winners.searches.items():
         logger.info("The best %s is %s.", family, search.best)
     return write_table(winners.scores, f"{folder}/winners")

@@ -9,9 +9,17 @@ from holdfast.session import build_session
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
+def _data_folder(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
@@ -23,12 +31,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -82,7 +90,9 @@ def as_if_huge(configure, monkeypatch):
         "operators.neighbors.cells.SAMPLES_PER_CELL": 8,
         "operators.neighbors.cells.SAMPLE_NUMBERS": 500,
         "operators.neighbors.cells.TASK_NUMBERS": 1000,
-        "models.examples.RESOLUTION": 200,
+        "operators.neighbors.blocks.TILE_NUMBERS": 1000,
+        "operators.sampling.COPIES_AT_ONCE": 2,
+        "models.examples.PARTITION_EXAMPLES": 300,
         "sources.tables.SPREAD_BELOW_BYTES_PER_CORE": 0,
     }
     for name, value in limits.items():

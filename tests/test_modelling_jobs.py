@@ -1,5 +1,7 @@
 """What must hold for the model jobs, whose exact results are open."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,8 +9,12 @@ from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     RandomForestClassificationModel,
 )
+from pyspark.sql import functions as F
 
-from holdfast.plans import features, modelling, quality, resampling, subscribers
+from holdfast.models.scorer import ChurnScorer
+from holdfast.operators.encoding import FeatureEncoder
+from holdfast.operators.sampling import split_side
+from holdfast.plans import features, inputs, modelling, quality, resampling, subscribers
 from holdfast.schema import MODEL_FEATURES
 
 
@@ -120,6 +126,33 @@ def test_the_published_tree_routes_rows_as_it_says_and_splits_well(result, mediu
     assert not reaching
 
 
+def test_segment_rules_divide_the_customers_by_subsets_of_codes(result, medium_dir, customers):
+    rules = result(modelling.nominal_tree_rules, medium_dir).sort_values(["segment_id", "step"])
+    names = result(features.category_index, medium_dir).set_index(["column_name", "code"]).category
+
+    def best_subset_fall(frame):
+        """The best that splitting off the codes with more than some number of churners can do."""
+        ranked = {f: frame.groupby(f).churn_value.transform("sum") for f in MODEL_FEATURES}
+        return max(best_threshold_fall(frame.assign(**ranked), f) for f in MODEL_FEATURES)
+
+    members = []
+    for segment, steps in rules.groupby("segment_id"):
+        frame = customers
+        assert list(steps.step) == list(range(1, segment.bit_length()))
+        for step in steps.itertuples():
+            taken = frame[step.feature].isin(step.codes)
+            assert gini_fall(frame.churn_value, taken) >= best_subset_fall(frame) - 1e-9
+            frame = frame[taken]
+            assert list(step.codes) == sorted(frame[step.feature].unique())
+            if step.feature in names:
+                assert list(step.categories) == list(names[step.feature].loc[step.codes])
+            else:
+                assert step.categories is None
+        assert (step.customers, step.churned) == (len(frame), frame.churn_value.sum())
+        members += list(frame.customer_id)
+    assert sorted(members) == sorted(customers.customer_id)
+
+
 def test_the_strongest_feature_ranks_high_in_importance(result, medium_dir, customers):
     ranking = result(modelling.forest_feature_importance, medium_dir).sort_values("importance_rank")
     strongest = max(MODEL_FEATURES, key=lambda feature: best_threshold_fall(customers, feature))
@@ -141,6 +174,38 @@ def test_twelve_models_are_compared_on_one_test_set(spark, medium_dir, customers
         assert row.f1 == pytest.approx(weighted_f1(own.churn_value, own.prediction))
 
 
+def test_models_are_ranked_by_their_stored_probabilities(spark, medium_dir, customers, tmp_path):
+    ranking = modelling.compare_models_by_probability(spark, medium_dir, str(tmp_path)).toPandas()
+    assert_scored_on_the_test_rows(ranking, customers)
+    assert list(ranking.model_rank) == [*range(1, 9)] and ranking.ranking_auc.is_monotonic_decreasing
+    assert (ranking.ranking_auc >= ranking.auc - 0.02).all()
+    forests = ranking[ranking.model == "random_forest"]
+    assert forests.ranking_auc.min() >= auc(customers.churn_value, customers.churn_score) - 0.04
+    predictions = pd.read_parquet(tmp_path / "predictions").groupby(["model", "resampler"])
+    for row in ranking.itertuples():
+        own = predictions.get_group((row.model, row.resampler))
+        assert row.ranking_auc == pytest.approx(auc(own.churn_value, own.probability))
+
+
+def test_changed_test_rows_leave_the_leak_free_codes_alone(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(modelling.comparison, "compare_models", Mock())
+    cleaned, is_test = inputs.cleaned_extract(spark, small_dir), split_side() == "test"
+    changes = {"contract": F.lit("Decade"), "cltv": F.col("cltv") + 10**6}
+    changes = {name: F.when(is_test, new).otherwise(F.col(name)) for name, new in changes.items()}
+    encoders = []
+    for name, table in {"same": cleaned, "changed": cleaned.withColumns(changes)}.items():
+        table.write.parquet(f"{tmp_path}/{name}/churn_extract.parquet")
+        modelling.compare_models_leak_free(spark, f"{tmp_path}/{name}", f"{tmp_path}/{name}")
+        encoders.append(FeatureEncoder.load(spark, f"{tmp_path}/{name}/encoder"))
+    assert encoders[0] == encoders[1] and "churn_score" not in encoders[0].feature_names
+
+
+def test_a_tree_is_the_same_on_the_paths_for_huge_tables(spark, small_dir, request):
+    expected = modelling.decision_tree_nodes(spark, small_dir).collect()
+    request.getfixturevalue("as_if_huge")
+    assert modelling.decision_tree_nodes(spark, small_dir).collect() == expected
+
+
 def test_models_without_leaks_keep_up_with_the_contract_rule(result, medium_dir, customers):
     scores = result(modelling.compare_models_leak_free, medium_dir)
     assert_scored_on_the_test_rows(scores, customers)
@@ -168,7 +233,12 @@ def test_the_report_names_both_winners(spark, result, medium_dir, customers, tmp
         candidates = result(job, medium_dir)
         (best,) = candidates[candidates.is_best].merge(report[report.model == name]).itertuples()
         assert len(candidates) == 9 and best.mean_f1 == candidates.mean_f1.max()
-        assert model_class.load(str(tmp_path / name / "model")).getMaxDepth() == best.max_depth
+        scorer = ChurnScorer.load(spark, str(tmp_path / name / "scorer"))
+        assert isinstance(scorer.model.fitted, model_class)
+        assert scorer.model.fitted.getMaxDepth() == best.max_depth
+        answers = scorer.score(inputs.unique_requests(spark, medium_dir)).toPandas()
+        assert answers.prediction.notna().equals(answers.outcome == "ok")
+        assert 0 < answers.prediction.mean() < 1
 
 
 def test_requests_are_scored_in_line_with_observed_churn(result, medium_dir, customers):
@@ -193,6 +263,25 @@ def test_the_backtest_predicts_the_latest_quarter(result, medium_dir):
     assert auc(labels, test.probability) >= auc(labels, test.contract == "Month-to-Month") - 0.02
 
 
+def test_the_forecast_is_calibrated_and_beats_the_contract_rule(result, medium_dir):
+    wide = result(subscribers.assemble_customers, medium_dir)
+    quarters = sorted(wide.fiscal_quarter.unique())
+    later = wide[["customer_id"]].assign(
+        fiscal_quarter=wide.fiscal_quarter.map(dict(zip(quarters[1:], quarters))),
+        outcome=wide.churn_label.map({"Yes": 1, "No": 0}),
+    )
+    remaining = wide[wide.churn_label == "No"].merge(later, how="left")
+    forecast = result(modelling.next_quarter_value_at_risk, medium_dir)
+    frame = forecast.merge(remaining, validate="one_to_one")
+    assert len(frame) == len(forecast) == len(remaining) and frame.left_next.equals(frame.outcome)
+    assert frame.probability.between(0, 1).all()
+    assert np.allclose(frame.expected_loss, frame.probability * frame.cltv, equal_nan=True)
+    train = frame.dropna(subset="left_next")
+    assert train.probability.mean() == pytest.approx(train.left_next.mean(), abs=0.002)
+    monthly = train.contract == "Month-to-Month"
+    assert auc(train.left_next, train.probability) >= auc(train.left_next, monthly)
+
+
 def test_the_backtest_scores_rows_with_missing_values(result, odd_dir):
     predictions = result(modelling.latest_quarter_backtest, odd_dir)
     assert len(predictions) and predictions.probability.between(0, 1).all()
@@ -207,6 +296,9 @@ def test_the_backtest_scores_rows_with_missing_values(result, odd_dir):
         modelling.compare_models,
         modelling.score_requests,
         modelling.latest_quarter_backtest,
+        modelling.nominal_tree_rules,
+        modelling.compare_models_by_probability,
+        modelling.next_quarter_value_at_risk,
     ],
 )
 def test_without_customers_there_is_nothing_to_report(result, empty_dir, job):

@@ -7,7 +7,7 @@ from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from holdfast.models import learners, tuning
-from holdfast.models.examples import TARGET, WEIGHT, Examples
+from holdfast.models.examples import FOLD, TARGET, Examples
 from holdfast.models.explain import cluster_profile, feature_importance, tree_nodes
 from holdfast.models.tuning import Candidate
 from tests.support import rows
@@ -57,15 +57,23 @@ def test_a_forest_does_not_depend_on_the_layout_of_its_rows(spark):
     assert rows(first) == rows(second)
 
 
-def test_merging_equal_rows_into_weights_gives_the_same_tree(spark, monkeypatch):
-    table = planted(spark, flipped_one_in=5)
-    plain = Examples.of(table)
-    monkeypatch.setattr("holdfast.models.examples.RESOLUTION", 100)
-    merged = Examples.of(table)
-    examples, total, heaviest = merged.table.agg(F.count("*"), F.sum(WEIGHT), F.max(WEIGHT)).first()
-    assert examples < 200 and (total, heaviest) == (3000, 30)
-    first, second = map(learners.fit_decision_tree, (plain, merged))
-    assert rows(tree_nodes(spark, first, NAMES)) == rows(tree_nodes(spark, second, NAMES))
+def test_every_row_is_one_example_at_any_size_and_equal_vectors_are_spread(spark):
+    table = spark.range(1_100_000).selectExpr("id", "array(id % 2D) AS features", "1 AS churn_value")
+    examples = Examples.of(table)
+    sizes = [row[1] for row in examples.table.groupBy(F.spark_partition_id()).count().collect()]
+    assert examples.rows == sum(sizes) == 1_100_000 and max(sizes) < 1.1 * min(sizes)
+
+
+def test_one_nominal_split_isolates_a_middle_category(spark):
+    table = planted(spark).withColumn("churn_value", F.expr("int(features[0] = 2)"))
+
+    def stump(nominal, max_bins):
+        tree = learners.fit_decision_tree(Examples.of(table, nominal=nominal), 1, max_bins)
+        return tree_nodes(spark, tree, NAMES).first()["left_codes"]
+
+    assert stump(nominal=True, max_bins=4) == [0, 1, 3]
+    # No threshold leaves a side with more churners than stayers, so an ordered stump stays a leaf.
+    assert stump(nominal=False, max_bins=4) is stump(nominal=True, max_bins=2) is None
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -75,41 +83,41 @@ def test_one_class_alone_is_predicted_everywhere(spark, label):
     assert rows(predicted.select("probability", "prediction").distinct()) == [(label, label)]
 
 
-def test_tree_scores_equal_those_of_mllib_cross_validation(spark):
-    examples = tuning.folded_examples(planted(spark, flipped_one_in=4, noise_codes=12))
-    grid = tuning.parameter_grid(max_depth=(1, 6), max_bins=(3, 20, 30))
-    estimator = learners.tree_estimator()
-    validator = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=[
-            {estimator.maxDepth: c.max_depth, estimator.maxBins: c.max_bins} for c in grid
-        ],
-        evaluator=MulticlassClassificationEvaluator(
-            predictionCol=estimator.getPredictionCol(), labelCol=TARGET
-        ),
-        foldCol="fold",
-        parallelism=4,
+@pytest.mark.parametrize(
+    "grid, nominal",
+    [
+        (tuning.parameter_grid(max_depth=(1, 6), max_bins=(3, 20, 30)), False),
+        (tuning.parameter_grid(max_depth=(1, 6), max_bins=(3, 20, 30)), True),
+        (tuning.RANDOM_FOREST_GRID, True),
+    ],
+)
+def test_scores_equal_those_of_mllib_cross_validation(spark, grid, nominal):
+    table = planted(spark, flipped_one_in=3, noise_codes=12)
+    examples = tuning.folded_examples(table, nominal=nominal)
+    estimator, expected = learners.tree_estimator(num_trees=grid[0].num_trees), {}
+    evaluator = MulticlassClassificationEvaluator(
+        predictionCol=estimator.getPredictionCol(), labelCol=TARGET
     )
-    expected = validator.fit(examples.table.withColumn("fold", F.col("fold") - 1)).avgMetrics
-    search = tuning.tune(examples, grid)
-    assert list(search.mean_f1.values()) == pytest.approx(expected, abs=1e-12)
-    assert search.best == grid[np.argmax(expected)] and len(set(expected)) > 2
 
-
-def test_a_truncated_forest_predicts_as_the_smaller_forest_does(spark):
-    table = Examples.of(planted(spark, flipped_one_in=3, noise_codes=12)).table
-    large = learners.tree_estimator(num_trees=6, max_depth=7).fit(table)
-    shallow = learners.tree_estimator(num_trees=6, max_depth=3).fit(table)
-
-    def truncated(candidate):
-        predicted = tuning.predict_truncated(large, table, [candidate])
-        return [row.prediction for row in predicted.collect()]
-
-    def shares(model):
-        return np.array([row[0][1] for row in model.transform(table).select("_shares").collect()])
-
-    assert truncated(Candidate(6, 3, 32)) == list(shares(shallow) > 0.5)
-    assert truncated(Candidate(3, 7, 32)) == list(sum(map(shares, large.trees[:3])) > 1.5)
+    def settings(candidate):
+        trees = {estimator.numTrees: candidate.num_trees} if candidate.num_trees > 1 else {}
+        return trees | {estimator.maxDepth: candidate.max_depth, estimator.maxBins: bins}
+
+    for bins in {candidate.max_bins for candidate in grid}:
+        candidates = [candidate for candidate in grid if candidate.max_bins == bins]
+        validator = CrossValidator(
+            estimator=estimator,
+            estimatorParamMaps=list(map(settings, candidates)),
+            evaluator=evaluator,
+            foldCol="fold",
+            parallelism=9,
+        )
+        declared = examples.for_trees(bins, grid[0].num_trees)
+        fitted = validator.fit(declared.withColumn("fold", F.col(FOLD) - 1))
+        expected |= dict(zip(candidates, fitted.avgMetrics))
+    search = tuning.tune(examples, grid)
+    assert search.mean_f1 == pytest.approx(expected, abs=1e-12)
+    assert search.best == max(grid, key=expected.get) and len(set(expected.values())) > 2
 
 
 def test_ties_go_to_the_simplest_candidate(spark):

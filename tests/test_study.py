@@ -4,7 +4,9 @@ import pandas as pd
 import pytest
 
 from holdfast import cli
-from holdfast.plans import exploration_sql, ingest_sql
+from holdfast.models.scorer import ChurnScorer
+from holdfast.plans import exploration_sql, ingest_sql, study
+from holdfast.sources.csv_exports import csv_scan
 from tests.odd_tables import csv_rows
 from tests.support import assert_same_table, query_duckdb
 
@@ -40,6 +42,37 @@ def test_the_study_runs_from_csv_files_to_stored_results(spark, odd_dir, tmp_pat
     assert {name: len(stored(name)) for name in sizes} == sizes
 
 
+def test_the_header_study_takes_any_layout_and_delivers_a_ready_scorer(spark, tmp_path):
+    # A made-up export in which the "b" plan churns, and one amount repeats another.
+    customers = pd.DataFrame({"Key": range(600), "plan.`x`": list("abc") * 200})
+    customers = customers.assign(
+        Left=(customers["plan.`x`"] == "b").astype(int),
+        Bill=(customers.Key * 37 % 101).astype(str).mask(customers.Key == 5, "n/a"),
+        Annual=customers.Key * 37 % 101 * 12,
+        features=[f"shop {key % 71}" for key in customers.Key],
+        Reason="none",
+    )
+    customers[:250].to_csv(tmp_path / "one.csv", index=False)
+    customers[250:].assign(More=1).iloc[:, ::-1].to_csv(tmp_path / "two.csv", index=False)
+    roles = "--id Key --label Left --drop Reason --numeric Bill --prefer Bill".split()
+    cli.main(["study-by-header", "--csv", f"{tmp_path}/*.csv", "--output", f"{tmp_path}/out", *roles])
+
+    summary = pd.read_parquet(tmp_path / "out" / "summary")
+    first = summary.iloc[0]
+    assert (len(summary), first.loaded_rows, first.clean_rows) == (14, 600, 599)
+    assert list(first.feature_names) == ["Bill", "features", "plan.`x`"]
+    assert list(first.categorical_names) == ["features", "plan.`x`"]
+    assert summary[summary.tuned].f1.min() == 1
+    scorer = ChurnScorer.load(spark, f"{tmp_path}/out/tuning/decision_tree/scorer")
+    answers = scorer.score(csv_scan(spark, f"{tmp_path}/one.csv")).toPandas()
+    assert (answers.prediction == answers.Left).sum() == (answers.outcome == "ok").sum() == 249
+
+
+def test_the_header_study_of_no_files_has_nothing_to_score(result, empty_dir):
+    summary = result(study.study_by_header, empty_dir)
+    assert not summary.loaded_rows.any() and summary.f1.isna().all()
+
+
 def test_a_job_can_be_run_and_its_rows_kept(spark, small_dir, tmp_path, capsys):
     cli.main(["run", "top_cities", "--data", small_dir, "--result", str(tmp_path / "rows")])
     assert "city_rank" in capsys.readouterr().out
