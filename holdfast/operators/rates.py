@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import rounded_ratio
@@ -43,6 +43,21 @@ def raw_churn_rate_of_top_groups(
     return largest.withColumn("churn_rate", rate)
 
 
+def retention_curve(df: DataFrame, by: Sequence[str], months: str, label: str) -> DataFrame:
+    """Per group and number of ``months``, the Kaplan-Meier share of customers still retained.
+
+    A churner left after that many months, and a stayer was last seen then. Customers are counted
+    first, so the windows run over one row per month, however large a group is.
+    """
+    steps = df.groupBy(*by, months).agg(F.count("*").alias("_rows"), F.sum(label).alias("churned"))
+    group = Window.partitionBy(*by)
+    at_risk = F.sum("_rows").over(group.orderBy(F.desc(months)))
+    retention = F.product(1 - F.col("churned") / F.col("at_risk")).over(group.orderBy(months))
+    censored = (F.col("_rows") - F.col("churned")).alias("censored")
+    counted = steps.withColumn("at_risk", at_risk)
+    return counted.select(*by, months, "at_risk", "churned", censored, retention.alias("retention"))
+
+
 def churn_measures(churned: Column) -> list[Column]:
     """The aggregates ``customers``, ``churned`` and ``churn_rate``, for a row per customer."""
     return [

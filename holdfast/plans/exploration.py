@@ -7,7 +7,7 @@ from holdfast.functions.sql_text import bin_code
 from holdfast.operators import charts
 from holdfast.operators.boxes import box_outliers
 from holdfast.operators.quantiles import approximate_quartiles, exact_splits
-from holdfast.operators.rates import churn_measures
+from holdfast.operators.rates import churn_measures, retention_curve
 from holdfast.operators.reshape import stack_columns
 from holdfast.plans.ingest import load_customer_csv
 from holdfast.plans.inputs import EXTRACT, labelled_customers, output_folder, stored_customers
@@ -70,6 +70,12 @@ def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retention_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the share of each contract type's customers who remain after each month of tenure."""
+    customers = labelled_customers(spark, data_dir, "contract", "tenure_months")
+    return retention_curve(customers.where("tenure_months >= 0"), ["contract"], "tenure_months", LABEL)
+
+
 def churn_rate_by_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the value range, size and churn rate of each quartile bin that the models see."""
     customers = stored_customers(spark, data_dir, CONTINUOUS_FEATURES)

@@ -127,3 +127,19 @@ WITH churn_extract AS MATERIALIZED ({LOADED_CUSTOMERS})
 SELECT report, churn_value, city, latitude, longitude, measure, measure_value
 FROM ({" UNION ALL BY NAME ".join(_CHARTS)})
 """
+
+RETENTION_BY_TENURE = f"""
+SELECT *,
+       product(1 - churned / at_risk) OVER (PARTITION BY contract ORDER BY tenure_months)
+           AS retention
+FROM (
+    SELECT contract,
+           tenure_months,
+           sum(count(*)) OVER (PARTITION BY contract ORDER BY tenure_months DESC)::bigint AS at_risk,
+           count(*) FILTER (churn_value = 1) AS churned,
+           count(*) FILTER (churn_value = 0) AS censored
+    FROM ({LABELLED_CUSTOMERS})
+    WHERE tenure_months >= 0
+    GROUP BY contract, tenure_months
+)
+"""

@@ -1,8 +1,10 @@
 """Jobs that turn cleaned customers into numbers, and study how those relate."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.operators import categories, correlation
+from holdfast.operators.drift import feature_drift
 from holdfast.operators.encoding import FeatureEncoder
 from holdfast.operators.quantiles import approximate_splits, describe_splits, exact_splits
 from holdfast.operators.reshape import feature_names
@@ -23,7 +25,7 @@ from holdfast.schema import (
     PREFERRED_COLUMNS,
     TEXT_COLUMNS,
 )
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import scratch_scope
 from holdfast.sources.tables import write_table
 
 
@@ -42,26 +44,30 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_customers(spark, data_dir).select(CUSTOMER_ID, *MODEL_FEATURES, FEATURES, LABEL)
 
 
+@scratch_scope()
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all candidate features with each other, marking the pairs that the models keep."""
-    coded = materialize(coded_customers(spark, data_dir))
+    coded = coded_customers(spark, data_dir)
     return correlation.correlation_matrix(coded, _candidates(coded), MODEL_FEATURES)
 
 
+@scratch_scope()
 def prune_correlated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep one feature of each correlated set, store the table, and say what stands in for what."""
-    coded = materialize(coded_customers(spark, data_dir))
+    coded = coded_customers(spark, data_dir)
     pruning = correlation.prune_correlated(coded, _candidates(coded), prefer=PREFERRED_COLUMNS)
     write_table(pruning.table, f"{output_folder(spark, output)}/customers")
     return pruning.report
 
 
+@scratch_scope()
 def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each feature to churn, to find strong predictors and columns that leak the outcome."""
     coded = coded_customers(spark, data_dir)
     return correlation.label_correlation(coded, _candidates(coded), LABEL)
 
 
+@scratch_scope()
 def quartile_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the exact quartile boundaries that the models use, with the rows below each."""
     customers = stored_customers(spark, data_dir, CONTINUOUS_FEATURES)
@@ -69,6 +75,7 @@ def quartile_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_splits(customers, splits).withColumnRenamed("split_no", "quartile")
 
 
+@scratch_scope()
 def quartile_splits_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the quartile boundaries from sketches, with the rows below each to show the error."""
     customers = stored_customers(spark, data_dir, CONTINUOUS_FEATURES)
@@ -85,5 +92,14 @@ def encode_scoring_requests(
     return FeatureEncoder.load(spark, path).encode_checked(unique_requests(spark, data_dir))
 
 
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each day's requests with the training rows, to tell when to refit the model."""
+    training = stored_customers(spark, data_dir)
+    requests = unique_requests(spark, data_dir, "requested_at")
+    dated = requests.withColumn("request_day", F.col("requested_at").cast("date"))
+    drift = feature_drift(FeatureEncoder.fit(training), training, dated, "request_day")
+    return drift.withColumnRenamed("n_rows", "requests")
+
+
 def _candidates(coded: DataFrame) -> list[str]:
     return feature_names(coded, LABEL, exclude=[CUSTOMER_ID])

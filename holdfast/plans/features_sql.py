@@ -105,6 +105,51 @@ SELECT request_id,
 FROM coded
 """
 
+_OBSERVED_CODES = ", ".join(
+    [
+        f"if({name} IS NULL, NULL, coalesce({_category_code(name)}, -1)) AS {name}"
+        for name in CATEGORICAL_FEATURES
+    ]
+    + [f"if(isfinite({n}), {_quartile_code(n)}, NULL) AS {n}" for n in CONTINUOUS_FEATURES]
+)
+
+DAILY_FEATURE_DRIFT = f"""
+{WITH_FITTED},
+requests AS (
+    SELECT DISTINCT * REPLACE ({parsed("total_charges")} AS total_charges) FROM scoring_requests
+),
+observed AS MATERIALIZED (
+    FROM (SELECT requested_at::date AS request_day, {_OBSERVED_CODES} FROM requests AS source)
+    UNPIVOT INCLUDE NULLS (code FOR feature IN ({", ".join(MODEL_FEATURES)}))
+),
+days AS (
+    SELECT request_day, feature, count(*) AS requests, count(*) - count(code) AS missing_rows,
+           count(*) FILTER (code = -1) AS unseen_rows
+    FROM observed GROUP BY ALL
+),
+day_shares AS (
+    SELECT request_day, feature, code, count(*) / any_value(requests - missing_rows) AS p
+    FROM observed JOIN days USING (request_day, feature) WHERE code IS NOT NULL GROUP BY ALL
+),
+training_shares AS (
+    SELECT feature, code, count(*) / (SELECT count(*) FROM cleaned) AS q
+    FROM (SELECT {_MODEL_CODES} FROM cleaned AS source)
+    UNPIVOT (code FOR feature IN ({", ".join(MODEL_FEATURES)}))
+    GROUP BY feature, code
+),
+lifted AS (
+    SELECT request_day, feature, greatest(p, 0.0001) AS p, greatest(q, 0.0001) AS q
+    FROM (FROM days JOIN training_shares USING (feature))
+    FULL JOIN day_shares USING (request_day, feature, code)
+),
+indexes AS (SELECT request_day, feature, sum((p - q) * ln(p / q)) AS total FROM lifted GROUP BY ALL)
+SELECT *, psi > 0.25 AS drifted
+FROM (
+    SELECT days.*, if(requests > missing_rows AND EXISTS (FROM cleaned), total, NULL) AS psi
+    FROM days LEFT JOIN indexes USING (request_day, feature)
+)
+"""
+
 FEATURE_VALUES = f"""
 SELECT customer_id, churn_value, feature, amount::double AS amount
 FROM ({CODED_CUSTOMERS}) UNPIVOT (amount FOR feature IN ({_CANDIDATES}))

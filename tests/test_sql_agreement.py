@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from holdfast.plans import (
     exploration,
@@ -41,6 +42,7 @@ STATED_IN_SQL = {
     exploration.charge_outliers: exploration_sql.CHARGE_OUTLIERS,
     exploration.churn_rate_by_segment: exploration_sql.CHURN_RATE_BY_SEGMENT,
     exploration.churn_rate_by_quartile: exploration_sql.CHURN_RATE_BY_QUARTILE,
+    exploration.retention_by_tenure: exploration_sql.RETENTION_BY_TENURE,
     quality.missing_profile: quality_sql.MISSING_PROFILE,
     quality.constant_columns: quality_sql.CONSTANT_COLUMNS,
     quality.redundant_column_check: quality_sql.CONTRADICTIONS,
@@ -54,6 +56,7 @@ STATED_IN_SQL = {
     features.label_correlation: features_sql.LABEL_CORRELATION,
     features.quartile_splits: features_sql.QUARTILE_SPLITS,
     features.encode_scoring_requests: features_sql.ENCODED_REQUESTS,
+    features.request_feature_drift: features_sql.DAILY_FEATURE_DRIFT,
     resampling.oversample_churners: resampling_sql.OVERSAMPLED_CUSTOMERS,
     similarity.churner_similarity_join: similarity_sql.CLOSE_PROFILE_PAIRS,
     similarity.churner_neighbors: similarity_sql.NEAREST_PROFILES,
@@ -88,6 +91,7 @@ SIZE_DEPENDENT = [
     exploration.charge_outliers,
     quality.dropped_customers,
     features.encode_categories,
+    resampling.oversample_churners,
     similarity.churner_neighbors,
     similarity.embedding_neighbors,
     similarity.stayers_near_churners,
@@ -102,9 +106,24 @@ SIZE_DEPENDENT = [
 ]
 
 
+def assert_scalable(table):
+    """The plan pairs no whole tables and runs no Python by row."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(table))
+
+
+@pytest.fixture(autouse=True)
+def check_the_plans_of_stored_tables(monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+
+
 def computed(result):
-    """A job's rows, once its plan is seen to pair no whole tables and to run no Python by row."""
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_scalable(result)
     return result.toArrow()
 
 
