@@ -13,8 +13,8 @@ from holdfast.llm.near_duplicates import JaccardJoin
 from holdfast.llm.pii import fit_tagger, redact
 from holdfast.llm.pii_examples import starter_examples
 from holdfast.llm.quality import keep_good, learn_quality_rules
-from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import read_spread, read_table
+from holdfast.sources.scratch import lasting_folder, scratch_scope
+from holdfast.sources.tables import read_spread, read_table, write_table
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +57,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages. Each result is stored in the shared scratch folder."""
-    docs = read_spread(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take ``documents`` through all stages, storing each result in ``output`` or scratch space."""
+    docs, output = read_spread(spark, sf_dir, "documents"), output or lasting_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs

@@ -53,11 +53,10 @@ class BpeTokenizer:
 
         @F.arrow_udf("string")
         def decode_ids(lists: pa.Array) -> pa.Array:
-            sizes = pc.list_value_length(lists).to_numpy()
-            parts = slices(sizes, _DECODED_TOKENS)
+            parts = slices(_lengths(lists), _DECODED_TOKENS)
             return pa.concat_arrays([decoder(lists[part]) for part in parts])
 
-        return decode_ids(F.coalesce(ids, F.array().cast("array<int>")))
+        return decode_ids(ids)
 
 
 class _Splitter:
@@ -148,12 +147,16 @@ class _Decoder:
         ids = lists.flatten().fill_null(-1).to_numpy()
         tokens = self.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.tokens))))
         known = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))
-        offsets = known[offsets_of(pc.list_value_length(lists).to_numpy())]
+        offsets = known[offsets_of(_lengths(lists))]
         separator = b"" if self.restores_bytes else b" "
         joined = pc.binary_join(list_array(offsets, tokens.drop_null()), separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
 def _spelled_bytes(token: str) -> bytes:
     """The bytes that a token stands for. An added token outside the byte alphabet is plain text."""
     try:
