@@ -69,7 +69,9 @@ class DecisionList:
                     worth[rule] = 2 * hits - covered.sum() - len(rule)
             if not worth:
                 break
-            rules.append(max(worth, key=worth.get))
+            # A later condition on the same side of a statistic makes the earlier one redundant.
+            tightest = {(part.statistic, part.above): part for part in max(worth, key=worth.get)}
+            rules.append(tuple(tightest.values()))
             left = ~_covers(rules[-1], statistics)
             statistics, wanted = statistics[left], wanted[left]
         return cls(tuple(rules))

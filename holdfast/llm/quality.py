@@ -37,6 +37,11 @@ class Limits:
     min_words: int = 50
     max_repeated_percent: int = 50
 
+    def broken_by(self, counts: Column | DataFrame) -> Column:
+        """Whether a text with these counts is too short or too repetitive."""
+        words, repeated = counts["n_words"], counts["n_repeat_words"]
+        return (words < self.min_words) | (100 * repeated > self.max_repeated_percent * words)
+
 
 def text_counts(text: Column | str) -> Column:
     """A struct of the ``COUNTS`` of a whole text; all are 0 for a null or empty one.
@@ -49,17 +54,23 @@ def text_counts(text: Column | str) -> Column:
 
 
 def learn_quality_rules(
-    documents: DataFrame, labels: DataFrame, label: str = "quality", max_examples: int = 20_000
+    documents: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    limits: Limits = Limits(),
+    max_examples: int = 20_000,
 ) -> DecisionList:
     """Learn rules that pick out the documents labelled 0, from at most ``max_examples`` of all.
 
-    Texts are measured on the executors. Without examples of both classes the list is empty.
+    Texts are measured on the executors. Those that break the ``limits`` are left out, since no
+    rule will decide on them. Without examples of both classes the list is empty.
     """
     sample = labelled_sample(documents, labels, label, max_examples)
     measured = sample.select("draw", "label", text_counts("text").alias("counts"))
-    statistics = _statistics(F.col("counts"))
-    rows = measured.withColumns(statistics).drop("counts").dropDuplicates(["draw"])
-    examples = rows.toArrow().sort_by("draw").to_pandas()
+    statistics, failed = _statistics(F.col("counts")), limits.broken_by(F.col("counts"))
+    rows = measured.withColumns(statistics | {"failed": failed}).drop("counts")
+    examples = rows.dropDuplicates(["draw"]).toArrow().sort_by("draw").to_pandas()
+    examples = examples[~examples["failed"]]
     return DecisionList.learn(examples[list(statistics)], examples["label"] == 0)
 
 
@@ -82,9 +93,7 @@ def keep_good(documents: DataFrame, rules: DecisionList, limits: Limits = Limits
 
 
 def _verdicts(counts: Column | DataFrame, rules: DecisionList, limits: Limits) -> dict[str, Column]:
-    words, repeated = counts["n_words"], counts["n_repeat_words"]
-    failed = (words < limits.min_words) | (100 * repeated > limits.max_repeated_percent * words)
-    rule = rules.first_match(_statistics(counts))
+    failed, rule = limits.broken_by(counts), rules.first_match(_statistics(counts))
     return {"base_failed": failed, "rule": rule, "kept": ~failed & rule.isNull()}
 
 
