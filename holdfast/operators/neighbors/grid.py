@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import sql_text
@@ -78,24 +78,22 @@ class Grid:
         """Each pair of distinct rows up to two steps apart, lower id first, with chance ``recall``.
 
         A pair can meet at two addresses, so a third of all addresses can be closed at random at the
-        loss of a tenth of the pairs. The remaining offers are shuffled once and paired up within
-        their address, whose size the number of axes bounds; there is no join.
+        loss of a tenth of the pairs. The remaining offers are shuffled once for both sides.
         """
 
         def is_open(address: Column) -> Column:
             return uniform(seed, "address", address) >= math.sqrt(1 - recall)
 
-        address, a, b = F.col("address"), F.col("a"), F.col("b")
-        offers = self._offers(df, id_col, vector, may_step=True).where(is_open(address))
-        earlier = Window.partitionBy(address).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-        offer = F.struct("id", "move")
-        met = offers.select(address, offer.alias("b"), F.collect_list(offer).over(earlier).alias("a"))
-        other_address = address - a["move"] - b["move"]
-        once = met.withColumn("a", F.explode(a)).where(
-            (address < other_address) | ~is_open(other_address)
+        address, moves = F.col("address"), (F.col("left_move"), F.col("right_move"))
+        offers = self._offers(df, id_col, vector, True).where(is_open(address)).hint("merge")
+        met = offers.toDF("anchor_id", "left_move", "address").join(
+            offers.toDF("neighbor_id", "right_move", "address"), "address"
         )
-        ids = a["id"].alias("anchor_id"), b["id"].alias("neighbor_id")
-        return once.select(*ids, _distance(a["move"], b["move"]))
+        other_address = address - moves[0] - moves[1]
+        once = (moves[0] < moves[1]) & ((address < other_address) | ~is_open(other_address))
+        ids = "anchor_id", "neighbor_id"
+        edges = met.where(once).select(F.least(*ids), F.greatest(*ids), _distance(*moves))
+        return edges.toDF(*ids, "distance")
 
     def _offers(self, df: DataFrame, id_col: str, vector: str, may_step: bool) -> DataFrame:
         """The id, the move made (0 for staying) and the address reached, within the grid."""

@@ -45,7 +45,8 @@ class Pivots:
             return cls(table, 1)
         sample = kernels.to_matrix(drawn["point"])[-CALIBRATION_POINTS:]
         pivots, pairs = kernels.to_matrix(table["point"]), _true_neighbors(sample, points, k)
-        needed = np.maximum(*(kernels.ranks_by_distance(pivots, side) for side in pairs)).min(axis=1)
+        ranks = (kernels.ranks_by_distance(pivots, side) for side in pairs)
+        needed = np.maximum(*ranks).min(axis=1)
         return cls(table, int(np.quantile(needed, recall, method="higher")) + 1)
 
     def memberships(self, points: DataFrame, k: int) -> DataFrame:
@@ -62,7 +63,8 @@ class Pivots:
                 fields = [table["id"].take(pivot[near]).combine_chunks(), np.sqrt(squared[near])]
                 edges = pa.StructArray.from_arrays(fields, ["neighbor_id", "distance"])
                 buckets = kernels.to_lists(query[probed], pivot[probed], len(batch))
-                columns = [*batch.columns, buckets, kernels.to_lists(query[near], edges, len(batch))]
+                pivots = kernels.to_lists(query[near], edges, len(batch))
+                columns = [*batch.columns, buckets, pivots]
                 yield pa.record_batch(columns, ["id", "point", "buckets", "pivots"])
 
         kind = points.schema["id"].dataType.simpleString()
@@ -99,6 +101,7 @@ def _true_neighbors(sample: np.ndarray, points: DataFrame, k: int) -> tuple[np.n
 
     kind = points.schema["id"].dataType.simpleString()
     schema = f"id {kind}, point array<double>, query bigint, distance double"
-    nearest = top_k_per_group(points.mapInArrow(search, schema), ["query"], ["distance", "id"], k + 1)
+    candidates = points.mapInArrow(search, schema)
+    nearest = top_k_per_group(candidates, ["query"], ["distance", "id"], k + 1)
     found = nearest.where("rank > 1").toArrow()
     return sample[found["query"].to_numpy()], kernels.to_matrix(found["point"])

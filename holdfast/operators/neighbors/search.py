@@ -124,11 +124,12 @@ def close_pairs(
     With a ``recall`` below 1, each pair is found with at least that chance, for less work. Vectors
     on a grid then meet at fewer addresses, and any others only within their hash buckets.
     """
-    wanted = (F.col("anchor_id") < F.col("neighbor_id")) & (F.col("distance") < threshold)
+    close = F.col("distance") < threshold
+    wanted = close & (F.col("anchor_id") < F.col("neighbor_id"))
     if recall >= 1:
         return similarity_join(anchors, anchors, threshold, id_col, vector).where(wanted)
     if threshold < RADIUS_LIMIT and (grid := Grid.around(anchors, vector)):
-        return grid.most_pairs(anchors, id_col, vector, recall, seed).where(wanted)
+        return grid.most_pairs(anchors, id_col, vector, recall, seed).where(close)
     tables = HashTables.for_recall(threshold, recall)
     members = tables.memberships(anchors.select(id_col, vector), vector, seed)
     points = materialize(cells.as_points(members, id_col, vector, "bucket"))
