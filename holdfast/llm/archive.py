@@ -30,7 +30,7 @@ class ContentArchive:
         digests differ in a second, independent checksum.
         """
         record = F.col("record")
-        measured = records.select(record, head_length(record).alias("cut")).where(record.isNotNull())
+        measured = records.select(record, head_length(record).alias("cut")).dropna(subset="record")
         parts = measured.select(
             F.substring(record, 1, F.col("cut")).alias("head"),
             F.substr(record, F.col("cut") + 1).alias("payload"),
@@ -95,4 +95,5 @@ class ContentArchive:
 
 
 def _checked(value: Column, holds: Column, complaint: str) -> Column:
-    return F.when(holds, value).otherwise(F.raise_error(F.concat(F.lit(complaint), F.hex("digest"))))
+    failure = F.raise_error(F.concat(F.lit(complaint), F.hex("digest")))
+    return F.when(holds, value).otherwise(failure)

@@ -100,7 +100,7 @@ class ChainModel:
         return _normalized(forward * backward), moves
 
     def viterbi(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The states on each sequence's likeliest path, given a row of ``scores`` for each token."""
+        """The states on each sequence's likeliest path, given a row of ``scores`` per token."""
         sequences = Sequences(lengths)
         moving = self.transitions.astype(scores.dtype)
         best = np.ascontiguousarray(scores.take(sequences.tokens, axis=0).T)

@@ -122,8 +122,8 @@ class ShapeTagger:
         rows = np.searchsorted(tokens.origins, tokens.starts[firsts], "right") - 1
         starts = tokens.starts[firsts] - tokens.origins[rows]
         ends = tokens.ends[lasts - 1] - tokens.origins[rows]
-        spans = [[] for _ in texts]
-        for row, state, start, end in np.column_stack([rows, states[firsts], starts, ends]).tolist():
+        found, spans = np.column_stack([rows, states[firsts], starts, ends]), [[] for _ in texts]
+        for row, state, start, end in found.tolist():
             spans[row].append(Span(self.tags[state - 1][0], start, end))
         return spans
 

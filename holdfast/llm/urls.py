@@ -107,7 +107,7 @@ class UrlClassifier:
         return cls(block_rate, untrained.suffix_rates, learner.fit(examples))
 
     def score(self, pages: DataFrame) -> DataFrame:
-        """Add ``block_score``, the probability that ``url`` should be blocked; null counts as ""."""
+        """Add ``block_score``, the chance that ``url`` should be blocked. A null one is empty."""
         if self.trees is None:
             return pages.withColumn("block_score", F.lit(self.block_rate))
         url = F.coalesce("url", F.lit("")).alias("url")

@@ -60,7 +60,8 @@ def test_odd_texts_copies_and_shared_passages(spark, layout):
         passage[130:160],
     ]
     ids = random.Random(0).sample(range(-(2**62), 2**62, 2**40), len(texts))
-    ids, texts = [*ids, None, None, ids[25], ids[26]], [*texts, passage, "é" * 40, texts[25], passage]
+    ids += [None, None, ids[25], ids[26]]
+    texts += [passage, "é" * 40, texts[25], passage]
     assert_like_brute_force(spark, ids, texts, 50, **layout)
 
 
