@@ -60,7 +60,7 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> Correlations:
             total += matrix @ matrix.T
         yield pa.record_batch([np.arange(total.size), total.ravel()], ["cell", "total"])
 
-    centred = (f"{scale.applied_to(name)} - {number(scale.centre)}" for name, scale in scales.items())
+    centred = (f"{by.applied_to(name)} - {number(by.centre)}" for name, by in scales.items())
     rows = df.selectExpr("1D", *centred).toDF(*map(str, range(width)))
     cells = rows.mapInArrow(sum_products, "cell long, total double").groupBy("cell").sum("total")
     sums = np.array([total for _, total in sorted(cells.collect())]).reshape(width, width)

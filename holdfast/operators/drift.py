@@ -37,7 +37,8 @@ def feature_drift(
     # That spares pairing every group with every code.
     if_absent = _term(F.lit(0), F.col("q"))
     start = expected.groupBy("feature").agg(F.sum(if_absent).alias("start"))
-    correction = F.when(code.isNotNull(), _term(F.try_divide("n", "filled"), F.col("q")) - if_absent)
+    as_seen = _term(F.try_divide("n", "filled"), F.col("q"))
+    correction = F.when(code.isNotNull(), as_seen - if_absent)
     compared = join_lookup(observed.join(totals, [by, "feature"]), expected, ["feature", "code"])
     groups = compared.groupBy(by, "feature").agg(
         F.sum("n").alias("n_rows"),

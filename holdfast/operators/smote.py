@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.draws import uniform, uniform_index
 from holdfast.functions.vectors import scaled_difference, vector_add
 from holdfast.operators.joins import join_lookup
-from holdfast.operators.neighbors.search import CELLS, NEIGHBORS, distinct_vectors, nearest_neighbors
+from holdfast.operators.neighbors import search
 from holdfast.operators.sampling import filter_class, rarest_class
 from holdfast.schema import CUSTOMER_ID, FEATURES, LABEL, SEED
 from holdfast.sources.scratch import materialize
@@ -31,9 +31,9 @@ class Smote:
     id_col: str = CUSTOMER_ID
     vector: str = FEATURES
     direction: str = TOWARD
-    k: int = NEIGHBORS
+    k: int = search.NEIGHBORS
     batches: int = 2
-    method: str = CELLS
+    method: str = search.CELLS
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -55,7 +55,7 @@ class Smote:
         Each column in ``categories`` comes whole from the anchor or the neighbour, by a fair coin
         per row and column. Any other column is the anchor's.
         """
-        anchors = distinct_vectors(minority, self.id_col, self.vector)
+        anchors = search.distinct_vectors(minority, self.id_col, self.vector)
         pairs = self._pair_up(anchors, [self.vector, *categories])
 
         own, other = F.col(self.vector), F.col("_neighbor")[self.vector]
@@ -71,7 +71,7 @@ class Smote:
 
     def _pair_up(self, anchors: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Each anchor once per batch, with the ``columns`` of a picked neighbour in a struct."""
-        edges = nearest_neighbors(anchors, self.id_col, self.vector, self.k, self.method)
+        edges = search.nearest_neighbors(anchors, self.id_col, self.vector, self.k, self.method)
         edges = edges.withColumn("choices", F.count("*").over(Window.partitionBy("anchor_id")))
         picked = uniform_index(F.col("choices"), self.seed, "neighbor", "anchor_id", "batch")
         picks = materialize(

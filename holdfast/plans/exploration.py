@@ -73,7 +73,8 @@ def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the share of each contract type's customers who remain after each month of tenure."""
     customers = labelled_customers(spark, data_dir, "contract", "tenure_months")
-    return retention_curve(customers.where("tenure_months >= 0"), ["contract"], "tenure_months", LABEL)
+    plausible = customers.where(F.col("tenure_months") >= 0)
+    return retention_curve(plausible, ["contract"], "tenure_months", LABEL)
 
 
 def churn_rate_by_quartile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,7 +135,8 @@ SELECT *,
 FROM (
     SELECT contract,
            tenure_months,
-           sum(count(*)) OVER (PARTITION BY contract ORDER BY tenure_months DESC)::bigint AS at_risk,
+           sum(count(*)) OVER (PARTITION BY contract ORDER BY tenure_months DESC)::bigint
+               AS at_risk,
            count(*) FILTER (churn_value = 1) AS churned,
            count(*) FILTER (churn_value = 0) AS censored
     FROM ({LABELLED_CUSTOMERS})

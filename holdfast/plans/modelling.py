@@ -176,7 +176,8 @@ def latest_quarter_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, features = _quarterly_rows(spark, data_dir)
     rows = rows.where(F.col(LABEL).isNotNull())
     is_latest = F.col(QUARTER) == F.lit(rows.agg(F.max(QUARTER)).first()[0])
-    return forecast.predict_rare_churn(rows.where(~is_latest), rows.where(is_latest), features, LABEL)
+    train, test = rows.where(~is_latest), rows.where(is_latest)
+    return forecast.predict_rare_churn(train, test, features, LABEL)
 
 
 def next_quarter_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +199,7 @@ def next_quarter_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def _quarterly_rows(
     spark: SparkSession, data_dir: str, *status_columns: str
 ) -> tuple[DataFrame, list[str]]:
-    """The stored, labelled rows of the joined sections, and the columns that describe a customer."""
+    """The stored, labelled rows of the joined sections, and their descriptive columns."""
     sections = source_sections(spark, data_dir)
     described = [*sections.demographics.columns, *sections.services.columns, "population"]
     features = [name for name in described if name not in (*QUARTER_KEY, *BOOKKEEPING)]

@@ -13,7 +13,7 @@ from holdfast.models.comparison import MODEL_KEY, compare_models, tune_models
 from holdfast.models.scorer import ChurnScorer
 from holdfast.operators.categories import CategoryCodes
 from holdfast.operators.charts import write_charts
-from holdfast.operators.cleaning import CleaningRules, clean_table
+from holdfast.operators.cleaning import CleaningRules, cast_columns, clean_table
 from holdfast.operators.correlation import correlation_matrix, prune_correlated
 from holdfast.operators.encoding import FeatureEncoder
 from holdfast.operators.evaluation import CONFUSION, METRICS
@@ -64,7 +64,7 @@ def churn_study(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 @scratch_scope()
 def study_by_header(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the study with columns named by the headers, and types and features chosen by the data."""
+    """Run the study with columns named by the headers and features chosen by the data."""
     location = csv_location(spark, data_dir)
     return run_study_by_header(spark, location, output_folder(spark, output), EXTRACT_ROLES)
 
@@ -129,7 +129,7 @@ def run_study_by_header(
     features = feature_names(loaded, LABEL, [CUSTOMER_ID, *named(roles.dropped)])
     typed = with_inferred_types(loaded, [name for name in features if name not in parsed])
     cleaned = clean_table(typed, CleaningRules(CUSTOMER_ID, LABEL, named(roles.dropped), parsed))
-    cleaned = write_table(cleaned.withColumn(LABEL, F.col(LABEL).cast("int")), f"{output}/customers")
+    cleaned = write_table(cast_columns(cleaned, {LABEL: "int"}), f"{output}/customers")
 
     text = text_columns(cleaned, [CUSTOMER_ID])
     coded = CategoryCodes.fit(cleaned, text).encode(cleaned)

@@ -36,7 +36,8 @@ class HeaderLoad:
     def table(self, renames: dict[str, str]) -> DataFrame:
         """The text of the accepted lines under the given headers, in columns named as they say."""
         fields = (F.col("fields")[self.names.index(header)] for header in renames)
-        return self.lines.where(F.col("verdict") == ACCEPTED).select(*fields).toDF(*renames.values())
+        accepted = self.lines.where(F.col("verdict") == ACCEPTED)
+        return accepted.select(*fields).toDF(*renames.values())
 
 
 def load_by_header(
@@ -53,8 +54,8 @@ def load_by_header(
         .when(F.size(F.array_distinct(header)) < F.size(header), REPEATED_NAME)
         .otherwise(ACCEPTED)
     )
-    firsts = csv_exports.first_lines(spark, location)
-    headers = firsts.select("file_name", _as_names(split_fields(F.col("line_text"))).alias("header"))
+    fields = _as_names(split_fields(F.col("line_text")))
+    headers = csv_exports.first_lines(spark, location).select("file_name", fields.alias("header"))
     headers = materialize(headers.withColumn("verdict", verdict))
     accepted = headers.where(F.col("verdict") == ACCEPTED)
 
@@ -63,7 +64,8 @@ def load_by_header(
     names = sorted({*required, *(row.name for row in shared)})
     layouts = headers.groupBy(header).count()
     commonest = layouts.agg(F.max(F.struct("count", header))["header"]).scalar()
-    findings = {"unused_names": F.array_except(header, F.lit(names)), "differs": header != commonest}
+    unused = F.array_except(header, F.lit(names))
+    findings = {"unused_names": unused, "differs": header != commonest}
     files = write_table(headers.withColumns(findings), f"{folder}/files")
     if odd := files.where(F.col("differs") | (F.col("verdict") != ACCEPTED)).count():
         logger.warning("%d files are rejected or have another header; see %s/files.", odd, folder)

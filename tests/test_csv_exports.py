@@ -117,7 +117,8 @@ def test_files_are_read_by_their_own_headers(spark, tmp_path):
         ("4", 40, "y"),
         ("5", 3_000_000_000, "z"),
     ]
-    assert rows(load.lines.where("verdict = 'wrong_field_count'").select("line_text")) == [("2,20",)]
+    rejected = load.lines.where("verdict = 'wrong_field_count'")
+    assert rows(rejected.select("line_text")) == [("2,20",)]
 
 
 def test_any_well_formed_file_is_read_with_inferred_types(spark, tmp_path):

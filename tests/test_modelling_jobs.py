@@ -177,7 +177,8 @@ def test_twelve_models_are_compared_on_one_test_set(spark, medium_dir, customers
 def test_models_are_ranked_by_their_stored_probabilities(spark, medium_dir, customers, tmp_path):
     ranking = modelling.compare_models_by_probability(spark, medium_dir, str(tmp_path)).toPandas()
     assert_scored_on_the_test_rows(ranking, customers)
-    assert list(ranking.model_rank) == [*range(1, 9)] and ranking.ranking_auc.is_monotonic_decreasing
+    assert list(ranking.model_rank) == [*range(1, 9)]
+    assert ranking.ranking_auc.is_monotonic_decreasing
     assert (ranking.ranking_auc >= ranking.auc - 0.02).all()
     forests = ranking[ranking.model == "random_forest"]
     assert forests.ranking_auc.min() >= auc(customers.churn_value, customers.churn_score) - 0.04

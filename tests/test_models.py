@@ -58,8 +58,8 @@ def test_a_forest_does_not_depend_on_the_layout_of_its_rows(spark):
 
 
 def test_every_row_is_one_example_at_any_size_and_equal_vectors_are_spread(spark):
-    table = spark.range(1_100_000).selectExpr("id", "array(id % 2D) AS features", "1 AS churn_value")
-    examples = Examples.of(table)
+    table = spark.range(1_100_000).selectExpr("id", "array(id % 2D) AS features", "1 AS label")
+    examples = Examples.of(table, "label")
     sizes = [row[1] for row in examples.table.groupBy(F.spark_partition_id()).count().collect()]
     assert examples.rows == sum(sizes) == 1_100_000 and max(sizes) < 1.1 * min(sizes)
 

@@ -55,7 +55,8 @@ def test_the_header_study_takes_any_layout_and_delivers_a_ready_scorer(spark, tm
     customers[:250].to_csv(tmp_path / "one.csv", index=False)
     customers[250:].assign(More=1).iloc[:, ::-1].to_csv(tmp_path / "two.csv", index=False)
     roles = "--id Key --label Left --drop Reason --numeric Bill --prefer Bill".split()
-    cli.main(["study-by-header", "--csv", f"{tmp_path}/*.csv", "--output", f"{tmp_path}/out", *roles])
+    places = ["--csv", f"{tmp_path}/*.csv", "--output", f"{tmp_path}/out"]
+    cli.main(["study-by-header", *places, *roles])
 
     summary = pd.read_parquet(tmp_path / "out" / "summary")
     first = summary.iloc[0]
