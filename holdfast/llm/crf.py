@@ -1,6 +1,8 @@
 """A linear-chain conditional random field that works on many sequences at once."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -9,6 +11,13 @@ from holdfast.llm.arrays import expand, offsets_of
 _RULED_OUT = -100.0
 
 
+class FeatureGroup(NamedTuple):
+    """Token ``i`` has the features ``rows[row_of[i]]``. Most tokens share their row with many."""
+
+    rows: np.ndarray
+    row_of: np.ndarray
+
+
 class Sequences:
     """Consecutive sequences of tokens, rearranged so that one step of all of them is one slice.
 
@@ -38,7 +47,7 @@ class ChainModel:
     @classmethod
     def fit(
         cls,
-        features: np.ndarray,
+        features: Sequence[FeatureGroup],
         states: np.ndarray,
         lengths: np.ndarray,
         shape: tuple[int, int],
@@ -47,17 +56,15 @@ class ChainModel:
     ) -> "ChainModel":
         """Maximize the penalized likelihood of ``states`` by Adam on the exact gradient.
 
-        ``features`` has a row of feature numbers for each token, and ``shape`` says how many
-        features and states there are. Any state may lead to state 0, but a move to another state
-        that no example makes is ruled out.
+        ``shape`` says how many features and states there are. Any state may lead to state 0, but a
+        move to another state that no example makes is ruled out.
         """
         sequences = Sequences(lengths)
-        features, truth = features[sequences.tokens], np.eye(shape[1])[states[sequences.tokens]]
+        features = [FeatureGroup(rows, row_of[sequences.tokens]) for rows, row_of in features]
+        truth = np.eye(shape[1])[states[sequences.tokens]]
         seen_moves = np.zeros((shape[1], shape[1]))
         for before, now in sequences.steps:
             seen_moves += truth[before].T @ truth[now]
-        # Most tokens look like many others, so scores are worked out once for each distinct row.
-        rows, row_of = np.unique(features, axis=0, return_inverse=True)
 
         parameters = np.zeros((shape[0] + shape[1], shape[1]))
         model = cls(parameters[: shape[0]], parameters[shape[0] :])
@@ -65,13 +72,12 @@ class ChainModel:
         learned = parameters == 0
         mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
         for step in range(1, rounds + 1):
-            scores = model.weights[rows].sum(axis=1)[row_of]
-            marginals, moves = model.expectations(scores, sequences)
-            errors = (np.bincount(row_of, error) for error in (marginals - truth).T)
-            by_feature = [
-                np.bincount(rows.ravel(), error.repeat(rows.shape[1]), shape[0]) for error in errors
-            ]
-            gradient = np.vstack([np.column_stack(by_feature), moves - seen_moves])
+            marginals, moves = model.expectations(model.scores(features).astype(float), sequences)
+            errors = np.ascontiguousarray((marginals - truth).T)
+            gradient = np.vstack([np.zeros(shape), moves - seen_moves])
+            for rows, row_of in features:
+                by_row = np.column_stack([np.bincount(row_of, e, len(rows)) for e in errors])
+                np.add.at(gradient, rows, by_row[:, None])
             gradient = (gradient + l2 * parameters) * learned
             mean += 0.2 * (gradient - mean)
             square += 0.2 * (gradient**2 - square)
@@ -79,6 +85,11 @@ class ChainModel:
             parameters -= 0.7 * (1 - step / (rounds + 1)) * mean / (1 - 0.8**step) / spread
         return model
 
+    def scores(self, features: Sequence[FeatureGroup]) -> np.ndarray:
+        """For each token and state, the summed weights of the token's features."""
+        weights = self.weights.astype(np.float32)
+        return sum(weights[rows].sum(axis=1).take(row_of, axis=0) for rows, row_of in features)
+
     def expectations(
         self, scores: np.ndarray, sequences: Sequences
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -115,4 +126,4 @@ class ChainModel:
 
 
 def _normalized(rows: np.ndarray) -> np.ndarray:
-    return rows / rows.sum(axis=1, keepdims=True)
+    return rows / (rows @ np.ones((rows.shape[1], 1)))

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 from holdfast.llm.arrays import changes, hash_spans, offsets_of, runs
-from holdfast.llm.crf import ChainModel
+from holdfast.llm.crf import ChainModel, FeatureGroup
 
 # A token is judged by itself and by this many tokens on either side.
 _REACH = 2
@@ -103,17 +103,14 @@ class ShapeTagger:
 
         counted = (np.unique(values, return_counts=True) for values in tokens.attributes)
         vocabularies = tuple(pd.Index(values[counts >= _LEAST_SEEN]) for values, counts in counted)
-        entries, size = _entries(tokens, vocabularies)
-        padded = np.pad(np.column_stack(entries), [(_REACH, _REACH), (0, 0)], "edge")
-        views = [padded[view : view + len(states)] + view * size for view in range(_VIEWS)]
-        shape = _VIEWS * size, len(tags) + 1
-        model = ChainModel.fit(np.hstack(views), states, tokens.line_lengths, shape)
+        features, size = _features(tokens, vocabularies)
+        model = ChainModel.fit(features, states, tokens.line_lengths, (size, len(tags) + 1))
         return cls(tuple(tags), vocabularies, model)
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text, in order. All lines of all texts are decoded as one batch."""
         tokens = _Tokens(texts)
-        scores = self._scores(tokens)
+        scores = self.model.scores(_features(tokens, self.vocabularies)[0])
         scores[tokens.is_line_end, 1:] = -np.inf
         states = self.model.viterbi(scores, tokens.line_lengths)
 
@@ -127,21 +124,14 @@ class ShapeTagger:
             spans[row].append(Span(self.tags[state - 1][0], start, end))
         return spans
 
-    def _scores(self, tokens: _Tokens) -> np.ndarray:
-        """The summed weights of each token's features, added up once for each type of token."""
-        entries, size = _entries(tokens, self.vocabularies)
-        sizes = [size] * len(entries)
-        types, distinct = pd.factorize(np.ravel_multi_index(entries, sizes))
-        types, entries = np.pad(types, _REACH, "edge"), np.array(np.unravel_index(distinct, sizes))
-        scores = np.zeros((len(tokens.starts), len(self.tags) + 1), np.float32)
-        for view, weights in enumerate(np.split(self.model.weights.astype(np.float32), _VIEWS)):
-            scores += weights[entries].sum(axis=0).take(types[view : view + len(scores)], axis=0)
-        return scores
-
-
-def _entries(tokens: _Tokens, vocabularies: Sequence[pd.Index]) -> tuple[list[np.ndarray], int]:
-    """The attributes as numbers in one joint vocabulary, and its size."""
-    firsts = offsets_of([len(known) + 1 for known in vocabularies])
+
+def _features(tokens: _Tokens, vocabularies: Sequence[pd.Index]) -> tuple[list[FeatureGroup], int]:
+    """The attributes of the token at each distance within reach, and the number of all features."""
+    *firsts, size = offsets_of([len(known) + 1 for known in vocabularies]).tolist()
     attributes = zip(firsts, vocabularies, tokens.attributes)
     entries = [first + 1 + known.get_indexer(values) for first, known, values in attributes]
-    return entries, int(firsts[-1])
+    sizes = [size] * len(entries)
+    row_of, distinct = pd.factorize(np.ravel_multi_index(entries, sizes))
+    rows, padded = np.column_stack(np.unravel_index(distinct, sizes)), np.pad(row_of, _REACH)
+    views = (padded[view : view + len(row_of)] for view in range(_VIEWS))
+    return [FeatureGroup(rows + n * size, view) for n, view in enumerate(views)], _VIEWS * size

@@ -135,7 +135,8 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], classifier: UrlClassi
     ``rules`` maps ``host/path`` to ``allow`` or ``block``. A rule fits its host and all subdomains
     if the URL's path starts with the rule's. The longest wins, and of equally long ones the first.
     Where none fits, ``rule`` is null and a score of 0.5 or more blocks. A URL that is null or
-    lacks ``://`` has an empty host and path. Each row is judged alone.
+    lacks ``://`` has an empty host and path. Each row is judged alone. The rules become one
+    expression, which suits hundreds of them, not a block list of millions.
     """
     if unknown := set(rules.values()) - {"allow", "block"}:
         raise ValueError(f"A rule must allow or block, not {sorted(unknown)}")
