@@ -57,24 +57,7 @@ class LshForest:
         """A text's label in every tree, led by the tree's number. A wordless text has none."""
         return map_texts(self._labels, text, "array<binary>", _HASHED_BYTES)
 
-    def leaders(self, labelled: DataFrame) -> DataFrame:
-        """``doc_id`` and ``leaders``: the least id in each shared node on the document's way up.
-
-        ``labelled`` has ``doc_id`` and ``labels``. Two documents are candidates if they have a
-        leader in common. Sorting by range spreads a crowded node over many tasks.
-        """
-        leaves = labelled.select("doc_id", F.explode("labels").alias("label"))
-        tries = leaves.repartitionByRange("label", "doc_id").sortWithinPartitions("label")
-        paths = materialize(tries.mapInArrow(self._descend, "doc_id long, node long, depth int"))
-        census = F.count("*").alias("members"), F.min("doc_id").alias("leader")
-        nodes = materialize(paths.groupBy("node").agg(*census).where("members > 1"))
-        visits = join_lookup(paths, nodes, ["node"], "inner", frequency="members")
-        way_up = F.collect_set(F.struct("depth", "members", "leader")).alias("nodes")
-        ways = visits.groupBy("doc_id").agg(way_up).withColumn("stop", self._stop_depth("nodes"))
-        passed = F.filter("nodes", lambda node: node["depth"] >= F.col("stop"))
-        return ways.select("doc_id", F.array_distinct(passed["leader"]).alias("leaders"))
-
-    def _stop_depth(self, nodes: str) -> Column:
+    def stop_depth(self, nodes: str) -> Column:
         """The longest prefix at which the partners seen so far are unlikely to include a loss."""
 
         def expected_losses(depth: int) -> Column:
@@ -85,7 +68,7 @@ class LshForest:
         stops = (F.when(expected_losses(depth) <= 1 - self.recall, depth) for depth in self.depths)
         return F.coalesce(*stops, F.lit(self.depths[-1]))
 
-    def _descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The nodes that each sorted leaf shares with a neighbour, named by a hash of the prefix.
 
         A leaf at the edge of a batch has an unseen neighbour, so it reports all its nodes.
@@ -121,3 +104,21 @@ class LshForest:
         kind, data = pa.binary(_DIGIT_BYTES * (1 + digits)), pa.py_buffer(labels.tobytes())
         values = pa.Array.from_buffers(kind, len(starts) * self.trees, [None, data])
         return list_array(offsets_of(worded * self.trees), values.cast(pa.binary()))
+
+
+def find_leaders(labelled: DataFrame, forest: LshForest) -> DataFrame:
+    """``doc_id`` and ``leaders``: the least id in each shared node on the document's way up.
+
+    ``labelled`` has ``doc_id`` and ``labels``. Two documents are candidates if they have a
+    leader in common. Sorting by range spreads a crowded node over many tasks.
+    """
+    leaves = labelled.select("doc_id", F.explode("labels").alias("label"))
+    tries = leaves.repartitionByRange("label", "doc_id").sortWithinPartitions("label")
+    paths = materialize(tries.mapInArrow(forest.descend, "doc_id long, node long, depth int"))
+    census = F.count("*").alias("members"), F.min("doc_id").alias("leader")
+    nodes = materialize(paths.groupBy("node").agg(*census).where("members > 1"))
+    visits = join_lookup(paths, nodes, ["node"], "inner", frequency="members")
+    way_up = F.collect_set(F.struct("depth", "members", "leader")).alias("nodes")
+    ways = visits.groupBy("doc_id").agg(way_up).withColumn("stop", forest.stop_depth("nodes"))
+    passed = F.filter("nodes", lambda node: node["depth"] >= F.col("stop"))
+    return ways.select("doc_id", F.array_distinct(passed["leader"]).alias("leaders"))

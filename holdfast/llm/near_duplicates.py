@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.components import connected_components
-from holdfast.llm.lsh_forest import LshForest
+from holdfast.llm.lsh_forest import LshForest, find_leaders
 from holdfast.llm.text import shingles, spaced_words
 from holdfast.operators.joins import join_lookup, without_keys
 from holdfast.sources.scratch import materialize
@@ -53,7 +53,7 @@ class JaccardJoin:
         self._members = _group_copies(sketches.drop("labels"))
         later_copies = self._members.where("doc_id != original").select("doc_id", "original")
         originals = join_lookup(sketches, later_copies, ["doc_id"]).where("original IS NULL")
-        self._visitors = _plan_meetings(forest.leaders(originals), self._members, tile_bytes)
+        self._visitors = _plan_meetings(find_leaders(originals, forest), self._members, tile_bytes)
 
     def copies(self) -> DataFrame:
         """Each ``doc_id`` with its ``original``: the least id that has exactly the same text."""

@@ -7,7 +7,7 @@ import pytest
 
 from holdfast.llm import jobs
 from holdfast.llm.components import connected_components
-from holdfast.llm.lsh_forest import LshForest
+from holdfast.llm.lsh_forest import LshForest, find_leaders
 from holdfast.llm.near_duplicates import JaccardJoin
 from holdfast.sources.tables import small_table
 from tests.llm.texts import ODD_TEXTS, column_values, documents, prose
@@ -87,8 +87,8 @@ def test_only_documents_in_a_crowd_shorten_their_prefixes(spark):
     couple = [(n, [label(0, "ccccccc"), label(1, f"ddddd{n}")]) for n in (70, 80)]
     couple += [(2, [label(1, "dddddzz")])]
     labelled = small_table(spark, crowd + couple, "doc_id long, labels array<binary>")
-    leaders = {doc_id: sorted(found) for doc_id, found in LshForest().leaders(labelled).collect()}
-    assert leaders[59] == [1, 10, 50] and leaders[80] == [70]
+    leaders = dict(find_leaders(labelled, LshForest()).collect())
+    assert sorted(leaders[59]) == [1, 10, 50] and leaders[80] == [70]
 
 
 def test_a_long_shuffled_path_and_a_hub_are_two_components(spark):
