@@ -85,11 +85,15 @@ def _extract_all(pages: pa.Array, window: int, surge: float) -> pa.Array:
 
 
 def _extract(page: str, window: int, surge: float) -> str:
-    stripped = _StrippedPage(page)
-    outside = _OUTSIDE_WEIGHT if any(line.in_article for line in stripped.lines) else 1
+    stripped = _StrippedPage(page, "article")
+    if not stripped.is_marked and "<main" in page.lower():
+        stripped = _StrippedPage(page, "main")
+    outside = _OUTSIDE_WEIGHT if stripped.is_marked else 1
     texts, lengths = [], []
     for number, line in enumerate(stripped.lines):
-        blanks = window if number in stripped.breaks else 0
+        # A title belongs to what follows it, even if that lies in a container of its own.
+        under_title = number and stripped.lines[number - 1].is_title and not stripped.is_marked
+        blanks = window if number in stripped.breaks and not under_title else 0
         texts += [""] * blanks + [line.text]
         lengths += [0] * blanks + [len(line.text) if line.in_article else outside * line.prose]
     kept = (text for stretch in dense_stretches(lengths, window, surge) for text in texts[stretch])
@@ -101,6 +105,7 @@ class _Line:
     text: str
     prose: int
     in_article: bool
+    is_title: bool
 
 
 @dataclass
@@ -114,9 +119,13 @@ class _Element:
 
 
 class _StrippedPage:
-    """The ``lines`` of text in a page, and the line numbers before which the layout ``breaks``."""
+    """The ``lines`` of text in a page, and the line numbers before which the layout ``breaks``.
 
-    def __init__(self, page: str):
+    ``mark`` names the element that is taken to enclose the article, if the page has one.
+    """
+
+    def __init__(self, page: str, mark: str):
+        self._mark = mark
         self.lines: list[_Line] = []
         self.breaks: set[int] = set()
         self._stack, self._open = [_Element("", 0)], Counter()
@@ -138,6 +147,7 @@ class _StrippedPage:
                 self._start(name, attributes)
         self._add_text(page[position:])
         self._end_line()
+        self.is_marked = any(line.in_article for line in self.lines)
 
     def _add_text(self, text: str) -> None:
         if text and not (self._stack[-1].furniture or self._stack[-1].in_form):
@@ -149,7 +159,7 @@ class _StrippedPage:
         if text := " ".join("".join(self._pieces).split()):
             # What little stands between the links of a menu is no prose either.
             prose = len(text) - self._linked if 2 * self._linked <= len(text) else 0
-            self.lines.append(_Line(text, prose, self._stack[-1].in_article))
+            self.lines.append(_Line(text, prose, self._stack[-1].in_article, self._open["h1"] > 0))
         self._pieces, self._linked = [], 0
 
     def _start(self, name: str, attributes: str) -> None:
@@ -167,7 +177,7 @@ class _StrippedPage:
             and (parent.furniture or _is_furniture(name, attributes, parent.in_article)),
             # Some sites wrap the whole page in one form.
             in_form=name == "form" or (parent.in_form and name not in _ARTICLES),
-            in_article=parent.in_article or name in _ARTICLES,
+            in_article=parent.in_article or name == self._mark,
         )
         if name in _BLOCKS:
             element.block = element

@@ -28,6 +28,8 @@ PAGES = {
     f"</h1></header><p>{A}<p class=share>Share<p>{B}<form><label>Mail</label></form></main>"
     f"<aside>{C}</aside><p hidden>{C}</div></form>": f"Own {A} {B}",
     f"<div>{C}</div><article><p>{A}</p></article><div>{B}</div>": A,
+    f"<main><article><p>{A}</p></article><div><h3>More</h3>{MENU}<p>{B}</div></main>": A,
+    f"<div>Log in</div><div><h1>Title</h1><div><p>{A}<p>{B}</div></div>": f"Title {A} {B}",
     "<div>" * 5_000 + f"<p><b>{A}" * 2_000: " ".join([A] * 2_000),
 }
 
