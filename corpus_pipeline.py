@@ -40,11 +40,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number, and the length of the text they decode to."""
-    tokenizer = word_tokenizer()
-    return docs.select("doc_id", tokenizer.encode("text").alias("token_ids")).select(
-        "*",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.length(tokenizer.decode("token_ids")).cast("long").alias("n_decoded_chars"),
+    trip = word_tokenizer().round_trip("text")
+    return docs.select(
+        "doc_id",
+        trip["ids"].alias("token_ids"),
+        F.size(trip["ids"]).cast("long").alias("n_tokens"),
+        F.length(trip["decoded"]).cast("long").alias("n_decoded_chars"),
     )
 
 

@@ -58,6 +58,22 @@ class BpeTokenizer:
 
         return decode_ids(ids)
 
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A struct of a text's ``ids`` and of what they are ``decoded`` to, made in one pass.
+
+        Spark would encode anew for each use of :meth:`encode` inside another Python function.
+        With ``packed`` the ids are bytes: little-endian 32-bit integers, as trainers read them.
+        """
+        encoder, decoder = self._encoder, self._decoder
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encoder(texts)
+            fields = [_pack(ids) if packed else ids, decoder(ids)]
+            return pa.StructArray.from_arrays(fields, ["ids", "decoded"])
+
+        schema = f"ids {'binary' if packed else 'array<int>'}, decoded string"
+        return map_texts(both, text, schema, _ENCODED_BYTES)
+
 
 class _Splitter:
     """Normalizes a text and cuts it into the words that are merged independently."""
@@ -153,6 +169,10 @@ class _Decoder:
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
+def _pack(lists: pa.Array) -> pa.Array:
+    return pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], pa.binary())
+
+
 def _lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 

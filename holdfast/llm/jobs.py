@@ -4,10 +4,8 @@ Texts, token lists and spans are reported as counts and SHA-256 digests, so that
 large corpus can be compared without storing it twice.
 """
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +34,12 @@ def word_tokenizer(folder: str | None = None) -> BpeTokenizer:
 
 def token_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Encode every document and decode it again; report the tokens and digests of both forms."""
-    tokenizer = word_tokenizer(folder)
-    documents = read_spread(spark, data_dir, "documents")
-    return documents.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+    trip = word_tokenizer(folder).round_trip("text", packed=True)
+    return read_spread(spark, data_dir, "documents").select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length(trip["ids"]) / 4).cast("long").alias("n_tokens"),
+        F.sha2(trip["ids"], 256).alias("ids_sha256"),
+        F.sha2(trip["decoded"], 256).alias("decoded_sha256"),
     )
 
 
@@ -135,10 +132,3 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its class and its number of links, at five words and a Jaccard of 0.8."""
     return JaccardJoin(read_spread(spark, data_dir, "documents")).classes()
-
-
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list as little-endian unsigned 32-bit integers."""
-    ids, bounds = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
-    digests = (hashlib.sha256(ids[start:end]).hexdigest() for start, end in zip(bounds, bounds[1:]))
-    return pa.array(digests, pa.string())

@@ -1,6 +1,6 @@
 """Applying a function to texts in Arrow batches, and cutting a batch into words and shingles."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -38,10 +38,11 @@ def map_texts(
     """
 
     @F.arrow_udf(result_type)
-    def over_slices(texts: pa.Array) -> pa.Array:
-        # Even an empty text takes some memory to work on.
-        sizes = pc.binary_length(texts).to_numpy() + 64
-        return pa.concat_arrays([function(texts[part]) for part in slices(sizes, slice_bytes)])
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            # Even an empty text takes some memory to work on.
+            sizes = pc.binary_length(texts).to_numpy() + 64
+            yield from (function(texts[part]) for part in slices(sizes, slice_bytes))
 
     return over_slices(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
