@@ -18,7 +18,7 @@ from holdfast.llm.pii import PATTERN_KINDS, fit_tagger, personal_spans
 from holdfast.llm.pii_examples import starter_examples
 from holdfast.llm.quality import judge_quality, learn_quality_rules
 from holdfast.llm.repeats import remove_repeats
-from holdfast.llm.toxicity import ToxicityModel
+from holdfast.llm.toxicity import fit_toxicity
 from holdfast.llm.warc import page_id_of, page_records
 from holdfast.sources.scratch import scratch_folder
 from holdfast.sources.tables import read_spread, read_table
@@ -58,7 +58,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. The labels of a fifth are held out for evaluation."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    model = ToxicityModel.fit(read_table(spark, data_dir, "documents"), labels)
+    model = fit_toxicity(read_table(spark, data_dir, "documents"), labels)
     scored = read_spread(spark, data_dir, "documents").select(
         "doc_id", held_out.alias("held_out"), model.score("text").alias("score")
     )

@@ -34,36 +34,6 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    @classmethod
-    def fit(
-        cls,
-        documents: DataFrame,
-        labels: DataFrame,
-        label: str = "toxic",
-        max_examples: int = 20_000,
-        max_features: int = 500_000,
-        optimizer: Ftrl = Ftrl(),
-    ) -> "ToxicityModel":
-        """Learn from at most ``max_examples`` labelled documents; copies of a text count once.
-
-        A few words make a long text toxic, and all its other features would drown them. So Spark
-        first counts the ``max_features`` commonest features of the toxic examples in both classes.
-        Only those that lean clearly toward toxic reach the optimizer, scaled by how far they lean.
-        Without examples of both classes, every text gets the same score.
-        """
-        sample = labelled_sample(documents, labels, label, max_examples)
-        once = F.max("label").alias("label"), F.min("draw").alias("draw")
-        tasks = documents.sparkSession.sparkContext.defaultParallelism
-        sample = materialize(sample.repartition(tasks, "text").groupBy("text").agg(*once))
-        hashes, log_odds = _telling_features(sample, max_features)
-
-        features = map_texts(partial(_positions, hashes), "text", "array<int>").alias("features")
-        rows = sample.select("draw", "label", features).toArrow().sort_by("draw")
-        values = log_odds**2 / 3
-        weights, bias = optimizer.fit(rows["features"].to_numpy(), rows["label"].to_numpy(), values)
-        used = weights != 0
-        return cls(hashes[used], (weights * values)[used], bias)
-
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. Null and empty texts get the bias alone."""
         return map_texts(self._score_all, text, "double")
@@ -74,6 +44,35 @@ class ToxicityModel:
         return pa.array(logistic(self.bias + np.bincount(rows.to_numpy(), weights, len(texts))))
 
 
+def fit_toxicity(
+    documents: DataFrame,
+    labels: DataFrame,
+    label: str = "toxic",
+    max_examples: int = 20_000,
+    max_features: int = 500_000,
+    optimizer: Ftrl = Ftrl(),
+) -> ToxicityModel:
+    """Learn from at most ``max_examples`` labelled documents; copies of a text count once.
+
+    A few words make a long text toxic, and all its other features would drown them. So Spark
+    first counts the ``max_features`` commonest features of the toxic examples in both classes.
+    Only those that lean clearly toward toxic reach the optimizer, scaled by how far they lean.
+    Without examples of both classes, every text gets the same score.
+    """
+    sample = labelled_sample(documents, labels, label, max_examples)
+    once = F.max("label").alias("label"), F.min("draw").alias("draw")
+    tasks = documents.sparkSession.sparkContext.defaultParallelism
+    sample = materialize(sample.repartition(tasks, "text").groupBy("text").agg(*once))
+    hashes, log_odds = _telling_features(sample, max_features)
+
+    features = map_texts(partial(_positions, hashes), "text", "array<int>").alias("features")
+    rows = sample.select("draw", "label", features).toArrow().sort_by("draw")
+    values = log_odds**2 / 3
+    weights, bias = optimizer.fit(rows["features"].to_numpy(), rows["label"].to_numpy(), values)
+    used = weights != 0
+    return ToxicityModel(hashes[used], (weights * values)[used], bias)
+
+
 def _telling_features(sample: DataFrame, max_features: int) -> tuple[pd.Index, np.ndarray]:
     """The hashes of the admitted features, with their smoothed log odds ratios."""
     present = F.explode(map_texts(_all_hashes, "text", "array<long>")).alias("hash")

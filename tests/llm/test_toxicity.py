@@ -8,7 +8,7 @@ import pytest
 
 from holdfast.llm import jobs
 from holdfast.llm.ftrl import Ftrl
-from holdfast.llm.toxicity import ToxicityModel
+from holdfast.llm.toxicity import fit_toxicity
 from holdfast.sources.tables import small_table
 from tests.llm.texts import ODD_TEXTS, column_values, documents, prose
 
@@ -16,7 +16,7 @@ from tests.llm.texts import ODD_TEXTS, column_values, documents, prose
 def fit(spark, texts, toxic, **options):
     labels = small_table(spark, enumerate(toxic), "doc_id long, toxic int")
     table = documents(spark, texts).selectExpr("*", "1 AS label", "1 AS toxic", "0 AS draw")
-    return ToxicityModel.fit(table.union(table), labels.union(labels), **options)
+    return fit_toxicity(table.union(table), labels.union(labels), **options)
 
 
 def test_the_penalty_zeroes_the_weights_of_noise():
