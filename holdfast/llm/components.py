@@ -10,7 +10,7 @@ from holdfast.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for each node that is not a root.
 
-    ``edges`` has two columns of ids. In each round every node takes its least neighbour as parent.
+    ``edges`` has two columns of ids. In each pass every node takes its least neighbour as parent.
     Edges to parents move on to the grandparents, which halves long paths, and all other edges
     move up to join the two parents. It ends when only stars remain. Hubs are salted in the joins.
     """

@@ -52,7 +52,7 @@ class ChainModel:
         lengths: np.ndarray,
         shape: tuple[int, int],
         l2: float = 0.05,
-        rounds: int = 60,
+        iterations: int = 60,
     ) -> "ChainModel":
         """Maximize the penalized likelihood of ``states`` by Adam on the exact gradient.
 
@@ -71,7 +71,7 @@ class ChainModel:
         model.transitions[:, 1:][seen_moves[:, 1:] == 0] = _RULED_OUT
         learned = parameters == 0
         mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-        for step in range(1, rounds + 1):
+        for step in range(1, iterations + 1):
             marginals, moves = model.expectations(model.scores(features).astype(float), sequences)
             errors = np.ascontiguousarray((marginals - truth).T)
             gradient = np.vstack([np.zeros(shape), moves - seen_moves])
@@ -82,7 +82,7 @@ class ChainModel:
             mean += 0.2 * (gradient - mean)
             square += 0.2 * (gradient**2 - square)
             spread = np.sqrt(square / (1 - 0.8**step)) + 1e-8
-            parameters -= 0.7 * (1 - step / (rounds + 1)) * mean / (1 - 0.8**step) / spread
+            parameters -= 0.7 * (1 - step / (iterations + 1)) * mean / (1 - 0.8**step) / spread
         return model
 
     def scores(self, features: Sequence[FeatureGroup]) -> np.ndarray:

@@ -86,7 +86,7 @@ class UrlClassifier:
         labelled: DataFrame,
         label: str = "blocked",
         max_examples: int = 50_000,
-        rounds: int = 12,
+        iterations: int = 12,
         depth: int = 3,
     ) -> "UrlClassifier":
         """Learn from at most ``max_examples`` distinct values of ``url``, drawn by their hash.
@@ -103,7 +103,7 @@ class UrlClassifier:
             return untrained
         examples = untrained._with_features(sample.repartition(_TRAINING_TASKS, "url"))
         examples = materialize(examples).coalesce(1).sortWithinPartitions("url")
-        learner = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, seed=42)
+        learner = GBTClassifier(maxIter=iterations, maxDepth=depth, stepSize=0.3, seed=42)
         return cls(block_rate, untrained.suffix_rates, learner.fit(examples))
 
     def score(self, pages: DataFrame) -> DataFrame:

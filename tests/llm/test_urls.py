@@ -58,7 +58,7 @@ def test_the_trees_carry_over_to_unseen_hosts(spark):
 
     examples = [example(seed) for seed in range(600)]
     training = labelled(spark, [*examples[:400] * 2, (None, True), ("x", None)])
-    classifier = UrlClassifier.fit(training, rounds=5)
+    classifier = UrlClassifier.fit(training, iterations=5)
     odd = [(None, None), ("", None), ("http://" + "é%" * 50_000, None)]
     pages = labelled(spark, examples[400:] + odd)
     pages = pages.selectExpr("*", "1 AS features", "2 AS fold", "3 AS block_score", "4 AS `a.b`")
