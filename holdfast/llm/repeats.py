@@ -48,8 +48,8 @@ _MANY_TASKS = 2**15
 # Work inside a task goes in steps of this many windows or bytes, which suit the processor's cache.
 _STEP = 2**16
 
-_REPORTS = "target int, anchor array<long>, load array<int>, shared array<boolean>, block int"
-_SHARED = "target int, anchor array<long>, hot array<boolean>"
+_REPORTS = "target int, mark array<int>, load array<int>, shared array<boolean>, block int"
+_SHARED = "target int, mark array<int>, hot array<boolean>, shard int"
 _SNIPPETS = (
     "target int, copied array<boolean>, part array<short>, doc_id array<long>, "
     "start array<int>, size array<int>, snippets binary, block int"
@@ -146,23 +146,25 @@ class _Steps:
         codes, distinct = pd.factorize(anchors)
         documents = block.rows_at(starts)
         reports = _pack(
-            self._shard_of(distinct),
-            anchor=distinct,
+            distinct >> 32,
+            mark=distinct.astype(np.int32),
             load=np.bincount(codes).astype(np.int32),
             shared=_least_by(codes, documents) != -_least_by(codes, -documents),
         )
         return block.signed(reports)
 
     def count_anchors(self, packed: pa.Table) -> pa.Table:
-        blocks, anchors, loads, shared = _unpack(packed, "block", "anchor", "load", "shared")
-        codes, _ = pd.factorize(anchors)
+        blocks, marks, loads, shared = _unpack(packed, "block", "mark", "load", "shared")
+        codes, _ = pd.factorize(marks)
         shared = shared | (np.bincount(codes) > 1)[codes]
         hot = (np.bincount(codes, loads) > self.hot_snippets)[codes]
-        return _pack(blocks[shared], anchor=anchors[shared], hot=hot[shared])
+        answers = _pack(blocks[shared], mark=marks[shared], hot=hot[shared])
+        return answers.append_column("shard", pa.repeat(packed["target"][0], len(answers)))
 
     def deal(self, rows: pa.Table, packed: pa.Table) -> pa.Table:
         block = _Block(rows)
-        shared, hot = _unpack(packed, "anchor", "hot")
+        shards, marks, hot = _unpack(packed, "shard", "mark", "hot")
+        shared = shards.astype(np.int64) << 32 | marks.view(np.uint32)
         anchors, starts, sizes = self._anchored_spans(block)
         wanted = pd.Index(shared).get_indexer(anchors) >= 0
         found = block.snippets(anchors[wanted], starts[wanted], sizes[wanted])
@@ -172,7 +174,7 @@ class _Steps:
         found = pa.concat_tables([found.filter(~crowded), *windows])
         anchors = found["anchor"].to_numpy()
         # Copies need no sorting. They only pass through the shard that has the block's number.
-        shards = pc.if_else(found["snippet"].is_null(), block.number, self._shard_of(anchors))
+        shards = pc.if_else(found["snippet"].is_null(), block.number, anchors >> 32)
         columns = {name: found[name].combine_chunks() for name in ("doc_id", "start", "size")}
         snippets, parts = found["snippet"].combine_chunks(), anchors.astype(np.int16)
         packed = _pack(
@@ -241,17 +243,17 @@ class _Steps:
         fits = self._window_starts(block.offsets)
         found = [(np.empty(0, np.int64),) * 3]
         for first in range(0, len(block.data) - self.min_length + 1, _STEP):
-            anchors = self._anchors(block.data[first : first + _STEP + self.min_length - 1])
-            cuts = np.flatnonzero(changes(anchors))
-            starts, ends = runs(fits[first : first + len(anchors)], cuts)
-            found.append((anchors[starts].view(np.int64), first + starts, first + ends))
+            least = self._least_hashes(block.data[first : first + _STEP + self.min_length - 1])
+            cuts = np.flatnonzero(changes(least))
+            starts, ends = runs(fits[first : first + len(least)], cuts)
+            found.append((self._as_anchors(least[starts]), first + starts, first + ends))
         anchors, starts, ends = map(np.concatenate, zip(*found))
         stretches, places = expand((ends - starts - 1) // _SNIPPET_WINDOWS + 1)
         starts = starts[stretches] + places * _SNIPPET_WINDOWS
         windows = np.minimum(ends[stretches] - starts, _SNIPPET_WINDOWS)
         return anchors[stretches], starts, windows + self.min_length - 1
 
-    def _anchors(self, data: np.ndarray) -> np.ndarray:
+    def _least_hashes(self, data: np.ndarray) -> np.ndarray:
         """For each window, the least hash of the strings in it that are about half as long."""
         gram = 8 * max(1, self.min_length // 16)
         count = len(data) - gram + 1
@@ -273,7 +275,7 @@ class _Steps:
         for step in slices(windows, 2 * _STEP):
             rows, places = expand(windows[step])
             firsts = starts[step][rows] + places
-            anchors = hash_spans(block.data, firsts, firsts + self.min_length).view(np.int64)
+            anchors = self._as_anchors(hash_spans(block.data, firsts, firsts + self.min_length))
             yield block.snippets(anchors, firsts, np.full(len(firsts), self.min_length))
 
     def _window_starts(self, offsets: np.ndarray) -> np.ndarray:
@@ -283,8 +285,9 @@ class _Steps:
         stretches = np.column_stack([sizes - tails, tails]).ravel()
         return np.repeat(np.tile([True, False], len(sizes)), stretches)
 
-    def _shard_of(self, anchors: np.ndarray) -> np.ndarray:
-        return (anchors >> 16) % self.shards
+    def _as_anchors(self, hashes: np.ndarray) -> np.ndarray:
+        """A shard's number, then a 32-bit mark. Anchors that collide only cost needless sorting."""
+        return (mix(hashes) % np.uint64(self.shards << 32)).view(np.int64)
 
 
 def _least_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
