@@ -77,12 +77,13 @@ def remove_repeats(
     data = F.coalesce("text", F.lit("")).cast("binary")
     texts = documents.select(F.col("doc_id").cast("long"), data.alias("data"))
     size = texts.agg(F.sum(F.octet_length("data") + 16)).first()[0] or 0
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    steps = _Steps(min_length, max(partitions, math.ceil(size / block_bytes)), hot_snippets)
+    spark = documents.sparkSession
+    shards = max(spark.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
+    tasks = min(shards, max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MANY_TASKS))
+    steps = _Steps(min_length, shards, hot_snippets)
 
     def by_number(rows: DataFrame, number: str) -> GroupedData:
         """Give each block or shard its own task, where hashing would give some tasks a dozen."""
-        tasks = min(steps.shards, max(partitions, _MANY_TASKS))
         return rows.repartitionById(tasks, F.col(number)).groupBy(number)
 
     def blocks() -> GroupedData:
