@@ -18,15 +18,16 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     # Sort the triples at positions 1 and 2 modulo three. If names tie, their suffixes decide.
     rest = np.arange(0, length, 3)
     sample = np.concatenate([rest + 1, np.arange(2, length, 3)])
-    triples = _sort_keys(text[:-2], text[1:-1], text[2:])[sample]
-    order = np.argsort(triples)
-    distinct = changes(triples[order])
+    triples = _sort_keys(text[:-2], text[1:-1], text[2:]).take(sample)
+    order = _sorting_order(triples)
+    distinct = changes(triples.take(order))
     if not distinct.all():
         names = np.empty(len(sample), np.int64)
         names[order] = np.cumsum(distinct) - 1
         order = suffix_array(names)
-    sample = sample[order]
-    sample = sample[sample < length]
+    # If the last sampled position lies just past the end, its empty suffix has come first.
+    order = order[int(length % 3 == 1) :]
+    sample, at_one = sample.take(order), order < len(rest)
     ranks = np.zeros(length + 3, np.int64)
     ranks[sample] = np.arange(1, len(sample) + 1)
 
@@ -34,16 +35,13 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     # and in two steps together with one at 2. That is all it takes to find its place.
     one_step = _sort_keys(text[:-1], ranks[1:])
     two_steps = _sort_keys(text[:-2], one_step[1:])
-    rest = rest[np.argsort(one_step[rest])]
-    at_one = sample % 3 == 1
-    places = (
-        np.arange(len(rest))
-        + np.searchsorted(one_step[sample[at_one]], one_step[rest])
-        + np.searchsorted(two_steps[sample[~at_one]], two_steps[rest])
-    )
+    rest = 3 * _sorting_order(one_step[:length:3])
+    places = np.arange(len(rest))
+    for keys, sampled in ((one_step, at_one), (two_steps, ~at_one)):
+        places += np.searchsorted(keys.take(sample.compress(sampled)), keys.take(rest))
     merged = np.full(length, -1)
     merged[places] = rest
-    merged[merged < 0] = sample
+    merged[np.flatnonzero(merged < 0)] = sample
     return merged
 
 
@@ -55,7 +53,7 @@ def equal_prefixes(
     ``wanted`` has a flag for each byte, and is false where fewer than ``length`` bytes remain.
     """
     order = suffix_array(data)
-    order = order[wanted[order]]
+    order = order.compress(wanted.take(order))
     prefixes = sliding_window_view(data, length)[order]
     return order, changes(prefixes.view(f"S{length}").ravel())
 
@@ -66,5 +64,17 @@ def _sort_keys(*columns: np.ndarray) -> np.ndarray:
     for column in columns[1:]:
         if (int(keys.max()) + 1) * (int(column.max()) + 1) >= 2**63:
             keys, column = (np.unique(each, return_inverse=True)[1] for each in (keys, column))
-        keys = keys * (column.max() + 1) + column
+        keys = keys * (column.max() + 1)
+        keys += column
     return keys
+
+
+def _sorting_order(keys: np.ndarray) -> np.ndarray:
+    """Sorting keys with their positions in the low bits is several times faster than argsort."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        return np.argsort(keys)
+    tagged = keys << bits
+    tagged |= np.arange(len(keys))
+    tagged.sort()
+    return tagged & (2**bits - 1)
