@@ -89,7 +89,9 @@ class CategoryCodes:
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Replace each column by its code, after the other columns. Unknown values become null."""
-        codes = {}
+        # New rows may hold only numbers in a column that had some text when it was fitted.
+        numeric = [name for name, kind in df.dtypes if name in self.sizes and kind != "string"]
+        df, codes = df.withColumns({name: F.col(name).cast("string") for name in numeric}), {}
         for name in self.sizes:
             if name in self.narrow:
                 codes[name] = F.expr(category_code(name, self.narrow[name]))

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.ml.feature import QuantileDiscretizer, StringIndexer
 
+from holdfast.operators.categories import CategoryCodes
 from holdfast.operators.cleaning import CleaningRules, blank_to_null, clean_table, cleaning_audit
 from holdfast.operators.encoding import FeatureEncoder
 from holdfast.operators.profiling import missing_profile
@@ -82,3 +83,9 @@ def test_codes_equal_those_of_mllib(spark, small_dir):
         FeatureEncoder.fit(customers).encode(customers).select("customer_id", *MODEL_FEATURES),
         binner.fit(indexed).transform(indexed).selectExpr("customer_id", *codes),
     )
+
+
+def test_categories_that_arrive_as_numbers_get_their_codes(spark):
+    fitted = spark.range(100).selectExpr("if(id = 0, 'n/a', string(id)) AS wide", "'1' AS narrow")
+    arriving = spark.range(1, 2).selectExpr("id AS wide", "id AS narrow")
+    assert rows(CategoryCodes.fit(fitted, fitted.columns).encode(arriving)) == [(0, 0)]
