@@ -22,6 +22,7 @@ from holdfast.operators.joins import join_lookup, without_keys
 from holdfast.sources.scratch import materialize
 
 _MATRIX_COLUMNS = 2048
+_SMALL_CROWD = 8
 # A text takes at least this much of a tile, which bounds the matrix of a tile's pairs.
 _LEAST_TEXT_BYTES = 2048
 
@@ -128,7 +129,9 @@ def _plan_meetings(leaders: DataFrame, members: DataFrame, tile_bytes: int) -> D
     visits = join_lookup(followers, homes, ["leader"]).select("doc_id", "copies", "bytes", place)
     visits = materialize(visits.distinct())
 
-    census = F.count("*").alias("visitors"), F.ceil(F.sum("bytes") / tile_bytes).alias("tiles")
+    # Comparisons grow with the square of a crowd, so it is cut up well before it fills a task.
+    tiles = F.greatest(F.sum("bytes") / tile_bytes, F.sqrt(F.count("*") / _SMALL_CROWD))
+    census = F.count("*").alias("visitors"), F.ceil(tiles).alias("tiles")
     places = materialize(visits.groupBy("place").agg(*census).where("visitors > 1"))
     visits = join_lookup(visits, places, ["place"], "inner", frequency="visitors")
     meetings = F.collect_list(F.struct("place", F.least("tiles", "visitors").alias("tiles")))
