@@ -62,7 +62,7 @@ def fit_toxicity(
     sample = labelled_sample(documents, labels, label, max_examples)
     once = F.max("label").alias("label"), F.min("draw").alias("draw")
     tasks = documents.sparkSession.sparkContext.defaultParallelism
-    sample = materialize(sample.repartition(tasks, "text").groupBy("text").agg(*once))
+    sample = materialize(sample.groupBy("text").agg(*once).repartition(tasks))
     hashes, log_odds = _telling_features(sample, max_features)
 
     features = map_texts(partial(_positions, hashes), "text", "array<int>").alias("features")
