@@ -1,7 +1,7 @@
 """Laying out labelled vectors for MLlib, so that fits are repeatable."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,14 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.schema import FEATURES, LABEL
-from holdfast.sources.scratch import checkpoint
+from holdfast.sources.scratch import checkpoint, materialize, scratch_scope
 
-VECTOR, TARGET, FOLD = "_vector", "_target", "_fold"
+VECTOR, TARGET, FOLD, COPIES = "_vector", "_target", "_fold", "_copies"
 
 # Partitions hold the first number of examples until there are the second many; then they grow.
 PARTITION_EXAMPLES, MANY_PARTITIONS = 25_000, 512
 LARGEST_PARTITION = 1_000_000
 
+# Up to the first number of rows merging does not pay. Merged partitions hold the second many.
+MERGE_ABOVE, MERGED_PARTITION = 250_000, 100_000
+
+# An example stands for at most one in this many rows, and further equal rows get further examples.
+# MLlib samples examples for its thresholds and first centres, which a very heavy one would upset.
+LEAST_MERGED = 100_000
+
 # Declaring both classes spares MLlib a scan, and holds even if the rows lack one of them.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -27,12 +34,14 @@ class Examples:
     """A checkpointed ``table`` with one example for each training row.
 
     ``fold_rows`` counts the rows of each fold. ``code_counts`` says how many codes each feature
-    has if the features are nominal, and is empty if they are ordered numbers.
+    has if the features are nominal, and is empty if they are ordered numbers. If ``merged``, an
+    example stands for as many equal rows as its ``COPIES`` column says.
     """
 
     table: DataFrame
     fold_rows: dict[int, int]
     code_counts: tuple[int, ...]
+    merged: bool = False
 
     @classmethod
     def of(
@@ -67,15 +76,79 @@ class Examples:
         table = checkpoint(placed.sortWithinPartitions("_place").drop("_place"))
         return cls(table, fold_rows, tuple(int(code) + 1 for code in codes))
 
+    @classmethod
+    def compact(
+        cls,
+        train: DataFrame,
+        label: str = LABEL,
+        vector: str = FEATURES,
+        nominal: bool = False,
+        fold: Column | int = 1,
+        merge_above: int | None = None,
+    ) -> "Examples":
+        """Like :meth:`of`, but beyond ``merge_above`` rows, equal rows are merged and counted.
+
+        Codes allow only so many vectors, so the cost of a fit levels off as customers are added.
+        Every row still counts in every fit and is drawn on its own by a forest, though a seed
+        draws other numbers than it does for unmerged rows. The default is ``MERGE_ABOVE``.
+        """
+        size = train.count()
+        if size <= (MERGE_ABOVE if merge_above is None else merge_above):
+            return cls.of(train, label, vector, nominal, fold)
+
+        # Spark groups by plain columns several times faster than by an array.
+        slots = [f"_slot{slot}" for slot in range(train.select(F.size(vector)).first()[0])]
+        values = [F.col(vector)[slot].cast("double").alias(name) for slot, name in enumerate(slots)]
+        keys = [*values, F.col(label).cast("double").alias(TARGET), F.lit(fold).alias(FOLD)]
+        groups = train.select(*keys).groupBy(*slots, TARGET, FOLD)
+        with scratch_scope():
+            counted = materialize(groups.agg(F.count("*").alias(COPIES)))
+            highest = F.array(*map(F.max, slots))
+            folds = counted.groupBy(FOLD).agg(F.sum(COPIES), F.count("*"), highest).collect()
+            parts = math.ceil(sum(row[2] for row in folds) / MERGED_PARTITION)
+            most = math.ceil(size / LEAST_MERGED)
+            remaining = F.explode(F.sequence(COPIES, F.lit(1), F.lit(-most)))
+            placed = (
+                counted.repartition(parts, F.xxhash64(*slots, TARGET))
+                .sortWithinPartitions(F.xxhash64(*counted.columns))
+                .withColumn(COPIES, remaining)
+            )
+            table = checkpoint(
+                placed.select(
+                    array_to_vector(F.array(*slots)).alias(VECTOR),
+                    F.col(TARGET).alias(TARGET, metadata=_TWO_CLASSES),
+                    FOLD,
+                    F.least(COPIES, F.lit(most)).alias(COPIES),
+                )
+            )
+        codes = np.max([row[3] for row in folds], axis=0) if nominal else []
+        fold_rows = {row[0]: row[1] for row in folds}
+        return cls(table, fold_rows, tuple(int(code) + 1 for code in codes), merged=True)
+
     @property
     def rows(self) -> int:
-        """The number of examples."""
+        """The number of training rows."""
         return sum(self.fold_rows.values())
 
+    @property
+    def copies(self) -> Column:
+        """How many training rows an example stands for."""
+        return F.col(COPIES) if self.merged else F.lit(1)
+
+    @property
+    def weighting(self) -> dict[str, str]:
+        """The settings that make an MLlib estimator count every training row."""
+        return {"weightCol": COPIES} if self.merged else {}
+
     def without_fold(self, fold: int) -> "Examples":
         """The examples of all other folds."""
         others = {number: rows for number, rows in self.fold_rows.items() if number != fold}
-        return Examples(self.table.where(F.col(FOLD) != fold), others, self.code_counts)
+        return replace(self, table=self.table.where(F.col(FOLD) != fold), fold_rows=others)
+
+    def nominal_codes(self, max_bins: int) -> dict[int, int]:
+        """The number of codes of each feature that trees read as nominal, by its slot."""
+        most = min(max_bins, self.rows)
+        return {slot: codes for slot, codes in enumerate(self.code_counts) if 2 <= codes <= most}
 
     def for_trees(self, max_bins: int, num_trees: int) -> DataFrame:
         """The table with its nominal features declared.
@@ -88,8 +161,7 @@ class Examples:
         offset = width if num_trees == 1 else 0
         nominal = [
             {"idx": offset + slot, "num_vals": codes}
-            for slot, codes in enumerate(self.code_counts)
-            if 2 <= codes <= min(max_bins, self.rows)
+            for slot, codes in self.nominal_codes(max_bins).items()
         ]
         table, values = self.table, vector_to_array(F.col(VECTOR))
         if offset:

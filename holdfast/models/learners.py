@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.vectors import project
 from holdfast.models.examples import TARGET, VECTOR, Examples
+from holdfast.models.forests import grow_forest
+from holdfast.models.trees import TreeModel, forest_model
 from holdfast.schema import CHURNER, FEATURES, SEED
 from holdfast.sources.folders import exists
 
@@ -32,7 +34,6 @@ MAX_BINS = 32
 NUM_TREES = 20
 KMEANS_ITERATIONS = 20
 
-TreeModel = DecisionTreeClassificationModel | RandomForestClassificationModel
 _SAVED_AS = {"tree": DecisionTreeClassificationModel, "forest": RandomForestClassificationModel}
 
 logger = logging.getLogger(__name__)
@@ -124,6 +125,13 @@ def fit_trees(
     if _is_empty(examples):
         return TreeClassifier(None)
     estimator = tree_estimator(num_trees=num_trees, max_bins=max_bins, **settings)
+    if examples.merged and num_trees > 1:
+        depth, seed = estimator.getMaxDepth(), estimator.getSeed()
+        roots = grow_forest(examples, num_trees, depth, max_bins, seed)
+        spark, width = examples.table.sparkSession, len(examples.table.first()[VECTOR])
+        codes = examples.nominal_codes(max_bins)
+        return TreeClassifier(forest_model(spark, roots, estimator, width, codes))
+    estimator.setParams(**examples.weighting)
     return TreeClassifier(estimator.fit(examples.for_trees(max_bins, num_trees)))
 
 
@@ -161,13 +169,14 @@ def fit_kmeans(examples: Examples, align: bool = True, seed: int = SEED) -> Clus
     centers = [least.toArray()]
     if least != greatest:
         kmeans = KMeans(featuresCol=VECTOR, k=2, maxIter=KMEANS_ITERATIONS, seed=seed)
-        centers = kmeans.fit(table).clusterCenters()
+        centers = kmeans.setParams(**examples.weighting).fit(table).clusterCenters()
     model = ClusterClassifier([center.tolist() for center in centers])
     if not align:
         return model
 
     predicted = model.predict(table.withColumn(FEATURES, vector_to_array(VECTOR)))
-    right = predicted.where(F.col("prediction") == F.col(TARGET)).count()
+    matches = predicted.where(F.col("prediction") == F.col(TARGET))
+    right = matches.agg(F.sum(examples.copies)).first()[0] or 0
     return ClusterClassifier(model.centers, swapped=2 * right < examples.rows)
 
 

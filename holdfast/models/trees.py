@@ -1,14 +1,33 @@
-"""The nodes of fitted trees, read from the Parquet table in which MLlib saves them."""
+"""The nodes of fitted trees, read from and written to the tables in which MLlib saves them."""
 
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models.learners import TreeModel
-from holdfast.sources.scratch import scratch_folder
+from holdfast.models.histograms import gini, gini_fall
+from holdfast.sources.folders import write_text
+from holdfast.sources.scratch import scratch_folder, scratch_scope
+from holdfast.sources.tables import small_table
+
+TreeModel = DecisionTreeClassificationModel | RandomForestClassificationModel
+
+_SAVED_TREES = "treeID int, metadata string, weights double"
+_SAVED_NODES = (
+    "treeID int, nodeData struct<id: int, prediction: double, impurity: double, "
+    "impurityStats: array<double>, rawCount: bigint, gain: double, leftChild: int, "
+    "rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, "
+    "numCategories: int>>"
+)
 
 
 @dataclass(frozen=True)
@@ -83,3 +102,52 @@ def read_trees(spark: SparkSession, model: TreeModel, width: int | None = None)
         return Node(*row["impurityStats"], feature % width, nominal, split, children)
 
     return [build(tree, node) for tree, node in sorted(rows) if node == 0]
+
+
+@scratch_scope()
+def forest_model(
+    spark: SparkSession,
+    roots: Sequence[Node],
+    estimator: RandomForestClassifier,
+    width: int,
+    codes: dict[int, int],
+) -> RandomForestClassificationModel:
+    """The MLlib model of the given trees, with the settings of ``estimator``.
+
+    ``width`` is the number of features, and ``codes`` counts the codes of the nominal ones.
+    """
+    settings = {param.name: value for param, value in estimator.extractParamMap().items()}
+
+    def metadata(kind: type) -> str:
+        described = {
+            "class": f"org.apache.spark.ml.classification.{kind.__name__}",
+            "timestamp": 0,
+            "sparkVersion": spark.version,
+            "uid": estimator.uid,
+            "paramMap": {name: value for name, value in settings.items() if hasattr(kind, name)},
+            "defaultParamMap": {},
+        }
+        sizes = {"numFeatures": width, "numClasses": 2, "numTrees": len(roots)}
+        return json.dumps(described | sizes)
+
+    path, of_tree = f"{scratch_folder(spark)}/model", metadata(DecisionTreeClassificationModel)
+    trees = [(tree, of_tree, 1.0) for tree in range(len(roots))]
+    nodes = [(tree, row) for tree, root in enumerate(roots) for row in _saved_nodes(root, codes)]
+    small_table(spark, trees, _SAVED_TREES).coalesce(1).write.parquet(f"{path}/treesMetadata")
+    small_table(spark, nodes, _SAVED_NODES).coalesce(1).write.parquet(f"{path}/data")
+    write_text(spark, f"{path}/metadata", metadata(RandomForestClassificationModel))
+    return RandomForestClassificationModel.load(path)
+
+
+def _saved_nodes(root: Node, codes: dict[int, int]) -> Iterator[tuple]:
+    nodes = dict(root.walk())
+    ids = {number: position for position, number in enumerate(nodes)}
+    counts = np.array([(node.stayers, node.churners) for node in nodes.values()], float)
+    left, right = ([ids.get(2 * number + side, -1) for number in nodes] for side in (0, 1))
+    impurities, gains = gini(counts), gini_fall(counts[left], counts[right])
+    for at, node in enumerate(nodes.values()):
+        gain, split = -1.0, (-1, [], -1)
+        if node.children:
+            gain, split = gains[at], (node.feature, node.split, codes.get(node.feature, -1))
+        stats = impurities[at], counts[at].tolist(), round(node.stayers + node.churners)
+        yield at, float(node.churn_share > 0.5), *stats, gain, left[at], right[at], split

@@ -90,7 +90,7 @@ def folded_examples(
     nominal: bool = False,
 ) -> Examples:
     """Training examples that know their fold, to be shared by any number of searches."""
-    return Examples.of(train, label, vector, nominal, fold_number(id_col, folds))
+    return Examples.compact(train, label, vector, nominal, fold_number(id_col, folds))
 
 
 def tune(examples: Examples, grid: Sequence[Candidate]) -> Tuning:
@@ -127,7 +127,8 @@ def _validate(examples: Examples, family: Sequence[Candidate], fold: int) -> dic
     depths = sorted({candidate.max_depth for candidate in family})
     held_out = examples.for_trees(deepest.max_bins, deepest.num_trees).where(F.col(FOLD) == fold)
     predictions = predict_truncated(model, held_out, depths)
-    f1 = {depths[row.pos]: row.f1 for row in evaluate(predictions, ["pos"], TARGET).collect()}
+    scores = evaluate(predictions, ["pos"], TARGET, copies=examples.copies)
+    f1 = {depths[row.pos]: row.f1 for row in scores.collect()}
     return {candidate: f1[candidate.max_depth] for candidate in family}
 
 

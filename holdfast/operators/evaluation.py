@@ -22,12 +22,17 @@ METRICS = ("auc", "accuracy", "f1")
 
 
 def evaluate(
-    df: DataFrame, by: Sequence[str] = (), label: str = LABEL, prediction: str = "prediction"
+    df: DataFrame,
+    by: Sequence[str] = (),
+    label: str = LABEL,
+    prediction: str = "prediction",
+    copies: Column | int = 1,
 ) -> DataFrame:
-    """Per group, the confusion counts and :func:`with_metrics`."""
+    """Per group, the confusion counts and :func:`with_metrics`. A row counts ``copies`` times."""
 
     def count(actual: int, predicted: int) -> Column:
-        return F.count_if((F.col(label) == actual) & (F.col(prediction) == predicted))
+        is_case = (F.col(label) == actual) & (F.col(prediction) == predicted)
+        return F.coalesce(F.sum(F.when(is_case, copies)), F.lit(0))
 
     counts = [count(*case).alias(name) for name, case in CONFUSION.items()]
     return with_metrics(df.groupBy(*by).agg(*counts))
