@@ -85,7 +85,7 @@ def compare_models(
     def run_trial(resampler: str) -> _Trial:
         rows = resample(split.train, resampler, sizes.imbalance_ratio, direction)
         # SMOTE makes fractional codes, which can only be read as ordered numbers.
-        examples = Examples.of(rows, nominal=resampler != SMOTE)
+        examples = Examples.compact(rows, nominal=resampler != SMOTE)
         fittable = families if sizes.has_both else []
         fitted = map_concurrently(spark, lambda family: fits[family](examples), fittable)
         return _Trial(rows, examples.rows, fitted)

@@ -45,7 +45,7 @@ def predict_rare_churn(
     if sizes.has_both:
         coded = encoder.encode_stored(train, [*QUARTER_KEY, label])
         balanced = oversample(coded, sizes.imbalance_ratio, label)
-        forest = fit_random_forest(Examples.of(balanced, label))
+        forest = fit_random_forest(Examples.compact(balanced, label))
     return forest.predict(encoder.encode(wanted).drop(*features)).drop(FEATURES)
 
 

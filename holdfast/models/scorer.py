@@ -31,7 +31,7 @@ class ChurnScorer:
     ) -> "ChurnScorer":
         """Fit a forest on stored, cleaned customers, by default with the study's features."""
         encoder = encoder or FeatureEncoder.fit(cleaned)
-        examples = Examples.of(encoder.encode(cleaned), label, nominal=True)
+        examples = Examples.compact(encoder.encode(cleaned), label, nominal=True)
         return cls(encoder, fit_random_forest(examples))
 
     def score(self, customers: DataFrame) -> DataFrame:

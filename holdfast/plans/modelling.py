@@ -69,13 +69,13 @@ def forest_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the two clusters that k-means finds among all customers."""
     customers = labelled_vectors(spark, data_dir)
-    return explain.cluster_profile(customers, fit_kmeans(Examples.of(customers), align=False))
+    return explain.cluster_profile(customers, fit_kmeans(Examples.compact(customers), align=False))
 
 
 @scratch_scope()
 def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a decision tree fitted on all customers as a table of its splits and leaves."""
-    tree = fit_decision_tree(Examples.of(labelled_vectors(spark, data_dir), nominal=True))
+    tree = fit_decision_tree(Examples.compact(labelled_vectors(spark, data_dir), nominal=True))
     return explain.tree_nodes(spark, tree, MODEL_FEATURES)
 
 
@@ -85,7 +85,7 @@ def nominal_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = stored_customers(spark, data_dir)
     encoder = FeatureEncoder.fit(cleaned)
     customers = encoder.encode_stored(cleaned, [CUSTOMER_ID, LABEL])
-    examples = Examples.of(customers, nominal=True)
+    examples = Examples.compact(customers, nominal=True)
     tree = fit_decision_tree(examples, max_bins=max([MAX_BINS, *examples.code_counts]))
     return explain.segment_rules(customers, tree, encoder)
 
@@ -93,7 +93,7 @@ def nominal_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 @scratch_scope()
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the sixteen features by how much a forest fitted on all customers relies on them."""
-    forest = fit_random_forest(Examples.of(labelled_vectors(spark, data_dir), nominal=True))
+    forest = fit_random_forest(Examples.compact(labelled_vectors(spark, data_dir), nominal=True))
     return explain.feature_importance(spark, forest, MODEL_FEATURES)
 
 
@@ -212,7 +212,7 @@ def _fit_and_predict(
     spark: SparkSession, data_dir: str, fit: Callable[[Examples], ChurnModel]
 ) -> DataFrame:
     customers = labelled_vectors(spark, data_dir)
-    model = fit(Examples.of(sampling.train_test_split(customers).train, nominal=True))
+    model = fit(Examples.compact(sampling.train_test_split(customers).train, nominal=True))
     sided = customers.select(CUSTOMER_ID, sampling.split_side().alias("split"), LABEL, FEATURES)
     return model.predict(sided).drop(FEATURES)
 
