@@ -20,11 +20,13 @@ from holdfast.models.tuning import (
     tune,
 )
 from holdfast.operators.evaluation import CONFUSION, METRICS, evaluate
+from holdfast.operators.joins import join_lookup
 from holdfast.operators.rebalancing import NONE, RESAMPLERS, SMOTE, resample
 from holdfast.operators.sampling import Split, class_sizes
 from holdfast.operators.smote import AWAY
 from holdfast.schema import CUSTOMER_ID, FEATURES, LABEL
 from holdfast.session import map_concurrently
+from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import small_table, write_table
 
 GRIDS = {learners.DECISION_TREE: DECISION_TREE_GRID, learners.RANDOM_FOREST: RANDOM_FOREST_GRID}
@@ -134,13 +136,25 @@ def tune_models(split: Split, scorer: ChurnScorer, output: str) -> Winners:
 
 
 def predict_with_all(models: Mapping[tuple[str, str], ChurnModel], test: DataFrame) -> DataFrame:
-    """One row per test row and model, from a single scan of the test rows."""
-    rows, answers = test.select(CUSTOMER_ID, LABEL, FEATURES), []
+    """One row per test row and model. Each distinct vector is predicted once and looked up."""
+    width = test.agg(F.max(F.array_size(FEATURES))).first()[0] or 1
+    slots = [f"_slot{slot}" for slot in range(width)]
+    keyed = test.withColumns({name: F.get(FEATURES, slot) for slot, name in enumerate(slots)})
+    distinct = keyed.where(F.col(FEATURES).isNotNull()).select(*slots).distinct()
+
+    vectors, answers = distinct.withColumn(FEATURES, F.array(*slots)), []
     for (family, resampler), model in models.items():
-        answers.append(f"{family}_{resampler}")
-        probability = F.lit(None).cast("double") if family == learners.KMEANS else "probability"
-        answer = F.struct(F.lit(family), F.lit(resampler), probability, "prediction").cast(_ANSWER)
-        rows = model.predict(rows).select(*rows.columns, answer.alias(answers[-1]))
+        names = [f"_probability{len(answers)}", f"_prediction{len(answers)}"]
+        share = F.lit(None).cast("double") if family == learners.KMEANS else F.col("probability")
+        answer = share.alias(names[0]), F.col("prediction").alias(names[1])
+        vectors = model.predict(vectors).select(*vectors.columns, *answer)
+        answers.append(F.struct(F.lit(family), F.lit(resampler), *names).cast(_ANSWER))
+
+    # Spark may sort for this join, and the leading hash spares it from comparing vectors.
+    lookup = materialize(vectors.drop(FEATURES))
+    sides = keyed.select(CUSTOMER_ID, LABEL, *slots), lookup
+    hashed = (side.withColumn("_hash", F.xxhash64(*slots)) for side in sides)
+    rows = join_lookup(*hashed, ["_hash", *slots])
     return rows.select(CUSTOMER_ID, LABEL, F.inline(F.array(*answers).cast(f"array<{_ANSWER}>")))
 
 

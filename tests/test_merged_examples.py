@@ -1,5 +1,6 @@
 """Fitting and tuning on examples that each stand for many equal rows."""
 
+from collections import Counter
 from unittest.mock import Mock
 
 import numpy as np
@@ -86,3 +87,24 @@ def test_a_comparison_fits_all_rows_of_each_set_merged(spark, merging, monkeypat
         assert examples.table.count() < examples.rows / 5
     sizes = [(name, table.count(), 1.0) for name, table in sorted(result.training_sets.items())]
     assert rows(result.scores.select("resampler", "train_rows", "f1")) == sizes
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_equal_test_vectors_are_predicted_once_for_all_their_rows(spark, request, huge):
+    table = planted(spark, flipped_one_in=5)
+    tree, calls = learners.fit_decision_tree(Examples.of(table)), spark.sparkContext.accumulator(0)
+    odd = [(None, [-0.0, 1.0, 2.0], 1), ("twice", None, 0), ("twice", None, 0)]
+    test = table.union(spark.createDataFrame(odd, "id string, features array<double>, label int"))
+    if huge:
+        request.getfixturevalue("as_if_huge")
+
+    @F.udf("array<double>")
+    def counted(vector):
+        calls.add(1)
+        return vector
+
+    model = Mock(predict=lambda df: tree.predict(df.withColumn("features", counted("features"))))
+    found = comparison.predict_with_all({(learners.DECISION_TREE, "none"): model}, test)
+    found = found.where("model = 'decision_tree' AND resampler = 'none'").drop("model", "resampler")
+    assert Counter(found.collect()) == Counter(tree.predict(test).drop("features").collect())
+    assert calls.value == 4 * 3 * 3
