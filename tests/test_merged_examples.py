@@ -12,6 +12,7 @@ from holdfast.models.examples import Examples
 from holdfast.models.forests import grow_forest
 from holdfast.models.trees import read_trees
 from holdfast.operators.sampling import train_test_split
+from holdfast.plans import study
 from tests.support import rows
 from tests.test_models import planted
 
@@ -108,3 +109,11 @@ def test_equal_test_vectors_are_predicted_once_for_all_their_rows(spark, request
     found = found.where("model = 'decision_tree' AND resampler = 'none'").drop("model", "resampler")
     assert Counter(found.collect()) == Counter(tree.predict(test).drop("features").collect())
     assert calls.value == 4 * 3 * 3
+
+
+def test_the_study_accounts_for_every_merged_row(spark, merging, monkeypatch, small_dir):
+    monkeypatch.setattr(Examples, "of", Mock(side_effect=AssertionError("Rows were not merged.")))
+    summary = study.churn_study(spark, small_dir).toPandas()
+    (test_rows,) = set(summary.tp + summary.fp + summary.fn + summary.tn)
+    plain = summary[summary.resampler == "none"]
+    assert len(summary) == 14 and set(plain.train_rows + test_rows) == set(summary.clean_rows)
