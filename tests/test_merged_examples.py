@@ -117,3 +117,14 @@ def test_the_study_accounts_for_every_merged_row(spark, merging, monkeypatch, sm
     (test_rows,) = set(summary.tp + summary.fp + summary.fn + summary.tn)
     plain = summary[summary.resampler == "none"]
     assert len(summary) == 14 and set(plain.train_rows + test_rows) == set(summary.clean_rows)
+
+
+def test_clusters_are_placed_and_matched_by_rows_not_by_merged_examples(spark, merging):
+    table = spark.range(1200).selectExpr(
+        "array(id % 2 * 1000D, if(id < 1000, 0D, id / 100)) AS features",
+        "int((id % 2 = 0) = (id < 1000)) AS churn_value",
+    )
+    model = learners.fit_kmeans(Examples.compact(table))
+    assert model.predict(table).where("prediction = churn_value").count() == 1000
+    plain = learners.fit_kmeans(Examples.of(table))
+    assert np.allclose(sorted(model.centers), sorted(plain.centers))
