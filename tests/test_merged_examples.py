@@ -128,3 +128,12 @@ def test_clusters_are_placed_and_matched_by_rows_not_by_merged_examples(spark, m
     assert model.predict(table).where("prediction = churn_value").count() == 1000
     plain = learners.fit_kmeans(Examples.of(table))
     assert np.allclose(sorted(model.centers), sorted(plain.centers))
+
+
+def test_merged_trees_take_more_categories_than_bins(spark, merging):
+    table = spark.range(3000).selectExpr(
+        "array(id % 300D, 0D) AS features", "int(id % 300 >= 150) AS churn_value"
+    )
+    examples = Examples.compact(table, nominal=True)
+    for model in learners.fit_decision_tree(examples), learners.fit_random_forest(examples, 3):
+        assert model.predict(table).where("prediction != churn_value").isEmpty()
