@@ -12,7 +12,7 @@ from holdfast.models.examples import Examples
 from holdfast.models.forests import grow_forest
 from holdfast.models.trees import read_trees
 from holdfast.operators.sampling import train_test_split
-from holdfast.plans import study
+from holdfast.plans import modelling, study
 from tests.support import rows
 from tests.test_models import planted
 
@@ -137,3 +137,10 @@ def test_merged_trees_take_more_categories_than_bins(spark, merging):
     examples = Examples.compact(table, nominal=True)
     for model in learners.fit_decision_tree(examples), learners.fit_random_forest(examples, 3):
         assert model.predict(table).where("prediction != churn_value").isEmpty()
+
+
+def test_merged_customers_get_the_same_tree_scores(spark, monkeypatch, small_dir, request):
+    expected = rows(modelling.tune_decision_tree(spark, small_dir))
+    request.getfixturevalue("merging")
+    monkeypatch.setattr(Examples, "of", Mock(side_effect=AssertionError("Rows were not merged.")))
+    assert rows(modelling.tune_decision_tree(spark, small_dir)) == expected
