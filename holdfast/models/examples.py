@@ -1,14 +1,17 @@
 """Laying out labelled vectors for MLlib, so that fits are repeatable."""
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from holdfast.models import histograms
 from holdfast.schema import FEATURES, LABEL
 from holdfast.sources.scratch import checkpoint, materialize, scratch_scope
 
@@ -35,13 +38,15 @@ class Examples:
 
     ``fold_rows`` counts the rows of each fold. ``code_counts`` says how many codes each feature
     has if the features are nominal, and is empty if they are ordered numbers. If ``merged``, an
-    example stands for as many equal rows as its ``COPIES`` column says.
+    example stands for as many equal rows as its ``COPIES`` column says, and ``blocks`` holds each
+    partition once more as a single packed row, which is what trees are grown from.
     """
 
     table: DataFrame
     fold_rows: dict[int, int]
     code_counts: tuple[int, ...]
-    merged: bool = False
+    blocks: DataFrame | None = None
+    fold_examples: dict[int, int] | None = None
 
     @classmethod
     def of(
@@ -103,10 +108,10 @@ class Examples:
         groups = train.select(*keys).groupBy(*slots, TARGET, FOLD)
         with scratch_scope():
             counted = materialize(groups.agg(F.count("*").alias(COPIES)))
-            highest = F.array(*map(F.max, slots))
-            folds = counted.groupBy(FOLD).agg(F.sum(COPIES), F.count("*"), highest).collect()
+            most, highest = math.ceil(size / LEAST_MERGED), F.array(*map(F.max, slots))
+            totals = F.sum(COPIES), F.count("*"), highest, F.sum(F.ceil(F.col(COPIES) / most))
+            folds = counted.groupBy(FOLD).agg(*totals).collect()
             parts = math.ceil(sum(row[2] for row in folds) / MERGED_PARTITION)
-            most = math.ceil(size / LEAST_MERGED)
             remaining = F.explode(F.sequence(COPIES, F.lit(1), F.lit(-most)))
             placed = (
                 counted.repartition(parts, F.xxhash64(*slots, TARGET))
@@ -122,14 +127,25 @@ class Examples:
                 )
             )
         codes = np.max([row[3] for row in folds], axis=0) if nominal else []
-        fold_rows = {row[0]: row[1] for row in folds}
-        return cls(table, fold_rows, tuple(int(code) + 1 for code in codes), merged=True)
+        fold_rows, fold_examples = ({row[0]: row[at] for row in folds} for at in (1, 4))
+        code_counts = tuple(int(code) + 1 for code in codes)
+        return cls(table, fold_rows, code_counts, _packed(table), fold_examples)
+
+    @property
+    def merged(self) -> bool:
+        """Whether equal rows share an example."""
+        return self.blocks is not None
 
     @property
     def rows(self) -> int:
         """The number of training rows."""
         return sum(self.fold_rows.values())
 
+    @property
+    def size(self) -> int:
+        """The number of examples."""
+        return sum((self.fold_examples or self.fold_rows)[fold] for fold in self.fold_rows)
+
     @property
     def copies(self) -> Column:
         """How many training rows an example stands for."""
@@ -145,10 +161,23 @@ class Examples:
         others = {number: rows for number, rows in self.fold_rows.items() if number != fold}
         return replace(self, table=self.table.where(F.col(FOLD) != fold), fold_rows=others)
 
-    def nominal_codes(self, max_bins: int) -> dict[int, int]:
-        """The number of codes of each feature that trees read as nominal, by its slot."""
+    def binned(self, thresholds: Sequence[np.ndarray], fold: int | None = None) -> RDD:
+        """Per partition, its number and its :func:`histograms.binned_rows` in all folds or one."""
+        folds = list(self.fold_rows) if fold is None else [fold]
+
+        def unpack(part: int, packed: Iterator[Row]) -> Iterator[tuple]:
+            for row in packed:
+                rows, copies = histograms.binned_rows(row.block, folds, thresholds)
+                if len(copies):
+                    yield part, rows, copies
+
+        return self.blocks.rdd.mapPartitionsWithIndex(unpack)
+
+    def nominal_codes(self, max_bins: int, num_trees: int | None = None) -> dict[int, int]:
+        """The number of codes of each nominal feature, by its slot in :meth:`for_trees`."""
         most = min(max_bins, self.rows)
-        return {slot: codes for slot, codes in enumerate(self.code_counts) if 2 <= codes <= most}
+        slots = enumerate(self.code_counts, len(self.code_counts) if num_trees == 1 else 0)
+        return {slot: codes for slot, codes in slots if 2 <= codes <= most}
 
     def for_trees(self, max_bins: int, num_trees: int) -> DataFrame:
         """The table with its nominal features declared.
@@ -160,8 +189,8 @@ class Examples:
         width = len(self.code_counts)
         offset = width if num_trees == 1 else 0
         nominal = [
-            {"idx": offset + slot, "num_vals": codes}
-            for slot, codes in self.nominal_codes(max_bins).items()
+            {"idx": slot, "num_vals": codes}
+            for slot, codes in self.nominal_codes(max_bins, num_trees).items()
         ]
         table, values = self.table, vector_to_array(F.col(VECTOR))
         if offset:
@@ -172,6 +201,11 @@ class Examples:
         return table.withMetadata(VECTOR, {"ml_attr": attributes})
 
 
+def _packed(table: DataFrame) -> DataFrame:
+    plain = table.select(vector_to_array(VECTOR).alias(VECTOR), TARGET, FOLD, COPIES)
+    return checkpoint(plain.mapInArrow(histograms.pack, "block binary"))
+
+
 def _partition_count(examples: int) -> int:
     small = min(math.ceil(examples / PARTITION_EXAMPLES), MANY_PARTITIONS)
     return max(1, small, math.ceil(examples / LARGEST_PARTITION))

@@ -1,53 +1,88 @@
-"""Random forests over merged examples.
+"""Decision trees and random forests over merged examples.
 
 MLlib would draw a weighted example with all its rows or with none, which is no bootstrap of the
 rows. Here each of them is drawn on its own. All trees grow a level per Spark job: partitions count
 their rows into histograms, a shuffle adds those up by tree, and only the splits are collected.
 """
 
-import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from holdfast.models import histograms
-from holdfast.models.examples import COPIES, TARGET, VECTOR, Examples
+from holdfast.models.examples import Examples
+from holdfast.models.thresholds import forest_thresholds, tree_thresholds
 from holdfast.models.trees import Node
-from holdfast.operators.neighbors import kernels
-
-# As in MLlib, the thresholds of ordered features are quantiles of at least this many rows.
-THRESHOLD_ROWS = 10_000
 
 
 def grow_forest(
     examples: Examples, num_trees: int, max_depth: int, max_bins: int, seed: int
 ) -> list[Node]:
     """The root of each bootstrapped Gini tree. No tree depends on how many others there are."""
-    thresholds, codes = _thresholds(examples, max_bins, seed), examples.nominal_codes(max_bins)
-    for slot, count in codes.items():
-        thresholds[slot] = np.arange(count - 1) + 0.5
+    codes = examples.nominal_codes(max_bins)
+    thresholds = with_bin_per_code(forest_thresholds(examples, max_bins, seed), codes)
+
+    def draw(block: tuple) -> tuple:
+        part, rows, copies = block
+        rows, copies = histograms.distinct_rows(rows, copies)
+        return rows, histograms.bootstrap(copies, num_trees, part, seed)
+
+    def some_features(nodes: int, tree: int, depth: int) -> np.ndarray:
+        return histograms.features_to_try(nodes, len(thresholds), tree, depth, seed)
+
+    blocks, fall = examples.binned(thresholds).map(draw), histograms.gini_fall
+    return _grow(blocks, thresholds, codes, num_trees, max_depth, some_features, fall)
+
+
+def grow_tree(examples: Examples, max_depth: int, max_bins: int, seed: int) -> Node:
+    """The root of the Gini tree that MLlib would fit on ``Examples.for_trees``."""
+    ordered, codes = tree_thresholds(examples, max_bins, seed), examples.nominal_codes(max_bins, 1)
+    thresholds = with_bin_per_code(ordered * (2 if codes else 1), codes)
+
+    def all_features(nodes: int, tree: int, depth: int) -> np.ndarray:
+        return np.tile([*range(len(ordered)), *codes], (nodes, 1))
+
+    blocks = examples.binned(thresholds).map(lambda block: (block[1], [block[2]]))
+    fall = histograms.stepwise_gini_fall
+    return _grow(blocks, thresholds, codes, 1, max_depth, all_features, fall)[0]
+
+
+def with_bin_per_code(thresholds: Sequence[np.ndarray], codes: dict[int, int]) -> list[np.ndarray]:
+    """The thresholds, with one between every two codes of each nominal feature."""
+    return [
+        np.arange(codes[slot] - 1) + 0.5 if slot in codes else cuts
+        for slot, cuts in enumerate(thresholds)
+    ]
+
+
+def _grow(
+    blocks: RDD,
+    thresholds: Sequence[np.ndarray],
+    codes: dict[int, int],
+    num_trees: int,
+    max_depth: int,
+    features_to_try: Callable[[int, int, int], np.ndarray],
+    fall: Callable,
+) -> list[Node]:
+    """Grow trees from blocks of binned rows, each with how often every tree draws its rows."""
     nominal = np.isin(np.arange(len(thresholds)), list(codes))
     bins = max(map(len, thresholds)) + 1
 
     splits = [[] for _ in range(num_trees)]
     levels = [[] for _ in range(num_trees)]
     open_nodes = dict.fromkeys(range(num_trees), 1)
-    blocks = _drawn_blocks(examples, thresholds, num_trees, seed)
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for depth in range(max(max_depth, 1)):
             tried = {
-                tree: histograms.features_to_try(nodes, len(nominal), tree, depth, seed)
+                tree: features_to_try(nodes, tree, depth)
                 for tree, nodes in open_nodes.items()
                 if nodes
             }
             if not tried:
                 break
-            for tree, found in _split_level(blocks, levels, tried, nominal, bins):
+            for tree, found in _split_level(blocks, levels, tried, nominal, bins, fall):
                 gains, features, goes_left, sides = found
                 is_open = (gains > 0)[:, None] & sides.all(axis=2) & (depth + 1 < max_depth)
                 child = np.where(is_open, is_open.cumsum().reshape(-1, 2) - 1, histograms.LEAF)
@@ -73,51 +108,13 @@ def grow_forest(
     return [build(tree, 0, 0) for tree in range(num_trees)]
 
 
-def _thresholds(examples: Examples, max_bins: int, seed: int) -> list[np.ndarray]:
-    """Per feature, the points midway between its values, thinned to bins of about equal rows."""
-    share = min(max(max_bins**2, THRESHOLD_ROWS) / examples.rows, 1.0)
-    rows = F.floor(F.col(COPIES) * share + F.rand(seed)).alias("rows")
-    sample = examples.table.select(VECTOR, rows).where("rows > 0")
-    vectors, copies = sample.select(vector_to_array(VECTOR), "rows").toArrow().columns
-
-    thresholds = []
-    for column in kernels.to_matrix(vectors).T:
-        values, same = np.unique(column, return_inverse=True)
-        cuts = (values[:-1] + values[1:]) / 2
-        if len(values) > max_bins:
-            up_to = np.bincount(same, copies.to_numpy()).cumsum()
-            wanted = np.arange(1, max_bins) * up_to[-1] / max_bins
-            cuts = cuts[np.unique(np.searchsorted((up_to[:-2] + up_to[1:-1]) / 2, wanted))]
-        thresholds.append(cuts)
-    return thresholds
-
-
-def _drawn_blocks(
-    examples: Examples, thresholds: Sequence[np.ndarray], num_trees: int, seed: int
-) -> RDD:
-    """Per partition, its binned rows and how often each tree draws them."""
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := [batch for batch in batches if len(batch)]:
-            vectors, labels, copies, part = pa.Table.from_batches(batches).columns
-            rows, copies = histograms.binned_rows(
-                kernels.to_matrix(vectors), labels.to_numpy(), copies.to_numpy(), thresholds
-            )
-            draws = histograms.bootstrap(copies, num_trees, part[0].as_py(), seed)
-            yield pa.record_batch({"block": [pickle.dumps((rows, draws))]})
-
-    table = examples.table.select(
-        vector_to_array(VECTOR).alias(VECTOR), TARGET, COPIES, F.spark_partition_id().alias("part")
-    )
-    return table.mapInArrow(draw, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-
-
 def _split_level(
     blocks: RDD,
     levels: Sequence[Sequence[histograms.Level]],
     tried: dict[int, np.ndarray],
     nominal: np.ndarray,
     bins: int,
+    fall: Callable,
 ) -> list[tuple[int, tuple]]:
     """Each growing tree with the best splits of its open nodes."""
 
@@ -128,7 +125,7 @@ def _split_level(
 
     def choose(total: tuple[int, np.ndarray]) -> tuple[int, tuple]:
         tree, counts = total
-        return tree, histograms.best_splits(counts, tried[tree], nominal)
+        return tree, histograms.best_splits(counts, tried[tree], nominal, fall)
 
     # Adding histograms is far less work than counting into them.
     tasks = min(len(tried), blocks.getNumPartitions() // 8 + 2)

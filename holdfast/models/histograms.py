@@ -1,12 +1,15 @@
-"""The NumPy arithmetic of growing a forest, as one task does it for one partition or one tree.
+"""The NumPy arithmetic of growing trees, as one task does it for one partition or one tree.
 
-The last axis of any ``counts`` holds stayers, then churners.
+The last axis of any ``counts`` holds stayers, then churners. Binned ``rows`` are stored by
+column: a line of bin numbers for each feature, then a line of labels.
 """
 
+import pickle
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Tasks receive this module with their closure, so executors need not have the package installed.
@@ -18,14 +21,44 @@ LEAF = -1
 Level = tuple[np.ndarray, np.ndarray]
 
 
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's vectors, labels, folds and copies as one ``block``.
+
+    A feature is kept as its distinct values and an index into them, so binning it is a lookup.
+    """
+    if batches := [batch for batch in batches if len(batch)]:
+        vectors, *others = pa.Table.from_batches(batches).columns
+        matrix = vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+        labels, folds, copies = (column.to_numpy() for column in others)
+        coded = (pa.array(column).dictionary_encode() for column in (*matrix.T, labels))
+        columns = [(c.dictionary.to_numpy(), _narrowed(c.indices.to_numpy())) for c in coded]
+        yield pa.record_batch({"block": [pickle.dumps((columns, folds, _narrowed(copies)))]})
+
+
 def binned_rows(
-    vectors: np.ndarray, labels: np.ndarray, copies: np.ndarray, thresholds: Sequence[np.ndarray]
+    block: bytes, folds: Sequence[int], thresholds: Sequence[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of bin numbers, each ending in its label, in order, and their copies."""
-    bins = [np.searchsorted(cuts, values) for cuts, values in zip(thresholds, vectors.T)]
-    rows = np.column_stack([*bins, labels]).astype(np.min_scalar_type(max(map(len, thresholds))))
-    _, first, same = np.unique(rows.view(f"V{rows[0].nbytes}").ravel(), True, True)
-    return rows[first], np.bincount(same, copies)
+    """The rows of a block that are in the given folds, and their copies.
+
+    Given twice as many ``thresholds`` as features, the vector is binned twice over.
+    """
+    stored, fold, copies = pickle.loads(block)
+    columns = [*(2 * stored[:-1])[: len(thresholds)], stored[-1]]
+    *features, labels = (values for values, _ in columns)
+    if not (np.isin(labels, (0, 1)).all() and np.isfinite(np.concatenate(features)).all()):
+        raise ValueError("Trees need finite features, and labels that are 0 or 1.")
+    wanted = np.flatnonzero(np.isin(fold, folds))
+    kind = np.min_scalar_type(max(map(len, thresholds)))
+    bins = [*map(np.searchsorted, thresholds, features), labels]
+    rows = [own.astype(kind).take(index.take(wanted)) for own, (_, index) in zip(bins, columns)]
+    return np.stack(rows), copies[wanted]
+
+
+def distinct_rows(rows: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of binned rows, in order, and their copies."""
+    whole = np.ascontiguousarray(rows.T).view(f"V{rows[:, 0].nbytes}").ravel()
+    _, first, same = np.unique(whole, True, True)
+    return rows.take(first, axis=1), np.bincount(same, copies)
 
 
 def bootstrap(copies: np.ndarray, num_trees: int, part: int, seed: int) -> list[np.ndarray]:
@@ -34,7 +67,7 @@ def bootstrap(copies: np.ndarray, num_trees: int, part: int, seed: int) -> list[
     Every training row is drawn Poisson(1) times, so ``n`` equal ones add up to Poisson(n).
     """
     draws = (_generator(0, tree, part, seed).poisson(copies) for tree in range(num_trees))
-    return [drawn.astype(np.min_scalar_type(drawn.max())) for drawn in draws]
+    return [_narrowed(drawn) for drawn in draws]
 
 
 def features_to_try(nodes: int, width: int, tree: int, depth: int, seed: int) -> np.ndarray:
@@ -43,25 +76,43 @@ def features_to_try(nodes: int, width: int, tree: int, depth: int, seed: int) ->
     return shuffled[:, : int(np.ceil(np.sqrt(width)))].astype(np.int32)
 
 
+def descend(rows: np.ndarray, active: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
+    """The node below ``levels`` that each of the ``active`` rows reaches, or LEAF."""
+    values, node = rows.ravel(), np.zeros(len(active), np.intp)
+    for feature, following in levels:
+        # LEAF indexes an added last node, which leads to LEAF again.
+        place = (np.append(feature, 0) * rows.shape[1]).take(node)
+        place += active
+        node *= following.shape[1]
+        node += values.take(place)
+        node = np.append(following, np.full(following.shape[1], LEAF)).take(node)
+    return node
+
+
 def count_classes(
     rows: np.ndarray, drawn: np.ndarray, levels: Sequence[Level], tried: np.ndarray, bins: int
 ) -> np.ndarray:
     """The drawn rows by open node below ``levels``, tried feature, bin and class."""
-    values, active = rows.ravel(), np.flatnonzero(drawn)
-    starts, node = active * rows.shape[1], np.zeros(len(active), np.intp)
-    for feature, following in levels:
-        node = following.take(node * bins + values.take(starts + feature.take(node)))
-        if not (is_open := node != LEAF).all():
-            active, starts, node = active[is_open], starts[is_open], node[is_open]
+    values, active = rows.ravel(), np.flatnonzero(drawn > 0)
+    node = descend(rows, active, levels)
+    if not (is_open := node != LEAF).all():
+        active, node = active[is_open], node[is_open]
+
+    def bin_numbers(feature: np.ndarray) -> np.ndarray:
+        if (feature == feature[0]).all():
+            return rows[feature[0]].take(active)
+        return values.take((feature * rows.shape[1]).take(node) + active)
 
-    weights, cells = drawn[active].astype(float), node * 2 * bins + rows[active, -1]
-    found = (values.take(starts + feature.take(node)).astype(np.intp) for feature in tried.T)
-    counts = [np.bincount(cells + 2 * own, weights, len(tried) * 2 * bins) for own in found]
-    return np.stack([count.reshape(-1, bins, 2) for count in counts], axis=1)
+    weights, cells = drawn.take(active).astype(float), (2 * node + rows[-1].take(active)) * bins
+    found = map(bin_numbers, tried.T.astype(np.intp))
+    counts = [np.bincount(cells + own, weights, len(tried) * 2 * bins) for own in found]
+    return np.stack([count.reshape(-1, 2, bins).swapaxes(1, 2) for count in counts], axis=1)
 
 
-def best_splits(counts: np.ndarray, tried: np.ndarray, nominal: np.ndarray) -> tuple:
-    """Per node, the best split's fall in impurity, feature, left bins, and counts on both sides.
+def best_splits(
+    counts: np.ndarray, tried: np.ndarray, nominal: np.ndarray, fall: Callable
+) -> tuple:
+    """Per node, the best split's ``fall`` in impurity, feature, left bins, and both sides' counts.
 
     As in MLlib, the codes of a nominal feature are lined up by their number of churners.
     """
@@ -69,7 +120,7 @@ def best_splits(counts: np.ndarray, tried: np.ndarray, nominal: np.ndarray) -> t
     order = np.where(nominal[tried][..., None], churners, 0).argsort(axis=2, kind="stable")
     left = np.take_along_axis(counts, order[..., None], axis=2).cumsum(axis=2)
     right = left[:, :, -1:] - left
-    gains = np.where(left.any(axis=3) & right.any(axis=3), gini_fall(left, right), -np.inf)
+    gains = np.where(left.any(axis=3) & right.any(axis=3), fall(left, right), -np.inf)
 
     node = np.arange(len(counts))
     slot, last = np.divmod(gains.reshape(len(node), -1).argmax(axis=1), counts.shape[2])
@@ -89,5 +140,18 @@ def gini_fall(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return gini(left + right) - remaining / np.maximum((left + right).sum(axis=-1), 1)
 
 
+def stepwise_gini_fall(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """:func:`gini_fall`, rounded step by step as in MLlib, so that ties fall the same way."""
+    counts = np.stack([left + right, left, right])
+    sizes = np.maximum(counts.sum(axis=-1), 1)
+    impurities = 1 - (counts[..., 0] / sizes) ** 2 - (counts[..., 1] / sizes) ** 2
+    whole, of_left, of_right = sizes / sizes[0] * impurities
+    return whole - of_left - of_right
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max()))
+
+
 def _generator(*keys: int) -> np.random.Generator:
     return np.random.default_rng([key % 2**64 for key in keys])

@@ -4,7 +4,8 @@ Trees may split nominal features by subsets of their codes; see ``Examples.for_t
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from typing import Protocol
 
 import numpy as np
@@ -16,14 +17,13 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.vectors import project
 from holdfast.models.examples import TARGET, VECTOR, Examples
-from holdfast.models.forests import grow_forest
-from holdfast.models.trees import TreeModel, forest_model
+from holdfast.models.forests import grow_forest, grow_tree
+from holdfast.models.trees import Node, TreeModel, mllib_model
 from holdfast.schema import CHURNER, FEATURES, SEED
 from holdfast.sources.folders import exists
 
@@ -48,9 +48,10 @@ class ChurnModel(Protocol):
 
 @dataclass(frozen=True)
 class TreeClassifier:
-    """A fitted tree or forest."""
+    """A fitted tree or forest. One that was grown from merged examples also knows its ``roots``."""
 
     fitted: TreeModel | None
+    roots: Sequence[Node] = field(default=(), repr=False, compare=False)
 
     def predict(self, df: DataFrame, vector: str = FEATURES) -> DataFrame:
         """Add the churn ``probability`` and the ``prediction``; both null for a null vector."""
@@ -60,7 +61,8 @@ class TreeClassifier:
             width = self.fitted.numFeatures
             as_fitted = F.slice(F.concat(vector, vector), 1, width)
             filled = F.coalesce(as_fitted, F.array_repeat(F.lit(0.0), width))
-            scored = self.fitted.transform(df.withColumn(VECTOR, array_to_vector(filled)))
+            vectors = df.withColumn(VECTOR, array_to_vector(filled))
+            scored = self.fitted.transform(vectors, {self.fitted.rawPredictionCol: ""})
             share = vector_to_array(self.fitted.getProbabilityCol())[CHURNER]
             probability = F.when(F.col(vector).isNotNull(), share)
         scored = scored.select(*df.columns, probability.alias("probability"))
@@ -125,14 +127,17 @@ def fit_trees(
     if _is_empty(examples):
         return TreeClassifier(None)
     estimator = tree_estimator(num_trees=num_trees, max_bins=max_bins, **settings)
-    if examples.merged and num_trees > 1:
-        depth, seed = estimator.getMaxDepth(), estimator.getSeed()
-        roots = grow_forest(examples, num_trees, depth, max_bins, seed)
-        spark, width = examples.table.sparkSession, len(examples.table.first()[VECTOR])
-        codes = examples.nominal_codes(max_bins)
-        return TreeClassifier(forest_model(spark, roots, estimator, width, codes))
-    estimator.setParams(**examples.weighting)
-    return TreeClassifier(estimator.fit(examples.for_trees(max_bins, num_trees)))
+    table = examples.for_trees(max_bins, num_trees)
+    if not examples.merged:
+        return TreeClassifier(estimator.fit(table))
+
+    growth = estimator.getMaxDepth(), max_bins, estimator.getSeed()
+    if num_trees == 1:
+        roots = [grow_tree(examples, *growth)]
+    else:
+        roots = grow_forest(examples, num_trees, *growth)
+    width, codes = len(table.first()[VECTOR]), examples.nominal_codes(max_bins, num_trees)
+    return TreeClassifier(mllib_model(table.sparkSession, roots, estimator, width, codes), roots)
 
 
 def fit_decision_tree(
@@ -163,11 +168,10 @@ def fit_kmeans(examples: Examples, align: bool = True, seed: int = SEED) -> Clus
     """
     if _is_empty(examples):
         return ClusterClassifier([])
-    table, vector = examples.table, F.col(VECTOR)
-    least, greatest = table.agg(Summarizer.min(vector), Summarizer.max(vector)).first()
+    table = examples.table
     # MLlib fails on rows that are all equal, where the answer is that one point.
-    centers = [least.toArray()]
-    if least != greatest:
+    centers = [table.first()[VECTOR].toArray()]
+    if not table.where(vector_to_array(VECTOR) != F.lit(centers[0].tolist())).isEmpty():
         kmeans = KMeans(featuresCol=VECTOR, k=2, maxIter=KMEANS_ITERATIONS, seed=seed)
         centers = kmeans.setParams(**examples.weighting).fit(table).clusterCenters()
     model = ClusterClassifier([center.tolist() for center in centers])

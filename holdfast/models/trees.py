@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
+    DecisionTreeClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
@@ -105,13 +106,13 @@ def read_trees(spark: SparkSession, model: TreeModel, width: int | None = None)
 
 
 @scratch_scope()
-def forest_model(
+def mllib_model(
     spark: SparkSession,
     roots: Sequence[Node],
-    estimator: RandomForestClassifier,
+    estimator: DecisionTreeClassifier | RandomForestClassifier,
     width: int,
     codes: dict[int, int],
-) -> RandomForestClassificationModel:
+) -> TreeModel:
     """The MLlib model of the given trees, with the settings of ``estimator``.
 
     ``width`` is the number of features, and ``codes`` counts the codes of the nominal ones.
@@ -131,10 +132,16 @@ def forest_model(
         return json.dumps(described | sizes)
 
     path, of_tree = f"{scratch_folder(spark)}/model", metadata(DecisionTreeClassificationModel)
-    trees = [(tree, of_tree, 1.0) for tree in range(len(roots))]
     nodes = [(tree, row) for tree, root in enumerate(roots) for row in _saved_nodes(root, codes)]
+    saved = small_table(spark, nodes, _SAVED_NODES).coalesce(1)
+    if isinstance(estimator, DecisionTreeClassifier):
+        saved.select("nodeData.*").write.parquet(f"{path}/data")
+        write_text(spark, f"{path}/metadata", of_tree)
+        return DecisionTreeClassificationModel.load(path)
+
+    trees = [(tree, of_tree, 1.0) for tree in range(len(roots))]
     small_table(spark, trees, _SAVED_TREES).coalesce(1).write.parquet(f"{path}/treesMetadata")
-    small_table(spark, nodes, _SAVED_NODES).coalesce(1).write.parquet(f"{path}/data")
+    saved.write.parquet(f"{path}/data")
     write_text(spark, f"{path}/metadata", metadata(RandomForestClassificationModel))
     return RandomForestClassificationModel.load(path)
 

@@ -38,9 +38,14 @@ def class_balance(training_sets: Mapping[str, DataFrame], ratio: int) -> DataFra
         rows.select(F.lit(name).alias("resampler"), FEATURES, LABEL)
         for name, rows in training_sets.items()
     ]
+    table, size = union_all(*tagged), F.array_size(FEATURES)
+    # Spark groups by plain columns several times faster than by an array.
+    width = sum(row[0] or 0 for row in table.select(size).take(1))
+    slots = [F.get(FEATURES, slot) for slot in range(width)]
+    longer = F.when(size > width, F.col(FEATURES))
+    vectors = table.groupBy("resampler", LABEL, size.alias("_size"), *slots, longer).count()
     return (
-        union_all(*tagged)
-        .groupBy("resampler", LABEL)
-        .agg(F.count("*").alias("n_rows"), F.count_distinct(FEATURES).alias("distinct_vectors"))
+        vectors.groupBy("resampler", LABEL)
+        .agg(F.sum("count").alias("n_rows"), F.count("_size").alias("distinct_vectors"))
         .withColumn("ratio", F.lit(ratio).cast("bigint"))
     )

@@ -89,7 +89,7 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _read_text(spark: SparkSession, location: str) -> DataFrame:
     text = spark.read.text(location, lineSep="\n")
-    if "file_name" not in text.columns:
+    if dict(text.dtypes).get("file_name", "string") == "string":
         return text
     # Left to itself, Spark would read the name 007 of a restored export as the number 7.
     return spark.read.schema("value string, file_name string").text(location, lineSep="\n")

@@ -17,7 +17,7 @@ from holdfast.sources.csv_exports import (
 )
 from holdfast.sources.csv_headers import load_by_header, with_inferred_types
 from holdfast.sources.tables import read_table
-from tests.support import assert_same_table, plan_of, rows
+from tests.support import assert_same_table, plan_of, plan_of, rows
 
 HEADER = ["Name", "Months", "Charge"]
 LAYOUT = CsvLayout({"name": "string", "months": "int", "charge": "double"}, HEADER)
@@ -131,3 +131,11 @@ def test_any_well_formed_file_is_read_with_inferred_types(spark, tmp_path):
         (2, "Total Charges", "string", True),
         (3, "Reason", "string", True),
     ]
+
+
+def test_one_header_is_read_without_the_other_fields(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("Id,Plan,Bill\n1,a,5\nId,b,\nId,Plan,Bill\n")
+    load = load_by_header(spark, f"{tmp_path}/*.csv", str(tmp_path / "load"), required=["Id"])
+    plans = load.table({"Plan": "plan"})
+    assert rows(plans) == [("a",), ("b",)]
+    assert "ReadSchema: struct<fields:struct<_2:string>>" in plan_of(plans)

@@ -5,10 +5,11 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from holdfast.models import comparison, histograms, learners, tuning
-from holdfast.models.examples import Examples
+from holdfast.models.examples import VECTOR, Examples
 from holdfast.models.forests import grow_forest
 from holdfast.models.trees import read_trees
 from holdfast.operators.sampling import train_test_split
@@ -144,3 +145,18 @@ def test_merged_customers_get_the_same_tree_scores(spark, monkeypatch, small_dir
     request.getfixturevalue("merging")
     monkeypatch.setattr(Examples, "of", Mock(side_effect=AssertionError("Rows were not merged.")))
     assert rows(modelling.tune_decision_tree(spark, small_dir)) == expected
+
+
+def test_clustering_starts_as_soon_as_two_vectors_are_seen_to_differ(spark, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def counted(number):
+        calls.add(1)
+        return [float(number)]
+
+    table = spark.range(4000, numPartitions=20).select(array_to_vector(counted("id")).alias(VECTOR))
+    fitted = Mock(clusterCenters=lambda: np.array([[1000.0], [3000.0]]))
+    monkeypatch.setattr(learners.KMeans, "fit", Mock(return_value=fitted))
+    model = learners.fit_kmeans(Examples(table, {1: 4000}, ()), align=False)
+    assert model.centers == [[1000], [3000]] and calls.value < 1000
