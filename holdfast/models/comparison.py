@@ -39,12 +39,16 @@ _ANSWER = "struct<model: string, resampler: string, probability: double, predict
 
 @dataclass(frozen=True)
 class Comparison:
-    """The imbalance ratio, the training sets, all test predictions and one score row per model."""
+    """The imbalance ratio, the training sets, all test predictions and one score row per model.
+
+    ``counted_sets`` holds the training sets as they were fitted; see ``Examples.counted_rows``.
+    """
 
     ratio: int
     training_sets: dict[str, DataFrame]
     predictions: DataFrame
     scores: DataFrame
+    counted_sets: dict[str, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -57,10 +61,10 @@ class Winners:
 
 
 class _Trial(NamedTuple):
-    """One training set, its number of rows, and the model of each family fitted on it."""
+    """One training set, its examples, and the model of each family fitted on it."""
 
     rows: DataFrame
-    size: int
+    examples: Examples
     models: dict[str, ChurnModel]
 
 
@@ -90,7 +94,7 @@ def compare_models(
         examples = Examples.compact(rows, nominal=resampler != SMOTE)
         fittable = families if sizes.has_both else []
         fitted = map_concurrently(spark, lambda family: fits[family](examples), fittable)
-        return _Trial(rows, examples.rows, fitted)
+        return _Trial(rows, examples, fitted)
 
     trials = map_concurrently(spark, run_trial, RESAMPLERS)
     models = {
@@ -98,13 +102,15 @@ def compare_models(
         for resampler, trial in trials.items()
         for family, model in trial.models.items()
     }
-    entries = [(family, resampler, trials[resampler].size) for family, resampler in models]
+    entries = [(family, name, trials[name].examples.rows) for family, name in models]
     training_sets = {resampler: trial.rows for resampler, trial in trials.items()}
 
     predictions = write_table(predict_with_all(models, split.test), f"{output}/predictions")
     described = small_table(spark, entries, "model string, resampler string, train_rows bigint")
     scores = _with_scores(described, predictions)
-    return Comparison(sizes.imbalance_ratio, training_sets, predictions, scores)
+    label_type = split.train.schema[LABEL].dataType
+    counted = {name: trial.examples.counted_rows(label_type) for name, trial in trials.items()}
+    return Comparison(sizes.imbalance_ratio, training_sets, predictions, scores, counted)
 
 
 def tune_models(split: Split, scorer: ChurnScorer, output: str) -> Winners:

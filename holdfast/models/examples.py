@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from holdfast.models import histograms
 from holdfast.schema import FEATURES, LABEL
@@ -156,6 +157,11 @@ class Examples:
         """The settings that make an MLlib estimator count every training row."""
         return {"weightCol": COPIES} if self.merged else {}
 
+    def counted_rows(self, label_type: DataType) -> DataFrame:
+        """Each example's vector and label as plain columns, with its number of ``copies``."""
+        vector, label = vector_to_array(VECTOR), F.col(TARGET).cast(label_type)
+        return self.table.select(vector, label, self.copies).toDF(FEATURES, LABEL, "copies")
+
     def without_fold(self, fold: int) -> "Examples":
         """The examples of all other folds."""
         others = {number: rows for number, rows in self.fold_rows.items() if number != fold}

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.reshape import union_all
@@ -32,10 +32,15 @@ def resample(train: DataFrame, resampler: str, ratio: int, direction: str = AWAY
     raise ValueError(f"The resampler must be one of {RESAMPLERS}: {resampler!r}")
 
 
-def class_balance(training_sets: Mapping[str, DataFrame], ratio: int) -> DataFrame:
-    """Per training set and class, the rows and the distinct vectors, beside the imbalance ratio."""
+def class_balance(
+    training_sets: Mapping[str, DataFrame], ratio: int, copies: Column | int = 1
+) -> DataFrame:
+    """Per training set and class, the rows and the distinct vectors, beside the imbalance ratio.
+
+    A row counts ``copies`` times.
+    """
     tagged = [
-        rows.select(F.lit(name).alias("resampler"), FEATURES, LABEL)
+        rows.select(F.lit(name).alias("resampler"), FEATURES, LABEL, F.lit(copies).alias("_rows"))
         for name, rows in training_sets.items()
     ]
     table, size = union_all(*tagged), F.array_size(FEATURES)
@@ -43,7 +48,8 @@ def class_balance(training_sets: Mapping[str, DataFrame], ratio: int) -> DataFra
     width = sum(row[0] or 0 for row in table.select(size).take(1))
     slots = [F.get(FEATURES, slot) for slot in range(width)]
     longer = F.when(size > width, F.col(FEATURES))
-    vectors = table.groupBy("resampler", LABEL, size.alias("_size"), *slots, longer).count()
+    groups = table.groupBy("resampler", LABEL, size.alias("_size"), *slots, longer)
+    vectors = groups.agg(F.sum("_rows").alias("count"))
     return (
         vectors.groupBy("resampler", LABEL)
         .agg(F.sum("count").alias("n_rows"), F.count("_size").alias("distinct_vectors"))

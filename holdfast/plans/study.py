@@ -188,7 +188,8 @@ def _fit_models(cleaned: DataFrame, scorer: ChurnScorer, output: str) -> DataFra
 
 def _compare(split: Split, folder: str) -> DataFrame:
     result = compare_models(split, folder)
-    write_table(class_balance(result.training_sets, result.ratio), f"{folder}/class_balance")
+    balance = class_balance(result.counted_sets, result.ratio, F.col("copies"))
+    write_table(balance, f"{folder}/class_balance")
     return result.scores
 
 
