@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.models import learners
 from holdfast.models.examples import Examples
-from holdfast.models.learners import ChurnModel
+from holdfast.models.learners import ChurnModel, ClusterClassifier, TreeClassifier
 from holdfast.models.scorer import ChurnScorer
 from holdfast.models.tuning import (
     DECISION_TREE_GRID,
@@ -19,6 +19,7 @@ from holdfast.models.tuning import (
     folded_examples,
     tune,
 )
+from holdfast.models.votes import churn_probabilities
 from holdfast.operators.evaluation import CONFUSION, METRICS, evaluate
 from holdfast.operators.joins import join_lookup
 from holdfast.operators.rebalancing import NONE, RESAMPLERS, SMOTE, resample
@@ -142,26 +143,61 @@ def tune_models(split: Split, scorer: ChurnScorer, output: str) -> Winners:
 
 
 def predict_with_all(models: Mapping[tuple[str, str], ChurnModel], test: DataFrame) -> DataFrame:
-    """One row per test row and model. Each distinct vector is predicted once and looked up."""
-    width = test.agg(F.max(F.array_size(FEATURES))).first()[0] or 1
+    """One row per test row and model.
+
+    Clusters and grown trees predict the rows where they lie, which costs less than a shuffle. Any
+    other model predicts each distinct vector once, and its answers are looked up.
+    """
+    clusters, grown, others = {}, {}, {}
+    for at, model in enumerate(models.values()):
+        if isinstance(model, ClusterClassifier):
+            clusters[at] = model
+        elif isinstance(model, TreeClassifier) and model.roots:
+            grown[at] = model
+        else:
+            others[at] = model
+
+    rows = test.select(CUSTOMER_ID, LABEL, FEATURES)
+    rows = _with_answers(clusters, _look_up_answers(others, rows) if others else rows)
+    if grown:
+        rows = rows.withColumn("_shares", churn_probabilities(list(grown.values()), FEATURES))
+        shares = {at: F.col("_shares")[place] for place, at in enumerate(grown)}
+        rows = rows.withColumns(
+            {f"_probability{at}": share for at, share in shares.items()}
+            | {f"_prediction{at}": (share > 0.5).cast("int") for at, share in shares.items()}
+        )
+    answers = [
+        F.struct(*map(F.lit, key), f"_probability{at}", f"_prediction{at}").cast(_ANSWER)
+        for at, key in enumerate(models)
+    ]
+    return rows.select(CUSTOMER_ID, LABEL, F.inline(F.array(*answers).cast(f"array<{_ANSWER}>")))
+
+
+def _with_answers(models: Mapping[int, ChurnModel], rows: DataFrame) -> DataFrame:
+    """Add each model's ``_probability`` and ``_prediction`` under its number."""
+    for at, model in models.items():
+        scored = model.predict(rows)
+        share = F.col("probability") if "probability" in scored.columns else F.lit(None)
+        rows = scored.select(
+            *rows.columns,
+            share.cast("double").alias(f"_probability{at}"),
+            F.when(F.col(FEATURES).isNotNull(), F.col("prediction")).alias(f"_prediction{at}"),
+        )
+    return rows
+
+
+def _look_up_answers(models: Mapping[int, ChurnModel], rows: DataFrame) -> DataFrame:
+    """Like :func:`_with_answers`, predicting each distinct vector once."""
+    width = rows.agg(F.max(F.array_size(FEATURES))).first()[0] or 1
     slots = [f"_slot{slot}" for slot in range(width)]
-    keyed = test.withColumns({name: F.get(FEATURES, slot) for slot, name in enumerate(slots)})
+    keyed = rows.withColumns({name: F.get(FEATURES, slot) for slot, name in enumerate(slots)})
     distinct = keyed.where(F.col(FEATURES).isNotNull()).select(*slots).distinct()
-
-    vectors, answers = distinct.withColumn(FEATURES, F.array(*slots)), []
-    for (family, resampler), model in models.items():
-        names = [f"_probability{len(answers)}", f"_prediction{len(answers)}"]
-        share = F.lit(None).cast("double") if family == learners.KMEANS else F.col("probability")
-        answer = share.alias(names[0]), F.col("prediction").alias(names[1])
-        vectors = model.predict(vectors).select(*vectors.columns, *answer)
-        answers.append(F.struct(F.lit(family), F.lit(resampler), *names).cast(_ANSWER))
+    vectors = distinct.withColumn(FEATURES, F.array(*slots))
+    lookup = materialize(_with_answers(models, vectors).drop(FEATURES))
 
     # Spark may sort for this join, and the leading hash spares it from comparing vectors.
-    lookup = materialize(vectors.drop(FEATURES))
-    sides = keyed.select(CUSTOMER_ID, LABEL, *slots), lookup
-    hashed = (side.withColumn("_hash", F.xxhash64(*slots)) for side in sides)
-    rows = join_lookup(*hashed, ["_hash", *slots])
-    return rows.select(CUSTOMER_ID, LABEL, F.inline(F.array(*answers).cast(f"array<{_ANSWER}>")))
+    hashed = (side.withColumn("_hash", F.xxhash64(*slots)) for side in (keyed, lookup))
+    return join_lookup(*hashed, ["_hash", *slots]).drop("_hash", *slots)
 
 
 def _with_scores(described: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -48,10 +48,15 @@ class ChurnModel(Protocol):
 
 @dataclass(frozen=True)
 class TreeClassifier:
-    """A fitted tree or forest. One that was grown from merged examples also knows its ``roots``."""
+    """A fitted tree or forest.
+
+    One that was grown from merged examples also knows its ``roots``, and how many ``codes`` each
+    of its nominal features has.
+    """
 
     fitted: TreeModel | None
     roots: Sequence[Node] = field(default=(), repr=False, compare=False)
+    codes: dict[int, int] = field(default_factory=dict, repr=False, compare=False)
 
     def predict(self, df: DataFrame, vector: str = FEATURES) -> DataFrame:
         """Add the churn ``probability`` and the ``prediction``; both null for a null vector."""
@@ -137,7 +142,8 @@ def fit_trees(
     else:
         roots = grow_forest(examples, num_trees, *growth)
     width, codes = len(table.first()[VECTOR]), examples.nominal_codes(max_bins, num_trees)
-    return TreeClassifier(mllib_model(table.sparkSession, roots, estimator, width, codes), roots)
+    fitted = mllib_model(table.sparkSession, roots, estimator, width, codes)
+    return TreeClassifier(fitted, roots, codes)
 
 
 def fit_decision_tree(
