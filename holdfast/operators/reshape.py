@@ -21,6 +21,15 @@ def replace_columns(df: DataFrame, replacements: Mapping[str, Column]) -> DataFr
     return df.withColumns(dict(replacements)).select(*untouched, *replacements)
 
 
+def evaluated_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same table. A generator keeps later filters from computing the given columns again."""
+    if not columns:
+        return df
+    values = sql_text.quoted(*dict.fromkeys(columns))
+    packed = df.withColumn("_once", F.expr(f"explode(array(struct({values})))"))
+    return packed.withColumns({name: F.col("_once")[name] for name in columns}).drop("_once")
+
+
 def stack_columns(
     df: DataFrame, keep: Sequence[str], values: Mapping[str, Column], name: str, value: str
 ) -> DataFrame:

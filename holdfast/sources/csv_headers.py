@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.csv_fields import split_fields
 from holdfast.functions.numbers import parse_number
 from holdfast.operators.joins import join_lookup
+from holdfast.operators.reshape import evaluated_once
 from holdfast.sources import csv_exports
 from holdfast.sources.csv_exports import ACCEPTED, EMPTY, HEADER, INFERRED_TYPES, WRONG_FIELD_COUNT
 from holdfast.sources.scratch import materialize
@@ -17,6 +18,9 @@ from holdfast.sources.tables import write_table
 
 MISSING_COLUMN, REPEATED_NAME, REJECTED_FILE = "missing_column", "repeated_name", "rejected_file"
 
+# One word settles that a column is text, and the first this many rows usually hold one.
+LEADING_ROWS = 1000
+
 logger = logging.getLogger(__name__)
 
 
@@ -80,12 +84,19 @@ def load_by_header(
 
 def with_inferred_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Convert each of these text columns to the narrowest type that fits all its values."""
+    so_far = _narrowest_types(df.limit(LEADING_ROWS), columns)
+    unsettled = [name for name in columns if so_far.get(name) != "string"]
+    types = _narrowest_types(df, unsettled) if unsettled else {}
+    numbers = {name: kind for name, kind in types.items() if kind != "string"}
+    parsed = {name: parse_number(F.col(name), kind) for name, kind in numbers.items()}
+    return evaluated_once(df.withColumns(parsed), list(parsed))
+
+
+def _narrowest_types(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     values = df.select(F.posexplode(F.array(*columns).cast("array<string>"))).distinct()
     widest = F.max(csv_exports.needed_type(F.col("col"))).alias("level")
     levels = values.groupBy("pos").agg(widest).dropna()
-    types = {columns[position]: INFERRED_TYPES[level] for position, level in levels.collect()}
-    numbers = {name: kind for name, kind in types.items() if kind != "string"}
-    return df.withColumns({name: parse_number(F.col(name), kind) for name, kind in numbers.items()})
+    return {columns[position]: INFERRED_TYPES[level] for position, level in levels.collect()}
 
 
 def _as_names(fields: Column) -> Column:
