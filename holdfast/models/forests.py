@@ -5,6 +5,7 @@ rows. Here each of them is drawn on its own. All trees grow a level per Spark jo
 their rows into histograms, a shuffle adds those up by tree, and only the splits are collected.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -15,6 +16,10 @@ from holdfast.models.examples import Examples
 from holdfast.models.thresholds import forest_thresholds, tree_thresholds
 from holdfast.models.trees import Node
 
+# Starting a task and shipping its histograms costs more than counting one block into them. A task
+# takes the first number of blocks until every core has a task, and then up to the second.
+FEWEST_BLOCKS, MOST_BLOCKS = 3, 16
+
 
 def grow_forest(
     examples: Examples, num_trees: int, max_depth: int, max_bins: int, seed: int
@@ -72,6 +77,7 @@ def _grow(
     splits = [[] for _ in range(num_trees)]
     levels = [[] for _ in range(num_trees)]
     open_nodes = dict.fromkeys(range(num_trees), 1)
+    blocks = blocks.coalesce(_task_count(blocks))
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for depth in range(max(max_depth, 1)):
@@ -108,6 +114,11 @@ def _grow(
     return [build(tree, 0, 0) for tree in range(num_trees)]
 
 
+def _task_count(blocks: RDD) -> int:
+    count, cores = blocks.getNumPartitions(), blocks.context.defaultParallelism
+    return max(min(math.ceil(count / FEWEST_BLOCKS), cores), math.ceil(count / MOST_BLOCKS))
+
+
 def _split_level(
     blocks: RDD,
     levels: Sequence[Sequence[histograms.Level]],

@@ -69,4 +69,6 @@ def _routes(root: Node, thresholds: Sequence[np.ndarray]) -> list[histograms.Lev
         elif node.children:
             steps[: thresholds[node.feature].searchsorted(node.split[0]) + 1] = ids[2 * number]
     features = np.array([node.feature or 0 for node in nodes.values()])
-    return [(features, following)] * (max(nodes).bit_length() - 1)
+    # Leaves are numbered first, so the root gets a level of its own for the rows to start in.
+    start = features[[ids[1]]], following[[ids[1]]]
+    return [start] + [(features, following)] * (max(nodes).bit_length() - 2)

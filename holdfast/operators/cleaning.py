@@ -10,6 +10,7 @@ from holdfast import schema
 from holdfast.functions.numbers import parse_number
 from holdfast.functions.sql_text import has_value, quoted, text
 from holdfast.operators.joins import join_lookup
+from holdfast.operators.reshape import evaluated_once
 from holdfast.sources.scratch import materialize
 
 _MANY_COPIES = 100
@@ -59,7 +60,8 @@ def drop_incomplete_rows(df: DataFrame, label: str | None = None) -> DataFrame:
 
 def complete_rows(df: DataFrame, rules: CleaningRules = EXTRACT_RULES) -> DataFrame:
     """The steps of :func:`clean_table` that look at one row at a time. Works on streams too."""
-    return drop_incomplete_rows(_usable_columns(df, rules), rules.label)
+    parsed = evaluated_once(_usable_columns(df, rules), rules.numeric_text)
+    return drop_incomplete_rows(parsed, rules.label)
 
 
 def clean_table(df: DataFrame, rules: CleaningRules = EXTRACT_RULES) -> DataFrame:
