Shuffle each batch of stream_clean_customers once

Symptom: stream_clean_customers shuffled 457 MB to clean 43 MB of input, and one task wrote a whole bucket of the stored table.
Evidence: Full rows crossed two shuffles, 237 MB to merge duplicates and 220 MB to gather the buckets; the writing task peaked at 638 MB.
Fix: Deal the rows once, to slices of their bucket, and merge and write them there. A scan first finds slices crowded with repeats, which are merged beforehand so that a hot key cannot fill a task. Existing tables resume as they are; a bucket now has up to eight files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 689 -> 606 s, shuffle 4.62 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.46 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 805 -> 537 MB; at 6 GB of input CPU 2971 -> 3137 s, shuffle 27.17 -> 9.71 GB, spill 15.34 -> 15.07 GB, read 8.20 -> 9.07 GB, longest task 31 -> 42 s, peak JVM execution memory of a task 1443 -> 1376 MB; with hot keys, at 1 GB of input CPU 637 -> 674 s, shuffle 4.57 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.46 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 805 -> 537 MB.

@@ -12,10 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.operators.skew import reduce_crowded
 from holdfast.sources import folders
 from holdfast.sources.scratch import scratch_folder, scratch_scope
 from holdfast.sources.tables import write_table
 
+# Rows in a sort take many times their size in Parquet, so several tasks share a bucket.
+SLICES_PER_BUCKET = 8
+
 
 class _Manifest(NamedTuple):
     """One version of a table: the load that made it, and each bucket's folder and size."""
@@ -36,6 +40,9 @@ class MergedTable:
     Rows lie in buckets by the hash of their key. A merge writes new files for just the buckets that
     its load touches, and commits by adding a manifest of the live files, so a read is a plain scan.
     The buckets double whenever they outgrow ``bucket_bytes``. One writer may merge at a time.
+
+    A merge shuffles its rows to resolve them, and again to gather each bucket. ``single_shuffle``
+    does both in one. It needs a ``resolve`` that takes any added column as part of the key.
     """
 
     spark: SparkSession
@@ -44,6 +51,7 @@ class MergedTable:
     keys: Sequence[str]
     resolve: Callable[[DataFrame], DataFrame]
     bucket_bytes: int = 64 * 2**20
+    single_shuffle: bool = False
 
     def read(self) -> DataFrame:
         """The current rows, as of this call."""
@@ -75,9 +83,12 @@ class MergedTable:
             paths, sizes, touched, replaced = [None] * count, [0] * count, range(count), old.paths
 
         folder = f"data/{old.version + 1:08}-{uuid.uuid4().hex}"
-        merged = self.resolve(self._scan(replaced).unionByName(rows))
-        merged = merged.withColumn("_bucket", self._bucket(count))
-        merged.repartition("_bucket").write.parquet(f"{self.path}/{folder}", partitionBy="_bucket")
+        if self.single_shuffle:
+            merged = self._resolve_in_slices(self._scan(replaced), rows, count, len(touched))
+        else:
+            merged = self.resolve(self._scan(replaced).unionByName(rows))
+            merged = merged.withColumn("_bucket", self._bucket(count)).repartition("_bucket")
+        merged.write.parquet(f"{self.path}/{folder}", partitionBy="_bucket")
         for bucket in touched:
             if folders.exists(spark, f"{self.path}/{folder}/_bucket={bucket}"):
                 paths[bucket] = f"{folder}/_bucket={bucket}"
@@ -91,6 +102,21 @@ class MergedTable:
         found = folders.matching(self.spark, f"{folders.literal_pattern(self.path)}/data/*/*=*")
         return [path for path in found if "/".join(path.split("/")[-3:]) not in live]
 
+    def _resolve_in_slices(
+        self, stored: DataFrame, rows: DataFrame, count: int, touched: int
+    ) -> DataFrame:
+        """Give each task a slice of a bucket to resolve, and add the ``_bucket`` that it writes."""
+        fine = self._bucket(count * SLICES_PER_BUCKET)
+        # A bucket's slices are numbered in a row, so they part however few buckets are touched.
+        number = (fine % count * SLICES_PER_BUCKET + F.floor(fine / count)).cast("int")
+        sliced = (
+            stored.unionByName(reduce_crowded(rows, fine, self.keys, self.resolve))
+            .withColumn("_slice", number)
+            .repartitionById(max(touched, 1) * SLICES_PER_BUCKET, "_slice")
+        )
+        bucket = F.floor(F.col("_slice") / SLICES_PER_BUCKET)
+        return self.resolve(sliced).withColumn("_bucket", bucket).drop("_slice")
+
     def _bucket(self, count: int) -> Column:
         keys = (F.col(name).cast(self.schema[name].dataType) for name in self.keys)
         return F.pmod(F.xxhash64(*keys), F.lit(count))

@@ -37,7 +37,9 @@ def maintain_clean_table(
     spark, complete = rows.sparkSession, complete_rows(rows, rules)
     lowest_id = partial(drop_duplicate_rows, id_col=rules.id_col)
     attributes = complete.drop(rules.id_col).columns
-    table = MergedTable(spark, f"{folder}/table", complete.schema, attributes, lowest_id)
+    table = MergedTable(
+        spark, f"{folder}/table", complete.schema, attributes, lowest_id, single_shuffle=True
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, f"batch-{batch_id}")

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -41,6 +42,12 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_columns(df: DataFrame) -> list[list[str]]:
+    """For each shuffle of the plan, the names of the columns that it moves."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(df))
+    return [re.findall(r"(\w+)#\d+", columns) for columns in inputs]
+
+
 def distance_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Every Euclidean distance between two sets of vectors, by brute force."""
     squares = sum((left[:, [axis]] - right[:, axis]) ** 2 for axis in range(left.shape[1]))
