Shuffle the sections of assemble_customers by customer only

Symptom: assemble_customers shuffled 238 MB to join 34 MB of input.
Evidence: Status and services met by customer and quarter (119 MB), and the joined rows then moved again by customer (97 MB) to meet demographics and locations.
Fix: Deal every section by customer, once, and pick and pair the current rows in place. That stage gets twice the session's partitions, as it does the work of two. A scan of the keys first finds tasks crowded with repeats, which are reduced beforehand. No further table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 588 -> 538 s, shuffle 2.41 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.75 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 285 -> 294 MB; at 6 GB of input CPU 2025 -> 1844 s, shuffle 14.66 -> 8.33 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 4.52 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 557 -> 520 s, shuffle 2.41 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.75 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 285 -> 294 MB.

@@ -1,5 +1,6 @@
 """The five source sections: demographics, locations, population, services and status."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from holdfast.operators.joins import join_lookup
 from holdfast.operators.ranking import latest_per_key
 from holdfast.operators.reshape import union_all
+from holdfast.operators.skew import reduce_crowded
 from holdfast.schema import CUSTOMER_ID
 from holdfast.sources.merged_table import MergedTable
 
@@ -59,9 +61,9 @@ class Sections:
     status: DataFrame
 
 
-def current_rows(section: DataFrame) -> DataFrame:
+def current_rows(section: DataFrame, keys: Sequence[str] = QUARTER_KEY) -> DataFrame:
     """Per customer and quarter, the row loaded last. Select the needed columns beforehand."""
-    return latest_per_key(section, QUARTER_KEY, [LOADED_AT])
+    return latest_per_key(section, keys, [LOADED_AT])
 
 
 def current_rows_table(spark: SparkSession, path: str, schema: StructType) -> MergedTable:
@@ -100,21 +102,60 @@ def with_population(df: DataFrame, population: DataFrame) -> DataFrame:
 
 
 def assemble_customers(sections: Sections) -> DataFrame:
-    """One wide row per current status row. A section that lacks the customer leaves nulls."""
-    status, services = (
-        current_rows(section).drop(*BOOKKEEPING) for section in (sections.status, sections.services)
-    )
+    """One wide row per current status row. A section that lacks the customer leaves nulls.
+
+    The sections are shuffled by customer alone, so the wide rows are built where they stay.
+    """
     demographics = sections.demographics.drop(*BOOKKEEPING)
     homes = with_population(sections.locations, sections.population)
     homes = homes.drop("population_id", *BOOKKEEPING)
 
-    # Both quarterly sections come partitioned by their key, so their join goes first.
-    wide = status.join(services, QUARTER_KEY, "left")
-    wide = with_customer_columns(with_customer_columns(wide, demographics), homes)
-    order = [*status.columns, *demographics.columns, *homes.columns, *services.columns]
+    wide = _status_with_services(sections.status, sections.services)
+    for section in (demographics, homes):
+        dealt = _by_customer(section, [CUSTOMER_ID], DataFrame.dropDuplicates)
+        wide = with_customer_columns(wide, dealt)
+    parts = (sections.status, demographics, homes, sections.services)
+    order = [name for part in parts for name in part.columns if name not in BOOKKEEPING]
     return wide.select(*dict.fromkeys(order))
 
 
+def _status_with_services(status: DataFrame, services: DataFrame) -> DataFrame:
+    """Each current status row, with the current services row of its customer and quarter.
+
+    The two are stacked and aggregated, as a join would shuffle them again by both of its keys.
+    """
+
+    def versions(section: DataFrame, name: str) -> DataFrame:
+        values = F.struct(*section.drop(*QUARTER_KEY, *BOOKKEEPING).columns).alias(name)
+        is_status = F.lit(name == "status").alias("is_status")
+        return section.select(*QUARTER_KEY, is_status, LOADED_AT, values)
+
+    # A null key matches nothing, but grouping would pair it with another.
+    matchable = versions(services.dropna(subset=QUARTER_KEY), "services")
+    stacked = versions(status, "status").unionByName(matchable, allowMissingColumns=True)
+    keys = [*QUARTER_KEY, "is_status"]
+    return (
+        current_rows(_by_customer(stacked, keys, current_rows), keys)
+        .groupBy(*QUARTER_KEY)
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("status", "services")))
+        .where(F.col("status").isNotNull())
+        .select(*QUARTER_KEY, "status.*", "services.*")
+    )
+
+
+def _by_customer(
+    df: DataFrame, keys: list[str], one_per_key: Callable[[DataFrame, list[str]], DataFrame]
+) -> DataFrame:
+    """Shuffle by customer. Where repeats of ``keys`` would crowd a task, they are reduced first."""
+    conf = df.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    # A task sorts all sections at once, so it gets half the usual share. Spark merges small ones.
+    tasks = 2 * int(initial or conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.hash(CUSTOMER_ID), F.lit(tasks))
+    even = reduce_crowded(df, task, keys, lambda crowded: one_per_key(crowded, keys))
+    return even.hint("rebalance", tasks, CUSTOMER_ID)
+
+
 def key_audit(sections: Sections) -> DataFrame:
     """The customers whose sections do not join up, and what each lacks.
 
