@@ -1,6 +1,8 @@
 """Cleaning a customer table for modelling, and accounting for what cleaning removes."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -14,16 +16,21 @@ from holdfast.operators.reshape import evaluated_once
 from holdfast.sources.scratch import materialize
 
 _MANY_COPIES = 100
+_CATEGORIES_FIRST = ContextVar("categories first", default=False)
 
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """The column roles that cleaning needs. The defaults describe the customer extract."""
+    """The column roles that cleaning needs. The defaults describe the customer extract.
+
+    ``categories`` are the text columns with few values; they decide only how rows are sorted.
+    """
 
     id_col: str = schema.CUSTOMER_ID
     label: str = schema.LABEL
     unusable: Sequence[str] = schema.UNUSABLE_COLUMNS
     numeric_text: Sequence[str] = schema.NUMERIC_TEXT_COLUMNS
+    categories: Sequence[str] = schema.SEGMENT_COLUMNS
 
 
 EXTRACT_RULES = CleaningRules()
@@ -48,9 +55,9 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: converted(name) for name in types})
 
 
-def drop_duplicate_rows(df: DataFrame, id_col: str) -> DataFrame:
+def drop_duplicate_rows(df: DataFrame, id_col: str, categories: Sequence[str] = ()) -> DataFrame:
     """Merge the rows that are equal in everything but the id into one, under their lowest id."""
-    return _group_twins(df, id_col).agg(F.min(id_col).alias(id_col)).select(*df.columns)
+    return _group_twins(df, id_col, categories).agg(F.min(id_col).alias(id_col)).select(*df.columns)
 
 
 def drop_incomplete_rows(df: DataFrame, label: str | None = None) -> DataFrame:
@@ -69,7 +76,22 @@ def clean_table(df: DataFrame, rules: CleaningRules = EXTRACT_RULES) -> DataFram
 
     Rows that merge are complete or incomplete together, so the filter goes before the shuffle.
     """
-    return drop_duplicate_rows(complete_rows(df, rules), rules.id_col)
+    leading = rules.categories if _CATEGORIES_FIRST.get() else ()
+    return drop_duplicate_rows(complete_rows(df, rules), rules.id_col, leading)
+
+
+@contextmanager
+def categories_first() -> Iterator[None]:
+    """In this block, or a decorated function, :func:`clean_table` sorts by the rules' categories.
+
+    That shrinks its shuffle. The rows are the same but lie in other partitions, which would shift
+    approximate quantiles taken from them; so it is for jobs that compute exactly.
+    """
+    token = _CATEGORIES_FIRST.set(True)
+    try:
+        yield
+    finally:
+        _CATEGORIES_FIRST.reset(token)
 
 
 def cleaning_audit(df: DataFrame, rules: CleaningRules = EXTRACT_RULES) -> DataFrame:
@@ -131,13 +153,17 @@ def _attributes(df: DataFrame, id_col: str) -> list[str]:
     return [name for name in df.columns if name != id_col]
 
 
-def _group_twins(df: DataFrame, id_col: str) -> GroupedData:
+def _group_twins(df: DataFrame, id_col: str, categories: Sequence[str] = ()) -> GroupedData:
     """Group by everything but the id.
 
-    The least of a text column is aggregated by sorting. A leading hash lets that sort compare one
-    number per row instead of many strings; the columns behind it keep the grouping exact.
+    The least of a text column is aggregated by sorting, and rows enter the shuffle in that order.
+    With the ``categories`` first, neighbours share most of their text, which compresses well.
+    Without any, a leading hash lets that sort compare one number per row instead of many strings;
+    the columns behind it keep the grouping exact.
     """
     attributes = _attributes(df, id_col)
+    if leading := [name for name in attributes if name in categories]:
+        return df.groupBy(*leading, *(name for name in attributes if name not in leading))
     return df.groupBy(F.expr(f"xxhash64({quoted(*attributes)})"), *attributes)
 
 

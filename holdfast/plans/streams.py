@@ -6,6 +6,7 @@ Run again on the same ``output``, each resumes where it stopped and reads only t
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.scorer import ChurnScorer
+from holdfast.operators.cleaning import categories_first
 from holdfast.operators.encoding import FeatureEncoder
 from holdfast.plans.inputs import (
     CSV_LINES,
@@ -71,6 +72,7 @@ def stream_daily_request_quality(
     """Watch arriving requests for missing values and unseen categories, by day and column."""
     output = output_folder(spark, output)
 
+    @categories_first()
     def fit_and_save(path: str) -> None:
         cleaned = stored_customers(spark, data_dir, TEXT_COLUMNS)
         FeatureEncoder.fit(cleaned, TEXT_COLUMNS, continuous=[]).save(spark, path)

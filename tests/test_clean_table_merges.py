@@ -5,7 +5,6 @@ from dataclasses import replace
 from functools import partial
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from holdfast.operators.cleaning import drop_duplicate_rows
@@ -19,19 +18,6 @@ SCHEMA = "id string, city string, bill double"
 LOWEST_ID = partial(drop_duplicate_rows, id_col="id")
 
 
-@pytest.fixture
-def written(monkeypatch):
-    """The tables that the test has written as Parquet so far, in order."""
-    tables, write = [], DataFrameWriter.parquet
-
-    def note_and_write(writer, *arguments, **options):
-        tables.append(writer._df)
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
-    return tables
-
-
 @pytest.fixture
 def table(spark, tmp_path):
     schema, keys = small_table(spark, [], SCHEMA).schema, ["city", "bill"]
