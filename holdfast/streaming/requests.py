@@ -1,5 +1,7 @@
 """Streams of scoring requests. A request counts once, however often or late it arrives."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +23,15 @@ def track_request_quality(requests: DataFrame, codes: CategoryCodes, folder: str
     """Per day and fitted column, count the requests, the missing values and the unseen ones."""
     columns = list(codes.sizes)
     day = F.col("requested_at").cast("date").alias("request_day")
-    unique = requests.select(REQUEST_ID, day, *columns).dropDuplicates([REQUEST_ID])
-    missing = F.struct(*(F.col(name).isNull().alias(name) for name in columns))
-    coded = codes.encode(blank_to_null(unique, columns).withColumn("missing", missing))
+    # Findings are smaller than text, so columns that need no join are judged before the shuffle.
+    sent = _judged(requests.select(REQUEST_ID, day, *columns), codes, list(codes.narrow))
+    joined = [name for name in columns if name not in codes.narrow]
+    unique = _judged(sent.dropDuplicates([REQUEST_ID]), codes, joined)
 
-    findings = {
-        name: F.when(F.col("missing")[name], "missing").when(F.col(name).isNull(), "unseen")
-        for name in columns
-    }
+    findings = {name: F.col(name) for name in columns}
     keys = ["request_day", "column_name"]
     counts = (
-        stack_columns(coded, ["request_day"], findings, "column_name", "finding")
+        stack_columns(unique, ["request_day"], findings, "column_name", "finding")
         .groupBy(*keys)
         .agg(
             F.count("*").alias("requests"),
@@ -40,3 +40,15 @@ def track_request_quality(requests: DataFrame, codes: CategoryCodes, folder: str
         )
     )
     return publish_changes(counts, keys, folder)
+
+
+def _judged(requests: DataFrame, codes: CategoryCodes, columns: list[str]) -> DataFrame:
+    """Replace the values of the given columns by "missing", by "unseen", or else by null."""
+    wanted = replace(codes, sizes={name: codes.sizes[name] for name in columns})
+    missing = F.struct(*(F.col(name).isNull().alias(name) for name in columns))
+    coded = wanted.encode(blank_to_null(requests, columns).withColumn("missing", missing))
+    findings = {
+        name: F.when(F.col("missing")[name], "missing").when(F.col(name).isNull(), "unseen")
+        for name in columns
+    }
+    return coded.withColumns(findings).drop("missing")
