Keep the rows of stream_clean_customers in category order

Symptom: stream_clean_customers still shuffled 225 MB for 43 MB of input.
Evidence: Sixteen of a row's 27 columns are text with few values, but in arrival order neighbouring rows differ and compress badly.
Fix: Sort each input partition by those columns, and merge duplicates in the same order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 689 -> 606 s, shuffle 4.62 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.46 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 805 -> 537 MB; at 6 GB of input CPU 2971 -> 3137 s, shuffle 27.17 -> 9.71 GB, spill 15.34 -> 15.07 GB, read 8.20 -> 9.07 GB, longest task 31 -> 42 s, peak JVM execution memory of a task 1443 -> 1376 MB; with hot keys, at 1 GB of input CPU 637 -> 674 s, shuffle 4.57 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.46 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 805 -> 537 MB.

@@ -35,14 +35,17 @@ def maintain_clean_table(
     its twin a row arrives, and no second copy of every customer is kept in a state store.
     """
     spark, complete = rows.sparkSession, complete_rows(rows, rules)
-    lowest_id = partial(drop_duplicate_rows, id_col=rules.id_col)
     attributes = complete.drop(rules.id_col).columns
+    categories = [name for name in attributes if name in rules.categories]
+    lowest_id = partial(drop_duplicate_rows, id_col=rules.id_col, categories=categories)
     table = MergedTable(
         spark, f"{folder}/table", complete.schema, attributes, lowest_id, single_shuffle=True
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, f"batch-{batch_id}")
+        # Neighbours that share their categories compress well in the shuffle of the merge.
+        ordered = batch.sortWithinPartitions(*categories) if categories else batch
+        table.merge(ordered, f"batch-{batch_id}")
 
     return StreamJob(spark, folder, complete.writeStream.foreachBatch(merge), table.read)
 

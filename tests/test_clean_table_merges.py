@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.cleaning import drop_duplicate_rows
 from holdfast.operators.skew import reduce_crowded
 from holdfast.plans import quality_sql, streams
+from holdfast.schema import SEGMENT_COLUMNS
 from holdfast.sources.merged_table import SLICES_PER_BUCKET, MergedTable
 from holdfast.sources.tables import small_table
 from tests.support import assert_same_table, query_duckdb, rows, shuffled_columns
@@ -35,6 +36,19 @@ def test_a_batch_of_customers_is_shuffled_once(spark, small_dir, written):
     assert_same_table(cleaned, query_duckdb(quality_sql.CLEAN_CUSTOMERS, small_dir))
 
 
+def test_a_batch_reaches_its_shuffle_sorted_by_categories(spark, odd_dir, monkeypatch):
+    staged = []
+
+    def note_and_reduce(batch, *arguments):
+        staged.extend(batch.select(F.input_file_name(), *SEGMENT_COLUMNS).collect())
+        return reduce_crowded(batch, *arguments)
+
+    monkeypatch.setattr("holdfast.sources.merged_table.reduce_crowded", note_and_reduce)
+    cleaned = streams.stream_clean_customers(spark, odd_dir)
+    assert staged and staged == sorted(staged)
+    assert_same_table(cleaned, query_duckdb(quality_sql.CLEAN_CUSTOMERS, odd_dir))
+
+
 def test_nulls_repeats_and_empty_loads_merge_alike_in_one_shuffle_or_two(spark, table):
     first = [("b", None, None), ("d", "", math.nan), ("f", "Ash", 0.0), (None, "Elm", 1.0)]
     second = [("a", None, None), ("c", "", math.nan), ("e", "Ash", -0.0), ("a", " ", None)] * 2
